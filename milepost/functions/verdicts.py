@@ -23,7 +23,7 @@ def severity(status: str = "status") -> Column:
 
 def status_of(level: Column) -> Column:
     """The inverse of `severity`; having no verdict at all is a pass."""
-    return F.coalesce(F.element_at(F.lit(list(STATUSES)), level), F.lit(PASS))
+    return F.coalesce(F.try_element_at(F.lit(list(STATUSES)), level), F.lit(PASS))
 
 
 def z_score(value: Column, mean: Column, std: Column) -> Column:

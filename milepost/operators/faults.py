@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,12 @@ def inject_nulls(
 def inject_volume_drop(events: DataFrame, keep: float = 0.30, seed: int = 0) -> DataFrame:
     """Lose all but about `keep` of the events."""
     return events.where(_draw("volume", seed) < keep)
+
+
+# Each fault at its default strength, as a function of events and a seed.
+FAULTS: dict[str, Callable[[DataFrame, int], DataFrame]] = {
+    "drop_vehicles": lambda events, seed: inject_vehicle_drop(events),
+    "spike_disengagements": lambda events, seed: inject_disengagement_spike(events, seed=seed),
+    "null_field": lambda events, seed: inject_nulls(events, seed=seed),
+    "volume_drop": lambda events, seed: inject_volume_drop(events, seed=seed),
+}

@@ -20,7 +20,8 @@ from milepost.sources.scratch import materialize
 
 SLICE_SECONDS = 300
 SLICE = "_slice"
-SLICE_KEY = ["vehicle_id", SLICE]
+# The slice comes first because Spark sorts fastest on its first key, and ids all begin alike.
+SLICE_KEY = [SLICE, "vehicle_id"]
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]

@@ -135,7 +135,7 @@ def _lead_ups(events: DataFrame, takeovers: DataFrame, seconds: int) -> DataFram
         "speed_count": F.count("speed_mph"),
         "min_accel": F.min("accel"),
     }
-    block = Window.partitionBy("vehicle_id", "block")
+    block = Window.partitionBy("block", "vehicle_id")
     head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("offset"))
     own_block = F.col("blocks_back") == 0

@@ -78,12 +78,11 @@ def _gate_results(findings: DataFrame) -> list[CheckResult]:
             continue
         counts = {row.field: row.offenders for row in own}
         offending = {field: count for field, count in counts.items() if count}
-        shown = counts if name == gates.NULL else offending or "ok"
-        detail = ", ".join(f"{count:,} in {field}" for field, count in offending.items())
-        total = float(sum(counts.values()))
-        results.append(
-            CheckResult(name, 1, own[0].status, total, shown, demand, detail or "no offenders")
-        )
+        total = sum(counts.values())
+        shown = {gates.NULL: counts, gates.UNIQUENESS: total}.get(name, offending or "ok")
+        listed = ", ".join(f"{count:,} in {field}" for field, count in offending.items())
+        detail = listed or "no offenders"
+        results.append(CheckResult(name, 1, own[0].status, float(total), shown, demand, detail))
     return results
 
 

@@ -60,24 +60,17 @@ def fault_drill(
         "age", F.explode(F.sequence(F.lit(1), F.lit(rules.min_runs)))
     ).withColumn("run_ts", F.col("run_ts") - F.make_dt_interval("age"))
 
-    plant = {
-        "none": lambda events: events,
-        "drop_vehicles": faults.inject_vehicle_drop,
-        "spike_disengagements": partial(faults.inject_disengagement_spike, seed=seed),
-        "null_field": partial(faults.inject_nulls, seed=seed),
-        "volume_drop": partial(faults.inject_volume_drop, seed=seed),
-    }
-
-    def statuses(fault: str) -> dict[str, str]:
-        events = plant[fault](silver)
-        run = healthy if events is silver else profile_run(events, as_of)
+    def statuses(fault: str | None) -> dict[str, str]:
+        events = faults.FAULTS[fault](silver, seed) if fault else silver
+        run = profile_run(events, as_of) if fault else healthy
         scored = anomalies.tier2_checks(run.summary, run.roster, history, healthy.roster, rules)
         checks = scored.unionByName(gates.check_nulls(events), allowMissingColumns=True)
         return dict(checks.select("check_name", "status").collect())
 
-    seen = concurrently(spark, {fault: partial(statuses, fault) for fault in plant})
+    after = concurrently(spark, {fault: partial(statuses, fault) for fault in (None, *WATCHERS)})
+    before = after.pop(None)
     rows = [
-        (fault, check, seen["none"][check], seen[fault][check], seen[fault][check] == FAIL)
+        (fault, check, before[check], after[fault][check], after[fault][check] == FAIL)
         for fault, checks in WATCHERS.items()
         for check in checks
     ]

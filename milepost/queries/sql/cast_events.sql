@@ -10,13 +10,13 @@ WITH trimmed AS (
                 'false': false, 'f': false, 'no': false, 'n': false, '0': false} AS flags
     FROM telemetry_text
 )
-SELECT if(raw_event_id ~ '[+-]?\d+', try_cast(raw_event_id AS BIGINT), NULL) AS event_id,
+SELECT if(raw_event_id SIMILAR TO '[+-]?\d+', try_cast(raw_event_id AS BIGINT), NULL) AS event_id,
        vehicle_id,
        ts,
-       if(raw_speed_mph ~ number, try_cast(raw_speed_mph AS DOUBLE), NULL) AS speed_mph,
-       if(raw_accel ~ number, try_cast(raw_accel AS DOUBLE), NULL) AS accel,
-       if(raw_lat ~ number, try_cast(raw_lat AS DOUBLE), NULL) AS lat,
-       if(raw_lon ~ number, try_cast(raw_lon AS DOUBLE), NULL) AS lon,
+       if(raw_speed_mph SIMILAR TO number, try_cast(raw_speed_mph AS DOUBLE), NULL) AS speed_mph,
+       if(raw_accel SIMILAR TO number, try_cast(raw_accel AS DOUBLE), NULL) AS accel,
+       if(raw_lat SIMILAR TO number, try_cast(raw_lat AS DOUBLE), NULL) AS lat,
+       if(raw_lon SIMILAR TO number, try_cast(raw_lon AS DOUBLE), NULL) AS lon,
        flags[lower(raw_autopilot_engaged)] AS autopilot_engaged,
        flags[lower(raw_disengagement)] AS disengagement,
        flags[lower(raw_hard_brake)] AS hard_brake,
