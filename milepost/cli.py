@@ -100,7 +100,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge a named delivery into a warehouse that is new or laid out by date."""
-    apply_delivery(read_table(spark, args.input), args.root, args.name)
+    apply_delivery(read_table(spark, args.input), args.root, args.name, args.gated)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -135,17 +135,17 @@ def _parser() -> argparse.ArgumentParser:
 
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--by-date", action="store_true", help="allow merging deliveries later")
-    judged = argparse.ArgumentParser(add_help=False)
-    judged.add_argument("--as-of", type=datetime.fromisoformat, help="ISO 8601; default: now")
-    judged.add_argument(
+    graded = argparse.ArgumentParser(add_help=False)
+    graded.add_argument("--as-of", type=datetime.fromisoformat, help="ISO 8601; default: now")
+    graded.add_argument(
         "--no-record", dest="record", action="store_false", help="keep the run out of the baseline"
     )
 
-    refresh = command(_refresh, "input", "root", parents=[judged, layout])
+    refresh = command(_refresh, "input", "root", parents=[graded, layout])
     refresh.add_argument("--resume", action="store_true", help="skip what this run has finished")
     refresh.add_argument("--fault", choices=FAULTS, help="plant a fault, to see it caught")
     refresh.add_argument("--seed", type=int, default=0, help="picks the rows of the fault")
-    command(_audit, "root", parents=[judged])
+    command(_audit, "root", parents=[graded])
     command(_ingest, "input", "bronze")
     command(_build, "bronze", "root", parents=[layout])
     command(_silver, "bronze", "silver", parents=[layout])
@@ -153,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_metric, "gold")
     command(_mine, "gold", "scenarios")
     command(_dashboard, "gold", "scenarios", "output")
-    command(_deliver, "input", "root", "name")
+    deliver = command(_deliver, "input", "root", "name")
+    deliver.add_argument("--no-gates", dest="gated", action="store_false", help="accept any values")
 
     stream = command(_stream, "inbox", "folder")
     stream.add_argument("job", choices=LIVE_JOBS)

@@ -1,4 +1,4 @@
-"""Confidence intervals for the intervention rate that treat vehicles, not events, as independent."""
+"""Confidence intervals for the intervention rate, with vehicles as the independent units."""
 
 from __future__ import annotations
 

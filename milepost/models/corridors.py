@@ -22,7 +22,7 @@ from milepost.functions.predicates import present
 from milepost.operators.components import with_component
 from milepost.operators.joins import join_back
 from milepost.operators.ordering import number_rows
-from milepost.operators.trips import TRIP_KEY, with_trip_number
+from milepost.operators.trips import TRIP_KEY, trip_events
 from milepost.sources.scratch import materialize
 
 _TOTALS = ("event_count", "autopilot_miles", "disengagement_count")
@@ -99,7 +99,7 @@ def find_corridors(
     here, before = tiling.tile("lat", "lon"), tiling.tile("previous_lat", "previous_lon")
     came_from = F.when(F.col("continues_trip") & tiling.touch(here, before), before)
     visits = materialize(
-        with_trip_number(silver, "lat", "lon")
+        trip_events(silver, "lat", "lon")
         .groupBy(*TRIP_KEY, here.alias("node"), came_from.alias("other"))
         .agg(
             F.count("*").alias("event_count"),

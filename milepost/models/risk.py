@@ -177,5 +177,5 @@ class RiskModel:
             F.lit(weight) if term == INTERCEPT else F.col(term) * weight
             for term, weight in self.coefficients.items()
         )
-        risk = 1 / (1 + F.exp(-log_odds))
-        return placed.select("event_id", is_true("disengagement").alias("label"), risk.alias("risk"))
+        risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+        return placed.select("event_id", is_true("disengagement").alias("label"), risk)

@@ -67,7 +67,7 @@ def _assign(points: DataFrame, starts: Sequence[Centres]) -> DataFrame:
 
 
 def _seed_centres(points: DataFrame, clusters: int, start_count: int, seed: int) -> list[Centres]:
-    """k-means++: each further centre is drawn in proportion to its squared distance from the rest."""
+    """k-means++: a point's chance to be the next centre grows with its squared distance."""
     starts: list[Centres] = [[] for _ in range(start_count)]
     weighted = points.withColumns(
         {"start": F.explode(F.sequence(F.lit(0), F.lit(start_count - 1))), "distance": F.lit(1.0)}

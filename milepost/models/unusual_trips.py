@@ -13,7 +13,7 @@ from milepost.functions.geo import METRES_PER_MILE, distance_m
 from milepost.functions.predicates import any_of, in_range, is_finite
 from milepost.operators.ordering import global_rank
 from milepost.operators.scenarios import mining_rules
-from milepost.operators.trips import TRIP_KEY, with_trip_number
+from milepost.operators.trips import TRIP_KEY, trip_events
 from milepost.rules import ACCEL, SPEED
 from milepost.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def trip_traits(silver: DataFrame) -> DataFrame:
 
     Logarithms and square roots bring skewed quantities closer to a bell curve.
     """
-    steps = with_trip_number(silver, "lat", "lon", "speed_mph", "autopilot_engaged")
+    steps = trip_events(silver, "lat", "lon", "speed_mph", "autopilot_engaged")
     speed = F.when(in_range(SPEED), F.col("speed_mph"))
     accel = F.when(in_range(ACCEL), F.col("accel"))
     onward = F.col("continues_trip")

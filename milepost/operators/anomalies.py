@@ -39,7 +39,7 @@ def _identity(check_name: Column) -> list[Column]:
     return [position.alias("position"), check_name.alias("check_name")]
 
 
-def _judge(described: DataFrame, rules: AnomalyRules, *keep: str) -> DataFrame:
+def _grade(described: DataFrame, rules: AnomalyRules, *keep: str) -> DataFrame:
     """Apply to each metric, described by `trailing_baseline`, the check that watches it."""
     is_volume, is_lag = F.col("metric") == _ROWS, F.col("metric") == _LAG
     name = F.when(is_volume, VOLUME).when(is_lag, FRESHNESS)
@@ -69,7 +69,7 @@ def _check_metrics(
     order = ["run_ts", F.asc_nulls_last("_scored")]
     series = metric_series(runs, metrics, "_scored")
     described = trailing_baseline(series, ["metric"], order, rules.window)
-    return _judge(described.where("_scored"), rules)
+    return _grade(described.where("_scored"), rules)
 
 
 def check_volume(
@@ -94,8 +94,8 @@ def check_drift(
     return _check_metrics(summary, history, metrics, rules)
 
 
-def _judge_dropout(counts: DataFrame, rules: AnomalyRules, *keep: str) -> DataFrame:
-    """Judge the numbers of vehicles seen `now`, seen `before` and seen both times (`retained`)."""
+def _grade_dropout(counts: DataFrame, rules: AnomalyRules, *keep: str) -> DataFrame:
+    """Grade the numbers of vehicles seen `now`, seen `before` and seen both times (`retained`)."""
     before = F.col("before")
     dropped = before - F.col("retained")
     return counts.select(
@@ -123,7 +123,7 @@ def check_dropout(
             F.count_if(present("now", "before")).alias("retained"),
         )
     )
-    return _judge_dropout(counts, rules)
+    return _grade_dropout(counts, rules)
 
 
 def tier2_checks(
@@ -160,15 +160,15 @@ def replay_checks(
     )
     counts = fleet_sizes.join(returning, ["run_ts", "previous_ts"], "left").fillna({"retained": 0})
 
-    scored = _judge(rolling_baseline(runs, _SCORED_METRICS, rules.window), rules, "run_ts")
+    scored = _grade(rolling_baseline(runs, _SCORED_METRICS, rules.window), rules, "run_ts")
     worst = F.max(verdicts.severity()).over(Window.partitionBy("run_ts"))
-    checks = stack([scored, _judge_dropout(counts, rules, "run_ts")])
+    checks = stack([scored, _grade_dropout(counts, rules, "run_ts")])
     return checks.withColumn("run_status", verdicts.status_of(worst))
 
 
 def volume_backtest(history: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """The volume check for every recorded run, with the figures behind each verdict."""
-    judged = verdicts.has_baseline(rules)
+    graded = verdicts.has_baseline(rules)
     figures = {
         "mean": F.col("mean"),
         "std": F.col("std"),
@@ -178,7 +178,7 @@ def volume_backtest(history: DataFrame, rules: AnomalyRules = AnomalyRules()) ->
     return rolling_baseline(history, [_ROWS], rules.window).select(
         "run_ts",
         F.col("value").cast("bigint").alias(_ROWS),
-        *(F.when(judged, figure).alias(name) for name, figure in figures.items()),
+        *(F.when(graded, figure).alias(name) for name, figure in figures.items()),
         verdicts.volume_status(rules).alias("status"),
     )
 

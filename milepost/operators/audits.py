@@ -12,7 +12,7 @@ from milepost.functions.predicates import is_finite, present
 from milepost.operators.joins import lookup, stack
 from milepost.operators.silver import dedup_events
 from milepost.operators.star import DIMENSIONS, Dimensions
-from milepost.operators.timeline import in_track_order, summarize_runs, with_previous
+from milepost.operators.timeline import in_track_order, summarize_runs, tracks, with_previous
 from milepost.rules import SPEED
 from milepost.schemas import EVENT_FIELDS
 from milepost.session import local_frame
@@ -130,7 +130,7 @@ def position_jump_audit(
     reach_m = F.col("gap_seconds") * (top_speed_mph * METRES_PER_MILE / HOUR) + slack_m
     hop = distance_m("previous_lat", "previous_lon", "lat", "lon").alias("distance_m")
     return (
-        with_previous(silver.where(on_earth()), ["event_id", "lat", "lon"])
+        with_previous(tracks(silver.where(on_earth())), ["event_id", "lat", "lon"])
         .select("event_id", "vehicle_id", "ts", "previous_event_id", "gap_seconds", hop)
         .where(F.col("distance_m") > reach_m)
     )
@@ -140,7 +140,7 @@ def stuck_sensor_runs(silver: DataFrame, min_events: int = 10) -> DataFrame:
     """Stretches of at least `min_events` in which a moving vehicle's speed did not change."""
     moving = is_finite("speed_mph") & (F.col("speed_mph") > 0)
     runs = summarize_runs(
-        with_previous(silver, ["speed_mph"]).where(moving),
+        with_previous(tracks(silver), ["speed_mph"]).where(moving),
         starts=~F.equal_null("speed_mph", "previous_speed_mph"),
         number="run",
         measures={"first": (F.min, in_track_order("speed_mph")), "end_ts": (F.max, "ts")},

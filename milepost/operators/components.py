@@ -80,5 +80,6 @@ def with_component(nodes: DataFrame, edges: DataFrame, partitions: int | None =
     while levels:
         later = resolved.select(F.col("node").alias("label"), "component")
         joined = levels.pop().join(later, "label", "left")
-        resolved = joined.withColumn("component", F.coalesce("component", _finished_in(len(levels))))
+        component = F.coalesce("component", _finished_in(len(levels)))
+        resolved = joined.withColumn("component", component)
     return resolved.select(*nodes.columns, "component")

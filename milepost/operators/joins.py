@@ -55,6 +55,11 @@ def lookup(
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def largest_groups(groups: DataFrame, key: Sequence[str], size: str, at_least: float) -> DataFrame:
+    """The hot groups: at most `HOT_GROUPS` rows, so they are always safe to broadcast."""
+    return groups.where(F.col(size) >= at_least).orderBy(F.desc(size), *key).limit(HOT_GROUPS)
+
+
 def join_back(
     members: DataFrame,
     groups: DataFrame,
@@ -67,8 +72,7 @@ def join_back(
     The largest groups are broadcast, so their members never meet in one task; all others go
     through an ordinary join. Both inputs are scanned twice and should be materialized.
     """
-    largest = groups.where(F.col(size) >= hot_rows).orderBy(F.desc(size), *on).limit(HOT_GROUPS)
-    hot = F.broadcast(largest)
+    hot = F.broadcast(largest_groups(groups, on, size, hot_rows))
     ordinary = members.join(hot, list(on), "left_anti").join(groups, list(on))
     return ordinary.unionByName(members.join(hot, list(on)))
 

@@ -17,12 +17,17 @@ from milepost.functions.measures import summed
 from milepost.sources.scratch import materialize
 
 
+def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in `order`, cut into even blocks. `_block` and `_serial` both rise along it."""
+    position = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(position))
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Put a column in front that numbers the rows without gaps; `order` should leave no ties."""
-    position = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    blocks = materialize(rows.orderBy(*order).withColumns(position))
+    blocks = sorted_blocks(rows, order)
 
     # One row per block comes back. Within a block the serial numbers are consecutive.
     extents = sorted(blocks.groupBy("_block").agg(F.min("_serial"), F.count("*")).collect())
@@ -52,7 +57,7 @@ def running_totals(rows: DataFrame, group: str, order: str, amounts: Sequence[st
 
     `group` must not be null. A group may be of any size.
     """
-    blocks = materialize(rows.orderBy(group, order).withColumn("_block", F.spark_partition_id()))
+    blocks = sorted_blocks(rows, [group, order]).drop("_serial")
 
     whole = Window.partitionBy(group)
     earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY
 from milepost.functions.predicates import all_of, present
-from milepost.operators.timeline import summarize_runs, with_previous
+from milepost.operators.timeline import summarize_runs, tracks, with_previous
 
 ATTRIBUTES = ("firmware", "sensor_kit")
 UPDATE_FIELDS = ("update_id", "vehicle_id", "changed_at", *ATTRIBUTES)
@@ -26,7 +26,7 @@ def vehicle_versions(updates: DataFrame) -> DataFrame:
     )
     unchanged = all_of(F.equal_null(name, f"previous_{name}") for name in ATTRIBUTES)
     versions = summarize_runs(
-        with_previous(entries, ATTRIBUTES, slice_seconds=DAY),
+        with_previous(tracks(entries, slice_seconds=DAY), ATTRIBUTES),
         starts=~(present("gap_seconds") & unchanged),
         number="version",
         measures={"valid_from": (F.min, "ts"), **{name: (F.max, name) for name in ATTRIBUTES}},

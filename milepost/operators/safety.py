@@ -26,7 +26,7 @@ from milepost.functions.text import vehicle_model
 from milepost.operators.distributions import exact_median
 from milepost.operators.joins import stack
 from milepost.operators.star import TIME, WEATHER, Star, complete_events, drive_events
-from milepost.operators.timeline import with_latest
+from milepost.operators.timeline import SLICE_KEY, sliced, with_latest
 from milepost.rules import SPEED, TRIP_GAP_SECONDS
 from milepost.session import local_frame
 from milepost.sources.scratch import materialize
@@ -142,11 +142,20 @@ def safety_by_firmware(events: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("changed_at").alias("ts"),
         F.struct("changed_at", "update_id", "firmware", "sensor_kit").alias("entry"),
     )
+    # In a time slice without an entry all events share one, so they are summed before the lookup.
+    changing = sliced(entries).select(*SLICE_KEY, F.lit(True).alias("changing")).distinct()
+    stretches = materialize(
+        sliced(events)
+        .join(changing, SLICE_KEY, "left")
+        .groupBy(*SLICE_KEY, F.when(F.col("changing"), F.col("ts")))
+        .agg(F.min("ts").alias("ts"), *event_totals())
+        .select("vehicle_id", "ts", *TOTALS)
+    )
     return (
-        with_latest(events, entries, "entry")
+        with_latest(stretches, entries, "entry")
         .select("*", F.isnotnull("entry").alias("registered"), "entry.firmware", "entry.sensor_kit")
         .groupBy("registered", "firmware", "sensor_kit")
-        .agg(F.count_distinct("vehicle_id").alias("vehicle_count"), *event_totals())
+        .agg(F.count_distinct("vehicle_id").alias("vehicle_count"), *summed(*TOTALS))
         .withColumns(safety_ratios())
     )
 

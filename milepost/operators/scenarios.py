@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost.functions.predicates import any_of, fast_in_poor_weather, is_true, slippery_brake
 from milepost.operators.ordering import global_rank
-from milepost.operators.star import LOCATION, VEHICLE, WEATHER, Star
+from milepost.operators.star import LOCATION, TIME, VEHICLE, WEATHER, Star
 from milepost.rules import ScenarioRules
 from milepost.schemas import CELL
+from milepost.sources.scratch import materialize
 
 CLUSTERS = "disengagement_clusters"
 HARD_BRAKES = "hard_brakes_bad_weather"
@@ -42,6 +43,13 @@ def scenario_base(star: Star) -> DataFrame:
     return star.with_members(WEATHER, VEHICLE, LOCATION)
 
 
+def shortlist(star: Star, rules: ScenarioRules = ScenarioRules()) -> Star:
+    """The star with only the fact rows that meet a rule, so that mining scans the fact once."""
+    flagged = scenario_flags(star.with_members(WEATHER), rules)
+    needed = [name for name in star.fact.columns if name not in (TIME.key, "miles_segment")]
+    return Star(materialize(flagged.select(*needed)), star.dimensions)
+
+
 def disengagements_by(events: DataFrame, *place: str) -> DataFrame:
     """`disengagement_count` for each place that has any."""
     flagged = events.where("disengagement")

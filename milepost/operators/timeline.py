@@ -2,7 +2,8 @@
 
 One vehicle id can hold a large share of all events, as the factory default id does, so no window
 here spans a vehicle's events. Events are ordered inside short time slices, and only one summary
-row per slice travels to a second window, whose size is bounded by the calendar.
+row per slice travels to a second window, whose size is bounded by the calendar. A slice that is
+crowded all the same, because many devices share an id and a stopped clock, is split further.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import period_index, seconds_between
 from milepost.functions.measures import summed
 from milepost.functions.predicates import is_true, present
-from milepost.operators.joins import stack
+from milepost.functions.sampling import uniform
+from milepost.operators.joins import largest_groups, stack
+from milepost.operators.ordering import sorted_blocks
+from milepost.session import estimated_bytes
 from milepost.sources.scratch import materialize
 
 SLICE_SECONDS = 300
@@ -23,6 +27,11 @@ SLICE = "_slice"
 # The slice comes first because Spark sorts fastest on its first key, and ids all begin alike.
 SLICE_KEY = [SLICE, "vehicle_id"]
 
+# A slice with more events than this is split, if the input has enough bytes for that many.
+CROWDED_EVENTS = 5_000_000
+_EVENT_BYTES = 32
+_MAX_BLOCKS = 2**24
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -33,8 +42,38 @@ def sliced(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     return on_track.withColumn(SLICE, period_index("ts", slice_seconds))
 
 
+def _track_order() -> list[Column]:
+    return [F.asc("ts"), F.asc_nulls_last("event_id")]
+
+
+def tracks(
+    events: DataFrame, slice_seconds: int = SLICE_SECONDS, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
+    """`sliced` events, with crowded slices split into consecutive slices that each fit a task.
+
+    Crowding is estimated from a small share of the events, and only in inputs large enough for it.
+    The estimate affects how work is spread, never a result.
+    """
+    events = sliced(events, slice_seconds)
+    if estimated_bytes(events) < crowded_events * _EVENT_BYTES:
+        return events
+    share = min(100 / crowded_events, 1.0)
+    sizes = events.where(uniform(0, "event_id") < share).groupBy(*SLICE_KEY).count()
+    crowded = materialize(largest_groups(sizes, SLICE_KEY, "count", crowded_events * share))
+    if crowded.isEmpty():
+        return events
+
+    ordinary = events.join(F.broadcast(crowded), SLICE_KEY, "left_anti")
+    to_split = events.join(F.broadcast(crowded), SLICE_KEY, "left_semi")
+    return (
+        stack([ordinary, sorted_blocks(to_split, [*SLICE_KEY, *_track_order()])])
+        .withColumn(SLICE, F.col(SLICE) * _MAX_BLOCKS + F.zeroifnull("_block"))
+        .select(*events.columns)
+    )
+
+
 def _within_slice() -> WindowSpec:
-    return Window.partitionBy(*SLICE_KEY).orderBy("ts", F.asc_nulls_last("event_id"))
+    return Window.partitionBy(*SLICE_KEY).orderBy(*_track_order())
 
 
 def _across_slices() -> WindowSpec:
@@ -47,14 +86,11 @@ def in_track_order(*fields: str) -> Column:
     return F.struct("ts", F.isnull("event_id").alias("_no_id"), "event_id", *others)
 
 
-def with_previous(
-    events: DataFrame, fields: Sequence[str] = (), slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
+def with_previous(events: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add `gap_seconds` since the vehicle's previous event, and that event's `previous_<field>`.
 
-    All are null on a vehicle's first event. Events without a vehicle or a time are left out.
+    `events` comes from `tracks`. The new columns are null on a vehicle's first event.
     """
-    events = sliced(events, slice_seconds)
     # Carrying the time alone keeps the slice summary a plain hash aggregate.
     carried = in_track_order(*fields) if fields else F.col("ts")
     handover = (
@@ -80,24 +116,26 @@ def summarize_runs(
 ) -> DataFrame:
     """One row per run of consecutive events, where a run begins at each event that `starts`.
 
-    `events` comes from `with_previous`, and `starts` must hold on each vehicle's first one.
+    `events` comes from `with_previous`, and `starts`, never null, holds on a vehicle's first one.
     The result has `vehicle_id`, the run's `number` on its track, `event_count` and the measures.
     Runs shorter than `min_events` take up a number but are not returned.
     """
     so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = events.withColumns(
+    marked = events.withColumn("_starts", starts).withColumns(
         {
-            "_started": F.count_if(starts).over(so_far),
-            "_at_edge": F.lead("ts").over(_within_slice()).isNull(),
+            "_started": F.count_if("_starts").over(so_far),
+            "_next_starts": F.lead("_starts").over(_within_slice()),
         }
     )
+    if min_events > 1:
+        marked = marked.where(~is_true(F.col("_starts") & F.col("_next_starts")))
     long_enough = F.col("event_count") >= min_events
     # A piece is the part of a run inside one slice. Piece 0 continues an earlier slice's run.
     pieces = materialize(
         marked.groupBy(*SLICE_KEY, "_started")
         .agg(
             F.count("*").alias("event_count"),
-            F.max("_at_edge").alias("_at_edge"),
+            F.max(F.isnull("_next_starts")).alias("_at_edge"),
             *(combine(value).alias(name) for name, (combine, value) in measures.items()),
         )
         .where(long_enough | F.col("_at_edge") | (F.col("_started") == 0))

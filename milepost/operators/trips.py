@@ -11,30 +11,32 @@ from milepost.functions.predicates import is_true, poor_weather, present
 from milepost.operators import timeline
 from milepost.operators.joins import stack
 from milepost.rules import FAIR_WEATHER, TRIP_GAP_SECONDS
+from milepost.sources.scratch import materialize
 
 TRIP_KEY = ["vehicle_id", "trip_number"]
 
 
-def trip_steps(silver: DataFrame, *fields: str, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Events with their predecessor's `fields`, `continues_trip`, and their `miles` in the trip.
+def _trip_tracks(silver: DataFrame, gap_seconds: int) -> DataFrame:
+    """Slices no longer than the gap that ends a trip, so that each lies within a single trip."""
+    return timeline.tracks(silver, min(gap_seconds, timeline.SLICE_SECONDS))
 
-    Slices are no longer than the gap that ends a trip, so each slice lies within a single trip.
-    """
-    steps = timeline.with_previous(silver, fields, min(gap_seconds, timeline.SLICE_SECONDS))
+
+def _trip_steps(tracks: DataFrame, gap_seconds: int, *fields: str) -> DataFrame:
     continues = is_true(F.col("gap_seconds") <= gap_seconds)
     miles = miles_driven(F.when(continues, F.col("gap_seconds")))
+    steps = timeline.with_previous(tracks, fields)
     return steps.withColumns({"continues_trip": continues, "miles": miles})
 
 
-def with_trip_number(
-    silver: DataFrame, *fields: str, gap_seconds: int = TRIP_GAP_SECONDS
-) -> DataFrame:
-    """`trip_steps` with the `trip_number` that `trip_sessions` gives each event's trip."""
-    spans = timeline.slice_spans(timeline.sliced(silver, min(gap_seconds, timeline.SLICE_SECONDS)))
-    numbers = timeline.number_sessions(spans, gap_seconds, "trip_number")
-    steps = trip_steps(silver, *fields, gap_seconds=gap_seconds)
-    labelled = steps.join(numbers.select(*timeline.SLICE_KEY, "trip_number"), timeline.SLICE_KEY)
-    return labelled.drop(timeline.SLICE)
+def trip_events(silver: DataFrame, *fields: str, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Events with their `trip_number`, whether each `continues_trip`, and its `miles` in the trip.
+
+    Also adds `previous_<field>` for `fields`. `silver` is scanned three times.
+    """
+    tracks = _trip_tracks(silver, gap_seconds)
+    numbers = timeline.number_sessions(timeline.slice_spans(tracks), gap_seconds, "trip_number")
+    numbers = numbers.select(*timeline.SLICE_KEY, "trip_number")
+    return _trip_steps(tracks, gap_seconds, *fields).join(numbers, timeline.SLICE_KEY)
 
 
 def trip_sessions(silver: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
@@ -46,14 +48,15 @@ def trip_sessions(silver: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> Dat
         "disengagement_count": F.count_if("disengagement"),
         "hard_brake_count": F.count_if("hard_brake"),
     }
-    steps = trip_steps(silver, gap_seconds=gap_seconds)
+    steps = _trip_steps(_trip_tracks(silver, gap_seconds), gap_seconds)
     spans = timeline.slice_spans(steps, *(total.alias(name) for name, total in totals.items()))
     return timeline.merge_spans(spans, gap_seconds, list(totals), "trip_number")
 
 
 def autopilot_stints(silver: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """One row per unbroken stretch of autopilot within a trip, with its `end_reason`."""
-    steps = trip_steps(silver, "autopilot_engaged", "disengagement", gap_seconds=gap_seconds)
+    tracks = _trip_tracks(silver, gap_seconds)
+    steps = _trip_steps(tracks, gap_seconds, "autopilot_engaged", "disengagement")
     engaged = is_true("autopilot_engaged")
     stint_is_open = (
         F.col("continues_trip")
@@ -159,7 +162,9 @@ def _lead_ups(events: DataFrame, takeovers: DataFrame, seconds: int) -> DataFram
 
 def disengagement_context(silver: DataFrame, lead_seconds: int = 30) -> DataFrame:
     """For each disengagement, the seconds leading up to it and the time until autopilot resumed."""
-    events = silver.where(present("vehicle_id", "ts"))
+    on_track = silver.where(present("vehicle_id", "ts"))
+    fields = "speed_mph", "accel", "hard_brake", "autopilot_engaged", "disengagement"
+    events = materialize(on_track.select("event_id", "vehicle_id", "ts", *fields))
     engaged = events.where("autopilot_engaged").withColumn("resumed_at", F.col("ts"))
     takeovers = events.where("disengagement").select("event_id", "vehicle_id", "ts")
     resumed = timeline.with_next(takeovers, engaged, "resumed_at")

@@ -1,6 +1,6 @@
 """Running the quality checks on stored layers and wording their verdicts.
 
-The operators do the counting and judging. Only their few result rows are collected here.
+The operators do the counting and grading. Only their few result rows are collected here.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _DEMANDS = {
 
 
 class RunProfile(NamedTuple):
-    """What a run is judged by and remembered by."""
+    """What a run is graded by and remembered by."""
 
     as_of: datetime
     figures: dict[str, float | None]

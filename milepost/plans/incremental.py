@@ -10,9 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.errors import IncompleteTableError
+from milepost.functions.clock import as_utc
 from milepost.functions.predicates import is_true, present
 from milepost.operators.joins import stack, with_keys
 from milepost.operators.safety import daily_safety
@@ -26,20 +28,15 @@ from milepost.operators.star import (
     drive_events,
     keyed_fact,
 )
-from milepost.plans.warehouse import Warehouse
+from milepost.plans.checks import silver_gates
+from milepost.plans.warehouse import Warehouse, is_outdated, note_derivation
 from milepost.schemas import FACT, SILVER, STRING, TIMESTAMP, record
 from milepost.session import concurrently
 from milepost.sources.bronze import append_bronze
 from milepost.sources.daily_table import DailyTable, Dates, distinct_dates, on_dates
-from milepost.sources.files import Location
+from milepost.sources.report import QualityFailure, QualityReport
 from milepost.sources.scratch import materialize
-from milepost.sources.tables import (
-    SUCCESS,
-    append_once,
-    read_appended,
-    require_complete,
-    write_table,
-)
+from milepost.sources.tables import append_once, read_appended, require_complete, write_table
 
 DAILY_SAFETY_TABLE = "daily_safety"
 MILEAGE_CHANGES_TABLE = "mileage_changes"
@@ -221,24 +218,37 @@ def repair_fact(revision: Revision, gold: str) -> None:
     fact.replace(with_date(keyed_fact(events, dimensions)), revision.dates)
 
 
-def build_daily_safety(silver: DataFrame, gold: str) -> DataFrame:
+def build_daily_safety(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Replace the table of safety measures per day and weather, and return it as stored."""
-    measures = daily_safety(drive_events(silver))
-    return write_table(measures, f"{gold}/{DAILY_SAFETY_TABLE}", partition_by="day")
+    path = f"{gold}/{DAILY_SAFETY_TABLE}"
+    measures = daily_safety(drive_events(read_appended(spark, silver, SILVER)))
+    stored = write_table(measures, path, partition_by="day")
+    note_derivation(spark, path, silver)
+    return stored
 
 
 def restate_daily_safety(revision: Revision, gold: str) -> None:
-    """Bring the daily safety table up to date, building it in full if it has never been."""
-    table = Location(revision.silver.spark, gold) / DAILY_SAFETY_TABLE
-    if (table / SUCCESS).exists():
-        revision.restate(table.path, daily_safety(revision.events), "day")
+    """Bring the daily safety table up to date; in full, if silver has been rebuilt meanwhile."""
+    spark, silver = revision.silver.spark, revision.silver.folder.path
+    path = f"{gold}/{DAILY_SAFETY_TABLE}"
+    if is_outdated(spark, path, silver):
+        build_daily_safety(spark, silver, gold)
     else:
-        build_daily_safety(revision.silver.read(), gold)
+        revision.restate(path, daily_safety(revision.events), "day")
+
 
+def apply_delivery(feed: DataFrame, root: str, delivery: str, gated: bool = True) -> None:
+    """Take a named delivery through bronze, silver, the star schema and the daily safety table.
 
-def apply_delivery(feed: DataFrame, root: str, delivery: str) -> None:
-    """Take a named delivery through bronze, silver, the star schema and the daily safety table."""
+    If `gated`, a delivery that fails the hard gates stays in bronze and raises `QualityFailure`.
+    """
     warehouse = Warehouse(root)
+    if is_outdated(feed.sparkSession, warehouse.gold, warehouse.silver):
+        raise IncompleteTableError(f"{warehouse.gold} is older than silver; build it first")
     append_bronze(feed, warehouse.bronze, delivery)
+    if gated:
+        report = QualityReport(as_utc(None), {}, silver_gates(silver_events(feed)))
+        if report.failed:
+            raise QualityFailure(report)
     derived = [partial(step, gold=warehouse.gold) for step in (repair_fact, restate_daily_safety)]
     merge_delivery(feed, warehouse.silver, delivery, derived)

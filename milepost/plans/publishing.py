@@ -32,7 +32,7 @@ def mine_scenarios(
     rules: ScenarioRules = ScenarioRules(),
 ) -> dict[str, DataFrame]:
     """Replace the named scenario lists in `folder`, and return them as stored."""
-    star = read_star(spark, gold)
+    star = scenarios.shortlist(read_star(spark, gold), rules)
     miners = {
         scenarios.CLUSTERS: scenarios.disengagement_clusters,
         scenarios.HARD_BRAKES: partial(scenarios.hard_brakes_bad_weather, rules=rules),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,10 +24,14 @@ from milepost.operators.star import (
 from milepost.schemas import FACT, SILVER
 from milepost.session import concurrently
 from milepost.sources.bronze import read_bronze
+from milepost.sources.files import Location
 from milepost.sources.tables import read_table, rebuilding, require_complete, write_table
 
 SILVER_TABLE = "silver_events"
 
+# Each full build of silver gets an id, and what is derived from it notes that id.
+_BUILD_ID = "_SILVER_BUILD"
+
 log = logging.getLogger(__name__)
 
 
@@ -89,7 +94,23 @@ def store_silver(feed: DataFrame, silver: str, by_date: bool = False) -> DataFra
     `by_date` gives each date a folder. That costs one more shuffle, and is what allows later
     deliveries to be merged in without a rebuild.
     """
-    return _store_events(silver_events(feed), silver, by_date)
+    stored = _store_events(silver_events(feed), silver, by_date)
+    (Location(feed.sparkSession, silver) / _BUILD_ID).write_text(uuid.uuid4().hex)
+    return stored
+
+
+def _build_id(spark: SparkSession, folder: str) -> str:
+    return (Location(spark, folder) / _BUILD_ID).read_text() or ""
+
+
+def note_derivation(spark: SparkSession, folder: str, silver: str) -> None:
+    """Note that `folder` has just been built in full from silver."""
+    (Location(spark, folder) / _BUILD_ID).write_text(_build_id(spark, silver))
+
+
+def is_outdated(spark: SparkSession, folder: str, silver: str) -> bool:
+    """Whether silver has been rebuilt since `folder` was, so that patching it would be wrong."""
+    return _build_id(spark, folder) != _build_id(spark, silver)
 
 
 def build_silver(spark: SparkSession, bronze: str, silver: str, by_date: bool = False) -> int:
@@ -121,6 +142,7 @@ def build_gold(spark: SparkSession, silver: str, gold: str, by_date: bool = Fals
     with rebuilding(spark, gold):
         dimensions = build_dimensions(events, gold)
         fact = _store_events(fact_drive_events(events, dimensions), f"{gold}/{FACT_TABLE}", by_date)
+        note_derivation(spark, gold, silver)
     return Star(fact, dimensions)
 
 

@@ -33,12 +33,12 @@ def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the volume check would have judged every recorded run."""
+    """How the volume check would have graded every recorded run."""
     return anomalies.volume_backtest(table(spark, data_dir, "run_history"))
 
 
 def drift_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the drift checks would have judged every recorded run."""
+    """How the drift checks would have graded every recorded run."""
     return anomalies.drift_backtest(table(spark, data_dir, "run_history"))
 
 
@@ -57,7 +57,7 @@ def dropped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a baseline with each day as a run, and show how each day would have been judged."""
+    """Backfill a baseline with each day as a run, and show how each day would have been graded."""
     with temporary_warehouse(spark) as warehouse:
         return replay_days(silver(spark, data_dir), RunState(spark, warehouse.state))
 

@@ -70,13 +70,13 @@ def dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_safety_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restated daily safety table, with each group's event count before the delivery."""
     with temporary_warehouse(spark) as warehouse:
-        established = store_silver(table(spark, data_dir), warehouse.silver, by_date=True)
-        before = incremental.build_daily_safety(established, warehouse.gold)
+        store_silver(table(spark, data_dir), warehouse.silver, by_date=True)
+        before = incremental.build_daily_safety(spark, warehouse.silver, warehouse.gold)
         previous = materialize(
             before.select("day", "weather", F.col("event_count").alias("previous_event_count"))
         )
-        restate = partial(incremental.restate_daily_safety, gold=warehouse.gold)
-        incremental.merge_delivery(table(spark, data_dir, DELTA), warehouse.silver, DELTA, [restate])
+        derived = [partial(incremental.restate_daily_safety, gold=warehouse.gold)]
+        incremental.merge_delivery(table(spark, data_dir, DELTA), warehouse.silver, DELTA, derived)
         path = f"{warehouse.gold}/{incremental.DAILY_SAFETY_TABLE}"
         after = read_table(spark, path, before.schema)
         return materialize(after.join(previous, ["day", "weather"], "left"))

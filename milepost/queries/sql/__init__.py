@@ -31,4 +31,7 @@ def expand(text: str, source: str = "telemetry") -> str:
             return applied_to
         return f"(\n{statement(name, applied_to)})" if has_statement(name) else name
 
-    return _PLACEHOLDER.sub(lambda use: relation(use[1], relation(use[2] or "source", source)), text)
+    def replacement(use: re.Match) -> str:
+        return relation(use[1], applied_to=relation(use[2] or "source", source))
+
+    return _PLACEHOLDER.sub(replacement, text)

@@ -54,6 +54,11 @@ def concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dic
     return {name: future.result() for name, future in running.items()}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. It is free, but only good for rough decisions."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from unions and joins."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -16,7 +16,13 @@ from milepost.operators.joins import without_keys
 from milepost.schemas import BOOLEAN, DATE, record
 from milepost.session import empty_frame
 from milepost.sources.files import Location, WorkFolder
-from milepost.sources.tables import NULL_PARTITION, delivery_label, read_table, write_table
+from milepost.sources.tables import (
+    NULL_PARTITION,
+    PARQUET_OPTIONS,
+    delivery_label,
+    read_table,
+    write_table,
+)
 
 # None stands for the folder of rows without a date.
 Dates = Collection[date | None]
@@ -71,7 +77,7 @@ class DailyTable:
             rows.select(*self.schema.names)
             .hint("rebalance", self.column)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
             .partitionBy(self.column)
             .parquet(self.folder.path)
         )

@@ -20,8 +20,14 @@ _UNCOMMITTED = "_temporary"
 _LAYER_STATUS = "_STATUS"
 _DELIVERIES = "_deliveries"
 
+# Values of these columns hardly ever repeat, so building dictionaries for them is wasted work.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("event_id", "ts", "lat", "lon", "miles_segment")
+}
 # Stated on each write, because a cluster may have other defaults.
 _REPLACE_OPTIONS = {
+    **PARQUET_OPTIONS,
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }

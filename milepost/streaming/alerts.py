@@ -65,8 +65,8 @@ def live_scenario_alerts(
         # The id range lets Parquet skip the files of earlier alerts that cannot be repeats.
         low, high = candidates.agg(F.min("event_id"), F.max("event_id")).first()
         raised = read_scenario_alerts(rows.sparkSession, folder)
-        fresh = candidates.join(raised.where(F.col("event_id").between(low, high)), key, "left_anti")
-        append_once(fresh, f"{folder}/alerts", name)
+        in_reach = raised.where(F.col("event_id").between(low, high))
+        append_once(candidates.join(in_reach, key, "left_anti"), f"{folder}/alerts", name)
 
     return for_each_delivery(hits, folder, handle)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ def in_arrival_order(arrivals: DataFrame, parts: int) -> list[DataFrame]:
     """Cut stored rows into equal stretches of `received_at`. Rows without one come first."""
     received = F.col("received_at")
     first, last = arrivals.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
-    first, last = first or 0, (last or 0) + 1
-    cuts = [F.timestamp_micros(F.lit(first + (last - first) * n // parts)) for n in range(parts + 1)]
-    stretches = [(received >= start) & (received < end) for start, end in zip(cuts, cuts[1:])]
+    first, length = first or 0, (last or 0) - (first or 0) + 1
+    cuts = [F.timestamp_micros(F.lit(first + length * cut // parts)) for cut in range(parts + 1)]
+    stretches = [(received >= start) & (received < end) for start, end in pairwise(cuts)]
     stretches[0] |= received.isNull()
     return [arrivals.where(stretch) for stretch in stretches]
 

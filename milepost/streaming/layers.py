@@ -44,8 +44,8 @@ def read_live_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_silver(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Keep silver current. A better copy of an event replaces the stored one, however late."""
-    silver = Warehouse(folder).silver
-    return for_each_delivery(arrivals, folder, lambda rows, name: merge_delivery(rows, silver, name))
+    table = Warehouse(folder).silver
+    return for_each_delivery(arrivals, folder, lambda rows, name: merge_delivery(rows, table, name))
 
 
 def read_live_silver(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,8 @@ def _absorb(
     """
 
     def find_changes() -> DataFrame:
-        reach = math.ceil(gap_seconds / DAY)
-        stored = sessions.read({day for day in sessions.dates() if (min(dates) - day).days <= reach})
+        first, reach = min(dates), math.ceil(gap_seconds / DAY)
+        stored = sessions.read({day for day in sessions.dates() if (first - day).days <= reach})
         both = stack([stored, spans.drop(timeline.SLICE).withColumn("is_new", F.lit(True))])
         has_news = F.max("is_new").over(Window.partitionBy("vehicle_id", "session"))
         numbered = timeline.number_sessions(both, gap_seconds, "session")
@@ -65,23 +65,20 @@ def live_trips(
     arrivals: DataFrame, folder: str, gap_seconds: int = TRIP_GAP_SECONDS
 ) -> DataStreamWriter:
     """Assemble trips from readings in any order. A reading is a distinct vehicle and time."""
+    reading = ["vehicle_id", "ts"]
 
     def handle(rows: DataFrame, name: str) -> None:
         readings = DailyTable(rows.sparkSession, f"{folder}/readings", READINGS)
         arrived = materialize(
-            with_date(rows.where(present("vehicle_id", "ts")))
-            .groupBy("vehicle_id", "ts", "date")
+            with_date(rows.where(present(*reading)))
+            .groupBy(*reading, "date")
             .agg(F.bool_or(is_true("disengagement")).alias("disengaged"))
         )
         dates = distinct_dates(arrived)
-        known = readings.read(dates).groupBy("vehicle_id", "ts").agg(F.max("disengaged").alias("was"))
+        known = readings.read(dates).groupBy(*reading).agg(F.max("disengaged").alias("was"))
         # News are first sightings of a reading, and the first copy of it that is flagged.
-        is_first = F.isnull("was")
-        news = materialize(
-            arrived.join(known, ["vehicle_id", "ts"], "left").where(
-                is_first | (F.col("disengaged") & ~F.col("was"))
-            )
-        )
+        is_first, newly_flagged = F.isnull("was"), F.col("disengaged") & ~F.col("was")
+        news = materialize(arrived.join(known, reading, "left").where(is_first | newly_flagged))
         spans = timeline.slice_spans(
             timeline.sliced(news, gap_seconds),
             F.count_if(is_first).alias("reading_count"),
@@ -92,9 +89,7 @@ def live_trips(
         _absorb(trips, name, spans, dates, gap_seconds, ["reading_count", "disengaged_readings"])
         append_once(news.drop("was"), readings.folder.path, name, partition_by="date")
 
-    return for_each_delivery(
-        arrivals.select("vehicle_id", "ts", "disengagement"), folder, handle
-    )
+    return for_each_delivery(arrivals.select(*reading, "disengagement"), folder, handle)
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,12 @@ from milepost.operators.components import with_component
 from milepost.operators.distributions import exact_median
 from milepost.operators.joins import join_back, lookup
 from milepost.operators.ordering import number_rows, running_totals
-from milepost.operators.timeline import with_previous
+from milepost.operators.timeline import SLICE_KEY, tracks, with_previous
 from milepost.queries.inputs import silver
 from milepost.session import local_frame
 from milepost.sources.tables import write_table
-from tests.support import assert_same_rows
+from tests.odd_tables import SHARED_ID
+from tests.support import assert_same_rows, at, column
 
 
 @pytest.fixture(scope="module")
@@ -72,15 +73,28 @@ def test_join_back_treats_hot_and_ordinary_groups_alike(skewed):
     assert_same_rows(joined, skewed.join(groups, "key"))
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 300, 10**6])
-def test_the_previous_event_does_not_depend_on_the_slices(spark, odd_tables, slice_seconds):
-    events = silver(spark, odd_tables).dropna(subset=["vehicle_id", "ts"])
+def _assert_linked_like_one_window(events):
     track = Window.partitionBy("vehicle_id").orderBy("ts", F.asc_nulls_last("event_id"))
+    fields = ["event_id", "ts", "accel"]
     expected = events.select(
-        "event_id", *(F.lag(name).over(track).alias(f"previous_{name}") for name in ("ts", "accel"))
+        "event_id", *(F.lag(name).over(track).alias(f"previous_{name}") for name in fields)
     )
-    linked = with_previous(events, ["ts", "accel"], slice_seconds)
-    assert_same_rows(linked.select(*expected.columns), expected)
+    assert_same_rows(with_previous(events, fields).select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("slice_seconds", [1, 300, 10**6])
+def test_the_previous_event_does_not_depend_on_the_slices(spark, odd_tables, slice_seconds):
+    _assert_linked_like_one_window(tracks(silver(spark, odd_tables), slice_seconds))
+
+
+def test_a_shared_id_with_a_stopped_clock_is_split(spread_spark, odd_tables):
+    stopped = F.when(F.col("vehicle_id") == SHARED_ID, at(0)).otherwise(F.col("ts"))
+    events = silver(spread_spark, odd_tables).withColumn("ts", stopped)
+    whole, split = (tracks(events, crowded_events=limit) for limit in (10**6, 50))
+    largest = [max(column(rows.groupBy(*SLICE_KEY).count(), "count")) for rows in (whole, split)]
+    assert largest[1] < 0.45 * largest[0]
+    assert split.count() == whole.count()
+    _assert_linked_like_one_window(split)
 
 
 def _flood_fill(node_count, edges):

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from milepost.errors import LayoutError
+from milepost.errors import IncompleteTableError, LayoutError
 from milepost.operators.registry import vehicle_versions
 from milepost.operators.safety import daily_safety
 from milepost.operators.silver import silver_events
@@ -16,6 +16,7 @@ from milepost.plans.warehouse import Warehouse, read_silver, read_star, store_si
 from milepost.queries.inputs import table
 from milepost.sources.bronze import read_bronze
 from milepost.sources.daily_table import DailyTable
+from milepost.sources.report import QualityFailure
 from tests.odd_tables import odd_delivery
 from tests.support import DAY, PowerCut, assert_same_rows, column, data_files, event, frame, records
 
@@ -33,11 +34,11 @@ def test_deliveries_add_up_to_a_full_rebuild(spark, folder):
     first = odd_delivery(rng, 0, 12, 0)
     second = odd_delivery(rng, 20_000, 4, 2 * DAY, resending=first)
 
-    incremental.apply_delivery(frame(spark, first), folder, "first")
+    incremental.apply_delivery(frame(spark, first), folder, "first", gated=False)
     first_vehicles = records(read_star(spark, layers.gold).dimensions[VEHICLE])
-    incremental.apply_delivery(frame(spark, second), folder, "second")
+    incremental.apply_delivery(frame(spark, second), folder, "second", gated=False)
     files = data_files(folder)
-    incremental.apply_delivery(frame(spark, second), folder, "second")
+    incremental.apply_delivery(frame(spark, second), folder, "second", gated=False)
     assert data_files(folder) == files
 
     silver = silver_events(frame(spark, first + second))
@@ -66,8 +67,8 @@ def test_only_affected_days_are_rewritten(spark, folder, late, silver_days, rest
         *(event(1, 0), event(2, DAY), event(3, DAY + 100), event(4, 2 * DAY, "VH_00002")),
         *(event(5, 4 * DAY), event(6, 5 * DAY)),
     ]
-    silver = store_silver(frame(spark, stored), layers.silver, by_date=True)
-    incremental.build_daily_safety(silver, layers.gold)
+    store_silver(frame(spark, stored), layers.silver, by_date=True)
+    incremental.build_daily_safety(spark, layers.silver, layers.gold)
     silver_files, daily_files = data_files(layers.silver), data_files(daily)
 
     restate = partial(incremental.restate_daily_safety, gold=layers.gold)
@@ -98,6 +99,26 @@ def test_a_merge_survives_losing_a_date_halfway(spark, folder, monkeypatch, next
     assert_same_rows(read_silver(spark, silver), silver_events(expected))
 
 
+def test_a_delivery_that_fails_the_gates_stays_in_bronze(spark, folder):
+    with pytest.raises(QualityFailure, match="range"):
+        incremental.apply_delivery(frame(spark, [event(1, 0, lat=0.0)]), folder, "bad")
+    assert {file.split("/")[0] for file in data_files(folder)} == {"bronze"}
+
+
+def test_tables_older_than_silver_are_never_patched(spark, folder):
+    layers = Warehouse(folder)
+    store_silver(frame(spark, [event(1, 0)]), layers.silver, by_date=True)
+    incremental.build_daily_safety(spark, layers.silver, layers.gold)
+    store_silver(frame(spark, [event(2, 0, weather="fog")]), layers.silver, by_date=True)
+    delivery = frame(spark, [event(3, DAY, weather="snow")])
+
+    with pytest.raises(IncompleteTableError, match="older than silver"):
+        incremental.apply_delivery(delivery, folder, "next")
+    restate = partial(incremental.restate_daily_safety, gold=layers.gold)
+    incremental.merge_delivery(delivery, layers.silver, "next", [restate])
+    assert column(_stored_daily_safety(spark, layers.gold), "weather") == ["fog", "snow"]
+
+
 def test_merging_needs_silver_laid_out_by_date(spark, folder):
     store_silver(frame(spark, [event(1, 0)]), folder)
     with pytest.raises(LayoutError, match="by date"):

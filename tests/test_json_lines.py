@@ -59,7 +59,7 @@ PAYLOADS = {
         '{"other": [1,]}',
     ],
 }
-PYTHON_TYPES = {BIGINT: {int}, DOUBLE: {int, float}, BOOLEAN: {bool}, STRING: {str}, TIMESTAMP: {str}}
+KINDS = {BIGINT: {int}, DOUBLE: {int, float}, BOOLEAN: {bool}, STRING: {str}, TIMESTAMP: {str}}
 
 
 def _refuse(constant):
@@ -69,7 +69,7 @@ def _refuse(constant):
 def _decode(value, kind):
     if value is None:
         return None
-    if type(value) not in PYTHON_TYPES[kind] or (kind == BIGINT and not -(2**63) <= value < 2**63):
+    if type(value) not in KINDS[kind] or (kind == BIGINT and not -(2**63) <= value < 2**63):
         _refuse(value)
     if kind == TIMESTAMP:
         return datetime.fromisoformat(value) if re.search("T.*[Z+-]", value) else _refuse(value)

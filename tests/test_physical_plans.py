@@ -67,7 +67,8 @@ def test_mining_rules_reach_the_scans(spark, layers, plan):
 
 
 def test_one_vehicle_with_all_events_is_spread_over_tasks(spread_spark, medium_tables):
-    feed = table(spread_spark, medium_tables).withColumn("vehicle_id", F.left("vehicle_id", F.lit(2)))
+    shared_id = F.left("vehicle_id", F.lit(2))
+    feed = table(spread_spark, medium_tables).withColumn("vehicle_id", shared_id)
     per_task = drive_events(silver_events(feed)).groupBy(F.spark_partition_id())
     sizes = [row[1] for row in per_task.agg(F.count("gap_seconds")).collect()]
     assert max(sizes) < 0.45 * sum(sizes)

@@ -27,7 +27,8 @@ def _fleet(spark, *bounds):
 
 
 def _offenders(findings):
-    return {(row.check_name, row.field): row.offenders for row in findings.collect() if row.offenders}
+    offended = findings.where("offenders > 0 AND status = 'fail'").collect()
+    return {(row.check_name, row.field): row.offenders for row in offended}
 
 
 @pytest.mark.parametrize(

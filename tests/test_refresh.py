@@ -45,7 +45,8 @@ def test_a_planted_fault_halts_the_run_and_spares_the_last_good_tables(spark, fo
     assert _report(root)["overall_status"] == _checks(root)["row_counts"]["status"] == "warn"
     good = take_inventory(spark, Warehouse(root))
 
-    assert main(["refresh", feed, root, "--as-of", "2025-03-10T03:00Z", "--fault", "null_field"]) == 1
+    faulty = ["--as-of", "2025-03-10T03:00Z", "--fault", "null_field"]
+    assert main(["refresh", feed, root, *faulty]) == 1
     assert "failed checks: null" in capsys.readouterr().err
     assert list(_checks(root)) == ["schema", "null", "range", "uniqueness"]
     assert _report(root)["summary"]["null_rate_speed_mph"] > 0

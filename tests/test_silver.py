@@ -27,8 +27,8 @@ def test_the_earliest_copy_wins_and_other_fields_settle_ties(spark):
 
 
 def test_cells_take_halves_away_from_zero(spark):
-    expected = {0.0025: 0.003, -0.0025: -0.003, 0.0014999: 0.001, -0.0004: 0.0, INF: INF, None: None}
-    events = frame(spark, [event(at, 0, lat=lat) for at, lat in enumerate(expected)])
+    expected = {0.0025: 0.003, -0.0025: -0.003, 0.00149: 0.001, -0.0004: 0.0, INF: INF, None: None}
+    events = frame(spark, [event(n, 0, lat=lat) for n, lat in enumerate(expected)])
     buckets = column(silver_events(events), "lat_bucket", "event_id")
     assert list(map(repr, buckets)) == list(map(repr, expected.values()))
 

@@ -42,12 +42,11 @@ def test_two_crossing_roads_are_two_corridors(spark):
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_corridors_account_for_every_trip(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    totals = ", ".join(
-        f"sum({name})::BIGINT AS {name}" for name in ("event_count", "disengagement_count")
-    )
-    (expected,) = records(sql(data_dir, f"SELECT count(*) AS trip_count, {totals} FROM ${{trip_sessions}}"))
+    every_trip = records(sql(data_dir, "SELECT *, 1 AS trip_count FROM ${trip_sessions}"))
     corridors = records(trips.route_corridors(spark, data_dir))
-    assert {name: sum(row[name] for row in corridors) for name in expected} == expected
+    for total in ("trip_count", "event_count", "autopilot_miles", "disengagement_count"):
+        expected = sum(row[total] for row in every_trip)
+        assert sum(row[total] for row in corridors) == pytest.approx(expected)
 
 
 def _trip(rng, ids, vehicle_id, quirk=lambda step: {}):
