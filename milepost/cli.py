@@ -135,17 +135,17 @@ def _parser() -> argparse.ArgumentParser:
 
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--by-date", action="store_true", help="allow merging deliveries later")
-    graded = argparse.ArgumentParser(add_help=False)
-    graded.add_argument("--as-of", type=datetime.fromisoformat, help="ISO 8601; default: now")
-    graded.add_argument(
+    checked = argparse.ArgumentParser(add_help=False)
+    checked.add_argument("--as-of", type=datetime.fromisoformat, help="ISO 8601; default: now")
+    checked.add_argument(
         "--no-record", dest="record", action="store_false", help="keep the run out of the baseline"
     )
 
-    refresh = command(_refresh, "input", "root", parents=[graded, layout])
+    refresh = command(_refresh, "input", "root", parents=[checked, layout])
     refresh.add_argument("--resume", action="store_true", help="skip what this run has finished")
     refresh.add_argument("--fault", choices=FAULTS, help="plant a fault, to see it caught")
     refresh.add_argument("--seed", type=int, default=0, help="picks the rows of the fault")
-    command(_audit, "root", parents=[graded])
+    command(_audit, "root", parents=[checked])
     command(_ingest, "input", "bronze")
     command(_build, "bronze", "root", parents=[layout])
     command(_silver, "bronze", "silver", parents=[layout])

@@ -60,13 +60,13 @@ def drift_status(rules: AnomalyRules, tolerance: float = 0.0) -> Column:
     """
     value, mean, q1, q3 = F.col("value"), F.col("mean"), F.col("q1"), F.col("q3")
     move = F.when(mean > 0, F.abs(value - mean) / mean).when(value > 0, float("inf")).otherwise(0.0)
-    graded = has_baseline(rules)
+    trusted = has_baseline(rules)
 
     def beyond(moved: float, spreads: float, deviations: float) -> Column:
         margin = (q3 - q1) * spreads + tolerance
         outside = (value < q1 - margin) | (value > q3 + margin)
         outlier = outside | (F.abs("z") > deviations + tolerance)
-        return graded & outlier & (move > moved + tolerance)
+        return trusted & outlier & (move > moved + tolerance)
 
     warns, fails = map(beyond, rules.drift_move, rules.drift_spreads, rules.drift_deviations)
     return graded(fails, warns)

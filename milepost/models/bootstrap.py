@@ -19,7 +19,7 @@ def bootstrap_intervals(
     events: DataFrame,
     confidence: float = 0.95,
     resamples: int = 1000,
-    max_units: int = 4096,
+    max_units: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Percentile bootstrap intervals for each slice of the safety metric of `drive_events`.

@@ -11,8 +11,8 @@ from milepost.functions.clock import HOUR, as_utc, period_index
 from milepost.functions.predicates import present
 from milepost.sources.scratch import materialize
 
-# An hour with less than this share of its usual volume is an outage, not part of the rhythm.
-OUTAGE_SHARE = 0.1
+# Counts are clipped to this many median deviations, about three standard ones, from the median.
+CLIP_DEVIATIONS = 4.5
 
 
 def hourly_volume_forecast(
@@ -24,9 +24,10 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """One row per `hour` from `cutoff` on, with its `actual`, `naive` and `forecast` counts.
 
-    The forecast is a mean of the same hour on earlier days that favours recent ones and leaves out
-    outages and the days before the first event. The naive figure, a yardstick for it, is the plain
-    mean over the last seven days. Neither sees any event from the cutoff on.
+    The forecast is a mean of the same hour on the days since the first event, favouring recent
+    ones. Outages and surges are clipped to that hour's ordinary spread, so a large fleet shrugs
+    them off while a small one keeps its naturally empty hours. The naive figure, a yardstick, is
+    the plain mean over the last seven days. Neither sees any event from the cutoff on.
     """
     origin = int(as_utc(cutoff).timestamp()) // HOUR
     offset = F.col("offset")
@@ -41,16 +42,17 @@ def hourly_volume_forecast(
     first = past.where(present("count")).agg(F.min(offset)).first()[0] or 0
 
     volume = F.zeroifnull("count")
-    in_service = offset >= first - first % 24
-    usual = F.median(F.when(in_service, volume)).over(Window.partitionBy("phase"))
-    typical = in_service & (volume >= F.col("usual") * OUTAGE_SHARE)
-    weight = F.when(typical, F.pow(2.0, offset / (24 * half_life_days)))
+    same_hour, usual = Window.partitionBy("phase"), F.col("usual")
+    leeway = F.median(F.abs(F.col("seen") - usual)).over(same_hour) * CLIP_DEVIATIONS
+    weight = F.when(present("seen"), F.pow(2.0, offset / (24 * half_life_days)))
     rhythm = (
-        past.withColumn("usual", usual)
+        past.withColumn("seen", F.when(offset >= first - first % 24, volume))
+        .withColumn("usual", F.median("seen").over(same_hour))
+        .withColumn("clipped", F.greatest(usual - leeway, F.least("seen", usual + leeway)))
         .groupBy("phase")
         .agg(
             F.avg(F.when(offset >= -24 * 7, volume)).alias("naive"),
-            F.zeroifnull(F.sum(volume * weight) / F.sum(weight)).alias("forecast"),
+            F.zeroifnull(F.sum(F.col("clipped") * weight) / F.sum(weight)).alias("forecast"),
         )
     )
     hour = F.timestamp_seconds((offset + origin) * HOUR).alias("hour")

@@ -28,7 +28,7 @@ PENALTY = 0.00005
 
 _FOLDS = 5
 # A place's lift is pulled towards 1 as if it had this many further disengagements, as expected.
-_PRIOR_DISENGAGEMENTS = 2.0
+_PRIOR_DISENGAGEMENTS = 5.0
 _PLACE = ["north", "east"]
 _LIFTS = ("cell_lift", "area_lift")
 _COEFFICIENTS = record(term=STRING, coefficient=DOUBLE)

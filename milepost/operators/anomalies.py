@@ -168,7 +168,7 @@ def replay_checks(
 
 def volume_backtest(history: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """The volume check for every recorded run, with the figures behind each verdict."""
-    graded = verdicts.has_baseline(rules)
+    trusted = verdicts.has_baseline(rules)
     figures = {
         "mean": F.col("mean"),
         "std": F.col("std"),
@@ -178,7 +178,7 @@ def volume_backtest(history: DataFrame, rules: AnomalyRules = AnomalyRules()) ->
     return rolling_baseline(history, [_ROWS], rules.window).select(
         "run_ts",
         F.col("value").cast("bigint").alias(_ROWS),
-        *(F.when(graded, figure).alias(name) for name, figure in figures.items()),
+        *(F.when(trusted, figure).alias(name) for name, figure in figures.items()),
         verdicts.volume_status(rules).alias("status"),
     )
 

@@ -65,5 +65,5 @@ def winning_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     both = stored.withColumn("added", F.lit(False)).unionByName(
         delivered.withColumn("added", F.lit(True))
     )
-    graded = both.withColumn("_wins", _copy_number("added") == 1)
-    return graded.where("_wins = added").drop("_wins")
+    ranked = both.withColumn("_wins", _copy_number("added") == 1)
+    return ranked.where("_wins = added").drop("_wins")

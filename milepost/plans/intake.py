@@ -40,16 +40,16 @@ def ingest_json_lines(lines: DataFrame, bronze: str, quarantine: str) -> DataFra
 def quarantine_events(feed: DataFrame, silver: str, quarantine: str) -> DataFrame:
     """Replace silver with the events that pass the hard gates, and the quarantine with the rest.
 
-    Events are graded after deduplication, so a later copy never stands in for a rejected one.
+    Events are checked after deduplication, so a later copy never stands in for a rejected one.
     Returns every event with `reasons` and whether it was `accepted`.
     """
-    graded = materialize(with_rejection_reasons(silver_events(feed)))
+    checked = materialize(with_rejection_reasons(silver_events(feed)))
     accepted = F.size("reasons") == 0
     concurrently(
         feed.sparkSession,
         {
-            "silver": lambda: write_table(graded.where(accepted).select(*SILVER.names), silver),
-            "quarantine": lambda: write_table(graded.where(~accepted), quarantine),
+            "silver": lambda: write_table(checked.where(accepted).select(*SILVER.names), silver),
+            "quarantine": lambda: write_table(checked.where(~accepted), quarantine),
         },
     )
-    return graded.withColumn("accepted", accepted)
+    return checked.withColumn("accepted", accepted)

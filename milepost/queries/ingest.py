@@ -65,5 +65,5 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the faulty delivery into silver and quarantine, and show each event's verdict."""
     feed = table(spark, data_dir, SUSPECT)
     with temporary_warehouse(spark) as warehouse:
-        graded = intake.quarantine_events(feed, warehouse.silver, f"{warehouse.quarantine}/events")
-    return graded.select("event_id", "accepted", "reasons")
+        events = intake.quarantine_events(feed, warehouse.silver, f"{warehouse.quarantine}/events")
+    return events.select("event_id", "accepted", "reasons")

@@ -6,27 +6,28 @@ each batch and resumes from its checkpoint for the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from milepost.operators.joins import stack
 from milepost.queries.inputs import DELTA, SUSPECT, TELEMETRY, table
 from milepost.sources.scratch import new_folder, temporary_folder
 from milepost.streaming import alerts, layers, sessions
-from milepost.streaming.feed import in_arrival_order, read_arrivals, replay
+from milepost.streaming.feed import read_arrivals, replay, with_arrival_batch
 
 BATCHES = 3
 
 LiveJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def _batches(spark: SparkSession, data_dir: str, name: str = TELEMETRY) -> list[DataFrame]:
-    return in_arrival_order(table(spark, data_dir, name), BATCHES)
+def _batches(spark: SparkSession, data_dir: str, name: str = TELEMETRY) -> DataFrame:
+    return with_arrival_batch(table(spark, data_dir, name), BATCHES)
 
 
-def _backfill(spark: SparkSession, job: LiveJob, batches: Sequence[DataFrame]) -> str:
+def _backfill(spark: SparkSession, job: LiveJob, batches: DataFrame) -> str:
     """Run a live job over the batches, and return the folder with its tables."""
     folder = new_folder(spark).path
     with temporary_folder(spark) as inbox:
@@ -36,7 +37,10 @@ def _backfill(spark: SparkSession, job: LiveJob, batches: Sequence[DataFrame]) -
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land two deliveries live, with a restart between them, and count each date's rows."""
-    deliveries = [table(spark, data_dir, name) for name in (TELEMETRY, DELTA)]
+    deliveries = stack(
+        table(spark, data_dir, name).withColumn("batch", F.lit(number))
+        for number, name in enumerate([TELEMETRY, DELTA])
+    )
     bronze = layers.read_live_bronze(spark, _backfill(spark, layers.live_bronze, deliveries))
     return bronze.groupBy("date").agg(
         F.count("*").alias("row_count"),

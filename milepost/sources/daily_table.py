@@ -21,6 +21,7 @@ from milepost.sources.tables import (
     PARQUET_OPTIONS,
     delivery_label,
     read_table,
+    write_files,
     write_table,
 )
 
@@ -107,7 +108,7 @@ class DailyTable:
         if pending and not self._receipt(pending["delivery"]).exists():
             saved = journal / pending["folder"]
             dates = distinct_dates(self._read_changes(saved), self.column)
-            self._publish(pending["delivery"], saved, pending["keeps_rows"], dates, follow_up)
+            self._publish(pending["delivery"], saved, dates, follow_up)
         if self._receipt(delivery).exists():
             return
 
@@ -115,31 +116,26 @@ class DailyTable:
         found = find_changes().select(*self.schema.names, "added")
         changes = write_table(found, (work / "changes").path)
         dates = distinct_dates(changes, self.column)
-        keeps_rows = bool(dates & self.dates())
-        if keeps_rows:
+        if dates & self.dates():
             kept = without_keys(self.read(dates), changes.where(~F.col("added")), key)
-            write_table(kept, (work / "kept").path)
-        entry = {"delivery": delivery, "folder": work.name, "keeps_rows": keeps_rows}
+            write_files(kept, (work / "kept").path, partition_by=self.column)
+        entry = {"delivery": delivery, "folder": work.name}
         (journal / "pending.json").write_text(json.dumps(entry))
-        self._publish(delivery, work, keeps_rows, dates, follow_up)
+        self._publish(delivery, work, dates, follow_up)
         work.discard()
 
     def _publish(
-        self,
-        delivery: str,
-        saved: Location,
-        keeps_rows: bool,
-        dates: Dates,
-        follow_up: FollowUp | None,
+        self, delivery: str, saved: Location, dates: Dates, follow_up: FollowUp | None
     ) -> None:
-        changes = self._read_changes(saved)
-        rows = changes.where("added").drop("added")
-        if keeps_rows:
-            rows = rows.unionByName(read_table(self.spark, (saved / "kept").path, self.schema))
-        self.replace(rows, dates)
+        """Replace the dates by their added rows, then move in the saved copy of the others."""
+        changes, replaced = self._read_changes(saved), saved / "_REPLACED"
+        if not replaced.exists():
+            self.replace(changes.where("added"), dates)
+            replaced.write_text("")
+        (saved / "kept").move_files_to(self.folder)
         if follow_up:
             follow_up(delivery, changes, dates)
-        self._receipt(delivery).write_text("applied")
+        self._receipt(delivery).write_text("")
 
     def _read_changes(self, saved: Location) -> DataFrame:
         return read_table(self.spark, (saved / "changes").path, record(self.schema, added=BOOLEAN))

@@ -55,10 +55,12 @@ class Location:
             stream.close()
 
     def move_files_to(self, folder: Location) -> None:
-        """Add this folder's data files to those of another folder."""
+        """Add this folder's data files to those of another, each within its partition folder."""
         self._fs.mkdirs(folder._path)
         for name in self.data_names():
-            if not self._fs.rename((self / name)._path, (folder / name)._path):
+            if "=" in name:
+                (self / name).move_files_to(folder / name)
+            elif not self._fs.rename((self / name)._path, (folder / name)._path):
                 raise OSError(f"could not move {self.path}/{name} to {folder.path}")
 
 

@@ -33,7 +33,8 @@ _REPLACE_OPTIONS = {
 }
 
 
-def _replace(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_files(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace whatever is at `path` by the Parquet files of `rows`."""
     if partition_by:
         # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -45,10 +46,10 @@ def _replace(rows: DataFrame, path: str, partition_by: str | None = None) -> Non
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` and return it as stored. An empty table keeps its columns."""
     spark = rows.sparkSession
-    _replace(rows, path, partition_by)
+    write_files(rows, path, partition_by)
     if partition_by and not Location(spark, path).data_names():
         columns_only = empty_frame(spark, rows.drop(partition_by).schema)
-        _replace(columns_only, f"{path}/{partition_by}={NULL_PARTITION}")
+        write_files(columns_only, f"{path}/{partition_by}={NULL_PARTITION}")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -85,12 +86,8 @@ def append_once(rows: DataFrame, path: str, delivery: str, partition_by: str | N
     table = Location(rows.sparkSession, path)
     staged = table / _DELIVERIES / delivery_label(delivery)
     if not (staged / SUCCESS).exists():
-        _replace(rows, staged.path, partition_by)
-    if partition_by:
-        for partition in staged.data_names():
-            (staged / partition).move_files_to(table / partition)
-    else:
-        staged.move_files_to(table)
+        write_files(rows, staged.path, partition_by)
+    staged.move_files_to(table)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.schemas import ARRIVAL
 from milepost.sources.files import Location
+from milepost.sources.scratch import temporary_folder
+from milepost.sources.tables import PARQUET_OPTIONS
 
 
 def read_arrivals(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in `inbox`, at most `max_files` per micro-batch."""
-    reader = spark.readStream.schema(ARRIVAL)
+    """Stream the Parquet files that appear under `inbox`, at most `max_files` per micro-batch."""
+    reader = spark.readStream.schema(ARRIVAL).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
 
@@ -41,20 +42,28 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def in_arrival_order(arrivals: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut stored rows into equal stretches of `received_at`. Rows without one come first."""
-    received = F.col("received_at")
-    first, last = arrivals.agg(*(F.unix_micros(end(received)) for end in (F.min, F.max))).first()
-    first, length = first or 0, (last or 0) - (first or 0) + 1
-    cuts = [F.timestamp_micros(F.lit(first + length * cut // parts)) for cut in range(parts + 1)]
-    stretches = [(received >= start) & (received < end) for start, end in pairwise(cuts)]
-    stretches[0] |= received.isNull()
-    return [arrivals.where(stretch) for stretch in stretches]
+def with_arrival_batch(arrivals: DataFrame, batches: int) -> DataFrame:
+    """Add `batch`, which counts equal stretches of `received_at`. Rows without one come first."""
+    received = F.unix_seconds("received_at")
+    first, last = (end or 0 for end in arrivals.agg(F.min(received), F.max(received)).first())
+    stretch = F.floor((received - first) * batches / (last - first + 1))
+    return arrivals.withColumn("batch", F.zeroifnull(stretch))
 
 
-def replay(inboxes: Mapping[str, Sequence[DataFrame]], job: Callable[[], DataStreamWriter]) -> None:
-    """Backfill a live job: drop one delivery into each inbox, let the job catch up, and repeat."""
-    for deliveries in zip(*inboxes.values(), strict=True):
-        for inbox, delivery in zip(inboxes, deliveries):
-            delivery.select(*ARRIVAL.names).write.mode("append").parquet(inbox)
-        catch_up(job())
+def replay(inboxes: Mapping[str, DataFrame], job: Callable[[], DataStreamWriter]) -> None:
+    """Backfill a live job with stored rows that have a `batch` number.
+
+    Batch by batch, the rows arrive as files in their inbox, and the job is started to catch up.
+    """
+    spark = next(iter(inboxes.values())).sparkSession
+    with temporary_folder(spark) as root:
+        waiting = {inbox: Location(spark, root) / str(n) for n, inbox in enumerate(inboxes)}
+        for inbox, rows in inboxes.items():
+            files = rows.select(*ARRIVAL.names, "batch").write.options(**PARQUET_OPTIONS)
+            files.partitionBy("batch").parquet(waiting[inbox].path)
+
+        batches = {name for folder in waiting.values() for name in folder.data_names()}
+        for batch in sorted(batches, key=lambda name: int(name.removeprefix("batch="))):
+            for inbox, folder in waiting.items():
+                (folder / batch).move_files_to(Location(spark, inbox) / batch)
+            catch_up(job())

@@ -244,3 +244,10 @@ def test_the_forecast_ignores_outages_and_the_future(spark):
     assert [hour["forecast"] for hour in hours] == pytest.approx([0] * 12 + [6] + [0] * 11)
     assert (hours[0]["actual"], hours[12]["naive"]) == (40, pytest.approx(24 / 7))
     assert column(hourly_volume_forecast(_silver(spark, []), at(0)), "forecast") == [0] * 72
+
+
+def test_empty_hours_are_no_outage_where_they_are_common(spark):
+    trips = {-5: 40, -4: 0, -3: 20, -2: 0, -1: 40}
+    times = [day * DAY for day, events in trips.items() for _ in range(events)]
+    events = _silver(spark, [event(n, seconds) for n, seconds in enumerate(times)])
+    assert column(hourly_volume_forecast(events, at(0), 1), "forecast") == [pytest.approx(20, 0.01)]

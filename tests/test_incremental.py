@@ -16,6 +16,7 @@ from milepost.plans.warehouse import Warehouse, read_silver, read_star, store_si
 from milepost.queries.inputs import table
 from milepost.sources.bronze import read_bronze
 from milepost.sources.daily_table import DailyTable
+from milepost.sources.files import Location
 from milepost.sources.report import QualityFailure
 from tests.odd_tables import odd_delivery
 from tests.support import DAY, PowerCut, assert_same_rows, column, data_files, event, frame, records
@@ -81,17 +82,26 @@ def test_only_affected_days_are_rewritten(spark, folder, late, silver_days, rest
 
 
 @pytest.mark.parametrize("next_delivery", ["cut off", "another"])
-def test_a_merge_survives_losing_a_date_halfway(spark, folder, monkeypatch, next_delivery):
+@pytest.mark.parametrize("step", ["replace", "move_files_to"])
+def test_a_merge_survives_dying_halfway(spark, folder, monkeypatch, step, next_delivery):
     silver = f"{folder}/silver"
     store_silver(frame(spark, [event(1, DAY), event(2, DAY)]), silver, by_date=True)
     deliveries = {"cut off": [event(1, 0), event(3, DAY)], "another": [event(3, DAY)]}
+    move = Location.move_files_to
 
-    def die_between_delete_and_rename(*_arguments):
+    def lose_a_date(*_arguments):
         shutil.rmtree(f"{silver}/date=2025-03-11")
         raise PowerCut
 
+    def move_one_date(source, target):
+        move(source, target)
+        raise PowerCut
+
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(DailyTable, "replace", die_between_delete_and_rename)
+        if step == "replace":
+            patch.setattr(DailyTable, step, lose_a_date)
+        else:
+            patch.setattr(Location, step, move_one_date)
         incremental.merge_delivery(frame(spark, deliveries["cut off"]), silver, "cut off")
     incremental.merge_delivery(frame(spark, deliveries[next_delivery]), silver, next_delivery)
 

@@ -55,7 +55,7 @@ JOBS = {
 def disturbed_runs(spark, odd_tables, tmp_path_factory):
     """Each job fed three shuffled batches. The second one's commit is lost, so it runs twice."""
     rows = table(spark, odd_tables)
-    batches = [rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == part) for part in range(3)]
+    batches = rows.withColumn("batch", F.pmod(F.hash(*rows.columns), F.lit(3)))
 
     def run(start, root):
         inbox, folder = f"{root}/inbox", f"{root}/job"
@@ -63,10 +63,10 @@ def disturbed_runs(spark, odd_tables, tmp_path_factory):
         def job():
             return start(read_arrivals(spark, inbox), folder)
 
-        replay({inbox: batches[:2]}, job)
+        replay({inbox: batches.where("batch < 2")}, job)
         for commit in Path(folder, "checkpoint", "commits").glob("*1*"):
             commit.unlink()
-        replay({inbox: batches[2:]}, job)
+        replay({inbox: batches.where("batch = 2")}, job)
         return folder
 
     with ThreadPoolExecutor(max_workers=4) as pool:
