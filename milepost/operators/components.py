@@ -22,27 +22,33 @@ from milepost.sources.scratch import materialize
 def _contract(edges: DataFrame, seed: int, partitions: int | None) -> DataFrame:
     """One `label` per `node`, such that nodes with the same label are connected."""
 
-    # Nested, so that it is shipped by value and executors need not import this package.
-    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        node, other, priority = (part.to_numpy() for part in pa.Table.from_batches(received))
-        # Every node occurs as an `other`. Index them by priority, so that low indexes become roots.
-        ids, first = np.unique(other, return_index=True)
-        by_priority = np.argsort(priority[first], kind="stable")
-        index = np.argsort(by_priority)
-        left, right = index[np.searchsorted(ids, node)], index[np.searchsorted(ids, other)]
-        root = np.arange(len(ids))
+    # These are nested, so that they are shipped by value and executors need not have this package.
+    def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each of `size` numbers, the lowest one that the pairs connect it to."""
+        root = np.arange(size)
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return root
+
+    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        node, other, priority = (part.to_numpy() for part in pa.Table.from_batches(received))
+        ids, first_seen = np.unique(other, return_index=True)
+        by_priority = np.argsort(priority[first_seen], kind="stable")
+        ranks = np.argsort(by_priority)
+
+        def rank_of(nodes: np.ndarray) -> np.ndarray:
+            return ranks[np.searchsorted(ids, nodes)]
+
+        leaders = ids[by_priority][lowest_connected(len(ids), rank_of(node), rank_of(other))]
         own = np.unique(node)
-        labels = ids[by_priority[root[index[np.searchsorted(ids, own)]]]]
-        yield pa.record_batch({"node": own, "label": labels})
+        yield pa.record_batch({"node": own, "label": leaders[rank_of(own)]})
 
+    # Each end is paired with the other and with itself, so that every node comes with a priority.
     ends = ("source", "target")
     pairs = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a in ends for b in ends]
     neighbourhoods = edges.select(F.inline(F.array(*pairs)))

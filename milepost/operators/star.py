@@ -17,7 +17,7 @@ from milepost.functions.predicates import present
 from milepost.functions.text import vehicle_model
 from milepost.operators.joins import lookup, without_keys
 from milepost.operators.ordering import surrogate_key
-from milepost.operators.timeline import tracks, with_previous
+from milepost.operators.timeline import SLICE, tracks, with_previous
 
 FACT_TABLE = "fact_drive_events"
 
@@ -127,7 +127,7 @@ def miles_segment(silver: DataFrame) -> DataFrame:
 
     Gaps are not capped, so parked time counts as driving at the next reading's speed.
     """
-    events = with_previous(tracks(silver))
+    events = with_previous(tracks(silver)).drop(SLICE)
     return events.withColumn("miles_segment", miles_driven(F.col("gap_seconds")))
 
 

@@ -25,14 +25,20 @@ from milepost.sources.report import CheckResult
 from milepost.sources.run_state import RunState
 from milepost.sources.scratch import materialize
 
-# What each gate demands, in the order in which gates are reported.
-_DEMANDS = {
-    gates.SCHEMA: "every event field is stored in its type",
-    gates.NULL: f"none of {', '.join(REQUIRED_FIELDS)} is null",
-    gates.RANGE: "every signal is within its bounds",
-    gates.UNIQUENESS: "each event has an id of its own",
-    gates.INTEGRITY: "every fact key is found in its dimension",
-    gates.ROW_COUNTS: "the fact has as many rows as silver",
+
+class _Wording(NamedTuple):
+    demand: str
+    offence: str
+
+
+# The gates in the order in which they are reported.
+_GATES = {
+    gates.SCHEMA: _Wording("every event field is stored in its type", "problem"),
+    gates.NULL: _Wording(f"none of {', '.join(REQUIRED_FIELDS)} is null", "null"),
+    gates.RANGE: _Wording("every signal is within its bounds", "out of range"),
+    gates.UNIQUENESS: _Wording("each event has an id of its own", "repeated"),
+    gates.INTEGRITY: _Wording("every fact key is found in its dimension", "unresolved"),
+    gates.ROW_COUNTS: _Wording("the fact has as many rows as silver", "lost"),
 }
 
 
@@ -73,14 +79,14 @@ def profile_run(silver: DataFrame, as_of: datetime) -> RunProfile:
 def _gate_results(findings: DataFrame) -> list[CheckResult]:
     rows = findings.collect()
     results = []
-    for name, demand in _DEMANDS.items():
+    for name, (demand, offence) in _GATES.items():
         if not (own := [row for row in rows if row.check_name == name]):
             continue
         counts = {row.field: row.offenders for row in own}
         offending = {field: count for field, count in counts.items() if count}
         total = sum(counts.values())
         shown = {gates.NULL: counts, gates.UNIQUENESS: total}.get(name, offending or "ok")
-        listed = ", ".join(f"{count:,} in {field}" for field, count in offending.items())
+        listed = ", ".join(f"{field}: {count:,} {offence}" for field, count in offending.items())
         detail = listed or "no offenders"
         results.append(CheckResult(name, 1, own[0].status, float(total), shown, demand, detail))
     return results
@@ -95,7 +101,7 @@ def silver_gates(silver: DataFrame, signals: Sequence[Signal] = SIGNALS) -> list
         FAIL if problems else PASS,
         float(len(problems)),
         problems or "ok",
-        _DEMANDS[gates.SCHEMA],
+        _GATES[gates.SCHEMA].demand,
         ", ".join(problems) or "no offenders",
     )
     return [schema, *_gate_results(gates.tier1_checks(_best_effort_events(silver), signals))]
@@ -108,7 +114,7 @@ def gold_gates(
     try:
         star = read_star(spark, gold)
     except MilepostError as error:
-        demand = _DEMANDS[gates.INTEGRITY]
+        demand = _GATES[gates.INTEGRITY].demand
         return [CheckResult(gates.INTEGRITY, 1, FAIL, None, None, demand, str(error))]
     findings = gates.check_references(star)
     if silver is not None:
@@ -132,7 +138,7 @@ def _anomaly_result(row: Row, rules: AnomalyRules) -> CheckResult:
     if row.check_name == anomalies.FRESHNESS:
         shown, baseline = _rounded(row.observed, 1), None
         limit = f"the newest event is at most {rules.lag_seconds.fail / HOUR:g} hours old"
-        detail = "no event has a time" if shown is None else f"its age is {shown / HOUR:.1f} hours"
+        detail = "no event has a time" if shown is None else f"{shown / HOUR:.1f} hours behind"
     elif row.check_name == anomalies.DROPOUT:
         shown, known = int(row.observed), int(row.baseline)
         baseline = {"last_run_vehicles": known}

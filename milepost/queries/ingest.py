@@ -17,8 +17,8 @@ from milepost.sources.scratch import materialize
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivery as bronze, and profile the stored layer per date and overall."""
     with temporary_warehouse(spark) as warehouse:
-        stored = write_bronze(table(spark, data_dir), warehouse.bronze)
-        return materialize(audits.ingest_profile(stored))
+        write_bronze(table(spark, data_dir), warehouse.bronze)
+        return materialize(audits.ingest_profile(read_bronze(spark, warehouse.bronze)))
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,25 +14,45 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.operators.joins import stack
 from milepost.queries.inputs import DELTA, SUSPECT, TELEMETRY, table
-from milepost.sources.scratch import new_folder, temporary_folder
+from milepost.session import overridden
+from milepost.sources.scratch import materialize, new_folder, temporary_folder
 from milepost.streaming import alerts, layers, sessions
 from milepost.streaming.feed import read_arrivals, replay, with_arrival_batch
 
 BATCHES = 3
 
 LiveJob = Callable[[DataFrame, str], DataStreamWriter]
+LiveResult = Callable[[SparkSession, str], DataFrame]
 
 
 def _batches(spark: SparkSession, data_dir: str, name: str = TELEMETRY) -> DataFrame:
     return with_arrival_batch(table(spark, data_dir, name), BATCHES)
 
 
-def _backfill(spark: SparkSession, job: LiveJob, batches: DataFrame) -> str:
-    """Run a live job over the batches, and return the folder with its tables."""
-    folder = new_folder(spark).path
+def _backfill(job: LiveJob, batches: DataFrame, folder: str) -> None:
+    spark = batches.sparkSession
     with temporary_folder(spark) as inbox:
         replay({inbox: batches}, lambda: job(read_arrivals(spark, inbox), folder))
-    return folder
+
+
+def _outcome(job: LiveJob, read: LiveResult, batches: DataFrame) -> DataFrame:
+    """A live job's result after all batches. The tables that it kept on the way are discarded."""
+    spark = batches.sparkSession
+    with temporary_folder(spark) as folder:
+        _backfill(job, batches, folder)
+        return materialize(read(spark, folder))
+
+
+def _landed_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        layers.read_live_bronze(spark, folder)
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.count_if("disengagement").alias("disengagement_count"),
+        )
+    )
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,68 +61,61 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, name).withColumn("batch", F.lit(number))
         for number, name in enumerate([TELEMETRY, DELTA])
     )
-    bronze = layers.read_live_bronze(spark, _backfill(spark, layers.live_bronze, deliveries))
-    return bronze.groupBy("date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("event_id").alias("distinct_events"),
-        F.count_if("disengagement").alias("disengagement_count"),
-    )
+    return _outcome(layers.live_bronze, _landed_per_date, deliveries)
 
 
 def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table as upserted batch by batch."""
-    folder = _backfill(spark, layers.live_silver, _batches(spark, data_dir))
+    folder = new_folder(spark).path
+    _backfill(layers.live_silver, _batches(spark, data_dir), folder)
     return layers.read_live_silver(spark, folder)
 
 
 def stream_vehicle_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's live odometer and disengagement count."""
-    folder = _backfill(spark, layers.live_vehicle_miles, _batches(spark, data_dir))
-    return layers.read_vehicle_miles(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(layers.live_vehicle_miles, layers.read_vehicle_miles, batches)
 
 
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly intervention rate of the rows that arrived within an hour."""
-    folder = _backfill(spark, layers.live_hourly_trend, _batches(spark, data_dir))
-    return layers.read_hourly_trend(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(layers.live_hourly_trend, layers.read_hourly_trend, batches)
 
 
 def stream_scenario_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each event and mining rule that any copy of the event met."""
-    folder = _backfill(spark, alerts.live_scenario_alerts, _batches(spark, data_dir))
-    return alerts.read_scenario_alerts(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(alerts.live_scenario_alerts, alerts.read_scenario_alerts, batches)
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips as assembled live from readings that arrive out of order."""
-    folder = _backfill(spark, sessions.live_trips, _batches(spark, data_dir))
-    return sessions.read_trips(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(sessions.live_trips, sessions.read_trips, batches)
 
 
 def stream_vehicle_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a vehicle sent nothing for more than a day, ended or not."""
-    folder = _backfill(spark, sessions.live_silences, _batches(spark, data_dir))
-    return sessions.read_silences(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(sessions.live_silences, sessions.read_silences, batches)
 
 
 def stream_brake_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard brakes that the same vehicle followed with a disengagement within ten seconds."""
-    folder = _backfill(spark, alerts.live_brake_takeovers, _batches(spark, data_dir))
-    return alerts.read_brake_takeovers(spark, folder)
+    batches = _batches(spark, data_dir)
+    return _outcome(alerts.live_brake_takeovers, alerts.read_brake_takeovers, batches)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and range gates on each hour of arrivals, for a sound and a faulty feed."""
-    # Each shuffle partition of a stateful stream writes state files in every batch, and hourly
-    # counts fill very few. A session of its own keeps that setting from other work.
-    monitor = spark.newSession()
-    monitor.conf.set("spark.sql.shuffle.partitions", 4)
     folder = new_folder(spark).path
-    with temporary_folder(spark) as root:
+    # Each partition of a stateful stream writes files in every batch, and hourly counts fill few.
+    with overridden(spark, "spark.sql.shuffle.partitions", "4"), temporary_folder(spark) as root:
         inboxes = {name: f"{root}/{name}" for name in (TELEMETRY, SUSPECT)}
 
         def job() -> DataStreamWriter:
-            feeds = {name: read_arrivals(monitor, inbox) for name, inbox in inboxes.items()}
+            feeds = {name: read_arrivals(spark, inbox) for name, inbox in inboxes.items()}
             return alerts.live_quality_monitor(feeds, folder)
 
         replay({inbox: _batches(spark, data_dir, name) for name, inbox in inboxes.items()}, job)

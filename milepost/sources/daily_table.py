@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from milepost.sources.tables import (
 Dates = Collection[date | None]
 FollowUp = Callable[[str, DataFrame, Dates], None]
 
+log = logging.getLogger(__name__)
+
 
 def distinct_dates(rows: DataFrame, column: str = "date") -> set[date | None]:
     """The dates that occur in `rows`. The calendar keeps this set small."""
@@ -41,6 +45,13 @@ def on_dates(dates: Dates, column: str = "date") -> Column:
     return listed | F.isnull(column) if None in dates else listed
 
 
+class _Changes(NamedTuple):
+    rows: DataFrame
+    dates: Dates
+    # The dates that lose rows. The others only gain files.
+    rewritten: Dates
+
+
 class DailyTable:
     """A Parquet table partitioned by a date column, with one writer at a time."""
 
@@ -94,51 +105,53 @@ class DailyTable:
         find_changes: Callable[[], DataFrame],
         follow_up: FollowUp | None = None,
     ) -> None:
-        """Apply a named delivery exactly once, rewriting only the dates that it changes.
+        """Apply a named delivery exactly once, rewriting only the dates from which rows go.
 
         `find_changes` returns table rows with a flag `added`: true for rows to store, false for
         stored rows to remove. `follow_up` then gets the delivery's name, those changes and their
         dates, to update whatever derives from the table; it must be safe to repeat.
 
-        Replacing several folders is not atomic. All that is needed to redo it is therefore saved
+        Changing several folders is not atomic. All that is needed to redo it is therefore saved
         first, and the next call completes an interrupted delivery before it starts on its own.
         """
         journal = self.folder / "_journal"
         pending = json.loads((journal / "pending.json").read_text() or "null")
         if pending and not self._receipt(pending["delivery"]).exists():
             saved = journal / pending["folder"]
-            dates = distinct_dates(self._read_changes(saved), self.column)
-            self._publish(pending["delivery"], saved, dates, follow_up)
+            self._publish(pending["delivery"], saved, self._read_changes(saved), follow_up)
         if self._receipt(delivery).exists():
+            log.info("%s already has delivery %s", self.folder.path, delivery)
             return
 
         work = WorkFolder(journal)
-        found = find_changes().select(*self.schema.names, "added")
-        changes = write_table(found, (work / "changes").path)
-        dates = distinct_dates(changes, self.column)
-        if dates & self.dates():
-            kept = without_keys(self.read(dates), changes.where(~F.col("added")), key)
-            write_files(kept, (work / "kept").path, partition_by=self.column)
+        write_files(find_changes().select(*self.schema.names, "added"), (work / "changes").path)
+        changes = self._read_changes(work)
+        kept = without_keys(self.read(changes.rewritten), changes.rows.where("NOT added"), key)
+        appended = changes.rows.where("added").where(~on_dates(changes.rewritten, self.column))
+        write_files(kept.unionByName(appended.drop("added")), (work / "files").path, self.column)
         entry = {"delivery": delivery, "folder": work.name}
         (journal / "pending.json").write_text(json.dumps(entry))
-        self._publish(delivery, work, dates, follow_up)
+        self._publish(delivery, work, changes, follow_up)
         work.discard()
 
     def _publish(
-        self, delivery: str, saved: Location, dates: Dates, follow_up: FollowUp | None
+        self, delivery: str, saved: Location, changes: _Changes, follow_up: FollowUp | None
     ) -> None:
-        """Replace the dates by their added rows, then move in the saved copy of the others."""
-        changes, replaced = self._read_changes(saved), saved / "_REPLACED"
-        if not replaced.exists():
-            self.replace(changes.where("added"), dates)
+        """Replace the rewritten dates by their added rows, then move the saved files in."""
+        if not (replaced := saved / "_REPLACED").exists():
+            added = changes.rows.where("added").where(on_dates(changes.rewritten, self.column))
+            self.replace(added, changes.rewritten)
             replaced.write_text("")
-        (saved / "kept").move_files_to(self.folder)
+        (saved / "files").move_files_to(self.folder)
         if follow_up:
-            follow_up(delivery, changes, dates)
+            follow_up(delivery, changes.rows, changes.dates)
         self._receipt(delivery).write_text("")
+        log.info("%s: %d dates changed by %s", self.folder.path, len(changes.dates), delivery)
 
-    def _read_changes(self, saved: Location) -> DataFrame:
-        return read_table(self.spark, (saved / "changes").path, record(self.schema, added=BOOLEAN))
+    def _read_changes(self, saved: Location) -> _Changes:
+        rows = read_table(self.spark, (saved / "changes").path, record(self.schema, added=BOOLEAN))
+        only_grows = dict(rows.groupBy(self.column).agg(F.bool_and("added")).collect())
+        return _Changes(rows, set(only_grows), {day for day in only_grows if not only_grows[day]})
 
     def _receipt(self, delivery: str) -> Location:
         return self.folder / f"_journal/{delivery_label(delivery)}"

@@ -40,6 +40,8 @@ def test_deliveries_add_up_to_a_full_rebuild(spark, folder):
     incremental.apply_delivery(frame(spark, second), folder, "second", gated=False)
     files = data_files(folder)
     incremental.apply_delivery(frame(spark, second), folder, "second", gated=False)
+    incremental.merge_delivery(frame(spark, second), layers.silver, "second under another name")
+    incremental.extend_dimensions(read_silver(spark, layers.silver), layers.gold)
     assert data_files(folder) == files
 
     silver = silver_events(frame(spark, first + second))
@@ -109,6 +111,14 @@ def test_a_merge_survives_dying_halfway(spark, folder, monkeypatch, step, next_d
     assert_same_rows(read_silver(spark, silver), silver_events(expected))
 
 
+def test_new_events_leave_stored_files_alone(spark, folder):
+    store_silver(frame(spark, [event(1, 0)]), folder, by_date=True)
+    stored = data_files(folder)
+    incremental.merge_delivery(frame(spark, [event(1, 0), event(2, 5)]), folder, "next")
+    assert stored < data_files(folder)
+    assert column(read_silver(spark, folder), "event_id") == [1, 2]
+
+
 def test_a_delivery_that_fails_the_gates_stays_in_bronze(spark, folder):
     with pytest.raises(QualityFailure, match="range"):
         incremental.apply_delivery(frame(spark, [event(1, 0, lat=0.0)]), folder, "bad")

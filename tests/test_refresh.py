@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from milepost.cli import main
 from milepost.errors import IncompleteTableError
+from milepost.operators.silver import silver_events
 from milepost.plans import refresh, warehouse
 from milepost.plans.audit import run_audit
 from milepost.plans.inventory import take_inventory
+from milepost.plans.monitoring import replay_days
 from milepost.plans.refresh import Refresh
 from milepost.plans.warehouse import Warehouse, read_star
 from milepost.queries.runs import quality_report
@@ -18,7 +20,7 @@ from milepost.schemas import RUN_HISTORY
 from milepost.sources.report import QualityFailure
 from milepost.sources.run_state import RunState
 from milepost.sources.tables import write_table
-from tests.support import PowerCut, at, data_files, event, frame, records, sql
+from tests.support import DAY, PowerCut, at, column, data_files, event, frame, records, sql
 
 FLEET = [event(n, n, f"VH_{n % 20:05}", disengagement=n == 30) for n in range(60)]
 
@@ -118,6 +120,27 @@ def test_an_audit_reports_on_a_wrong_schema_and_records_the_run(spark, folder):
     assert data_files(Warehouse(folder).silver) == stored
 
 
+def test_replayed_days_become_the_baseline(spark, folder):
+    events = [event(1, 0, "a"), event(2, 10, "b"), event(3, 2 * DAY, "b"), event(4, None, "c")]
+    state = RunState(spark, folder)
+    checks = replay_days(silver_events(frame(spark, events)), state)
+    assert column(state.history(), "run_ts") == [at(DAY), at(3 * DAY)]
+    assert column(state.roster(), "vehicle_id") == ["b"]
+    dropout = checks.where("check_name = 'vehicle_dropout'")
+    assert column(dropout, "status", "run_date") == ["pass", "fail"]
+
+
+def test_stages_run_alone_from_the_command_line(spark, folder, capsys):
+    feed, bronze, silver, gold = (f"{folder}/{name}" for name in ("feed", "b", "s", "g"))
+    write_table(frame(spark, FLEET * 2), feed)
+    assert main(["silver", bronze, silver]) == 2
+    assert "bronze has no files" in capsys.readouterr().err
+    for command in (["ingest", feed, bronze], ["silver", bronze, silver], ["gold", silver, gold]):
+        assert main(command) == 0
+    assert "60 events" in capsys.readouterr().out
+    assert read_star(spark, gold).fact.count() == 60
+
+
 def test_the_report_states_every_check_in_full(spark, small_tables):
     (row,) = records(quality_report(spark, small_tables))
     document = json.loads(row["document"])
