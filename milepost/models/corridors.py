@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import on_earth
+from milepost.functions.intervals import compared, poisson_interval
 from milepost.functions.measures import on_autopilot, rate_per_1k, summed
 from milepost.functions.predicates import present
 from milepost.operators.components import with_component
@@ -151,12 +152,6 @@ def find_corridors(
     return Corridors(corridors.select("corridor_id", *extent), materialize(trips))
 
 
-def _poisson_bound(count: Column, z: float) -> Column:
-    """Byar's approximation of the confidence limit of a count, `z` deviations away."""
-    root = 1 - F.try_divide(F.lit(1.0), count * 9) + F.try_divide(F.lit(z), F.sqrt(count) * 3)
-    return F.zeroifnull(count * F.pow(root, 3))
-
-
 def compare_corridors(corridors: Corridors, z: float = 1.96) -> DataFrame:
     """Each corridor's intervention rate with its confidence interval, beside the fleet's rate.
 
@@ -166,9 +161,7 @@ def compare_corridors(corridors: Corridors, z: float = 1.96) -> DataFrame:
     count, miles = F.col("disengagement_count"), F.col("autopilot_miles")
     fleet = corridors.trips.agg(rate_per_1k(F.sum(count), F.sum(miles))).first()[0]
     fleet_rate = F.lit(fleet).cast("double")
-    low = rate_per_1k(_poisson_bound(count, -z), miles)
-    high = rate_per_1k(_poisson_bound(count + 1, z), miles)
-    verdict = F.when(low > fleet_rate, "higher").when(high < fleet_rate, "lower")
+    low, high = (rate_per_1k(bound, miles) for bound in poisson_interval(count, z))
     traffic = corridors.trips.groupBy("corridor_id").agg(
         F.count("*").alias("trip_count"),
         F.count_distinct("vehicle_id").alias("vehicle_count"),
@@ -181,6 +174,6 @@ def compare_corridors(corridors: Corridors, z: float = 1.96) -> DataFrame:
             "rate_low": low,
             "rate_high": high,
             "relative_rate": F.try_divide(rate_per_1k(count, miles), fleet_rate),
-            "versus_fleet": verdict.otherwise("similar"),
+            "versus_fleet": compared(low, high, fleet_rate),
         }
     )

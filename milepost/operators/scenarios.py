@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.intervals import wilson_lower_bound
 from milepost.functions.predicates import any_of, fast_in_poor_weather, is_true, slippery_brake
 from milepost.operators.ordering import global_rank
 from milepost.operators.star import LOCATION, TIME, VEHICLE, WEATHER, Star
@@ -97,7 +98,10 @@ def cell_risk_rates(events: DataFrame, z: float = 1.96) -> DataFrame:
         )
         .where("disengagements > 0")
     )
-    n, k = F.col("autopilot_events").cast("double"), F.col("disengagements").cast("double")
-    lower_bound = (k + z**2 / 2 - F.sqrt(k * (n - k) / n + z**2 / 4) * z) / (n + z**2)
-    rated = cells.withColumns({"rate": k / n, "rate_low": lower_bound})
+    rated = cells.withColumns(
+        {
+            "rate": F.col("disengagements") / F.col("autopilot_events"),
+            "rate_low": wilson_lower_bound("disengagements", "autopilot_events", z),
+        }
+    )
     return global_rank(rated, F.desc("rate_low"), *CELL)

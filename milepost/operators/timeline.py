@@ -27,9 +27,12 @@ SLICE = "_slice"
 # The slice comes first because Spark sorts fastest on its first key, and ids all begin alike.
 SLICE_KEY = [SLICE, "vehicle_id"]
 
-# A slice with more events than this is split, if the input has enough bytes for that many.
+# A slice is crowded from this many events on.
 CROWDED_EVENTS = 5_000_000
+# Roughly an event's stored size, and how many of a crowded slice's events the estimate sees.
 _EVENT_BYTES = 32
+_SIGHTINGS = 100
+# Spark's limit on the partitions of a shuffle.
 _MAX_BLOCKS = 2**24
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
@@ -46,23 +49,27 @@ def _track_order() -> list[Column]:
     return [F.asc("ts"), F.asc_nulls_last("event_id")]
 
 
-def tracks(
-    events: DataFrame, slice_seconds: int = SLICE_SECONDS, crowded_events: int = CROWDED_EVENTS
-) -> DataFrame:
-    """`sliced` events, with crowded slices split into consecutive slices that each fit a task.
+def crowded_slices(events: DataFrame, crowded_events: int = CROWDED_EVENTS) -> DataFrame | None:
+    """The slices of `sliced` events that are too full for one task, if there are any.
 
     Crowding is estimated from a small share of the events, and only in inputs large enough for it.
     The estimate affects how work is spread, never a result.
     """
-    events = sliced(events, slice_seconds)
     if estimated_bytes(events) < crowded_events * _EVENT_BYTES:
-        return events
-    share = min(100 / crowded_events, 1.0)
+        return None
+    share = min(_SIGHTINGS / crowded_events, 1.0)
     sizes = events.where(uniform(0, "event_id") < share).groupBy(*SLICE_KEY).count()
     crowded = materialize(largest_groups(sizes, SLICE_KEY, "count", crowded_events * share))
-    if crowded.isEmpty():
-        return events
+    return None if crowded.isEmpty() else crowded
 
+
+def tracks(
+    events: DataFrame, slice_seconds: int = SLICE_SECONDS, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
+    """`sliced` events, with crowded slices split into consecutive slices that each fit a task."""
+    events = sliced(events, slice_seconds)
+    if (crowded := crowded_slices(events, crowded_events)) is None:
+        return events
     ordinary = events.join(F.broadcast(crowded), SLICE_KEY, "left_anti")
     to_split = events.join(F.broadcast(crowded), SLICE_KEY, "left_semi")
     return (

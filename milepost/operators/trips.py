@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS, period_index, seconds_between
-from milepost.functions.measures import miles_driven, on_autopilot, summed
+from milepost.functions.measures import miles_driven, on_autopilot
 from milepost.functions.predicates import is_true, poor_weather, present
 from milepost.operators import timeline
-from milepost.operators.joins import stack
+from milepost.operators.joins import join_back, stack
 from milepost.rules import FAIR_WEATHER, TRIP_GAP_SECONDS
 from milepost.sources.scratch import materialize
 
 TRIP_KEY = ["vehicle_id", "trip_number"]
 
+# What is gathered over the seconds before a disengagement, and how.
+_LEAD_UP = {
+    "events": F.sum,
+    "hard_brakes": F.sum,
+    "speed_sum": F.sum,
+    "speeds": F.sum,
+    "min_accel": F.min,
+}
+
 
 def _trip_tracks(silver: DataFrame, gap_seconds: int) -> DataFrame:
     """Slices no longer than the gap that ends a trip, so that each lies within a single trip."""
@@ -116,8 +125,8 @@ def disengagement_survival(stints: DataFrame) -> DataFrame:
     )
 
 
-def _lead_ups(events: DataFrame, takeovers: DataFrame, seconds: int) -> DataFrame:
-    """Aggregate the `seconds` before each takeover in time linear in the events.
+def _lead_ups(readings: DataFrame, takeovers: DataFrame, seconds: int) -> DataFrame:
+    """Aggregate the `seconds` before each takeover in time linear in the readings.
 
     A sliding frame would cost events times events per frame, which explodes on a busy id. With
     time cut into blocks of `seconds`, a lead-up is the head of the takeover's own block plus the
@@ -127,49 +136,61 @@ def _lead_ups(events: DataFrame, takeovers: DataFrame, seconds: int) -> DataFram
         "block": period_index("ts", seconds),
         "offset": F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS)),
     }
-    readings = events.select("vehicle_id", "ts", "speed_mph", "accel", "hard_brake")
     probes = takeovers.withColumns({**place, "blocks_back": F.explode(F.lit([0, 1]))})
     probes = probes.withColumn("block", F.col("block") - F.col("blocks_back"))
-    is_reading = F.isnull("blocks_back")
-    parts = {
-        "prior_events": F.count_if(is_reading),
-        "prior_hard_brakes": F.count_if("hard_brake"),
-        "speed_sum": F.sum("speed_mph"),
-        "speed_count": F.count("speed_mph"),
-        "min_accel": F.min("accel"),
-    }
     block = Window.partitionBy("block", "vehicle_id")
     head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("offset"))
     own_block = F.col("blocks_back") == 0
+    halves = {
+        name: F.when(own_block, combine(name).over(head)).otherwise(combine(name).over(tail))
+        for name, combine in _LEAD_UP.items()
+    }
     return (
         stack([readings.withColumns(place), probes])
-        .withColumns(
-            {
-                name: F.when(own_block, part.over(head)).otherwise(part.over(tail))
-                for name, part in parts.items()
-            }
-        )
-        .where(~is_reading)
+        .withColumns(halves)
+        .where(present("blocks_back"))
         .groupBy(*takeovers.columns)
-        .agg(
-            *summed("prior_events", "prior_hard_brakes"),
-            F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("prior_mean_speed"),
-            F.min("min_accel").alias("prior_min_accel"),
-        )
+        .agg(*(combine(name).alias(name) for name, combine in _LEAD_UP.items()))
     )
 
 
-def disengagement_context(silver: DataFrame, lead_seconds: int = 30) -> DataFrame:
+def _context(readings: DataFrame, takeovers: DataFrame, lead_seconds: int) -> DataFrame:
+    engaged = readings.where("engaged").withColumn("resumed_at", F.col("ts"))
+    resumed = timeline.with_next(takeovers, engaged, "resumed_at")
+    return _lead_ups(readings, resumed, lead_seconds).select(
+        *takeovers.columns,
+        F.zeroifnull("events").alias("prior_events"),
+        F.zeroifnull("hard_brakes").alias("prior_hard_brakes"),
+        F.try_divide("speed_sum", "speeds").alias("prior_mean_speed"),
+        F.col("min_accel").alias("prior_min_accel"),
+        seconds_between("ts", "resumed_at").alias("seconds_to_reengage"),
+    )
+
+
+def disengagement_context(
+    silver: DataFrame, lead_seconds: int = 30, crowded_events: int = timeline.CROWDED_EVENTS
+) -> DataFrame:
     """For each disengagement, the seconds leading up to it and the time until autopilot resumed."""
-    on_track = silver.where(present("vehicle_id", "ts"))
+    moment = ["vehicle_id", "ts"]
     fields = "speed_mph", "accel", "hard_brake", "autopilot_engaged", "disengagement"
-    events = materialize(on_track.select("event_id", "vehicle_id", "ts", *fields))
-    engaged = events.where("autopilot_engaged").withColumn("resumed_at", F.col("ts"))
-    takeovers = events.where("disengagement").select("event_id", "vehicle_id", "ts")
-    resumed = timeline.with_next(takeovers, engaged, "resumed_at")
-    return (
-        _lead_ups(events, resumed, lead_seconds)
-        .withColumn("seconds_to_reengage", seconds_between("ts", "resumed_at"))
-        .drop("resumed_at")
+    events = materialize(silver.where(present(*moment)).select("event_id", *moment, *fields))
+    takeovers = events.where("disengagement").select("event_id", *moment)
+    readings = events.select(
+        *moment,
+        F.lit(1).alias("events"),
+        F.col("hard_brake").cast("int").alias("hard_brakes"),
+        F.col("speed_mph").alias("speed_sum"),
+        present("speed_mph").cast("int").alias("speeds"),
+        F.col("accel").alias("min_accel"),
+        F.col("autopilot_engaged").alias("engaged"),
     )
+    if timeline.crowded_slices(timeline.sliced(silver), crowded_events) is None:
+        return _context(readings, takeovers, lead_seconds)
+
+    # A stopped clock puts countless events at one moment. One more shuffle makes them one row.
+    combined = (combine(name).alias(name) for name, combine in _LEAD_UP.items())
+    readings = readings.groupBy(*moment).agg(*combined, F.max("engaged").alias("engaged"))
+    moments = materialize(_context(readings, takeovers.groupBy(*moment).count(), lead_seconds))
+    listed = join_back(takeovers, moments, moment, "count")
+    return listed.select("event_id", *moments.columns).drop("count")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.models import attribution
 from milepost.operators import anomalies, baseline, distributions
 from milepost.operators.joins import stack_labelled
 from milepost.plans.checks import profile_run
@@ -77,3 +78,8 @@ def signal_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each signal's distribution in two other deliveries is from the established one."""
     sources = {name: silver(spark, data_dir, name) for name in (DELTA, SUSPECT)}
     return distributions.signal_distribution_drift(silver(spark, data_dir), sources)
+
+
+def drift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which slices moved the disengagement rate from the established delivery to the next one."""
+    return attribution.drift_attribution(silver(spark, data_dir), silver(spark, data_dir, DELTA))

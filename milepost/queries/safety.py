@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.models import attribution
 from milepost.models.bootstrap import bootstrap_intervals
 from milepost.operators import safety
 from milepost.plans.publishing import build_metric
@@ -38,6 +39,11 @@ def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.vehicle_scorecard(materialize(silver(spark, data_dir)))
 
 
+def adjusted_vehicle_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's disengagements relative to those expected in its weather and at its speeds."""
+    return attribution.adjusted_vehicle_rates(silver(spark, data_dir))
+
+
 def safety_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval for each slice's intervention rate, by resampling vehicles."""
     return bootstrap_intervals(drives(spark, data_dir))

@@ -12,11 +12,12 @@ from milepost.operators.distributions import exact_median
 from milepost.operators.joins import join_back, lookup
 from milepost.operators.ordering import number_rows, running_totals
 from milepost.operators.timeline import SLICE_KEY, tracks, with_previous
+from milepost.operators.trips import disengagement_context
 from milepost.queries.inputs import silver
 from milepost.session import local_frame
 from milepost.sources.tables import write_table
 from tests.odd_tables import SHARED_ID
-from tests.support import assert_same_rows, at, column
+from tests.support import assert_same_rows, at, column, sql
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +98,13 @@ def test_a_shared_id_with_a_stopped_clock_is_split(spread_spark, odd_tables):
     _assert_linked_like_one_window(split)
 
 
+def test_context_is_the_same_when_moments_are_crowded(spread_spark, odd_tables):
+    context = disengagement_context(silver(spread_spark, odd_tables), crowded_events=5)
+    expected = sql(odd_tables, "FROM ${disengagement_context}")
+    assert context.columns == expected.column_names
+    assert_same_rows(context, expected)
+
+
 def _flood_fill(node_count, edges):
     groups = {node: {node} for node in range(node_count)}
     for one, other in edges:
