@@ -10,7 +10,6 @@ from milepost.functions.predicates import all_of, present
 from milepost.operators.timeline import summarize_runs, tracks, with_previous
 
 ATTRIBUTES = ("firmware", "sensor_kit")
-UPDATE_FIELDS = ("update_id", "vehicle_id", "changed_at", *ATTRIBUTES)
 
 
 def vehicle_versions(updates: DataFrame) -> DataFrame:

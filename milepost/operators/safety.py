@@ -162,6 +162,7 @@ def safety_by_firmware(events: DataFrame, updates: DataFrame) -> DataFrame:
 
 def vehicle_scorecard(silver: DataFrame) -> DataFrame:
     """Each vehicle's measures, habits and intervention rate relative to that of its model."""
+    silver = materialize(silver.drop("accel", "lat", "lon", "ts_hour"))
     vehicles = materialize(
         drive_events(silver)
         .groupBy("vehicle_id")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from milepost.errors import MilepostError
-from milepost.operators.registry import UPDATE_FIELDS, vehicle_versions
+from milepost.operators.registry import vehicle_versions
+from milepost.schemas import VEHICLE_UPDATE
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import (
     append_once,
@@ -35,10 +36,10 @@ def merge_vehicle_updates(updates: DataFrame, folder: str, load: str) -> DataFra
     except MilepostError:
         stored = None
 
-    updates = updates.select(*UPDATE_FIELDS)
+    updates = updates.select(*VEHICLE_UPDATE.names)
     with rebuilding(spark, folder):
         append_once(updates, log_path, load)
-        log = read_appended(spark, log_path, updates.schema)
+        log = read_appended(spark, log_path, VEHICLE_UPDATE)
         if stored is None:
             return write_table(vehicle_versions(log), history_path)
         loaded = updates.select("vehicle_id").distinct()

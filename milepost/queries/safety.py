@@ -36,7 +36,7 @@ def safety_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's safety figures beside those of its model."""
-    return safety.vehicle_scorecard(materialize(silver(spark, data_dir)))
+    return safety.vehicle_scorecard(silver(spark, data_dir))
 
 
 def adjusted_vehicle_rates(spark: SparkSession, data_dir: str) -> DataFrame:

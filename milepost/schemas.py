@@ -84,3 +84,7 @@ RUN_HISTORY = record(
     null_rate_speed_mph=DOUBLE,
 )
 ROSTER = record(vehicle_id=STRING)
+
+VEHICLE_UPDATE = record(
+    update_id=BIGINT, vehicle_id=STRING, changed_at=TIMESTAMP, firmware=STRING, sensor_kit=STRING
+)

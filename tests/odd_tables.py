@@ -16,6 +16,7 @@ from milepost.schemas import (
     RUN_HISTORY,
     STRING,
     TIMESTAMP,
+    VEHICLE_UPDATE,
     record,
 )
 from tests.support import DAY, INF, NAN, at, event
@@ -133,17 +134,7 @@ def write_odd_tables(folder, seed=1):
         "telemetry_suspect": (ARRIVAL, odd_delivery(rng, -5000, 15, 0)),
         "run_history": (RUN_HISTORY, list(_history(rng))),
         "run_vehicles": (ROSTER, [{"vehicle_id": each} for each in [*VEHICLES[1:], "VH_09999"]]),
-        "vehicle_updates": (
-            record(
-                update_id=BIGINT,
-                vehicle_id=STRING,
-                changed_at=TIMESTAMP,
-                firmware=STRING,
-                sensor_kit=STRING,
-                received_at=TIMESTAMP,
-            ),
-            list(_updates(rng)),
-        ),
+        "vehicle_updates": (record(VEHICLE_UPDATE, received_at=TIMESTAMP), list(_updates(rng))),
         "telemetry_text": (
             record(**dict.fromkeys([*text_fields, "diagnostics"], STRING), ts=TIMESTAMP),
             [dict.fromkeys(text_fields, text) | {"ts": at(0)} for text in LOOSE_TEXT * 2],
