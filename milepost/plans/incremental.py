@@ -57,6 +57,10 @@ def _update_day_ends(silver: DailyTable, changed: Dates) -> None:
     index.replace(known.groupBy("vehicle_id", "date").agg(F.max("ts").alias("last_ts")), dates)
 
 
+def _vehicle_days() -> WindowSpec:
+    return Window.partitionBy("vehicle_id").orderBy("date")
+
+
 @dataclass
 class Revision:
     """What one delivery has changed in silver, as the tables derived from silver need to know."""
@@ -85,7 +89,7 @@ class Revision:
             .where(F.col("date") >= min(changed))
             .groupBy("vehicle_id", "date")
             .agg(F.max("last_ts").alias("last_ts"), F.max("changed_ts").alias("changed_ts"))
-            .withColumn("follows", F.lag(moved).over(self._vehicle_days()))
+            .withColumn("follows", F.lag(moved).over(_vehicle_days()))
             .where("follows")
         )
         return changed | distinct_dates(followers)
@@ -98,7 +102,7 @@ class Revision:
         anchors = (
             _day_ends(self.silver)
             .read()
-            .withColumn("next_date", F.lead("date").over(self._vehicle_days()))
+            .withColumn("next_date", F.lead("date").over(_vehicle_days()))
             .where(on_dates(self.dates, "next_date") & ~on_dates(self.dates))
             .select("vehicle_id", F.col("last_ts").alias("ts"))
         )
@@ -110,10 +114,6 @@ class Revision:
         table.replace(rows, self.dates)
         return table
 
-    @staticmethod
-    def _vehicle_days() -> WindowSpec:
-        return Window.partitionBy("vehicle_id").orderBy("date")
-
 
 def _silver_changes(silver: DailyTable, feed: DataFrame) -> DataFrame:
     delivered = with_date(silver_events(feed))

@@ -23,6 +23,7 @@ from milepost.sources.tables import (
     PARQUET_OPTIONS,
     delivery_label,
     read_table,
+    rebuilding,
     write_files,
     write_table,
 )
@@ -82,6 +83,10 @@ class DailyTable:
 
     def replace(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows` the whole content of `dates`, and leave all other dates as they are."""
+        with rebuilding(self.spark, self.folder.path):
+            self._overwrite(rows, dates)
+
+    def _overwrite(self, rows: DataFrame, dates: Dates) -> None:
         if not dates:
             return
         old_files = {day: self._files_of(day) for day in self.dates() & set(dates)}
@@ -138,11 +143,12 @@ class DailyTable:
         self, delivery: str, saved: Location, changes: _Changes, follow_up: FollowUp | None
     ) -> None:
         """Replace the rewritten dates by their added rows, then move the saved files in."""
-        if not (replaced := saved / "_REPLACED").exists():
-            added = changes.rows.where("added").where(on_dates(changes.rewritten, self.column))
-            self.replace(added, changes.rewritten)
-            replaced.write_text("")
-        (saved / "files").move_files_to(self.folder)
+        added = changes.rows.where("added").where(on_dates(changes.rewritten, self.column))
+        with rebuilding(self.spark, self.folder.path):
+            if not (replaced := saved / "_REPLACED").exists():
+                self._overwrite(added, changes.rewritten)
+                replaced.write_text("")
+            (saved / "files").move_files_to(self.folder)
         if follow_up:
             follow_up(delivery, changes.rows, changes.dates)
         self._receipt(delivery).write_text("")

@@ -17,7 +17,7 @@ SUCCESS = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _UNCOMMITTED = "_temporary"
-_LAYER_STATUS = "_STATUS"
+_STATUS = "_STATUS"
 _DELIVERIES = "_deliveries"
 
 # Values of these columns hardly ever repeat, so building dictionaries for them is wasted work.
@@ -55,6 +55,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a stored table. Without `schema`, the columns are those found in the files."""
+    require_complete(spark, path)
     folder = Location(spark, path)
     if not (folder / SUCCESS).exists():
         # Tables from other tools have no success marker, and are fine if nothing is under way.
@@ -98,15 +99,15 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 @contextmanager
-def rebuilding(spark: SparkSession, layer: str) -> Iterator[None]:
-    """Mark a folder of tables that belong together as unusable until the block has succeeded."""
-    status = Location(spark, layer) / _LAYER_STATUS
+def rebuilding(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a table or layer that changes in several steps as unusable until the block succeeds."""
+    status = Location(spark, folder) / _STATUS
     status.write_text("building")
     yield
     status.write_text("complete")
 
 
-def require_complete(spark: SparkSession, layer: str) -> None:
-    """Refuse a layer whose last rebuild did not finish: its tables may stem from two builds."""
-    if (Location(spark, layer) / _LAYER_STATUS).read_text() not in (None, "complete"):
-        raise IncompleteTableError(f"the last build of {layer} did not finish; run it again")
+def require_complete(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder whose last `rebuilding` did not finish: it may be part old and part new."""
+    if (Location(spark, folder) / _STATUS).read_text() not in (None, "complete"):
+        raise IncompleteTableError(f"the last job to change {folder} did not finish; run it again")

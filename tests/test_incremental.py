@@ -84,7 +84,7 @@ def test_only_affected_days_are_rewritten(spark, folder, late, silver_days, rest
 
 
 @pytest.mark.parametrize("next_delivery", ["cut off", "another"])
-@pytest.mark.parametrize("step", ["replace", "move_files_to"])
+@pytest.mark.parametrize("step", ["_overwrite", "move_files_to"])
 def test_a_merge_survives_dying_halfway(spark, folder, monkeypatch, step, next_delivery):
     silver = f"{folder}/silver"
     store_silver(frame(spark, [event(1, DAY), event(2, DAY)]), silver, by_date=True)
@@ -100,11 +100,13 @@ def test_a_merge_survives_dying_halfway(spark, folder, monkeypatch, step, next_d
         raise PowerCut
 
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        if step == "replace":
+        if step == "_overwrite":
             patch.setattr(DailyTable, step, lose_a_date)
         else:
             patch.setattr(Location, step, move_one_date)
         incremental.merge_delivery(frame(spark, deliveries["cut off"]), silver, "cut off")
+    with pytest.raises(IncompleteTableError):
+        read_silver(spark, silver)
     incremental.merge_delivery(frame(spark, deliveries[next_delivery]), silver, next_delivery)
 
     expected = frame(spark, [event(1, 0), event(2, DAY), event(3, DAY)])
