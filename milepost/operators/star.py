@@ -76,10 +76,14 @@ class Dimension:
         highest = table.agg(F.max(self.key)).first()[0] or 0
         return surrogate_key(unknown, list(self.natural_key), self.key, start=highest + 1)
 
+    def current_keys(self, table: DataFrame) -> DataFrame:
+        """The key of each member's current row, with the member under silver's column names."""
+        current = table.where("is_current") if "is_current" in self.schema.names else table
+        return self._identities(current)
+
     def attach_key(self, events: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Give silver events the key of their member's current row. A null matches no member."""
-        current = table.where("is_current") if "is_current" in self.schema.names else table
-        return lookup(events, self._identities(current), list(self.natural_key.values()), how)
+        return lookup(events, self.current_keys(table), list(self.natural_key.values()), how)
 
     def attach_member(self, fact: DataFrame, table: DataFrame) -> DataFrame:
         """Give fact rows their member back, under the column names that silver uses."""
@@ -122,12 +126,13 @@ class Star(NamedTuple):
         return events
 
 
-def miles_segment(silver: DataFrame) -> DataFrame:
+def miles_segment(silver: DataFrame, vehicles: DataFrame | None = None) -> DataFrame:
     """Add `miles_segment`: the event's speed times the `gap_seconds` since the one before it.
 
-    Gaps are not capped, so parked time counts as driving at the next reading's speed.
+    Gaps are not capped, so parked time counts as driving at the next reading's speed. The columns
+    of `vehicles`, a table with one row per vehicle, are added on the way.
     """
-    events = with_previous(tracks(silver)).drop(SLICE)
+    events = with_previous(tracks(silver), vehicles=vehicles).drop(SLICE)
     return events.withColumn("miles_segment", miles_driven(F.col("gap_seconds")))
 
 
@@ -145,12 +150,14 @@ def drive_events(silver: DataFrame) -> DataFrame:
 
 
 def keyed_fact(events: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Swap the natural keys of `drive_events` for surrogate keys."""
-    for dimension in DIMENSIONS:
-        events = dimension.attach_key(events, dimensions[dimension])
+    """Fact rows from `drive_events`, looking up the surrogate keys that they do not have yet."""
+    for dimension, table in dimensions.items():
+        if dimension.key not in events.columns:
+            events = dimension.attach_key(events, table)
     return events.select(*schemas.FACT.names)
 
 
 def fact_drive_events(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact table."""
-    return keyed_fact(drive_events(silver), dimensions)
+    """The fact table. The vehicle dimension grows with the data, so it joins with the mileage."""
+    events = miles_segment(silver, VEHICLE.current_keys(dimensions[VEHICLE]))
+    return keyed_fact(complete_events(events).where(present(VEHICLE.key)), dimensions)

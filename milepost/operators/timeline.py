@@ -93,10 +93,15 @@ def in_track_order(*fields: str) -> Column:
     return F.struct("ts", F.isnull("event_id").alias("_no_id"), "event_id", *others)
 
 
-def with_previous(events: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def with_previous(
+    events: DataFrame, fields: Sequence[str] = (), vehicles: DataFrame | None = None
+) -> DataFrame:
     """Add `gap_seconds` since the vehicle's previous event, and that event's `previous_<field>`.
 
     `events` comes from `tracks`. The new columns are null on a vehicle's first event.
+
+    `vehicles` may have one row per `vehicle_id`, with columns to add to its events. They are joined
+    to the slice summaries, so however large the fleet, the events need no further shuffle.
     """
     # Carrying the time alone keeps the slice summary a plain hash aggregate.
     carried = in_track_order(*fields) if fields else F.col("ts")
@@ -105,10 +110,15 @@ def with_previous(events: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         .agg(F.max(carried).alias("_last"))
         .select(*SLICE_KEY, F.lag("_last").over(_across_slices()).alias("_handed_over"))
     )
+    attributes = []
+    if vehicles is not None:
+        handover = handover.join(vehicles, "vehicle_id", "left")
+        attributes = vehicles.drop("vehicle_id").columns
     linked = events.withColumn("_neighbour", F.lag(carried).over(_within_slice()))
     previous = F.coalesce("_neighbour", "_handed_over")
     return linked.join(handover, SLICE_KEY, "left").select(
         *events.columns,
+        *attributes,
         seconds_between(previous["ts"] if fields else previous, "ts").alias("gap_seconds"),
         *(previous[field].alias(f"previous_{field}") for field in fields),
     )

@@ -48,10 +48,12 @@ def test_a_date_filter_on_bronze_skips_folders(spark, small_tables, folder, plan
     assert re.search(r"PartitionFilters: \[.*2025-03-05", text)
 
 
-def test_the_fact_broadcasts_its_measured_dimensions(spark, layers, plan):
-    dimensions = read_star(spark, layers.gold).dimensions
-    text = plan(fact_drive_events(read_silver(spark, layers.silver), dimensions))
-    assert len(re.findall("BroadcastHashJoin Inner", text)) == 4
+def test_the_fact_shuffles_events_once_without_broadcasting_vehicles(spread_spark, layers, plan):
+    dimensions = read_star(spread_spark, layers.gold).dimensions
+    text = plan(fact_drive_events(read_silver(spread_spark, layers.silver), dimensions))
+    assert len(re.findall(r"\) Exchange\nInput .*speed_mph", text)) == 1
+    broadcast = re.findall(r"BroadcastExchange\nInput .*?(\w+_key)", text)
+    assert sorted(broadcast) == ["location_key", "time_key", "weather_key"]
 
 
 def test_the_metric_reads_five_columns_of_the_fact(spark, layers, plan):
