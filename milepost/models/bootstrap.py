@@ -37,9 +37,11 @@ def bootstrap_intervals(
     shuffled = [uniform(seed, "vehicle_id"), "vehicle_id"]
     fleet = number_rows(vehicles.select("vehicle_id").distinct(), shuffled, "seat", start=0)
     unit_count = max(min(fleet.count(), max_units), 1)
+    # A weather label can be thousands of characters long, so resamples carry its hash instead.
+    slice_id = F.xxhash64(*SLICE_COLUMNS).alias("slice_id")
     units = (
         vehicles.join(fleet, "vehicle_id")
-        .groupBy((F.col("seat") % unit_count).alias("unit"), *SLICE_COLUMNS)
+        .groupBy((F.col("seat") % unit_count).alias("unit"), slice_id)
         .agg(*summed(*_AMOUNTS))
     )
 
@@ -50,10 +52,11 @@ def bootstrap_intervals(
     rate = rate_per_1k(*map(F.sum, _AMOUNTS))
     tail = (1 - confidence) / 2
     intervals = (
-        draws.join(units, "unit")
-        .groupBy("resample", *SLICE_COLUMNS)
+        # Left to itself, Spark would broadcast the draws and expand them in the units' one task.
+        draws.join(units.hint("shuffle_hash"), "unit")
+        .groupBy("resample", "slice_id")
         .agg(rate.alias("rate"))
-        .groupBy(*SLICE_COLUMNS)
+        .groupBy("slice_id")
         .agg(
             F.percentile("rate", tail).alias("rate_low"),
             F.percentile("rate", 1 - tail).alias("rate_high"),
@@ -63,5 +66,5 @@ def bootstrap_intervals(
         F.count_if(F.col("disengagement_count") > 0).alias("disengaged_vehicles"),
         rate.alias("intervention_rate_per_1k"),
     )
-    rated = observed.where(present("intervention_rate_per_1k"))
-    return rated.join(intervals, list(SLICE_COLUMNS), "left")
+    rated = observed.where(present("intervention_rate_per_1k")).select(slice_id, "*")
+    return rated.join(intervals, "slice_id", "left").drop("slice_id")

@@ -29,7 +29,7 @@ def _report(root):
     return json.loads(Path(Warehouse(root).report).read_text())
 
 
-def _checks(root):
+def _reported(root):
     return {check["check"]: check for check in _report(root)["checks"]}
 
 
@@ -44,13 +44,13 @@ def test_a_planted_fault_halts_the_run_and_spares_the_last_good_tables(spark, fo
     root, feed = f"{folder}/warehouse", f"{folder}/feed"
     write_table(frame(spark, [*FLEET, event(99, 99, weather=None)]), feed)
     assert main(["refresh", feed, root, "--as-of", "2025-03-10T02:00"]) == 0
-    assert _report(root)["overall_status"] == _checks(root)["row_counts"]["status"] == "warn"
+    assert _report(root)["overall_status"] == _reported(root)["row_counts"]["status"] == "warn"
     good = take_inventory(spark, Warehouse(root))
 
     faulty = ["--as-of", "2025-03-10T03:00Z", "--fault", "null_field"]
     assert main(["refresh", feed, root, *faulty]) == 1
     assert "failed checks: null" in capsys.readouterr().err
-    assert list(_checks(root)) == ["schema", "null", "range", "uniqueness"]
+    assert list(_reported(root)) == ["schema", "null", "range", "uniqueness"]
     assert _report(root)["summary"]["null_rate_speed_mph"] > 0
     changed = take_inventory(spark, Warehouse(root)).changed_since(good)
     assert changed == ["bronze", "silver_events", "report"]
@@ -86,7 +86,7 @@ def test_an_interrupted_run_ends_like_an_undisturbed_one(spark, folder, monkeypa
     assert outcomes[0] == outcomes[1]
     sizes = outcomes[0][0]
     assert (sizes["fact_drive_events"], sizes["run_history"], sizes["run_vehicles"]) == (51, 2, 17)
-    assert _checks(folder)["vehicle_dropout"]["observed"] == 3
+    assert _reported(folder)["vehicle_dropout"]["observed"] == 3
 
 
 @pytest.mark.parametrize("errors", [1, 2])
@@ -102,7 +102,7 @@ def test_a_stage_is_tried_twice_and_giving_up_is_reported(spark, folder, monkeyp
 def test_an_audit_reports_on_empty_silver_and_missing_gold(spark, folder):
     write_table(frame(spark, []), Warehouse(folder).silver)
     assert main(["audit", folder, "--no-record"]) == 1
-    checks = _checks(folder)
+    checks = _reported(folder)
     assert len(checks) == 13
     failed = [name for name, check in checks.items() if check["status"] == "fail"]
     assert failed == ["referential_integrity", "freshness"]
@@ -115,7 +115,7 @@ def test_an_audit_reports_on_a_wrong_schema_and_records_the_run(spark, folder):
     stored = data_files(Warehouse(folder).silver)
     with pytest.raises(QualityFailure):
         run_audit(spark, folder, at(3600))
-    assert _checks(folder)["schema"]["observed"] == ["speed_mph: missing", "lat: wrong_type"]
+    assert _reported(folder)["schema"]["observed"] == ["speed_mph: missing", "lat: wrong_type"]
     assert RunState(spark, Warehouse(folder).state).roster().count() == 20
     assert data_files(Warehouse(folder).silver) == stored
 
