@@ -12,13 +12,12 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # Tiny tables finish long before compiled code or large memory pages would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
         "spark.sql.codegen.wholeStage": "false",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

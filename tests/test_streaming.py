@@ -1,5 +1,6 @@
 """Live jobs reach the batch results from rows in any order, through a crash in mid-batch."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -69,7 +70,7 @@ def disturbed_runs(spark, odd_tables, tmp_path_factory):
         replay({inbox: batches.where("batch = 2")}, job)
         return folder
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=os.cpu_count()) as pool:
         yield {
             name: pool.submit(run, start, tmp_path_factory.mktemp(name))
             for name, (start, _, _) in JOBS.items()
