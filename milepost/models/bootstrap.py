@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.measures import event_totals, rate_per_1k, summed
@@ -15,6 +15,21 @@ from milepost.sources.scratch import materialize
 _AMOUNTS = ("disengagement_count", "total_autopilot_miles")
 
 
+def _rate() -> Column:
+    return rate_per_1k(*map(F.sum, _AMOUNTS))
+
+
+def _resampled_rates(units: DataFrame, unit_count: int, resamples: int, seed: int) -> DataFrame:
+    """Each slice's `rate` in each resample of `unit_count` units, drawn with replacement."""
+    draws = units.sparkSession.range(resamples * unit_count).select(
+        F.floor(F.col("id") / unit_count).alias("resample"),
+        F.floor(uniform(seed, "id") * unit_count).alias("unit"),
+    )
+    # Left to itself, Spark would broadcast the draws and expand them in the units' one task.
+    drawn = draws.join(units.hint("shuffle_hash"), "unit")
+    return drawn.groupBy("resample", "slice_id").agg(_rate().alias("rate"))
+
+
 def bootstrap_intervals(
     events: DataFrame,
     confidence: float = 0.95,
@@ -45,17 +60,9 @@ def bootstrap_intervals(
         .agg(*summed(*_AMOUNTS))
     )
 
-    draws = events.sparkSession.range(resamples * unit_count).select(
-        F.floor(F.col("id") / unit_count).alias("resample"),
-        F.floor(uniform(seed, "id") * unit_count).alias("unit"),
-    )
-    rate = rate_per_1k(*map(F.sum, _AMOUNTS))
     tail = (1 - confidence) / 2
     intervals = (
-        # Left to itself, Spark would broadcast the draws and expand them in the units' one task.
-        draws.join(units.hint("shuffle_hash"), "unit")
-        .groupBy("resample", "slice_id")
-        .agg(rate.alias("rate"))
+        _resampled_rates(units, unit_count, resamples, seed)
         .groupBy("slice_id")
         .agg(
             F.percentile("rate", tail).alias("rate_low"),
@@ -64,7 +71,7 @@ def bootstrap_intervals(
     )
     observed = vehicles.groupBy(*SLICE_COLUMNS).agg(
         F.count_if(F.col("disengagement_count") > 0).alias("disengaged_vehicles"),
-        rate.alias("intervention_rate_per_1k"),
+        _rate().alias("intervention_rate_per_1k"),
     )
     rated = observed.where(present("intervention_rate_per_1k")).select(slice_id, "*")
     return rated.join(intervals, "slice_id", "left").drop("slice_id")

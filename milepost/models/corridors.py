@@ -84,22 +84,11 @@ def _main_links(visits: DataFrame, min_trips: int) -> DataFrame:
     )
 
 
-def find_corridors(
-    silver: DataFrame,
-    tile_degrees: float = 0.004,
-    min_trips: int = 2,
-    min_tiles: int = 3,
-    min_share: float = 0.25,
-) -> Corridors:
-    """Learn the corridors and assign the trips.
-
-    A link needs `min_trips` and a corridor `min_tiles`. A trip with less than `min_share` of its
-    events on its best corridor belongs to none.
-    """
-    tiling = _Tiling(tile_degrees)
+def _visits(silver: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Each trip's totals per tile (`node`) and the neighbouring tile it came from (`other`)."""
     here, before = tiling.tile("lat", "lon"), tiling.tile("previous_lat", "previous_lon")
     came_from = F.when(F.col("continues_trip") & tiling.touch(here, before), before)
-    visits = materialize(
+    return (
         trip_events(silver, "lat", "lon")
         .groupBy(*TRIP_KEY, here.alias("node"), came_from.alias("other"))
         .agg(
@@ -108,37 +97,36 @@ def find_corridors(
             F.count_if("disengagement").alias("disengagement_count"),
         )
     )
-    located = visits.where(present("node"))
-    tiles = located.groupBy("node").agg(F.count("*").alias("visits"))
-    tiles = materialize(with_component(tiles, _main_links(visits, min_trips)))
 
+
+def _extents(tiles: DataFrame, tiling: _Tiling, min_tiles: int) -> DataFrame:
+    """The `component`s that are long enough to be corridors, numbered from the busiest on."""
     south, west = tiling.south_edge("node"), tiling.west_edge("node")
-    extent = {
-        "tile_count": F.count("*"),
-        "south_lat": F.round(F.min(south), 6),
-        "west_lon": F.round(F.min(west), 6),
-        "north_lat": F.round(F.max(south) + tile_degrees, 6),
-        "east_lon": F.round(F.max(west) + tile_degrees, 6),
-    }
     chains = tiles.groupBy("component").agg(
         *summed("visits"),
         F.min("node").alias("first_tile"),
-        *(figure.alias(name) for name, figure in extent.items()),
+        F.count("*").alias("tile_count"),
+        F.round(F.min(south), 6).alias("south_lat"),
+        F.round(F.min(west), 6).alias("west_lon"),
+        F.round(F.max(south) + tiling.degrees, 6).alias("north_lat"),
+        F.round(F.max(west) + tiling.degrees, 6).alias("east_lon"),
     )
     long_chains = chains.where(F.col("tile_count") >= min_tiles)
-    corridors = number_rows(long_chains, [F.desc("visits"), "first_tile"], "corridor_id")
+    numbered = number_rows(long_chains, [F.desc("visits"), "first_tile"], "corridor_id")
+    return numbered.drop("visits", "first_tile")
+
 
-    roads = materialize(tiles.join(corridors.select("component", "corridor_id"), "component"))
+def _assign_trips(visits: DataFrame, roads: DataFrame, min_share: float) -> DataFrame:
     best_first = F.struct((-F.col("event_count")).alias("lead"), "corridor_id")
     favourites = (
-        join_back(located, roads, ["node"], "visits")
+        join_back(visits, roads, ["node"], "visits")
         .groupBy(*TRIP_KEY, "corridor_id")
         .agg(*summed("event_count"))
         .groupBy(*TRIP_KEY)
         .agg(F.min(best_first)["corridor_id"].alias("best"), F.max("event_count").alias("on_best"))
     )
     share = F.col("on_best") / F.col("event_count")
-    trips = (
+    return (
         visits.groupBy(*TRIP_KEY)
         .agg(*summed(*_TOTALS))
         .join(favourites, TRIP_KEY, "left")
@@ -149,7 +137,28 @@ def find_corridors(
             F.when(share >= min_share, share).alias("share"),
         )
     )
-    return Corridors(corridors.select("corridor_id", *extent), materialize(trips))
+
+
+def find_corridors(
+    silver: DataFrame,
+    tile_degrees: float = 0.004,
+    min_trips: int = 2,
+    min_tiles: int = 3,
+    min_share: float = 0.25,
+) -> Corridors:
+    """Learn the corridors and assign the trips.
+
+    A link needs `min_trips` and a corridor `min_tiles`. A trip with less than `min_share` of its
+    events on its best corridor belongs to none.
+    """
+    tiling = _Tiling(tile_degrees)
+    visits = materialize(_visits(silver, tiling))
+    tiles = visits.where(present("node")).groupBy("node").agg(F.count("*").alias("visits"))
+    tiles = materialize(with_component(tiles, _main_links(visits, min_trips)))
+    extents = _extents(tiles, tiling, min_tiles)
+    roads = materialize(tiles.join(extents.select("component", "corridor_id"), "component"))
+    trips = materialize(_assign_trips(visits, roads, min_share))
+    return Corridors(extents.drop("component"), trips)
 
 
 def compare_corridors(corridors: Corridors, z: float = 1.96) -> DataFrame:

@@ -11,7 +11,7 @@ SELECT vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS reading_count,
        count(*) FILTER (disengaged) AS disengaged_readings
 FROM (
-    SELECT *, count(*) FILTER (pause > 300e6) OVER (PARTITION BY vehicle_id ORDER BY ts) AS trip
+    SELECT *, sum(if(pause > 300e6, 1, 0)) OVER (PARTITION BY vehicle_id ORDER BY ts) AS trip
     FROM readings
 )
 GROUP BY vehicle_id, trip

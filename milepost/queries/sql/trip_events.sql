@@ -1,6 +1,6 @@
 -- Events with their trip and the miles that they add to it.
 SELECT *,
-       count(*) FILTER (gap_seconds IS NULL OR gap_seconds > 300)
+       count(if(gap_seconds <= 300, NULL, step))
            OVER (PARTITION BY vehicle_id ORDER BY step) AS trip_number,
        if(gap_seconds <= 300, miles_segment, 0) AS trip_miles
 FROM ${tracks}
