@@ -1,7 +1,7 @@
 """Connected components of a graph whose edges do not fit in one task.
 
-Each pass gives every task the whole neighbourhoods of a range of nodes. The task contracts what it
-can see to be connected, and the edges that remain between contracted nodes make the next, smaller
+Each pass sorts the edges by node and cuts them into chunks. A task contracts what a chunk shows
+to be connected, and the edges that remain between contracted nodes make the next, smaller
 graph. Representatives are picked by a fresh hash in each pass, so even a long chain needs only
 logarithmically many passes (Boegeholz, Brand and Todor, "In-database connected component
 analysis", 2020). When node ids follow place or time, one or two passes are the rule.
@@ -9,7 +9,7 @@ analysis", 2020). When node ids follow place or time, one or two passes are the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,44 +18,60 @@ from pyspark.sql import functions as F
 
 from milepost.sources.scratch import materialize
 
+# Tasks contract this many rows at a time, which bounds their memory whatever the graph's size.
+CHUNK_ROWS = 500_000
 
-def _contract(edges: DataFrame, seed: int, partitions: int | None) -> DataFrame:
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the sets of the given pairs. `root` maps each number to the lowest one in its set."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
+def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a stream of batches into tables of at most `rows` rows."""
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= rows:
+            yield waiting[:rows]
+            waiting = waiting[rows:]
+    if waiting:
+        yield waiting
+
+
+def _label_chunk(chunk: pa.Table) -> pa.RecordBatch:
+    """For each `node`, the node of lowest priority that this chunk connects it to."""
+    node, other, node_priority, other_priority = (part.to_numpy() for part in chunk)
+    ids, first_seen, ends = np.unique([node, other], return_index=True, return_inverse=True)
+    priority = np.concatenate([node_priority, other_priority])[first_seen]
+    by_priority = np.argsort(priority, kind="stable")
+    node_rank, other_rank = np.argsort(by_priority)[ends.reshape(2, -1)]
+
+    own = np.unique(node_rank)
+    leaders = by_priority[unite(np.arange(len(ids)), node_rank, other_rank)[own]]
+    labels = {"node": ids[by_priority[own]], "label": ids[leaders], "priority": priority[leaders]}
+    return pa.record_batch(labels)
+
+
+def _contract(edges: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
     """One `label` per `node`, such that nodes with the same label are connected."""
 
-    # These are nested, so that they are shipped by value and executors need not have this package.
-    def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each of `size` numbers, the lowest one that the pairs connect it to."""
-        root = np.arange(size)
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        return root
-
-    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        node, other, priority = (part.to_numpy() for part in pa.Table.from_batches(received))
-        ids, first_seen = np.unique(other, return_index=True)
-        by_priority = np.argsort(priority[first_seen], kind="stable")
-        ranks = np.argsort(by_priority)
-
-        def rank_of(nodes: np.ndarray) -> np.ndarray:
-            return ranks[np.searchsorted(ids, nodes)]
-
-        leaders = ids[by_priority][lowest_connected(len(ids), rank_of(node), rank_of(other))]
-        own = np.unique(node)
-        yield pa.record_batch({"node": own, "label": leaders[rank_of(own)]})
-
-    # Each end is paired with the other and with itself, so that every node comes with a priority.
-    ends = ("source", "target")
-    pairs = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a in ends for b in ends]
-    neighbourhoods = edges.select(F.inline(F.array(*pairs)))
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_label_chunk, chunks(batches, chunk_rows))
+
+    ends = ["node", "other"]
     return (
-        neighbourhoods.repartitionByRange(*([partitions] if partitions else []), "node")
-        .withColumn("priority", F.xxhash64(F.lit(seed), "other"))
-        .mapInArrow(label_partition, "node bigint, label bigint")
+        edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
+        .orderBy(*ends)
+        .select(*ends, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in ends))
+        .mapInArrow(label, "node bigint, label bigint, priority bigint")
+        .groupBy("node")
+        .agg(F.min_by("label", "priority").alias("label"))
     )
 
 
@@ -69,15 +85,15 @@ def _finished_in(depth: int) -> Column:
     return F.struct(F.lit(depth).alias("depth"), "label")
 
 
-def with_component(nodes: DataFrame, edges: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_component(nodes: DataFrame, edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add `component`, a value shared by exactly those rows whose `node` ids are connected.
 
-    `edges` has the bigint columns `source` and `target`. Unless `partitions` is given, Spark
-    sizes the tasks of each pass by the data.
+    `edges` has the bigint columns `source` and `target`. No task holds more than `chunk_rows`
+    of them at once, not even those of a single node.
     """
     levels = [nodes.withColumn("label", F.col("node"))]
     while not (edges := materialize(edges.where("source != target"))).isEmpty():
-        labels = materialize(_contract(edges, len(levels), partitions))
+        labels = materialize(_contract(edges, len(levels), chunk_rows))
         levels.append(labels)
         edges = _relabel(_relabel(edges, "source", labels), "target", labels).distinct()
 

@@ -9,16 +9,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
 
+from milepost.functions.names import named, unused_name
 from milepost.functions.predicates import all_of
 from milepost.sources.files import Location
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 32
+MIN_SALTS = SALTS = 32
 # A group is hot from this many rows on, and at most this many groups are treated as hot.
 HOT_GROUP_ROWS = 100_000
 HOT_GROUPS = 10_000
 
+# Floats are not hashed, because a sum may differ in its last bit between two evaluations.
+_EXACT_TYPES = (IntegralType, StringType, BinaryType, TimestampType, DateType)
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames; a column that a frame lacks is null."""
@@ -36,23 +41,41 @@ def _is_small(table: DataFrame, limit_bytes: int) -> bool:
     return bool(files) and all(total <= limit_bytes for total in accumulate(sizes))
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts a hot key is split: enough to reach every task of a shuffle."""
+    return max(MIN_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, however many share a key, to a table of any size; `how` is an inner or left kind.
+
+    The rows of a key are spread by a hash of their values, and each row of the table is copied to
+    just the parts in which its key occurs. `rows` is read twice, so it should be cheap to read.
+    """
+    salt = unused_name("salt", rows, table)
+    exact = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    spread = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(0), *exact), F.lit(salt_count(rows))))
+    copies = spread.select(*on, salt).distinct().join(table, list(on))
+    return spread.join(copies, [*on, salt], how).drop(salt)
+
+
 def lookup(
-    events: DataFrame,
+    rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join events to a much smaller table, such as a dimension; `how` is an inner or left kind.
+    """Join rows to a much smaller table, such as a dimension; `how` is an inner or left kind.
 
     The table is broadcast if it is read from files of at most `limit_bytes` in all. Otherwise
-    the events of each key are spread by their id over `SALTS` copies of the table.
+    this is a `salted_join`.
     """
     if _is_small(table, limit_bytes):
-        return events.join(F.broadcast(table), list(on), how)
-    spread = events.withColumn("_salt", F.pmod(F.hash("event_id"), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
 
 
 def largest_groups(groups: DataFrame, key: Sequence[str], size: str, at_least: float) -> DataFrame:

@@ -8,11 +8,16 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+import milepost
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(milepost)
+
 K = TypeVar("K")
 V = TypeVar("V")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -56,3 +57,14 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder.path
     finally:
         folder.discard()
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and later steps read only what they need.
+
+    The table goes into the shared folder, or into `folder` if it is to be removed with that.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
