@@ -26,7 +26,7 @@ WALKS, BITS_PER_WALK = 4, 256
 BITS = WALKS * BITS_PER_WALK
 
 # The coins repeat after this many ticks, and the walks start evenly spaced around that cycle.
-_PERIOD = 1 << 13
+_PERIOD = 8000
 _FIRST_TICKS = np.arange(WALKS) * (_PERIOD // WALKS)
 _SYMBOLS = 256
 # A reservoir changes its choice about ln(n) times in n ticks, so this is ample for any string.
@@ -78,10 +78,11 @@ class SharedWalks:
         trace = np.empty((len(symbols), WALKS), np.uint8)
         all_walks = trace.view(f"u{WALKS}").ravel()
         ticks = np.tile(_FIRST_TICKS, (len(texts), 1))
-        starts, stride = offsets[longest_first], np.int64(_PERIOD)
+        starts = offsets[longest_first]
+        rows = np.repeat(np.arange(_SYMBOLS) * _PERIOD, WALKS).reshape(-1, WALKS)
         for at, count in enumerate(still_walking.tolist()):
             places = starts[:count] + at
-            ticks = self.departures.take(ticks[:count] + (symbols[places] * stride)[:, None])
+            ticks = self.departures.take(rows.take(symbols[places], axis=0) + ticks[:count])
             all_walks[places] = ticks.astype(np.uint8).view(all_walks.dtype).ravel()
 
         departures = [memoryview(row) for row in self.departures]
@@ -96,10 +97,11 @@ class SharedWalks:
         """One text's fingerprint as bytes. The empty text's is all zeros."""
         if not len(symbols):
             return np.zeros(BITS // 8, np.uint8)
-        left_at = np.cumsum(np.diff(trace.T, prepend=np.uint8(0)), axis=1, dtype=np.int64)
+        stays = np.diff(np.ascontiguousarray(trace.T), prepend=np.zeros((WALKS, 1), np.uint8))
+        left_at = stays.astype(np.int64).cumsum(axis=1)
         latest = (self.choices >= left_at[:, -1:, None]).argmax(axis=2, keepdims=True) - 1
         ticks = np.take_along_axis(self.choices, latest, axis=2)[..., 0]
-        read = symbols[[own.searchsorted(at, side="right") for own, at in zip(left_at, ticks)]]
+        read = np.array([symbols[own.searchsorted(at + 1)] for own, at in zip(left_at, ticks)])
         mixed = ((ticks + 1) << 8 | read).view(np.uint64) * self.mixers
         return np.packbits((mixed ^ mixed >> 32) * self.mixers >= 2**63)
 
