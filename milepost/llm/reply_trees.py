@@ -57,7 +57,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     arrived, jumps = [], []
     while True:
         jumps.append(climbing.select("node", "ancestor"))
-        above = climbing.toDF("ancestor", "further", "more_turns", "more_total")
+        above = stack([*arrived, climbing]).toDF("ancestor", "further", "more_turns", "more_total")
         doubled = stored(
             salted_join(climbing, above, ["ancestor"], "left").select(
                 "node",
