@@ -25,8 +25,9 @@ from milepost.llm.batches import offsets_of, text_bytes, with_computed
 WALKS, BITS_PER_WALK = 4, 256
 BITS = WALKS * BITS_PER_WALK
 
-# The coins repeat after this many ticks, and the walks start evenly spaced around that cycle.
-_PERIOD = 8000
+# The coins repeat after this many ticks, and the walks start evenly spaced around that cycle. It
+# is a multiple of 256, so that the lowest bytes of two ticks tell how far apart they are.
+_PERIOD = 31 * 256
 _FIRST_TICKS = np.arange(WALKS) * (_PERIOD // WALKS)
 _SYMBOLS = 256
 # A reservoir changes its choice about ln(n) times in n ticks, so this is ample for any string.
