@@ -19,29 +19,24 @@ def _rate() -> Column:
     return rate_per_1k(*map(F.sum, _AMOUNTS))
 
 
-def _resampled_rates(units: DataFrame, unit_count: int, resamples: int, seed: int) -> DataFrame:
-    """Each slice's `rate` in each resample of `unit_count` units, drawn with replacement."""
-    draws = units.sparkSession.range(resamples * unit_count).select(
-        F.floor(F.col("id") / unit_count).alias("resample"),
-        F.floor(uniform(seed, "id") * unit_count).alias("unit"),
+def _resampled_rates(seats: DataFrame, fleet_size: int, resamples: int, seed: int) -> DataFrame:
+    """Each slice's `rate` in each resample of `fleet_size` vehicles, drawn with replacement."""
+    draws = seats.sparkSession.range(resamples * fleet_size).select(
+        F.expr(f"id div {max(fleet_size, 1)}").alias("resample"),
+        F.floor(uniform(seed, "id") * fleet_size).alias("seat"),
     )
-    # Left to itself, Spark would broadcast the draws and expand them in the units' one task.
-    drawn = draws.join(units.hint("shuffle_hash"), "unit")
+    # Left to itself, Spark would broadcast the draws and expand them in the fleet's one task.
+    drawn = draws.join(seats.hint("shuffle_hash"), "seat")
     return drawn.groupBy("resample", "slice_id").agg(_rate().alias("rate"))
 
 
 def bootstrap_intervals(
-    events: DataFrame,
-    confidence: float = 0.95,
-    resamples: int = 1000,
-    max_units: int = 2048,
-    seed: int = 0,
+    events: DataFrame, confidence: float = 0.95, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Percentile bootstrap intervals for each slice of the safety metric of `drive_events`.
 
-    Resampling works on totals per vehicle, so events are read once. A fleet larger than
-    `max_units` is first dealt at random into that many equal groups, which are resampled in its
-    place: every vehicle still counts, sums keep their variance, and the cost stops growing.
+    Each resample draws as many vehicles as the fleet has, whatever its size. The draws meet totals
+    per vehicle, so the events are read once.
     """
     labelled = with_slice_labels(events).groupBy("vehicle_id", *SLICE_DIMENSIONS)
     vehicles = materialize(
@@ -49,20 +44,14 @@ def bootstrap_intervals(
         .groupBy("vehicle_id", *SLICE_COLUMNS)
         .agg(*summed(*_AMOUNTS))
     )
-    shuffled = [uniform(seed, "vehicle_id"), "vehicle_id"]
-    fleet = number_rows(vehicles.select("vehicle_id").distinct(), shuffled, "seat", start=0)
-    unit_count = max(min(fleet.count(), max_units), 1)
+    fleet = number_rows(vehicles.select("vehicle_id").distinct(), ["vehicle_id"], "seat", start=0)
     # A weather label can be thousands of characters long, so resamples carry its hash instead.
     slice_id = F.xxhash64(*SLICE_COLUMNS).alias("slice_id")
-    units = (
-        vehicles.join(fleet, "vehicle_id")
-        .groupBy((F.col("seat") % unit_count).alias("unit"), slice_id)
-        .agg(*summed(*_AMOUNTS))
-    )
+    seats = vehicles.join(fleet, "vehicle_id").select("seat", slice_id, *_AMOUNTS)
 
     tail = (1 - confidence) / 2
     intervals = (
-        _resampled_rates(units, unit_count, resamples, seed)
+        _resampled_rates(seats, fleet.count(), resamples, seed)
         .groupBy("slice_id")
         .agg(
             F.percentile("rate", tail).alias("rate_low"),

@@ -4,57 +4,70 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR, as_utc, period_index
-from milepost.functions.predicates import present
 from milepost.sources.scratch import materialize
 
 # Counts are clipped to this many median deviations, about three standard ones, from the median.
 CLIP_DEVIATIONS = 4.5
+WEEK_DAYS = 7
+# Weighted medians take whole frequencies; this is the frequency of the most recent day.
+_FREQUENCY_SCALE = 2**40
+
+
+def _rhythm(counted: DataFrame, half_life_days: float) -> DataFrame:
+    """The `forecast` per `phase` of the day, from the `count` of every past `offset` with events."""
+    day, seen, usual = F.floor(F.col("offset") / 24), F.zeroifnull("count"), F.col("usual")
+    # Empty hours count as 0 for a week after any event. Without that limit, a single clock set to
+    # the year 2000 would turn the decades since then into evidence of an idle fleet.
+    in_service = F.sequence(F.col("day") * 24, F.least((F.col("day") + WEEK_DAYS) * 24, F.lit(0)) - 1)
+    days = counted.select(day.alias("day")).distinct()
+    hours = days.select(F.explode(in_service).alias("offset")).distinct()
+
+    same_hour = Window.partitionBy("phase")
+    age = (F.max("offset").over(same_hour) - F.col("offset")) / (24 * half_life_days)
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.ceil(F.col("weight") * _FREQUENCY_SCALE)).over(same_hour)
+
+    leeway = median(F.abs(seen - usual)) * CLIP_DEVIATIONS
+    return (
+        hours.join(counted, "offset", "left")
+        .withColumn("phase", F.pmod("offset", F.lit(24)))
+        .withColumn("weight", F.pow(0.5, age))
+        .withColumn("usual", median(seen))
+        .withColumn("clipped", F.greatest(usual - leeway, F.least(seen, usual + leeway)))
+        .groupBy("phase")
+        .agg((F.sum(F.col("clipped") * F.col("weight")) / F.sum("weight")).alias("forecast"))
+    )
 
 
 def hourly_volume_forecast(
-    silver: DataFrame,
-    cutoff: datetime,
-    horizon_hours: int = 72,
-    training_days: int = 28,
-    half_life_days: float = 14.0,
+    silver: DataFrame, cutoff: datetime, horizon_hours: int = 72, half_life_days: float = 14.0
 ) -> DataFrame:
     """One row per `hour` from `cutoff` on, with its `actual`, `naive` and `forecast` counts.
 
-    The forecast is a mean of the same hour on the days since the first event, favouring recent
-    ones. Outages and surges are clipped to that hour's ordinary spread, so a large fleet shrugs
-    them off while a small one keeps its naturally empty hours. The naive figure, a yardstick, is
-    the plain mean over the last seven days. Neither sees any event from the cutoff on.
+    The forecast is a mean of the same hour on all earlier days, favouring recent ones. Outages and
+    surges are clipped to that hour's ordinary spread, so a large fleet shrugs them off while a
+    small one keeps its naturally empty hours. The naive figure, a yardstick, is the plain mean over
+    the last seven days. Neither sees any event from the cutoff on.
     """
     origin = int(as_utc(cutoff).timestamp()) // HOUR
-    offset = F.col("offset")
-    hours = silver.sparkSession.range(-24 * max(training_days, 7), horizon_hours).toDF("offset")
-    counted = silver.groupBy((period_index("ts", HOUR) - origin).alias("offset")).count()
-    series = materialize(
-        hours.join(counted, "offset", "left").select(
-            offset, F.pmod(offset, F.lit(24)).alias("phase"), "count"
-        )
-    )
-    past = series.where(offset < 0)
-    first = past.where(present("count")).agg(F.min(offset)).first()[0] or 0
-
-    volume = F.zeroifnull("count")
-    same_hour, usual = Window.partitionBy("phase"), F.col("usual")
-    leeway = F.median(F.abs(F.col("seen") - usual)).over(same_hour) * CLIP_DEVIATIONS
-    weight = F.when(present("seen"), F.pow(2.0, offset / (24 * half_life_days)))
-    rhythm = (
-        past.withColumn("seen", F.when(offset >= first - first % 24, volume))
-        .withColumn("usual", F.median("seen").over(same_hour))
-        .withColumn("clipped", F.greatest(usual - leeway, F.least("seen", usual + leeway)))
-        .groupBy("phase")
-        .agg(
-            F.avg(F.when(offset >= -24 * 7, volume)).alias("naive"),
-            F.zeroifnull(F.sum(F.col("clipped") * weight) / F.sum(weight)).alias("forecast"),
+    offset, phase = F.col("offset"), F.pmod("offset", F.lit(24)).alias("phase")
+    counted = materialize(silver.groupBy((period_index("ts", HOUR) - origin).alias("offset")).count())
+    last_week = counted.where(offset.between(-24 * WEEK_DAYS, -1)).groupBy(phase)
+    return (
+        silver.sparkSession.range(horizon_hours)
+        .toDF("offset")
+        .join(counted, "offset", "left")
+        .withColumn("phase", phase)
+        .join(last_week.agg((F.sum("count") / WEEK_DAYS).alias("naive")), "phase", "left")
+        .join(_rhythm(counted.where(offset < 0), half_life_days), "phase", "left")
+        .select(
+            F.timestamp_seconds((offset + origin) * HOUR).alias("hour"),
+            F.zeroifnull("count").alias("actual"),
+            *(F.zeroifnull(name).alias(name) for name in ("naive", "forecast")),
         )
     )
-    hour = F.timestamp_seconds((offset + origin) * HOUR).alias("hour")
-    future = series.where(offset >= 0).join(rhythm, "phase")
-    return future.select(hour, volume.alias("actual"), "naive", "forecast")

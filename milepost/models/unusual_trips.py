@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import seconds_between
 from milepost.functions.geo import METRES_PER_MILE, distance_m
-from milepost.functions.predicates import any_of, in_range, is_finite
+from milepost.functions.predicates import any_of, in_range, is_finite, is_true
 from milepost.operators.ordering import global_rank
 from milepost.operators.scenarios import mining_rules
 from milepost.operators.trips import TRIP_KEY, trip_events
 from milepost.rules import ACCEL, SPEED
 from milepost.sources.scratch import materialize
 
-TRAITS = (
+DRIVING_TRAITS = (
     "duration",
     "mean_speed",
     "speed_spread",
@@ -25,17 +26,18 @@ TRAITS = (
     "hard_braking",
     "disengaging",
     "mode_switching",
-    "frozen_speed",
-    "position_mismatch",
 )
+# Faults are rare and extreme. Scored together with driving, they would take every top rank.
+SENSOR_TRAITS = ("frozen_speed", "position_mismatch")
 # Added to the correlations' diagonal, so that traits that move in lockstep can still be inverted.
 _RIDGE = 0.05
 
 
 def trip_traits(silver: DataFrame) -> DataFrame:
-    """One row per trip with its `TRAITS`, each null where the trip gives no evidence of it.
+    """One row per trip with its traits, each null where the trip gives no evidence of it.
 
-    Logarithms and square roots bring skewed quantities closer to a bell curve.
+    Logarithms and square roots bring skewed quantities closer to a bell curve. Readings of a frozen
+    speed sensor say nothing about the driving.
     """
     steps = trip_events(silver, "lat", "lon", "speed_mph", "autopilot_engaged")
     speed = F.when(in_range(SPEED), F.col("speed_mph"))
@@ -49,6 +51,7 @@ def trip_traits(silver: DataFrame) -> DataFrame:
 
     switched = F.col("autopilot_engaged") != F.col("previous_autopilot_engaged")
     frozen = (speed > 0) & (speed == F.col("previous_speed_mph"))
+    live_speed = F.when(~is_true(onward & frozen), speed)
     return (
         steps.withColumn("excess_m", F.when(onward, excess))
         .groupBy(*TRIP_KEY)
@@ -58,8 +61,8 @@ def trip_traits(silver: DataFrame) -> DataFrame:
             F.count("*").alias("event_count"),
             F.bool_or(any_of(mining_rules().values())).alias("meets_mining_rule"),
             F.log1p(seconds_between(F.min("ts"), F.max("ts"))).alias("duration"),
-            F.avg(speed).alias("mean_speed"),
-            F.stddev_samp(speed).alias("speed_spread"),
+            F.avg(live_speed).alias("mean_speed"),
+            F.stddev_samp(live_speed).alias("speed_spread"),
             F.stddev_samp(accel).alias("accel_spread"),
             how_often("hard_brake").alias("hard_braking"),
             how_often("disengagement").alias("disengaging"),
@@ -72,64 +75,72 @@ def trip_traits(silver: DataFrame) -> DataFrame:
     )
 
 
-def _moments(trips: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _moments(trips: DataFrame, traits: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The traits' means and covariances, from one aggregate."""
-    pairs = list(combinations_with_replacement(range(len(TRAITS)), 2))
+    pairs = list(combinations_with_replacement(range(len(traits)), 2))
     means, products = trips.selectExpr(
-        f"array({', '.join(f'avg({trait})' for trait in TRAITS)})",
-        f"array({', '.join(f'covar_pop({TRAITS[a]}, {TRAITS[b]})' for a, b in pairs)})",
+        f"array({', '.join(f'avg({trait})' for trait in traits)})",
+        f"array({', '.join(f'covar_pop({traits[a]}, {traits[b]})' for a, b in pairs)})",
     ).first()
-    covariance = np.zeros((len(TRAITS), len(TRAITS)))
+    covariance = np.zeros((len(traits), len(traits)))
     for (a, b), product in zip(pairs, products):
         covariance[a, b] = covariance[b, a] = product or 0.0
     return np.array([mean or 0.0 for mean in means]), covariance
 
 
-def _scored(trips: DataFrame, means: np.ndarray, covariance: np.ndarray) -> DataFrame:
-    """Add each trait's z-score as the array `z`, and the Mahalanobis distance `anomaly_score`."""
+def _distances(
+    trips: DataFrame, traits: Sequence[str], means: np.ndarray, covariance: np.ndarray
+) -> DataFrame:
+    """Add the z-scores `z`, shrunk by each trip's `evidence`, and their Mahalanobis `distance`."""
     spreads = np.sqrt(covariance.diagonal())
     spreads = np.where(spreads > 1e-9, spreads, 1.0)
     variances, axes = np.linalg.eigh(covariance / np.outer(spreads, spreads))
     whitening = (axes / np.sqrt(variances.clip(min=0) + _RIDGE)).T
 
     scores = (
-        f"zeroifnull(({trait} - {mean}D) / {spread}D)"
-        for trait, mean, spread in zip(TRAITS, means, spreads)
+        f"zeroifnull(({trait} - {mean}D) / {spread}D) * evidence"
+        for trait, mean, spread in zip(traits, means, spreads)
     )
     squares = (
         f"pow({' + '.join(f'z[{at}] * {weight}D' for at, weight in enumerate(axis))}, 2)"
         for axis in whitening
     )
     standardized = trips.withColumn("z", F.expr(f"array({', '.join(scores)})"))
-    return standardized.withColumn("anomaly_score", F.expr(f"sqrt({' + '.join(squares)})"))
+    return standardized.withColumn("distance", F.expr(f"sqrt({' + '.join(squares)})"))
 
 
-def unusual_trips(
-    silver: DataFrame, min_events: int = 5, ordinary_within: float = 5.0
+def _with_score(
+    trips: DataFrame, traits: Sequence[str], score: str, trait: str, ordinary_within: float
 ) -> DataFrame:
-    """Every trip, most unusual first, with its score and the trait that stands out most.
-
-    Ordinary trips are learned twice: from all trips of at least `min_events`, and again from those
-    of them that scored at most `ordinary_within`, so that outliers cannot hide by widening the
-    norm. Shorter trips are too little evidence either way; they have no score and rank last.
-    """
-    trips = materialize(trip_traits(silver))
-    telling = F.col("event_count") >= min_events
-    means, overall = _moments(trips.where(telling))
-    ordinary = _scored(trips, means, overall).where(F.col("anomaly_score") <= ordinary_within)
-    means, typical = _moments(ordinary.where(telling))
+    """Add the distance from ordinary trips, the trait that stands out most, and its z-score."""
+    means, overall = _moments(trips, traits)
+    ordinary = _distances(trips, traits, means, overall).where(F.col("distance") <= ordinary_within)
+    means, typical = _moments(ordinary, traits)
 
     # A trait that only outliers show keeps a tenth of its spread, and with it a finite z-score.
-    scored = _scored(trips, means, typical + 0.01 * overall)
-    sizes = F.transform("z", lambda score: F.abs(score))
+    scored = _distances(trips, traits, means, typical + 0.01 * overall)
+    sizes = F.transform("z", lambda value: F.abs(value))
     strongest = F.array_position(sizes, F.array_max(sizes)).cast("int")
-    findings = {
-        "anomaly_score": F.col("anomaly_score"),
-        "main_trait": F.element_at(F.lit(list(TRAITS)), strongest),
-        "main_trait_z": F.element_at("z", strongest),
-    }
-    listed = scored.select(
-        *(name for name in trips.columns if name not in TRAITS),
-        *(F.when(telling, finding).alias(name) for name, finding in findings.items()),
+    return scored.select(
+        *trips.columns,
+        F.col("distance").alias(score),
+        F.element_at(F.lit(list(traits)), strongest).alias(trait),
+        F.element_at("z", strongest).alias(f"{trait}_z"),
     )
+
+
+def unusual_trips(
+    silver: DataFrame, prior_events: float = 5.0, ordinary_within: float = 5.0
+) -> DataFrame:
+    """Every trip, ranked by the `anomaly_score` of its driving, with a `sensor_score` beside it.
+
+    Ordinary trips are learned twice: from all trips, and again from those that scored at most
+    `ordinary_within`, so that outliers cannot hide by widening the norm. Each trip is judged as if
+    it had `prior_events` more events that were entirely ordinary, so thin evidence counts for less.
+    """
+    evidence = F.col("event_count") / (F.col("event_count") + prior_events)
+    trips = materialize(trip_traits(silver).withColumn("evidence", evidence))
+    trips = _with_score(trips, DRIVING_TRAITS, "anomaly_score", "main_trait", ordinary_within)
+    trips = _with_score(trips, SENSOR_TRAITS, "sensor_score", "sensor_trait", ordinary_within)
+    listed = trips.drop("evidence", *DRIVING_TRAITS, *SENSOR_TRAITS)
     return global_rank(listed, F.desc("anomaly_score"), *TRIP_KEY)

@@ -104,14 +104,14 @@ def test_bootstrap_intervals(spark, tables):
             _assert_near_true_percentiles(row, own.k.to_numpy(), own.miles.to_numpy())
 
 
-def test_grouping_a_large_fleet_keeps_the_interval(spark):
+def test_a_fleet_of_thousands_is_resampled_vehicle_by_vehicle(spark):
     rng = random.Random(2)
-    speeds = np.array([rng.uniform(10, 90) for _ in range(600)])
+    speeds = np.array([rng.uniform(10, 90) for _ in range(2500)])
     counts = np.array([rng.random() < 0.3 for _ in speeds])
     rows = [event(-1 - n, 0, f"VH_{n}") for n in range(len(speeds))]
     for n, (speed, flag) in enumerate(zip(speeds, counts)):
         rows.append(event(n, 3600, f"VH_{n}", speed_mph=speed, disengagement=bool(flag)))
-    intervals = bootstrap_intervals(drive_events(_silver(spark, rows)), max_units=200)
+    intervals = bootstrap_intervals(drive_events(_silver(spark, rows)))
     (overall,) = records(intervals.where("slice_dimension = 'overall'"))
     _assert_near_true_percentiles(overall, counts, speeds)
 
@@ -246,6 +246,18 @@ def test_the_forecast_ignores_outages_and_the_future(spark):
     assert column(hourly_volume_forecast(_silver(spark, []), at(0)), "forecast") == [0] * 72
 
 
+def test_all_history_counts_but_a_stray_clock_does_not_idle_the_fleet(spark):
+    def forecast(counts):
+        times = [day * DAY for day, events in counts.items() for _ in range(events)]
+        events = _silver(spark, [event(n, seconds) for n, seconds in enumerate(times)])
+        return column(hourly_volume_forecast(events, at(0), 1), "forecast")[0]
+
+    history = {day: 10 + day % 5 for day in range(-45, 0)}
+    usual = forecast(history)
+    assert forecast({**history, -40: 14}) > usual
+    assert forecast({**history, -9000: 1}) == pytest.approx(usual)
+
+
 def test_empty_hours_are_no_outage_where_they_are_common(spark):
     trips = {-5: 40, -4: 0, -3: 20, -2: 0, -1: 40}
     times = [day * DAY for day, events in trips.items() for _ in range(events)]

@@ -58,24 +58,30 @@ def _trip(rng, ids, vehicle_id, quirk=lambda step: {}):
         yield event(next(ids), step * 5, vehicle_id, lat=lat, **fields)
 
 
-def test_planted_oddities_rank_first_with_their_reason(spark):
-    quirks = {
-        "frozen_speed": lambda step: {"speed_mph": 40.0},
+def test_erratic_driving_ranks_first_although_some_sensors_are_faulty(spark):
+    driving = {
         "mode_switching": lambda step: {"autopilot_engaged": step % 2 == 0},
-        "position_mismatch": lambda step: {"lon": -122.4 + step % 2 / 50},
         "accel_spread": lambda step: {"accel": 3.9 if step % 2 else -3.9},
     }
+    sensors = {
+        "frozen_speed 1": lambda step: {"speed_mph": 40.0},
+        "frozen_speed 2": lambda step: {"speed_mph": 35.0},
+        "position_mismatch": lambda step: {"lon": -122.4 + step % 2 / 50},
+    }
     rng, ids = random.Random(5), count()
     rows = [row for number in range(150) for row in _trip(rng, ids, f"VH_{number}")]
-    rows += [row for trait, quirk in quirks.items() for row in _trip(rng, ids, trait, quirk)]
+    rows += [r for name, quirk in (driving | sensors).items() for r in _trip(rng, ids, name, quirk)]
     rows.append(event(next(ids), 0, "one event"))
 
     ranked = records(unusual_trips(silver_events(frame(spark, rows))).orderBy("rank"))
-    leaders, ordinary = ranked[: len(quirks)], ranked[len(quirks)]
-    assert {row["vehicle_id"]: row["main_trait"] for row in leaders} == dict(zip(quirks, quirks))
+    leaders, ordinary = ranked[: len(driving)], ranked[len(driving)]
+    assert {row["vehicle_id"]: row["main_trait"] for row in leaders} == dict(zip(driving, driving))
     assert not any(row["meets_mining_rule"] for row in leaders)
     assert leaders[-1]["anomaly_score"] > 3 * ordinary["anomaly_score"]
-    assert (ranked[-1]["vehicle_id"], ranked[-1]["anomaly_score"]) == ("one event", None)
+    assert None not in [row["anomaly_score"] for row in ranked]
+
+    faulty = sorted(ranked, key=lambda row: -row["sensor_score"])[: len(sensors)]
+    assert {r["vehicle_id"]: r["sensor_trait"] for r in faulty} == {n: n.split()[0] for n in sensors}
 
 
 def test_every_odd_trip_is_ranked_once(spark, odd_tables):
@@ -83,5 +89,5 @@ def test_every_odd_trip_is_ranked_once(spark, odd_tables):
     shared = ["vehicle_id", "trip_number", "start_ts", "end_ts", "event_count"]
     assert_same_rows(ranked.select(shared), sql(odd_tables, "FROM ${trip_sessions}").select(shared))
     assert ranked["rank"].to_pylist() == list(range(1, len(ranked) + 1))
-    scores = [row["anomaly_score"] for row in records(ranked) if row["event_count"] >= 5]
+    scores = [row["anomaly_score"] for row in records(ranked)]
     assert scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] < 1000
