@@ -15,16 +15,26 @@ SPELLINGS = {
     BIGINT: r"[+-]?[0-9]++",
     DOUBLE: r"(?i)nan|[+-]?(inf|infinity|([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?)",
     BOOLEAN: r"(?i)true|t|yes|y|1|false|f|no|n|0",
-    TIMESTAMP: r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d++)?(Z|[+-]\d\d(:?\d\d)?)",
+    TIMESTAMP: (
+        r"(\d{4})(-?)(\d\d)\2(\d\d)"
+        r"T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d++))?)?)?(Z|[+-]\d\d(?::?\d\d)?)"
+    ),
 }
 
 # Vehicle models by the remainder of the vehicle's number. Telemetry does not carry the model.
 MODELS = ("Model S", "Model 3", "Model X", "Model Y")
 
 
+def _extended_form(timestamp: Column) -> Column:
+    """An ISO 8601 time with all its separators, minutes, seconds and a decimal point."""
+    separated = F.regexp_replace(timestamp, SPELLINGS[TIMESTAMP], r"$1-$3-$4T$5:$7:$8.$9\0$10")
+    return F.regexp_replace(separated, ":(?=[:.])", ":00")
+
+
 def parse(text: Column, kind: DataType) -> Column:
     """`text` as a value of `kind`, or null unless it is exactly one of the accepted spellings."""
-    return F.when(text.rlike(rf"\A(?:{SPELLINGS[kind]})\z"), text.try_cast(kind))
+    castable = _extended_form(text) if kind == TIMESTAMP else text
+    return F.when(text.rlike(rf"\A(?:{SPELLINGS[kind]})\z"), castable.try_cast(kind))
 
 
 def parse_padded(text: Column, kind: DataType) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, TimestampNTZType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, TimestampNTZType
 
 from milepost.errors import LayoutError
 from milepost.functions.predicates import any_of, is_true, names_that_hold
@@ -18,14 +18,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
-# The kinds of JSON value, as Spark names them, that each field type accepts.
-_JSON_KINDS = {
-    BIGINT: ["BIGINT"],
-    DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"],
-    BOOLEAN: ["BOOLEAN"],
-    STRING: ["STRING"],
-    TIMESTAMP: ["STRING"],
-}
+# Read as text, the string "7" would look like the number 7. So before a payload is parsed, all its
+# strings, keys included, get this mark in front.
+_STRING_MARK = "'"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _converted(field: StructField, stored: DataType) -> Column:
@@ -71,22 +67,33 @@ def typed_events(feed: DataFrame) -> DataFrame:
     return (feed if conforms else cast_events(feed, strict=True)).select(*EVENT_FIELDS)
 
 
-def _read_sealed(payload: str, fields: tuple[str, ...]) -> Column:
+def _read_sealed(payload: str) -> Column:
     """Parse the payload as the first item of a list whose second item is the payload's hash.
 
     Spark's parser ignores whatever follows the first JSON value. The seal is found intact, in
-    second and last place, only if the payload is exactly one complete value.
+    second and last place, only if the payload is exactly one complete value. Values are read as
+    text, which never fails, so only the last of a repeated key has any effect.
     """
+    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_MARK}$1"')
     seal = F.xxhash64(payload).cast(STRING)
-    text = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    item = record(**dict.fromkeys((*fields, "_seal"), VariantType()))
+    text = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    item = record(seal=STRING, **{_STRING_MARK + name: STRING for name in EVENT_FIELDS})
     return F.from_json(text, record(items=ArrayType(item), rejected=STRING), _STRICT_JSON)
 
 
 def _is_one_object(payload: str, parsed: Column) -> Column:
     items = parsed["items"]
-    sealed = F.get(items, 1)["_seal"].try_cast(BIGINT) == F.xxhash64(payload)
-    return is_true((F.array_size(items) == 2) & F.isnotnull(F.get(items, 0)) & sealed)
+    sealed = F.get(items, 1)["seal"] == F.xxhash64(payload).cast(STRING)
+    whole = (F.array_size(items) == 2) & F.isnotnull(F.get(items, 0)) & sealed
+    return is_true(whole & F.isnull(parsed["rejected"]))
+
+
+def _decoded(raw: Column, kind: DataType) -> Column:
+    """A JSON value as `kind`, or null if it is of another kind."""
+    if kind in (STRING, TIMESTAMP):
+        text = F.when(raw.startswith(_STRING_MARK), F.substr(raw, F.lit(2)))
+        return text if kind == STRING else parse(text, kind)
+    return F.when(raw.isin("true", "false"), raw == "true") if kind == BOOLEAN else parse(raw, kind)
 
 
 def parse_json_events(lines: DataFrame, payload: str = "payload") -> DataFrame:
@@ -97,38 +104,18 @@ def parse_json_events(lines: DataFrame, payload: str = "payload") -> DataFrame:
     values. Missing keys are null, unknown keys are ignored, and the last of repeated keys counts.
     """
     # A generator is evaluated once per row, however many expressions and filters read its output.
-    parsed = lines.withColumn("_json", F.explode(F.array(_read_sealed(payload, EVENT_FIELDS))))
+    parsed = lines.withColumn("_json", F.explode(F.array(_read_sealed(payload))))
     document = F.col("_json")
-    item = F.get(document["items"], 0)
-    kinds = {
-        f"_kind_{name}": F.substring_index(F.schema_of_variant(item[name]), "(", 1)
-        for name in EVENT_FIELDS
-    }
-
-    def decoded(field: StructField) -> Column:
-        raw = item[field.name]
-        if field.dataType == TIMESTAMP:
-            value = parse(raw.try_cast(STRING), TIMESTAMP)
-        else:
-            value = raw.try_cast(field.dataType)
-        return F.when(F.col(f"_kind_{field.name}").isin(_JSON_KINDS[field.dataType]), value)
-
-    wrong_kind = any_of(
-        (F.col(f"_kind_{name}") != "VOID") & F.isnull(name) for name in EVENT_FIELDS
-    )
-    # The parser can get past a value that it rejects. A second reading, which skips all values,
-    # tells whether that was a syntax error or merely a value that no field could hold.
-    bad_syntax = F.isnotnull(_read_sealed(payload, ())["rejected"])
+    raw = {name: F.get(document["items"], 0)[_STRING_MARK + name] for name in EVENT_FIELDS}
+    wrong_kind = any_of(F.isnotnull(raw[name]) & F.isnull(name) for name in EVENT_FIELDS)
     outcome = (
         F.when(~_is_one_object(payload, document), MALFORMED)
-        .when(F.isnotnull(document["rejected"]), F.when(bad_syntax, MALFORMED).otherwise(BAD_FIELD))
         .when(wrong_kind, BAD_FIELD)
         .otherwise(ACCEPTED)
     )
     accepted = F.col("outcome") == ACCEPTED
     return (
-        parsed.withColumns(kinds)
-        .withColumns({field.name: decoded(field) for field in EVENT})
+        parsed.withColumns({name: _decoded(raw[name], EVENT[name].dataType) for name in raw})
         .withColumn("outcome", outcome)
         .select(
             *lines.columns,

@@ -25,6 +25,12 @@ PAYLOADS = {
         '{"ts": "2025-03-07T17:18:19.696280+05:30"}',
         '{"ts": "2024-02-29T00:00:00Z"}',
         '{"ts": "2025-03-07T17:18:19.5-0700"}',
+        '{"ts": "2025-03-07T17:18Z"}',
+        '{"ts": "2025-03-07T17+02"}',
+        '{"ts": "2025-03-07T17:18:19,5Z"}',
+        '{"ts": "20250307T171819Z"}',
+        '{"lat": {"a": {"b": 1, "b": 2}, "a": 2}, "lat": 37.7}',
+        r'''{"w\u0065ather": "'a \"b\" $1\\", "'lat": "x", "hard_brake": false}''',
     ],
     "bad_field": [
         '{"event_id": 9223372036854775808}',
@@ -41,6 +47,8 @@ PAYLOADS = {
         '{"ts": "2025-02-30T08:15:00Z"}',
         '{"ts": "2025-03-07T17:18:19"}',
         '{"ts": "2025-03-07"}',
+        '{"ts": "2025-0307T17:18Z"}',
+        '{"lat": 37.7, "lat": {"a": 1, "a": 2}}',
         '{"ts": 1741367899}',
     ],
     "malformed": [
