@@ -12,6 +12,7 @@ from milepost.sources.files import Location
 from milepost.sources.tables import SUCCESS, read_optional, write_table
 
 _IMPORTED = "run=imported"
+_RECORDED = "_RECORDED"
 
 
 def _run_folder(run_ts: datetime) -> str:
@@ -24,7 +25,8 @@ class RunState:
 
     Each run has a subfolder of its own in both tables. Recording a run again therefore replaces
     it, earlier runs are never rewritten, and a restarted run still finds the roster that came
-    before its own. A run counts as recorded only when both of its subfolders are complete.
+    before its own. A run counts once both of its subfolders have been completed. That is marked
+    beside its summary, so old rosters can be expired without shortening the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,6 +43,7 @@ class RunState:
         """Make a run part of the baseline of later runs."""
         self.save_roster(run_ts, roster)
         self.append_history(run_ts, summary)
+        (self._history / f"{_run_folder(run_ts)}/{_RECORDED}").write_text("")
 
     def save_roster(self, run_ts: datetime, roster: DataFrame) -> DataFrame:
         """The first half of `record`. Returns the roster as stored."""
@@ -66,10 +69,8 @@ class RunState:
         return read_optional(self._spark, (self._rosters / latest).path, ROSTER)
 
     def _recorded_runs(self) -> list[str]:
-        return [
-            run
-            for run in self._history.data_names()
-            if run != _IMPORTED
-            and (self._history / f"{run}/{SUCCESS}").exists()
-            and (self._rosters / f"{run}/{SUCCESS}").exists()
-        ]
+        def is_recorded(run: str) -> bool:
+            halves = ((table / f"{run}/{SUCCESS}").exists() for table in (self._history, self._rosters))
+            return (self._history / f"{run}/{_RECORDED}").exists() or all(halves)
+
+        return [run for run in self._history.data_names() if run != _IMPORTED and is_recorded(run)]

@@ -1,11 +1,13 @@
 """Stored tables and state stay whole through repeats and interruptions."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from milepost.errors import IncompleteTableError, MilepostError, MissingTableError
+from milepost.operators.anomalies import check_volume
 from milepost.schemas import ROSTER, RUN_HISTORY
 from milepost.sources import scratch, tables
 from milepost.sources.bronze import append_bronze, read_bronze, write_bronze
@@ -104,6 +106,18 @@ def test_half_a_record_does_not_count(spark, folder):
     assert column(state.roster(), "vehicle_id") == ["a"]
 
 
+def test_the_history_outlives_expired_rosters(spark, folder):
+    state = RunState(spark, folder)
+    for day, rows in enumerate([1000, 1010, 990, 1005, 995]):
+        state.record(at(day * DAY), _summary(spark, day, rows), _roster(spark, f"day {day}"))
+    for roster in sorted(Path(folder, "run_vehicles").iterdir())[:-1]:
+        shutil.rmtree(roster)
+
+    assert state.history().count() == 5
+    assert column(state.roster(), "vehicle_id") == ["day 4"]
+    assert column(check_volume(_summary(spark, 5, 300), state.history()), "status") == ["fail"]
+
+
 def test_working_folders_lie_in_the_configured_one_and_only_they_are_removed(spark, folder):
     Path(folder, "other").touch()
     configured = SimpleNamespace(
