@@ -16,7 +16,11 @@ from milepost.operators.audits import ingest_profile
 from milepost.operators.faults import FAULTS
 from milepost.plans import publishing, warehouse
 from milepost.plans.audit import run_audit
+from milepost.plans.compaction import compact_bronze
+from milepost.plans.delivery import accept_delivery
+from milepost.plans.erasure import erase_vehicles
 from milepost.plans.incremental import apply_delivery
+from milepost.plans.intake import recover_events
 from milepost.plans.refresh import Refresh
 from milepost.queries.catalog import all_queries
 from milepost.session import get_session
@@ -103,6 +107,32 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     apply_delivery(read_table(spark, args.input), args.root, args.name, args.gated)
 
 
+def _accept(spark: SparkSession, args: Namespace) -> None:
+    """Gate a named delivery, merge it, and publish the metric and the scenario lists."""
+    _print_report(accept_delivery(read_table(spark, args.input), args.root, args.name))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in bronze's date folders."""
+    print(f"{len(compact_bronze(spark, args.bronze, args.target_mib << 20))} dates rewritten")
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the vehicles listed in a table from every layer."""
+    erase_vehicles(args.root, read_table(spark, args.vehicles))
+
+
+def _clips(spark: SparkSession, args: Namespace) -> None:
+    """Cut replayable clips around the mined events."""
+    tables = publishing.cut_clips(spark, args.silver, args.gold, args.output, args.before, args.after)
+    warehouse.row_counts(tables).show()
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Fill missing positions and weather from each event's trip."""
+    recover_events(spark, args.silver, args.output).groupBy("recovered").count().show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on the Parquet files that arrive in a folder."""
     job = LIVE_JOBS[args.job](read_arrivals(spark, args.inbox, args.max_files), args.folder)
@@ -155,6 +185,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_dashboard, "gold", "scenarios", "output")
     deliver = command(_deliver, "input", "root", "name")
     deliver.add_argument("--no-gates", dest="gated", action="store_false", help="accept any values")
+    command(_accept, "input", "root", "name")
+    command(_compact, "bronze").add_argument("--target-mib", type=int, default=128, help="file size")
+    command(_erase, "root", "vehicles")
+    command(_recover, "silver", "output")
+    clips = command(_clips, "silver", "gold", "output")
+    for side in ("before", "after"):
+        clips.add_argument(f"--{side}", type=float, default=30, help=f"seconds {side} each event")
 
     stream = command(_stream, "inbox", "folder")
     stream.add_argument("job", choices=LIVE_JOBS)

@@ -15,3 +15,7 @@ class IncompleteTableError(MilepostError):
 
 class LayoutError(MilepostError):
     """A table lacks the columns or the folder layout that a job needs."""
+
+
+class VerificationError(MilepostError):
+    """What a job has written is not what it set out to write."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.intervals import compared, poisson_interval
 from milepost.functions.measures import summed
 from milepost.functions.predicates import in_range, present
-from milepost.operators.joins import join_back, stack_labelled
+from milepost.operators.joins import salted_join, stack_labelled
 from milepost.operators.safety import SLICE_COLUMNS, SLICE_DIMENSIONS, per_slice, with_slice_labels
 from milepost.rules import SPEED
 from milepost.sources.scratch import materialize
@@ -70,12 +70,12 @@ def adjusted_vehicle_rates(silver: DataFrame, z: float = 1.96) -> DataFrame:
         )
     )
     fleet_rate = (F.sum("disengagements") / F.sum("autopilot_events")).alias("fleet_rate")
-    norms = exposure.groupBy("conditions").agg(F.count("*").alias("vehicles"), fleet_rate)
+    norms = exposure.groupBy("conditions").agg(fleet_rate)
     low, high = (
         F.try_divide(bound, "expected") for bound in poisson_interval(F.col("disengagements"), z)
     )
     return (
-        join_back(exposure, materialize(norms), ["conditions"], "vehicles")
+        salted_join(exposure, norms, ["conditions"])
         .groupBy("vehicle_id")
         .agg(
             *summed("autopilot_events", "disengagements"),

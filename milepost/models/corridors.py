@@ -21,7 +21,7 @@ from milepost.functions.intervals import compared, poisson_interval
 from milepost.functions.measures import on_autopilot, rate_per_1k, summed
 from milepost.functions.predicates import present
 from milepost.operators.components import with_component
-from milepost.operators.joins import join_back
+from milepost.operators.joins import salted_join
 from milepost.operators.ordering import number_rows
 from milepost.operators.trips import TRIP_KEY, trip_events
 from milepost.sources.scratch import materialize
@@ -119,7 +119,7 @@ def _extents(tiles: DataFrame, tiling: _Tiling, min_tiles: int) -> DataFrame:
 def _assign_trips(visits: DataFrame, roads: DataFrame, min_share: float) -> DataFrame:
     best_first = F.struct((-F.col("event_count")).alias("lead"), "corridor_id")
     favourites = (
-        join_back(visits, roads, ["node"], "visits")
+        salted_join(visits, roads, ["node"])
         .groupBy(*TRIP_KEY, "corridor_id")
         .agg(*summed("event_count"))
         .groupBy(*TRIP_KEY)

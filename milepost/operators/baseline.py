@@ -17,7 +17,9 @@ METRICS = tuple(name for name in RUN_HISTORY.names if name != "run_ts")
 NULL_RATES = tuple(f"null_rate_{field}" for field in REQUIRED_FIELDS)
 
 
-def vehicle_tallies(silver: DataFrame, *groups: Column | str) -> DataFrame:
+def vehicle_tallies(
+    silver: DataFrame, *groups: Column | str, also: Sequence[Column] = ()
+) -> DataFrame:
     """Counts per vehicle: one pass over the events, from which summary and roster both follow."""
     return silver.groupBy(*groups, "vehicle_id").agg(
         F.count("*").alias("events"),
@@ -25,11 +27,14 @@ def vehicle_tallies(silver: DataFrame, *groups: Column | str) -> DataFrame:
         F.count_if("autopilot_engaged").alias("autopilot_events"),
         F.max("ts").alias("last_ts"),
         *(F.count_if(F.isnull(field)).alias(f"null_{field}") for field in REQUIRED_FIELDS),
+        *also,
     )
 
 
-def summarize_tallies(tallies: DataFrame, run_ts: Column, *groups: str) -> DataFrame:
-    """History rows from `vehicle_tallies`: one per group, or exactly one without groups."""
+def summarize_tallies(
+    tallies: DataFrame, run_ts: Column, *groups: str, totals: Sequence[str] = ()
+) -> DataFrame:
+    """History rows from `vehicle_tallies`, one per group or one in all, with the sums of `totals`."""
 
     def share(count: str) -> Column:
         return F.try_divide(F.sum(count), F.sum("events"))
@@ -43,9 +48,10 @@ def summarize_tallies(tallies: DataFrame, run_ts: Column, *groups: str) -> DataF
             F.max("last_ts").alias("last_ts"),
             F.count("vehicle_id").alias("distinct_vehicle_count"),
             *(share(f"null_{field}").alias(f"null_rate_{field}") for field in REQUIRED_FIELDS),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals),
         )
         .withColumns({"run_ts": run_ts, "max_ts_lag_seconds": seconds_between("last_ts", run_ts)})
-        .select(*RUN_HISTORY.names)
+        .select(*RUN_HISTORY.names, *totals)
     )
 
 

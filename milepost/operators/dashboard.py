@@ -63,7 +63,8 @@ def hotspot_center(points: DataFrame) -> DataFrame:
     )
 
 
-def _autopilot_hours(events: DataFrame, *groups: str) -> DataFrame:
+def autopilot_hours(events: DataFrame, *groups: str) -> DataFrame:
+    """The autopilot miles and the disengagements of each `hour`, per group."""
     return (
         events.where("autopilot_engaged")
         .groupBy(*groups, utc_hour("ts").alias("hour"))
@@ -76,7 +77,7 @@ def _autopilot_hours(events: DataFrame, *groups: str) -> DataFrame:
 
 def hourly_trend(events: DataFrame) -> DataFrame:
     """Interventions per 1,000 autopilot miles for each hour with autopilot driving."""
-    return _autopilot_hours(events).withColumn("rate", chart_rate())
+    return autopilot_hours(events).withColumn("rate", chart_rate())
 
 
 def trend_series(trend: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def rolling_safety_trend(events: DataFrame, hours: int = 24) -> DataFrame:
         Window.partitionBy("weather").orderBy(period_index("hour", HOUR)).rangeBetween(1 - hours, 0)
     )
     return (
-        _autopilot_hours(events, "weather")
+        autopilot_hours(events, "weather")
         .select(
             "weather",
             "hour",

@@ -34,6 +34,17 @@ def schema_problems(stored: StructType, expected: StructType = EVENT) -> dict[st
     }
 
 
+def describe_schema_problems(stored: StructType, expected: StructType = EVENT) -> list[str]:
+    """The `schema_problems` in words, such as 'lon missing' and 'lat is string not double'."""
+
+    def mismatch(name: str) -> str:
+        found, wanted = (schema[name].dataType.simpleString() for schema in (stored, expected))
+        return f"{name} is {found} not {wanted}"
+
+    problems = schema_problems(stored, expected)
+    return [mismatch(name) if name in stored.names else f"{name} missing" for name in problems]
+
+
 def check_schema(table: DataFrame, expected: StructType = EVENT) -> DataFrame:
     """One row per expected field with its `problem`, if any. No data is scanned."""
     problems = schema_problems(table.schema, expected)
@@ -66,7 +77,8 @@ def _null_counts(fields: Sequence[str]) -> dict[str, Column]:
     return {field: F.count_if(F.isnull(field)) for field in fields}
 
 
-def _range_counts(signals: Sequence[Signal]) -> dict[str, Column]:
+def range_counts(signals: Sequence[Signal]) -> dict[str, Column]:
+    """Per signal, the aggregate that counts its values out of bounds."""
     return {signal.name: F.count_if(out_of_range(signal)) for signal in signals}
 
 
@@ -77,7 +89,7 @@ def check_nulls(events: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> D
 
 def check_ranges(events: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Fails on any signal outside its bounds."""
-    return _findings(events, {RANGE: _range_counts(signals)})
+    return _findings(events, {RANGE: range_counts(signals)})
 
 
 def check_unique(events: DataFrame, key: str = "event_id") -> DataFrame:
@@ -87,7 +99,7 @@ def check_unique(events: DataFrame, key: str = "event_id") -> DataFrame:
 
 def tier1_checks(events: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """The null, range and uniqueness gates. Only the last shuffles, and only the ids."""
-    row_rules = {NULL: _null_counts(REQUIRED_FIELDS), RANGE: _range_counts(signals)}
+    row_rules = {NULL: _null_counts(REQUIRED_FIELDS), RANGE: range_counts(signals)}
     return _findings(events, row_rules).unionByName(check_unique(events))
 
 

@@ -12,7 +12,7 @@ from milepost.functions.clock import period_index, seconds_between
 from milepost.functions.geo import grid_index, on_earth
 from milepost.functions.predicates import is_finite, present
 from milepost.operators.components import with_component
-from milepost.operators.joins import join_back
+from milepost.operators.joins import salted_join
 from milepost.operators.ordering import number_rows
 from milepost.schemas import CELL
 from milepost.sources.scratch import materialize
@@ -53,15 +53,13 @@ def hotspot_regions(clusters: DataFrame) -> DataFrame:
     hot = _on_grid(number_rows(clusters.where(F.col("disengagement_count") >= mean), CELL, "node"))
     mapped = hot.where(is_finite("north") & is_finite("east")).select("node", *_GRID)
     cells = materialize(with_component(hot, _edges(_touching(mapped, _GRID))).drop(*_GRID))
-    regions = materialize(
-        cells.groupBy("component").agg(
-            F.min_by("lat_bucket", "node").alias("region_lat"),
-            F.min_by("lon_bucket", "node").alias("region_lon"),
-            F.count("*").alias("region_cells"),
-            F.sum("disengagement_count").alias("region_disengagements"),
-        )
+    regions = cells.groupBy("component").agg(
+        F.min_by("lat_bucket", "node").alias("region_lat"),
+        F.min_by("lon_bucket", "node").alias("region_lon"),
+        F.count("*").alias("region_cells"),
+        F.sum("disengagement_count").alias("region_disengagements"),
     )
-    return join_back(cells, regions, ["component"], "region_cells").drop("component", "node")
+    return salted_join(cells, regions, ["component"]).drop("component", "node")
 
 
 def incident_groups(silver: DataFrame, link_seconds: int = 60) -> DataFrame:
@@ -82,24 +80,21 @@ def incident_groups(silver: DataFrame, link_seconds: int = 60) -> DataFrame:
     boxes = materialize(
         events.groupBy(*axes).agg(
             F.min("event_id").alias("node"),
-            F.count("*").alias("box_events"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
     )
     close = seconds_between("here.last_ts", "there.first_ts") <= link_seconds
     grouped = with_component(boxes, _edges(_touching(boxes, axes).where(close)))
-    grouped = materialize(grouped.select(*axes, "box_events", "component"))
-
-    members = materialize(join_back(events, grouped, axes, "box_events").drop(*axes, "box_events"))
-    incidents = materialize(
-        members.groupBy("component").agg(
-            F.min("event_id").alias("incident_id"),
-            F.count("*").alias("incident_events"),
-            F.count_distinct("vehicle_id").alias("incident_vehicles"),
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-        )
+    grouped = materialize(grouped.select(*axes, "component"))
+
+    members = materialize(salted_join(events, grouped, axes).drop(*axes))
+    incidents = members.groupBy("component").agg(
+        F.min("event_id").alias("incident_id"),
+        F.count("*").alias("incident_events"),
+        F.count_distinct("vehicle_id").alias("incident_vehicles"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
     )
     listed = members.select("event_id", "component")
-    return join_back(listed, incidents, ["component"], "incident_events").drop("component")
+    return salted_join(listed, incidents, ["component"]).drop("component")

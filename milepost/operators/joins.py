@@ -7,19 +7,18 @@ from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
 
 from milepost.functions.names import named, unused_name
-from milepost.functions.predicates import all_of
+from milepost.functions.predicates import all_of, any_of
+from milepost.session import shuffle_tasks
 from milepost.sources.files import Location
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-MIN_SALTS = SALTS = 32
-# A group is hot from this many rows on, and at most this many groups are treated as hot.
-HOT_GROUP_ROWS = 100_000
-HOT_GROUPS = 10_000
+# Parts of a hot key fall on tasks at random, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 32
 
 # Floats are not hashed, because a sum may differ in its last bit between two evaluations.
 _EXACT_TYPES = (IntegralType, StringType, BinaryType, TimestampType, DateType)
@@ -41,11 +40,6 @@ def _is_small(table: DataFrame, limit_bytes: int) -> bool:
     return bool(files) and all(total <= limit_bytes for total in accumulate(sizes))
 
 
-def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split: enough to reach every task of a shuffle."""
-    return max(MIN_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -56,7 +50,8 @@ def salted_join(
     """
     salt = unused_name("salt", rows, table)
     exact = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-    spread = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(0), *exact), F.lit(salt_count(rows))))
+    parts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    spread = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(0), *exact), F.lit(parts)))
     copies = spread.select(*on, salt).distinct().join(table, list(on))
     return spread.join(copies, [*on, salt], how).drop(salt)
 
@@ -78,28 +73,6 @@ def lookup(
     return salted_join(rows, table, on, how)
 
 
-def largest_groups(groups: DataFrame, key: Sequence[str], size: str, at_least: float) -> DataFrame:
-    """The hot groups: at most `HOT_GROUPS` rows, so they are always safe to broadcast."""
-    return groups.where(F.col(size) >= at_least).orderBy(F.desc(size), *key).limit(HOT_GROUPS)
-
-
-def join_back(
-    members: DataFrame,
-    groups: DataFrame,
-    on: Sequence[str],
-    size: str,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Give every member the columns of its group, whose column `size` counts its members.
-
-    The largest groups are broadcast, so their members never meet in one task; all others go
-    through an ordinary join. Both inputs are scanned twice and should be materialized.
-    """
-    hot = F.broadcast(largest_groups(groups, on, size, hot_rows))
-    ordinary = members.join(hot, list(on), "left_anti").join(groups, list(on))
-    return ordinary.unionByName(members.join(hot, list(on)))
-
-
 def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = other.select(*(F.col(name).alias(f"_other_{name}") for name in key))
     return rows.join(keys, all_of(F.equal_null(name, f"_other_{name}") for name in key), how)
@@ -113,3 +86,22 @@ def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`, null matching null."""
     return _filter_by_keys(rows, other, key, "left_anti")
+
+
+def covering_ranges(rows: DataFrame, column: str, ranges: int = 32) -> Column:
+    """A filter of at most `ranges` tight ranges that passes every id or time in `rows`.
+
+    Parquet can evaluate it on its statistics and skip what lies between the ranges, so a stray
+    value far from the others costs the row groups around it, and not all those up to it.
+    """
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    values = rows.select((F.unix_micros(column) if is_time else F.col(column)).alias("value")).dropna()
+    low, high = (float(end or 0) for end in values.agg(F.min("value"), F.max("value")).first())
+    bucket = F.least(F.floor((F.col("value") - low) * ranges / (high - low + 1)), F.lit(ranges - 1))
+    extents = values.groupBy(bucket).agg(F.min("value"), F.max("value")).collect()
+
+    def bound(value: int) -> Column:
+        return F.timestamp_micros(F.lit(value)) if is_time else F.lit(value)
+
+    within = (F.col(column).between(bound(first), bound(last)) for _, first, last in extents)
+    return any_of([F.lit(False), *within])

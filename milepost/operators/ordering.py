@@ -24,20 +24,31 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    group: str | None = None,
 ) -> DataFrame:
-    """Put a column in front that numbers the rows without gaps; `order` should leave no ties."""
-    blocks = sorted_blocks(rows, order)
-
-    # One row per block comes back. Within a block the serial numbers are consecutive.
-    extents = sorted(blocks.groupBy("_block").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for block, first_serial, size in extents:
-        shifts[block] = start - first_serial
-        start += size
-
-    number = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_block]")
-    return blocks.select(number.alias(name), *rows.columns)
+    """Put a column in front that numbers the rows without gaps; `order` should leave no ties.
+
+    With `group`, an integer column of a few values, one sort numbers each of them from `start`.
+    """
+    blocks = sorted_blocks(rows, [group, *order] if group else order)
+
+    # One row per block and group comes back. Within a block the serial numbers are consecutive.
+    extents = blocks.groupBy("_block", group or F.lit(False)).agg(F.min("_serial"), F.count("*"))
+    extents = sorted(extents.collect())
+    shifts, group_starts, passed = [0] * (extents[-1][0] + 1 if extents else 1), {}, 0
+    for block, value, first_serial, size in extents:
+        shifts[block] = start + passed - first_serial
+        group_starts.setdefault(value, passed)
+        passed += size
+
+    number = f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_block]"
+    if group and extents:
+        number += f" - map({', '.join(f'{k}L, {v}L' for k, v in group_starts.items())})[{group}]"
+    return blocks.select(F.expr(number).alias(name), *rows.columns)
 
 
 def surrogate_key(

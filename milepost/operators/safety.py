@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import day_part, utc_date
+from milepost.functions.clock import day_part, period_index, utc_date
 from milepost.functions.measures import (
     RATIOS,
     TOTALS,
@@ -26,10 +26,10 @@ from milepost.functions.text import vehicle_model
 from milepost.operators.distributions import exact_median
 from milepost.operators.joins import stack
 from milepost.operators.star import TIME, WEATHER, Star, complete_events, drive_events
-from milepost.operators.timeline import SLICE_KEY, sliced, with_latest
+from milepost.operators.timeline import CROWDED_EVENTS, SLICE_SECONDS, with_latest
 from milepost.rules import SPEED, TRIP_GAP_SECONDS
 from milepost.session import local_frame
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, stored
 
 SLICE_COLUMNS = ("slice_dimension", "slice_value")
 SLICE_DIMENSIONS = ("mode", "weather", "time_of_day")
@@ -127,13 +127,21 @@ def safety_cube(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_safety(events: DataFrame) -> DataFrame:
-    """The measures of `drive_events` per UTC day and weather."""
-    return safety_by(events, utc_date("ts").alias("day"), "weather")
+def vehicle_day_totals(events: DataFrame) -> DataFrame:
+    """The totals of `drive_events` per vehicle, weather and UTC `date`."""
+    return events.groupBy("vehicle_id", "weather", utc_date("ts").alias("date")).agg(*event_totals())
 
 
-def safety_by_firmware(events: DataFrame, updates: DataFrame) -> DataFrame:
-    """The measures of `drive_events` by the firmware and sensor kit in use at each event.
+def daily_safety(totals: DataFrame) -> DataFrame:
+    """The measures per `day` and weather, from `vehicle_day_totals`."""
+    days = totals.groupBy(F.col("date").alias("day"), "weather")
+    return days.agg(*summed(*TOTALS)).withColumns(safety_ratios())
+
+
+def safety_by_firmware(
+    silver: DataFrame, updates: DataFrame, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
+    """The safety measures by the firmware and sensor kit in use at each event.
 
     Events that precede their vehicle's first registry entry are not `registered`.
     """
@@ -142,17 +150,17 @@ def safety_by_firmware(events: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("changed_at").alias("ts"),
         F.struct("changed_at", "update_id", "firmware", "sensor_kit").alias("entry"),
     )
-    # In a time slice without an entry all events share one, so they are summed before the lookup.
-    changing = sliced(entries).select(*SLICE_KEY, F.lit(True).alias("changing")).distinct()
-    stretches = materialize(
-        sliced(events)
-        .join(changing, SLICE_KEY, "left")
-        .groupBy(*SLICE_KEY, F.when(F.col("changing"), F.col("ts")))
+    # In a period without an entry all events share one, so they are summed before the lookup.
+    period = period_index("ts", SLICE_SECONDS).alias("period")
+    changing = entries.select("vehicle_id", period, F.lit(True).alias("changing")).distinct()
+    stretches = stored(
+        drive_events(silver, changing, crowded_events)
+        .groupBy("vehicle_id", period, F.when(F.col("changing"), F.col("ts")))
         .agg(F.min("ts").alias("ts"), *event_totals())
         .select("vehicle_id", "ts", *TOTALS)
     )
     return (
-        with_latest(stretches, entries, "entry")
+        with_latest(stretches, entries, "entry", crowded_events)
         .select("*", F.isnotnull("entry").alias("registered"), "entry.firmware", "entry.sensor_kit")
         .groupBy("registered", "firmware", "sensor_kit")
         .agg(F.count_distinct("vehicle_id").alias("vehicle_count"), *summed(*TOTALS))
@@ -162,7 +170,7 @@ def safety_by_firmware(events: DataFrame, updates: DataFrame) -> DataFrame:
 
 def vehicle_scorecard(silver: DataFrame) -> DataFrame:
     """Each vehicle's measures, habits and intervention rate relative to that of its model."""
-    silver = materialize(silver.drop("accel", "lat", "lon", "ts_hour"))
+    silver = stored(silver.drop("accel", "lat", "lon", "ts_hour"))
     vehicles = materialize(
         drive_events(silver)
         .groupBy("vehicle_id")

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.intervals import wilson_lower_bound
-from milepost.functions.predicates import any_of, fast_in_poor_weather, is_true, slippery_brake
-from milepost.operators.ordering import global_rank
-from milepost.operators.star import LOCATION, TIME, VEHICLE, WEATHER, Star
+from milepost.functions.predicates import (
+    any_of,
+    fast_in_poor_weather,
+    is_true,
+    present,
+    slippery_brake,
+)
+from milepost.operators.ordering import global_rank, number_rows
+from milepost.operators.star import LOCATION, VEHICLE, WEATHER, Star
 from milepost.rules import ScenarioRules
 from milepost.schemas import CELL
-from milepost.sources.scratch import materialize
 
 CLUSTERS = "disengagement_clusters"
 HARD_BRAKES = "hard_brakes_bad_weather"
@@ -21,7 +28,7 @@ HIGH_SPEED = "highspeed_autopilot_poor_weather"
 SEVERITY = {CLUSTERS: "disengagement_count", HARD_BRAKES: "accel", HIGH_SPEED: "speed_mph"}
 SCENARIOS = tuple(SEVERITY)
 
-_LISTED = ("event_id", "ts", "vehicle_id", "speed_mph", "accel", "weather", *CELL)
+_EVENT_DETAILS = ("event_id", "ts", "vehicle_id", "speed_mph", "accel", "weather")
 
 
 def mining_rules(rules: ScenarioRules = ScenarioRules()) -> dict[str, Column]:
@@ -44,42 +51,47 @@ def scenario_base(star: Star) -> DataFrame:
     return star.with_members(WEATHER, VEHICLE, LOCATION)
 
 
-def shortlist(star: Star, rules: ScenarioRules = ScenarioRules()) -> Star:
-    """The star with only the fact rows that meet a rule, so that mining scans the fact once."""
-    flagged = scenario_flags(star.with_members(WEATHER), rules)
-    needed = [name for name in star.fact.columns if name not in (TIME.key, "miles_segment")]
-    return Star(materialize(flagged.select(*needed)), star.dimensions)
-
-
 def disengagements_by(events: DataFrame, *place: str) -> DataFrame:
     """`disengagement_count` for each place that has any."""
     flagged = events.where("disengagement")
     return flagged.groupBy(*place).agg(F.count("*").alias("disengagement_count"))
 
 
-def disengagement_clusters(star: Star) -> DataFrame:
-    """Grid cells ranked by their disengagements, most first."""
-    counted = disengagements_by(star.fact, LOCATION.key)
-    cells = counted.join(star.dimensions[LOCATION], LOCATION.key)
-    listed = cells.select(*CELL, "disengagement_count")
-    return global_rank(listed, F.desc("disengagement_count"), *CELL)
-
-
-def _ranked_events(star: Star, qualifies: Column, worst_first: Column) -> DataFrame:
-    listed = scenario_base(star).where(qualifies).select(*_LISTED)
-    return global_rank(listed, worst_first, F.asc_nulls_last("event_id"))
+def ranked_lists(
+    star: Star, names: Sequence[str] = SCENARIOS, rules: ScenarioRules = ScenarioRules()
+) -> dict[str, DataFrame]:
+    """The named scenario lists, from one scan of the fact and one sort.
 
-
-def hard_brakes_bad_weather(star: Star, rules: ScenarioRules = ScenarioRules()) -> DataFrame:
-    """Hard brakes in slippery weather, hardest first."""
-    return _ranked_events(star, slippery_brake(rules), F.asc_nulls_last("accel"))
-
-
-def highspeed_autopilot_poor_weather(
-    star: Star, rules: ScenarioRules = ScenarioRules()
-) -> DataFrame:
-    """Autopilot events at high speed in poor weather, fastest first."""
-    return _ranked_events(star, fast_in_poor_weather(rules), F.desc("speed_mph"))
+    - `CLUSTERS`: grid cells by their disengagements, most first.
+    - `HARD_BRAKES`: hard brakes in slippery weather, hardest first.
+    - `HIGH_SPEED`: autopilot events at high speed in poor weather, fastest first.
+    """
+    rule_of = dict(zip(SCENARIOS, mining_rules(rules).values()))
+    is_in = {name: F.col("_list") == at for at, name in enumerate(SCENARIOS)}
+    lists = F.array(*(F.when(rule_of[name], SCENARIOS.index(name)) for name in names))
+    # Without the fields of single events, a cell's disengagements fold into one counted entry.
+    details = (F.when(~is_in[CLUSTERS], F.col(name)).alias(name) for name in _EVENT_DETAILS)
+    entries = (
+        scenario_base(star)
+        .where(any_of(rule_of[name] for name in names))
+        .withColumn("_list", F.explode(lists))
+        .where(present("_list"))
+        .groupBy("_list", *details, *CELL)
+        .agg(F.count("*").alias("disengagement_count"))
+    )
+    worst_first = [
+        F.desc("disengagement_count"),
+        F.when(is_in[HARD_BRAKES], F.col("accel")).asc_nulls_last(),
+        F.when(is_in[HIGH_SPEED], F.col("speed_mph")).desc(),
+    ]
+    order = [*worst_first, F.asc_nulls_last("event_id"), *CELL]
+    ranked = number_rows(entries, order, "rank", group="_list")
+
+    def listed(name: str) -> DataFrame:
+        columns = (*CELL, "disengagement_count") if name == CLUSTERS else (*_EVENT_DETAILS, *CELL)
+        return ranked.where(is_in[name]).select("rank", *columns)
+
+    return {name: listed(name) for name in names}
 
 
 def cell_risk_rates(events: DataFrame, z: float = 1.96) -> DataFrame:

@@ -63,7 +63,7 @@ def winning_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Each side has one row per event. A stored row stays when the delivered one merely equals it.
     """
     both = stored.withColumn("added", F.lit(False)).unionByName(
-        delivered.withColumn("added", F.lit(True))
+        delivered.withColumn("added", F.lit(True)), allowMissingColumns=True
     )
     ranked = both.withColumn("_wins", _copy_number("added") == 1)
     return ranked.where("_wins = added").drop("_wins")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,9 @@ from milepost.functions.clock import day_part, hour_of_day, utc_date
 from milepost.functions.measures import miles_driven
 from milepost.functions.predicates import present
 from milepost.functions.text import vehicle_model
-from milepost.operators.joins import lookup, without_keys
-from milepost.operators.ordering import surrogate_key
-from milepost.operators.timeline import SLICE, tracks, with_previous
+from milepost.operators.joins import lookup, stack, without_keys
+from milepost.operators.ordering import number_rows, surrogate_key
+from milepost.operators.timeline import CROWDED_EVENTS, SLICE, tracks, with_previous
 
 FACT_TABLE = "fact_drive_events"
 
@@ -29,32 +30,17 @@ def time_attributes(rows: DataFrame, ts: str) -> DataFrame:
     )
 
 
-def _vehicles(silver: DataFrame) -> DataFrame:
-    return (
-        silver.groupBy("vehicle_id")
-        .agg(F.min("ts").alias("valid_from"))
-        .select(
-            "vehicle_id",
-            vehicle_model("vehicle_id").alias("model"),
-            "valid_from",
-            F.lit(None).cast(schemas.TIMESTAMP).alias("valid_to"),
-            F.lit(True).alias("is_current"),
-        )
+def _vehicle_attributes(members: DataFrame) -> DataFrame:
+    return members.withColumns(
+        {
+            "model": vehicle_model("vehicle_id"),
+            "valid_from": F.col("first_seen"),
+            "valid_to": F.lit(None).cast(schemas.TIMESTAMP),
+            "is_current": F.lit(True),
+        }
     )
 
 
-def _hours(silver: DataFrame) -> DataFrame:
-    return time_attributes(silver.select(F.col("ts_hour").alias("hour_ts")).distinct(), "hour_ts")
-
-
-def _conditions(silver: DataFrame) -> DataFrame:
-    return silver.select(F.col("weather").alias("condition")).distinct()
-
-
-def _cells(silver: DataFrame) -> DataFrame:
-    return silver.select(*schemas.CELL).distinct()
-
-
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """How one dimension derives from silver and connects to the fact."""
@@ -63,8 +49,20 @@ class Dimension:
     key: str
     # The columns that identify a member, each with the silver column that it comes from.
     natural_key: Mapping[str, str]
-    members: Callable[[DataFrame], DataFrame]
     schema: StructType
+    # Adds the remaining columns to members, which come with the time that they were `first_seen`.
+    attributes: Callable[[DataFrame], DataFrame] = lambda members: members
+
+    def describe(self, members: DataFrame) -> DataFrame:
+        """The table's columns for distinct members under silver's names, with a key if they have one."""
+        renamed = members.withColumnsRenamed({old: new for new, old in self.natural_key.items()})
+        described = self.attributes(renamed)
+        return described.select([name for name in self.schema.names if name in described.columns])
+
+    def members(self, silver: DataFrame) -> DataFrame:
+        """The dimension's rows, still without keys."""
+        first_seen = F.min("ts").alias("first_seen")
+        return self.describe(silver.groupBy(*self.natural_key.values()).agg(first_seen))
 
     def build(self, silver: DataFrame) -> DataFrame:
         """The dimension table. Keys follow the natural key, so they hold for one build only."""
@@ -76,6 +74,12 @@ class Dimension:
         highest = table.agg(F.max(self.key)).first()[0] or 0
         return surrogate_key(unknown, list(self.natural_key), self.key, start=highest + 1)
 
+    def restated(self, table: DataFrame, silver: DataFrame) -> DataFrame:
+        """The dimension of `silver`, in which members that `table` knows keep their keys."""
+        member = F.struct(*self.natural_key).alias("member")
+        known = self.members(silver).select(member, "*").join(table.select(member, self.key), "member")
+        return known.select(self.schema.names).unionByName(self.additions(table, silver))
+
     def current_keys(self, table: DataFrame) -> DataFrame:
         """The key of each member's current row, with the member under silver's column names."""
         current = table.where("is_current") if "is_current" in self.schema.names else table
@@ -94,18 +98,22 @@ class Dimension:
 
 
 VEHICLE = Dimension(
-    "dim_vehicle", "vehicle_key", {"vehicle_id": "vehicle_id"}, _vehicles, schemas.DIM_VEHICLE
+    "dim_vehicle",
+    "vehicle_key",
+    {"vehicle_id": "vehicle_id"},
+    schemas.DIM_VEHICLE,
+    _vehicle_attributes,
 )
-TIME = Dimension("dim_time", "time_key", {"hour_ts": "ts_hour"}, _hours, schemas.DIM_TIME)
-WEATHER = Dimension(
-    "dim_weather", "weather_key", {"condition": "weather"}, _conditions, schemas.DIM_WEATHER
+TIME = Dimension(
+    "dim_time",
+    "time_key",
+    {"hour_ts": "ts_hour"},
+    schemas.DIM_TIME,
+    partial(time_attributes, ts="hour_ts"),
 )
+WEATHER = Dimension("dim_weather", "weather_key", {"condition": "weather"}, schemas.DIM_WEATHER)
 LOCATION = Dimension(
-    "dim_location",
-    "location_key",
-    {"lat_bucket": "lat_bucket", "lon_bucket": "lon_bucket"},
-    _cells,
-    schemas.DIM_LOCATION,
+    "dim_location", "location_key", {name: name for name in schemas.CELL}, schemas.DIM_LOCATION
 )
 DIMENSIONS = (VEHICLE, TIME, WEATHER, LOCATION)
 
@@ -126,14 +134,34 @@ class Star(NamedTuple):
         return events
 
 
-def miles_segment(silver: DataFrame, vehicles: DataFrame | None = None) -> DataFrame:
+def all_dimensions(silver: DataFrame) -> Dimensions:
+    """What `Dimension.build` gives for each dimension, from one scan and one sort for all four."""
+    sets = {each: list(each.natural_key.values()) for each in DIMENSIONS}
+    columns = [name for names in sets.values() for name in names]
+    which = sum(at * (1 - F.grouping(names[0])) for at, names in enumerate(sets.values()))
+    members = silver.groupingSets(list(sets.values()), *columns).agg(
+        which.alias("_dimension"), F.min("ts").alias("first_seen")
+    )
+    keyed = number_rows(members, [*map(F.asc_nulls_last, columns)], "_key", group="_dimension")
+    return {
+        each: each.describe(keyed.where(f"_dimension = {at}").withColumnRenamed("_key", each.key))
+        for at, each in enumerate(sets)
+    }
+
+
+def _tracked_miles(silver: DataFrame, vehicles: DataFrame | None, crowded_events: int) -> DataFrame:
+    events = with_previous(tracks(silver, crowded_events=crowded_events), vehicles=vehicles)
+    return events.drop(SLICE).withColumn("miles_segment", miles_driven(F.col("gap_seconds")))
+
+
+def miles_segment(silver: DataFrame) -> DataFrame:
     """Add `miles_segment`: the event's speed times the `gap_seconds` since the one before it.
 
-    Gaps are not capped, so parked time counts as driving at the next reading's speed. The columns
-    of `vehicles`, a table with one row per vehicle, are added on the way.
+    Gaps are not capped, so parked time counts as driving at the next reading's speed. An event
+    without a vehicle or a time is on no track: it has no gap and 0 miles.
     """
-    events = with_previous(tracks(silver), vehicles=vehicles).drop(SLICE)
-    return events.withColumn("miles_segment", miles_driven(F.col("gap_seconds")))
+    untracked = silver.where(~present("vehicle_id", "ts")).withColumn("miles_segment", F.lit(0.0))
+    return stack([_tracked_miles(silver, None, CROWDED_EVENTS), untracked])
 
 
 def complete_events(silver: DataFrame) -> DataFrame:
@@ -141,12 +169,15 @@ def complete_events(silver: DataFrame) -> DataFrame:
     return silver.where(present("vehicle_id", "ts", "weather", *schemas.CELL))
 
 
-def drive_events(silver: DataFrame) -> DataFrame:
+def drive_events(
+    silver: DataFrame, vehicles: DataFrame | None = None, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
     """The fact's rows with their natural keys, for analyses that need no stored star.
 
-    Mileage comes first, because an incomplete event still ends the segment before it.
+    Mileage comes first, because an incomplete event still ends the segment before it. The columns
+    of `vehicles` are added on the way, as in `with_previous`.
     """
-    return complete_events(miles_segment(silver))
+    return complete_events(_tracked_miles(silver, vehicles, crowded_events))
 
 
 def keyed_fact(events: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -159,5 +190,5 @@ def keyed_fact(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def fact_drive_events(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The fact table. The vehicle dimension grows with the data, so it joins with the mileage."""
-    events = miles_segment(silver, VEHICLE.current_keys(dimensions[VEHICLE]))
-    return keyed_fact(complete_events(events).where(present(VEHICLE.key)), dimensions)
+    events = drive_events(silver, VEHICLE.current_keys(dimensions[VEHICLE]))
+    return keyed_fact(events.where(present(VEHICLE.key)), dimensions)

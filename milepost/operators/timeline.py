@@ -17,15 +17,16 @@ from milepost.functions.clock import period_index, seconds_between
 from milepost.functions.measures import summed
 from milepost.functions.predicates import is_true, present
 from milepost.functions.sampling import uniform
-from milepost.operators.joins import largest_groups, stack
+from milepost.operators.joins import lookup, stack
 from milepost.operators.ordering import sorted_blocks
 from milepost.session import estimated_bytes
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, stored
 
 SLICE_SECONDS = 300
 SLICE = "_slice"
 # The slice comes first because Spark sorts fastest on its first key, and ids all begin alike.
 SLICE_KEY = [SLICE, "vehicle_id"]
+TRACK_ORDER = ("ts", "event_id")
 
 # A slice is crowded from this many events on.
 CROWDED_EVENTS = 5_000_000
@@ -45,12 +46,8 @@ def sliced(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     return on_track.withColumn(SLICE, period_index("ts", slice_seconds))
 
 
-def _track_order() -> list[Column]:
-    return [F.asc("ts"), F.asc_nulls_last("event_id")]
-
-
-def crowded_slices(events: DataFrame, crowded_events: int = CROWDED_EVENTS) -> DataFrame | None:
-    """The slices of `sliced` events that are too full for one task, if there are any.
+def _crowded_slices(events: DataFrame, crowded_events: int, order: Sequence[str]) -> DataFrame | None:
+    """All slices of `sliced` events that are too full for one task, if there are any.
 
     Crowding is estimated from a small share of the events, and only in inputs large enough for it.
     The estimate affects how work is spread, never a result.
@@ -58,29 +55,31 @@ def crowded_slices(events: DataFrame, crowded_events: int = CROWDED_EVENTS) -> D
     if estimated_bytes(events) < crowded_events * _EVENT_BYTES:
         return None
     share = min(_SIGHTINGS / crowded_events, 1.0)
-    sizes = events.where(uniform(0, "event_id") < share).groupBy(*SLICE_KEY).count()
-    crowded = materialize(largest_groups(sizes, SLICE_KEY, "count", crowded_events * share))
+    sizes = events.where(uniform(0, *order) < share).groupBy(*SLICE_KEY).count()
+    crowded = stored(sizes.where(F.col("count") >= crowded_events * share).select(*SLICE_KEY))
     return None if crowded.isEmpty() else crowded
 
 
 def tracks(
-    events: DataFrame, slice_seconds: int = SLICE_SECONDS, crowded_events: int = CROWDED_EVENTS
+    events: DataFrame,
+    slice_seconds: int = SLICE_SECONDS,
+    crowded_events: int = CROWDED_EVENTS,
+    order: Sequence[str] = TRACK_ORDER,
 ) -> DataFrame:
-    """`sliced` events, with crowded slices split into consecutive slices that each fit a task."""
+    """`sliced` events, with crowded slices split along `order` into slices that each fit a task."""
     events = sliced(events, slice_seconds)
-    if (crowded := crowded_slices(events, crowded_events)) is None:
+    if (crowded := _crowded_slices(events, crowded_events, order)) is None:
         return events
-    ordinary = events.join(F.broadcast(crowded), SLICE_KEY, "left_anti")
-    to_split = events.join(F.broadcast(crowded), SLICE_KEY, "left_semi")
+    ordinary, to_split = (lookup(events, crowded, SLICE_KEY, how) for how in ("anti", "semi"))
     return (
-        stack([ordinary, sorted_blocks(to_split, [*SLICE_KEY, *_track_order()])])
+        stack([ordinary, sorted_blocks(to_split, [*SLICE_KEY, *map(F.asc_nulls_last, order)])])
         .withColumn(SLICE, F.col(SLICE) * _MAX_BLOCKS + F.zeroifnull("_block"))
         .select(*events.columns)
     )
 
 
 def _within_slice() -> WindowSpec:
-    return Window.partitionBy(*SLICE_KEY).orderBy(*_track_order())
+    return Window.partitionBy(*SLICE_KEY).orderBy(*map(F.asc_nulls_last, TRACK_ORDER))
 
 
 def _across_slices() -> WindowSpec:
@@ -100,20 +99,23 @@ def with_previous(
 
     `events` comes from `tracks`. The new columns are null on a vehicle's first event.
 
-    `vehicles` may have one row per `vehicle_id`, with columns to add to its events. They are joined
-    to the slice summaries, so however large the fleet, the events need no further shuffle.
+    `vehicles` may hold columns to add to the events, with one row per `vehicle_id`, or per that and
+    `period`, the `period_index` of `SLICE_SECONDS`. They are joined to the slice summaries, so
+    however large that table, the events need no further shuffle.
     """
     # Carrying the time alone keeps the slice summary a plain hash aggregate.
     carried = in_track_order(*fields) if fields else F.col("ts")
     handover = (
         events.groupBy(*SLICE_KEY)
         .agg(F.max(carried).alias("_last"))
-        .select(*SLICE_KEY, F.lag("_last").over(_across_slices()).alias("_handed_over"))
+        .withColumn("_handed_over", F.lag("_last").over(_across_slices()))
     )
     attributes = []
     if vehicles is not None:
-        handover = handover.join(vehicles, "vehicle_id", "left")
-        attributes = vehicles.drop("vehicle_id").columns
+        key = [name for name in ("vehicle_id", "period") if name in vehicles.columns]
+        period = period_index("_last.ts" if fields else "_last", SLICE_SECONDS)
+        handover = handover.withColumn("period", period).join(vehicles, key, "left")
+        attributes = vehicles.drop(*key).columns
     linked = events.withColumn("_neighbour", F.lag(carried).over(_within_slice()))
     previous = F.coalesce("_neighbour", "_handed_over")
     return linked.join(handover, SLICE_KEY, "left").select(
@@ -205,45 +207,75 @@ def merge_spans(
     )
 
 
-def _as_of(events: DataFrame, marks: DataFrame, value: str, forward: bool) -> DataFrame:
-    """Interleave events and marks on one track and carry the nearest mark along it."""
-    nearest, direction, reach = (F.min, -1, -1) if forward else (F.max, 1, Window.currentRow)
-    marks = marks.select("vehicle_id", "ts", value)
-    track = sliced(stack([events.withColumn("_is_event", F.lit(True)), marks]))
-    passed = (
-        Window.partitionBy("vehicle_id")
-        .orderBy(F.col(SLICE) * direction)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _combined(combine: Callable[[Column | str], Column], one: str, other: str) -> Column:
+    """Apply the aggregate of a `Measure` to two partial results, either of which may be null."""
+    if combine is F.sum:
+        return F.coalesce(F.col(one) + F.col(other), one, other)
+    return (F.least if combine is F.min else F.greatest)(one, other)
+
+
+def with_running(
+    events: DataFrame,
+    before: Mapping[str, Measure],
+    after: Mapping[str, Measure],
+    order: Sequence[str] = TRACK_ORDER,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Add measures over all of the vehicle's events `before` and `after` each one; null if none.
+
+    `events` comes from `tracks` with the same `order`. Only events that agree in the columns of
+    `scope`, which are never null, count for each other.
+    """
+    measures, piece = {**before, **after}, [*SLICE_KEY, *scope]
+
+    def running(name: str, value: Column | str, group: Sequence[str], by: Sequence[str]) -> Column:
+        direction = F.asc_nulls_last if name in before else F.desc_nulls_first
+        passed = Window.partitionBy(*group).orderBy(*map(direction, by))
+        return measures[name][0](value).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+
+    beyond = {f"_beyond_{n}": running(n, n, ["vehicle_id", *scope], [SLICE]) for n in measures}
     handover = (
-        track.groupBy(*SLICE_KEY)
-        .agg(nearest(value).alias(value))
-        .select(*SLICE_KEY, nearest(value).over(passed).alias("_handed_over"))
-    )
-    so_far = (
-        Window.partitionBy(*SLICE_KEY)
-        .orderBy(F.unix_micros("ts") * direction)
-        .rangeBetween(Window.unboundedPreceding, reach)
+        events.groupBy(*piece)
+        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+        .withColumns(beyond)
+        .select(*piece, *beyond)
     )
+    within = {name: running(name, value, piece, order) for name, (_, value) in measures.items()}
     return (
-        track.withColumn(value, nearest(value).over(so_far))
-        .where("_is_event")
-        .join(handover, SLICE_KEY, "left")
-        .select(*events.columns, F.coalesce(value, "_handed_over").alias(value))
+        events.withColumns(within)
+        .join(handover, piece, "left")
+        .withColumns({n: _combined(combine, n, f"_beyond_{n}") for n, (combine, _) in measures.items()})
+        .select(*events.columns, *measures)
     )
 
 
-def with_latest(events: DataFrame, marks: DataFrame, value: str) -> DataFrame:
+def _as_of(
+    events: DataFrame, marks: DataFrame, value: str, forward: bool, crowded_events: int
+) -> DataFrame:
+    """Interleave events and marks on one track, marks first, and carry the nearest mark along."""
+    sides = [events.withColumn("_is_event", F.lit(True)), marks.withColumnRenamed(value, "_mark")]
+    both = stack(sides).withColumn("_is_event", is_true("_is_event"))
+    order = [name for name in ("ts", "_is_event", "event_id") if name in both.columns]
+    before, after = ({}, {value: (F.min, "_mark")}) if forward else ({value: (F.max, "_mark")}, {})
+    track = tracks(both, crowded_events=crowded_events, order=order)
+    return with_running(track, before, after, order).where("_is_event").select(*events.columns, value)
+
+
+def with_latest(
+    events: DataFrame, marks: DataFrame, value: str, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
     """As-of join: add the `value` of the vehicle's latest mark at or before each event.
 
     `value` must sort by the mark's time first, and its order settles ties.
     """
-    return _as_of(events, marks, value, forward=False)
+    return _as_of(events, marks, value, False, crowded_events)
 
 
-def with_next(events: DataFrame, marks: DataFrame, value: str) -> DataFrame:
+def with_next(
+    events: DataFrame, marks: DataFrame, value: str, crowded_events: int = CROWDED_EVENTS
+) -> DataFrame:
     """As-of join: add the `value` of the vehicle's earliest mark strictly after each event.
 
     `value` must sort by the mark's time first, and its order settles ties.
     """
-    return _as_of(events, marks, value, forward=True)
+    return _as_of(events, marks, value, True, crowded_events)

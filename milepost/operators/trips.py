@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS, period_index, seconds_between
 from milepost.functions.measures import miles_driven, on_autopilot
 from milepost.functions.predicates import is_true, poor_weather, present
 from milepost.operators import timeline
-from milepost.operators.joins import join_back, stack
+from milepost.operators.joins import stack
 from milepost.rules import FAIR_WEATHER, TRIP_GAP_SECONDS
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import stored
 
 TRIP_KEY = ["vehicle_id", "trip_number"]
 
@@ -25,9 +25,17 @@ _LEAD_UP = {
 }
 
 
-def _trip_tracks(silver: DataFrame, gap_seconds: int) -> DataFrame:
+def trip_tracks(
+    silver: DataFrame, gap_seconds: int, crowded_events: int = timeline.CROWDED_EVENTS
+) -> DataFrame:
     """Slices no longer than the gap that ends a trip, so that each lies within a single trip."""
-    return timeline.tracks(silver, min(gap_seconds, timeline.SLICE_SECONDS))
+    return timeline.tracks(silver, min(gap_seconds, timeline.SLICE_SECONDS), crowded_events)
+
+
+def trip_numbers(tracks: DataFrame, gap_seconds: int) -> DataFrame:
+    """The `trip_number` of each slice of `trip_tracks`."""
+    numbers = timeline.number_sessions(timeline.slice_spans(tracks), gap_seconds, "trip_number")
+    return numbers.select(*timeline.SLICE_KEY, "trip_number")
 
 
 def _trip_steps(tracks: DataFrame, gap_seconds: int, *fields: str) -> DataFrame:
@@ -40,11 +48,10 @@ def _trip_steps(tracks: DataFrame, gap_seconds: int, *fields: str) -> DataFrame:
 def trip_events(silver: DataFrame, *fields: str, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """Events with their `trip_number`, whether each `continues_trip`, and its `miles` in the trip.
 
-    Also adds `previous_<field>` for `fields`. `silver` is scanned three times.
+    Also adds `previous_<field>` for `fields`. `silver` is scanned three times, so store it first.
     """
-    tracks = _trip_tracks(silver, gap_seconds)
-    numbers = timeline.number_sessions(timeline.slice_spans(tracks), gap_seconds, "trip_number")
-    numbers = numbers.select(*timeline.SLICE_KEY, "trip_number")
+    tracks = trip_tracks(silver, gap_seconds)
+    numbers = trip_numbers(tracks, gap_seconds)
     return _trip_steps(tracks, gap_seconds, *fields).join(numbers, timeline.SLICE_KEY)
 
 
@@ -57,14 +64,14 @@ def trip_sessions(silver: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> Dat
         "disengagement_count": F.count_if("disengagement"),
         "hard_brake_count": F.count_if("hard_brake"),
     }
-    steps = _trip_steps(_trip_tracks(silver, gap_seconds), gap_seconds)
+    steps = _trip_steps(trip_tracks(silver, gap_seconds), gap_seconds)
     spans = timeline.slice_spans(steps, *(total.alias(name) for name, total in totals.items()))
     return timeline.merge_spans(spans, gap_seconds, list(totals), "trip_number")
 
 
 def autopilot_stints(silver: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """One row per unbroken stretch of autopilot within a trip, with its `end_reason`."""
-    tracks = _trip_tracks(silver, gap_seconds)
+    tracks = trip_tracks(silver, gap_seconds)
     steps = _trip_steps(tracks, gap_seconds, "autopilot_engaged", "disengagement")
     engaged = is_true("autopilot_engaged")
     stint_is_open = (
@@ -125,46 +132,37 @@ def disengagement_survival(stints: DataFrame) -> DataFrame:
     )
 
 
-def _lead_ups(readings: DataFrame, takeovers: DataFrame, seconds: int) -> DataFrame:
+def _lead_ups(
+    readings: DataFrame, takeovers: DataFrame, seconds: int, crowded_events: int
+) -> DataFrame:
     """Aggregate the `seconds` before each takeover in time linear in the readings.
 
     A sliding frame would cost events times events per frame, which explodes on a busy id. With
-    time cut into blocks of `seconds`, a lead-up is the head of the takeover's own block plus the
-    tail of the block before, split at the same offset, and both are running aggregates.
+    time cut into blocks of `seconds`, a lead-up is what precedes the takeover in its own block,
+    plus what follows the lead-up's start in the block before, and both are running aggregates.
     """
-    place = {
-        "block": period_index("ts", seconds),
-        "offset": F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS)),
-    }
-    probes = takeovers.withColumns({**place, "blocks_back": F.explode(F.lit([0, 1]))})
-    probes = probes.withColumn("block", F.col("block") - F.col("blocks_back"))
-    block = Window.partitionBy("block", "vehicle_id")
-    head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = block.orderBy(F.desc("offset"))
-    own_block = F.col("blocks_back") == 0
-    halves = {
-        name: F.when(own_block, combine(name).over(head)).otherwise(combine(name).over(tail))
-        for name, combine in _LEAD_UP.items()
-    }
-    return (
-        stack([readings.withColumns(place), probes])
-        .withColumns(halves)
-        .where(present("blocks_back"))
-        .groupBy(*takeovers.columns)
-        .agg(*(combine(name).alias(name) for name, combine in _LEAD_UP.items()))
+    probe_ts = F.timestamp_micros(F.unix_micros("ts") - F.col("blocks_back") * seconds * MICROS)
+    probes = takeovers.withColumn("blocks_back", F.explode(F.lit([0, 1]))).withColumns(
+        {"takeover_ts": F.col("ts"), "ts": probe_ts}
+    )
+    # Readings have no `blocks_back`, so they follow a probe of the same moment.
+    order = ["ts", "blocks_back", "event_id"]
+    track = timeline.tracks(stack([readings, probes]), seconds, crowded_events, order)
+    heads, tails = (
+        {f"{side}_{name}": (combine, name) for name, combine in _LEAD_UP.items()}
+        for side in ("head", "tail")
     )
 
+    def half(name: str) -> Column:
+        return F.when(F.col("blocks_back") == 0, F.col(f"head_{name}")).otherwise(F.col(f"tail_{name}"))
 
-def _context(readings: DataFrame, takeovers: DataFrame, lead_seconds: int) -> DataFrame:
-    engaged = readings.where("engaged").withColumn("resumed_at", F.col("ts"))
-    resumed = timeline.with_next(takeovers, engaged, "resumed_at")
-    return _lead_ups(readings, resumed, lead_seconds).select(
-        *takeovers.columns,
-        F.zeroifnull("events").alias("prior_events"),
-        F.zeroifnull("hard_brakes").alias("prior_hard_brakes"),
-        F.try_divide("speed_sum", "speeds").alias("prior_mean_speed"),
-        F.col("min_accel").alias("prior_min_accel"),
-        seconds_between("ts", "resumed_at").alias("seconds_to_reengage"),
+    blocks = track.withColumn("block", period_index("ts", seconds))
+    return (
+        timeline.with_running(blocks, heads, tails, order, scope=["block"])
+        .where(present("blocks_back"))
+        .withColumn("ts", F.col("takeover_ts"))
+        .groupBy(*takeovers.columns)
+        .agg(*(combine(half(name)).alias(name) for name, combine in _LEAD_UP.items()))
     )
 
 
@@ -172,25 +170,25 @@ def disengagement_context(
     silver: DataFrame, lead_seconds: int = 30, crowded_events: int = timeline.CROWDED_EVENTS
 ) -> DataFrame:
     """For each disengagement, the seconds leading up to it and the time until autopilot resumed."""
-    moment = ["vehicle_id", "ts"]
+    identity = ["event_id", "vehicle_id", "ts"]
     fields = "speed_mph", "accel", "hard_brake", "autopilot_engaged", "disengagement"
-    events = materialize(silver.where(present(*moment)).select("event_id", *moment, *fields))
-    takeovers = events.where("disengagement").select("event_id", *moment)
+    events = stored(silver.where(present("vehicle_id", "ts")).select(*identity, *fields))
+    takeovers = events.where("disengagement").select(*identity)
+    engaged = events.where("autopilot_engaged").select(*identity, F.col("ts").alias("resumed_at"))
+    resumed = stored(timeline.with_next(takeovers, engaged, "resumed_at", crowded_events))
     readings = events.select(
-        *moment,
+        *identity,
         F.lit(1).alias("events"),
         F.col("hard_brake").cast("int").alias("hard_brakes"),
         F.col("speed_mph").alias("speed_sum"),
         present("speed_mph").cast("int").alias("speeds"),
         F.col("accel").alias("min_accel"),
-        F.col("autopilot_engaged").alias("engaged"),
     )
-    if timeline.crowded_slices(timeline.sliced(silver), crowded_events) is None:
-        return _context(readings, takeovers, lead_seconds)
-
-    # A stopped clock puts countless events at one moment. One more shuffle makes them one row.
-    combined = (combine(name).alias(name) for name, combine in _LEAD_UP.items())
-    readings = readings.groupBy(*moment).agg(*combined, F.max("engaged").alias("engaged"))
-    moments = materialize(_context(readings, takeovers.groupBy(*moment).count(), lead_seconds))
-    listed = join_back(takeovers, moments, moment, "count")
-    return listed.select("event_id", *moments.columns).drop("count")
+    return _lead_ups(readings, resumed, lead_seconds, crowded_events).select(
+        *identity,
+        F.zeroifnull("events").alias("prior_events"),
+        F.zeroifnull("hard_brakes").alias("prior_hard_brakes"),
+        F.try_divide("speed_sum", "speeds").alias("prior_mean_speed"),
+        F.col("min_accel").alias("prior_min_accel"),
+        seconds_between("ts", "resumed_at").alias("seconds_to_reengage"),
+    )

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from milepost.functions.clock import as_utc
-from milepost.plans.checks import anomaly_checks, gold_gates, profile_run, silver_gates
+from milepost.plans.checks import anomaly_checks, gold_gates, inspect_silver
 from milepost.plans.warehouse import Warehouse
 from milepost.rules import SIGNALS, AnomalyRules, Signal
 from milepost.session import concurrently
@@ -36,13 +36,12 @@ def run_audit(
     found = concurrently(
         spark,
         {
-            "silver": lambda: silver_gates(silver, signals),
+            "silver": lambda: inspect_silver(silver, as_of, signals),
             "gold": lambda: gold_gates(spark, warehouse.gold),
-            "run": lambda: profile_run(silver, as_of),
         },
     )
-    run = found["run"]
-    checks = [*found["silver"], *found["gold"], *anomaly_checks(run, state, rules)]
+    gates, run = found["silver"]
+    checks = [*gates, *found["gold"], *anomaly_checks(run, state, rules)]
     if record:
         run.record_in(state)
     return publish_report(spark, QualityReport(as_of, run.figures, checks), warehouse.report)

@@ -6,21 +6,23 @@ The operators do the counting and grading. Only their few result rows are collec
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.errors import MilepostError
 from milepost.functions.clock import HOUR, as_utc, instant
 from milepost.operators import anomalies, gates
-from milepost.operators.baseline import summarize_tallies, vehicle_roster, vehicle_tallies
+from milepost.operators.baseline import METRICS, summarize_tallies, vehicle_roster, vehicle_tallies
 from milepost.plans.warehouse import read_star
-from milepost.rules import FAIL, PASS, REQUIRED_FIELDS, SIGNALS, AnomalyRules, Signal
+from milepost.rules import FAIL, PASS, REQUIRED_FIELDS, SIGNALS, WARN, AnomalyRules, Signal
 from milepost.schemas import EVENT, RUN_HISTORY, STRING
-from milepost.session import local_frame
+from milepost.session import concurrently, local_frame
 from milepost.sources.report import CheckResult
 from milepost.sources.run_state import RunState
 from milepost.sources.scratch import materialize
@@ -29,6 +31,7 @@ from milepost.sources.scratch import materialize
 class _Wording(NamedTuple):
     demand: str
     offence: str
+    verdict: str = FAIL
 
 
 # The gates in the order in which they are reported.
@@ -38,7 +41,7 @@ _GATES = {
     gates.RANGE: _Wording("every signal is within its bounds", "out of range"),
     gates.UNIQUENESS: _Wording("each event has an id of its own", "repeated"),
     gates.INTEGRITY: _Wording("every fact key is found in its dimension", "unresolved"),
-    gates.ROW_COUNTS: _Wording("the fact has as many rows as silver", "lost"),
+    gates.ROW_COUNTS: _Wording("the fact has as many rows as silver", "lost", WARN),
 }
 
 
@@ -49,6 +52,8 @@ class RunProfile(NamedTuple):
     figures: dict[str, float | None]
     summary: DataFrame
     roster: DataFrame
+    # By gate and field.
+    offenders: dict[str, dict[str, int]]
 
     def record_in(self, state: RunState) -> None:
         """Make this run part of the baseline."""
@@ -67,35 +72,43 @@ def _best_effort_events(silver: DataFrame) -> DataFrame:
     return silver.withColumns(repairs)
 
 
-def profile_run(silver: DataFrame, as_of: datetime) -> RunProfile:
-    """Summarize a run's events in one pass."""
+def profile_run(
+    silver: DataFrame, as_of: datetime, signals: Sequence[Signal] = SIGNALS
+) -> RunProfile:
+    """Summarize a run's events, and count the offenders of the null and range gates, in one pass."""
     as_of = as_utc(as_of)
-    tallies = materialize(vehicle_tallies(_best_effort_events(silver)))
-    figures = summarize_tallies(tallies, instant(as_of)).drop("run_ts").first().asDict()
+    ranges = [count.alias(f"range_{name}") for name, count in gates.range_counts(signals).items()]
+    tallies = materialize(vehicle_tallies(_best_effort_events(silver), also=ranges))
+
+    fields = {gates.NULL: REQUIRED_FIELDS, gates.RANGE: [signal.name for signal in signals]}
+    counts = [f"{gate}_{field}" for gate in fields for field in fields[gate]]
+    totals = summarize_tallies(tallies, instant(as_of), totals=counts).drop("run_ts").first()
+    offenders = {gate: {field: totals[f"{gate}_{field}"] for field in fields[gate]} for gate in fields}
+    figures = {name: totals[name] for name in METRICS}
     summary = local_frame(silver.sparkSession, [(as_of, *figures.values())], RUN_HISTORY)
-    return RunProfile(as_of, figures, summary, vehicle_roster(tallies))
+    return RunProfile(as_of, figures, summary, vehicle_roster(tallies), offenders)
+
+
+def _gate_result(name: str, counts: Mapping[str, int]) -> CheckResult:
+    demand, offence, verdict = _GATES[name]
+    offending = {field: count for field, count in counts.items() if count}
+    total = sum(counts.values())
+    shown = {gates.NULL: counts, gates.UNIQUENESS: total}.get(name, offending or "ok")
+    listed = ", ".join(f"{field}: {count:,} {offence}" for field, count in offending.items())
+    status = verdict if offending else PASS
+    return CheckResult(name, 1, status, float(total), shown, demand, listed or "no offenders")
 
 
 def _gate_results(findings: DataFrame) -> list[CheckResult]:
     rows = findings.collect()
-    results = []
-    for name, (demand, offence) in _GATES.items():
-        if not (own := [row for row in rows if row.check_name == name]):
-            continue
-        counts = {row.field: row.offenders for row in own}
-        offending = {field: count for field, count in counts.items() if count}
-        total = sum(counts.values())
-        shown = {gates.NULL: counts, gates.UNIQUENESS: total}.get(name, offending or "ok")
-        listed = ", ".join(f"{field}: {count:,} {offence}" for field, count in offending.items())
-        detail = listed or "no offenders"
-        results.append(CheckResult(name, 1, own[0].status, float(total), shown, demand, detail))
-    return results
+    counts = {name: {r.field: r.offenders for r in rows if r.check_name == name} for name in _GATES}
+    return [_gate_result(name, own) for name, own in counts.items() if own]
 
 
-def silver_gates(silver: DataFrame, signals: Sequence[Signal] = SIGNALS) -> list[CheckResult]:
-    """The schema, null, range and uniqueness gates. `silver` must be read with its own schema."""
-    problems = [f"{field}: {what}" for field, what in gates.schema_problems(silver.schema).items()]
-    schema = CheckResult(
+def schema_gate(stored: StructType) -> CheckResult:
+    """Whether a table has every event field in its type."""
+    problems = gates.describe_schema_problems(stored)
+    return CheckResult(
         gates.SCHEMA,
         1,
         FAIL if problems else PASS,
@@ -104,7 +117,27 @@ def silver_gates(silver: DataFrame, signals: Sequence[Signal] = SIGNALS) -> list
         _GATES[gates.SCHEMA].demand,
         ", ".join(problems) or "no offenders",
     )
-    return [schema, *_gate_results(gates.tier1_checks(_best_effort_events(silver), signals))]
+
+
+def silver_gates(silver: DataFrame, signals: Sequence[Signal] = SIGNALS) -> list[CheckResult]:
+    """The schema, null, range and uniqueness gates. `silver` must be read with its own schema."""
+    findings = gates.tier1_checks(_best_effort_events(silver), signals)
+    return [schema_gate(silver.schema), *_gate_results(findings)]
+
+
+def inspect_silver(
+    silver: DataFrame, as_of: datetime, signals: Sequence[Signal] = SIGNALS
+) -> tuple[list[CheckResult], RunProfile]:
+    """`silver_gates` and `profile_run` together: one pass over the events and one over their ids."""
+    found = concurrently(
+        silver.sparkSession,
+        {
+            "profile": lambda: profile_run(silver, as_of, signals),
+            "unique": lambda: _gate_results(gates.check_unique(_best_effort_events(silver))),
+        },
+    )
+    counted = starmap(_gate_result, found["profile"].offenders.items())
+    return [schema_gate(silver.schema), *counted, *found["unique"]], found["profile"]
 
 
 def gold_gates(

@@ -1,7 +1,8 @@
 """Merging deliveries into a warehouse laid out by date, with the results of a full rebuild.
 
-A delivery rewrites only the dates that it affects. Of all other dates, nothing is read but event
-ids and a small index of where each vehicle's days end.
+A delivery rewrites only the files that lose a row, and mileage is restated only for the vehicles
+and days that it affects. Of all other dates, nothing is read but the event ids near the delivered
+ones and a small index of where each vehicle's days end.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.errors import IncompleteTableError
 from milepost.functions.clock import as_utc
 from milepost.functions.predicates import is_true, present
-from milepost.operators.joins import stack, with_keys
-from milepost.operators.safety import daily_safety
+from milepost.operators.joins import covering_ranges, lookup, stack, with_keys, without_keys
+from milepost.operators.safety import daily_safety, vehicle_day_totals
 from milepost.operators.silver import silver_events, winning_changes, with_date
 from milepost.operators.star import (
     DIMENSIONS,
@@ -29,20 +30,24 @@ from milepost.operators.star import (
     keyed_fact,
 )
 from milepost.plans.checks import silver_gates
-from milepost.plans.warehouse import Warehouse, is_outdated, note_derivation
+from milepost.plans.warehouse import Warehouse, is_derived, is_outdated, note_derivation
 from milepost.schemas import FACT, SILVER, STRING, TIMESTAMP, record
 from milepost.session import concurrently
 from milepost.sources.bronze import append_bronze
-from milepost.sources.daily_table import DailyTable, Dates, distinct_dates, on_dates
+from milepost.sources.daily_table import DailyTable, Dates, distinct_dates
+from milepost.sources.merge_table import LOT, MergeTable, changes_between
 from milepost.sources.report import QualityFailure, QualityReport
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import stored, temporary_folder
 from milepost.sources.tables import append_once, read_appended, require_complete, write_table
 
 DAILY_SAFETY_TABLE = "daily_safety"
+VEHICLE_DAYS_TABLE = "vehicle_day_totals"
 MILEAGE_CHANGES_TABLE = "mileage_changes"
 # Smaller differences in a segment's miles are floating-point noise, not changes.
 MILES_TOLERANCE = 1e-7
 
+_VEHICLE_DAY = ["vehicle_id", "date"]
+
 
 def _day_ends(silver: DailyTable) -> DailyTable:
     """The index lives inside silver's folder, so that a full rebuild takes it along."""
@@ -57,75 +62,79 @@ def _update_day_ends(silver: DailyTable, changed: Dates) -> None:
     index.replace(known.groupBy("vehicle_id", "date").agg(F.max("ts").alias("last_ts")), dates)
 
 
-def _vehicle_days() -> WindowSpec:
-    return Window.partitionBy("vehicle_id").orderBy("date")
-
-
 @dataclass
 class Revision:
     """What one delivery has changed in silver, as the tables derived from silver need to know."""
 
-    silver: DailyTable
+    silver: MergeTable
     delivery: str
     # Silver rows with a flag `added`: true for new winners, false for the rows they displaced.
     changes: DataFrame
-    changed_dates: Dates
+    # Where working tables go; they are removed once the delivery has been followed up.
+    scratch: str
 
     @cached_property
-    def dates(self) -> Dates:
-        """The dates whose mileage has to be restated.
+    def vehicle_days(self) -> DataFrame:
+        """The `vehicle_id` and `date` of each day whose mileage has to be restated.
 
-        Those are the changed dates and, where the end of a vehicle's day has moved, that vehicle's
-        next active date, however far off: its first segment starts there.
+        Those are the changed days and, where the end of one has moved, that vehicle's next active
+        day, however far off: its first segment starts there. `anchor_ts` is the time of the event
+        before a day, unless that event is restated too.
         """
-        changed = set(self.changed_dates) - {None}
-        others = self.silver.dates() - changed - {None}
-        if not changed or not others or max(others) < min(changed):
-            return changed
-        touched = self.changes.select("vehicle_id", "date", F.col("ts").alias("changed_ts"))
+        changed = self.changes.select(*_VEHICLE_DAY, F.col("ts").alias("changed_ts")).dropna()
+        ends = _day_ends(self.silver).read().join(changed.select("vehicle_id").distinct(), "vehicle_id")
+        days = Window.partitionBy("vehicle_id").orderBy("date")
         moved = present("changed_ts") & ~is_true(F.col("changed_ts") < F.col("last_ts"))
-        followers = (
-            stack([_day_ends(self.silver).read(), touched.dropna()])
-            .where(F.col("date") >= min(changed))
-            .groupBy("vehicle_id", "date")
+        active = F.when(present("last_ts"), F.struct("last_ts", "restated"))
+        before = F.max(active).over(days.rowsBetween(Window.unboundedPreceding, -1))
+        restated = (
+            stack([ends, changed])
+            .groupBy(*_VEHICLE_DAY)
             .agg(F.max("last_ts").alias("last_ts"), F.max("changed_ts").alias("changed_ts"))
-            .withColumn("follows", F.lag(moved).over(_vehicle_days()))
-            .where("follows")
+            .withColumn("restated", present("changed_ts") | is_true(F.lag(moved).over(days)))
+            .withColumn("anchor_ts", F.when(~before["restated"], before["last_ts"]))
+            .where("restated")
         )
-        return changed | distinct_dates(followers)
+        return stored(restated.select(*_VEHICLE_DAY, "anchor_ts"), self.scratch)
+
+    @cached_property
+    def dates(self) -> Dates:
+        """The dates among the `vehicle_days`."""
+        return distinct_dates(self.vehicle_days)
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows that belong to the `vehicle_days`."""
+        return lookup(rows, self.vehicle_days.select(*_VEHICLE_DAY), _VEHICLE_DAY, "left_semi")
 
     @cached_property
     def events(self) -> DataFrame:
-        """The `drive_events` of those dates, with the same mileage as after a full rebuild."""
-        # An anchor stands in for the event before a restated day. It has no weather or position,
-        # so it starts that day's first segment and then drops out like any incomplete event.
-        anchors = (
-            _day_ends(self.silver)
-            .read()
-            .withColumn("next_date", F.lead("date").over(_vehicle_days()))
-            .where(on_dates(self.dates, "next_date") & ~on_dates(self.dates))
-            .select("vehicle_id", F.col("last_ts").alias("ts"))
-        )
-        return drive_events(stack([self.silver.read(self.dates), anchors]))
+        """The `drive_events` of the `vehicle_days`, with the mileage of a full rebuild."""
+        # An anchor has no weather or position, so it starts the first segment of the following day
+        # and then drops out like any incomplete event.
+        anchors = self.vehicle_days.select("vehicle_id", F.col("anchor_ts").alias("ts"))
+        return drive_events(stack([self.affected(self.silver.read(self.dates)).drop(LOT), anchors]))
+
+    def restate(self, path: str, rows: DataFrame) -> MergeTable:
+        """In a table kept per vehicle and date, replace the `vehicle_days` by `rows` of `events`."""
+        table = MergeTable(self.silver.spark, path, rows.drop("date").schema)
 
-    def restate(self, path: str, rows: DataFrame, column: str = "date") -> DailyTable:
-        """Replace the restated dates of a derived table by `rows`, computed from `events`."""
-        table = DailyTable(self.silver.spark, path, rows.drop(column).schema, column)
-        table.replace(rows, self.dates)
+        def find_changes() -> DataFrame:
+            return changes_between(self.affected(table.read(self.dates)), rows)
+
+        table.upsert(self.delivery, _VEHICLE_DAY, find_changes)
         return table
 
 
-def _silver_changes(silver: DailyTable, feed: DataFrame) -> DataFrame:
+def silver_changes(silver: MergeTable, feed: DataFrame, scratch: str) -> DataFrame:
+    """The rows that a delivery would have `added` to silver, and those that they would displace."""
     delivered = with_date(silver_events(feed))
     if not silver.dates():
         return delivered.withColumn("added", F.lit(True))
-    delivered = materialize(delivered)
-    # A resent event may be stored under any date. Finding those dates reads only the id column,
-    # and the id range lets Parquet skip the row groups that cannot hold a delivered id.
-    low, high = delivered.agg(F.min("event_id"), F.max("event_id")).first()
-    in_reach = silver.read().where(F.col("event_id").between(low, high) | F.isnull("event_id"))
-    dates = distinct_dates(with_keys(in_reach, delivered, ["event_id"]))
-    return winning_changes(with_keys(silver.read(dates), delivered, ["event_id"]), delivered)
+    delivered = stored(delivered, scratch)
+    # A resent event may be stored under any date. Finding its file reads only the id column.
+    in_reach = silver.read().where(covering_ranges(delivered, "event_id") | F.isnull("event_id"))
+    holders = silver.read_lots_of(with_keys(in_reach, delivered, ["event_id"]))
+    return winning_changes(with_keys(holders, delivered, ["event_id"]), delivered)
 
 
 def merge_delivery(
@@ -139,16 +148,17 @@ def merge_delivery(
     A delivered row replaces a stored one only if it would win their deduplication. After an
     interruption, call this again with the same `derived` steps.
     """
-    table = DailyTable(feed.sparkSession, silver, SILVER)
+    table = MergeTable(feed.sparkSession, silver, SILVER)
+    with temporary_folder(feed.sparkSession) as scratch:
 
-    def follow_up(name: str, changes: DataFrame, dates: Dates) -> None:
-        if derived or _day_ends(table).folder.exists():
-            _update_day_ends(table, dates)
-        revision = Revision(table, name, changes, dates)
-        for update in derived:
-            update(revision)
+        def follow_up(name: str, changes: DataFrame, dates: Dates) -> None:
+            if derived or _day_ends(table).folder.exists():
+                _update_day_ends(table, dates)
+            revision = Revision(table, name, changes, scratch)
+            for update in derived:
+                update(revision)
 
-    table.upsert(delivery, ["event_id"], partial(_silver_changes, table, feed), follow_up)
+        table.upsert(delivery, ["event_id"], partial(silver_changes, table, feed, scratch), follow_up)
 
 
 def log_event_changes(revision: Revision, path: str) -> None:
@@ -165,9 +175,9 @@ def extend_dimensions(events: DataFrame, gold: str) -> Dimensions:
 
     def extend(dimension: Dimension) -> DataFrame:
         path = f"{gold}/{dimension.name}"
-        stored = read_appended(spark, path, dimension.schema)
-        additions = dimension.additions(stored, events)
-        if not stored.inputFiles() or not additions.isEmpty():
+        known = read_appended(spark, path, dimension.schema)
+        additions = dimension.additions(known, events)
+        if not known.inputFiles() or not additions.isEmpty():
             additions.write.mode("append").parquet(path)
         return read_appended(spark, path, dimension.schema)
 
@@ -202,39 +212,52 @@ def mileage_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def repair_fact(revision: Revision, gold: str) -> None:
     """Bring the dimensions and the fact up to date, and log every change in mileage."""
-    fact = DailyTable(revision.silver.spark, f"{gold}/{FACT_TABLE}", FACT)
+    fact = MergeTable(revision.silver.spark, f"{gold}/{FACT_TABLE}", FACT)
     found = concurrently(
         fact.spark,
         {
             "dimensions": lambda: extend_dimensions(revision.changes.where("added"), gold),
-            "events": lambda: materialize(revision.events),
+            "events": lambda: stored(revision.events, revision.scratch),
         },
     )
     dimensions, events = found["dimensions"], found["events"]
-    old = VEHICLE.attach_member(fact.read(revision.dates), dimensions[VEHICLE])
-    entries = mileage_changes(old, events).withColumn("delivery", F.lit(revision.delivery))
-    # The log comes first, while the old rows are still there to compare with.
-    append_once(entries, f"{gold}/{MILEAGE_CHANGES_TABLE}", revision.delivery)
-    fact.replace(with_date(keyed_fact(events, dimensions)), revision.dates)
+
+    def find_changes() -> DataFrame:
+        old = revision.affected(VEHICLE.attach_member(fact.read(revision.dates), dimensions[VEHICLE]))
+        entries = mileage_changes(old, events).withColumn("delivery", F.lit(revision.delivery))
+        # The log is written here, while the old rows are still there to compare with.
+        append_once(entries, f"{gold}/{MILEAGE_CHANGES_TABLE}", revision.delivery)
+        new = with_date(keyed_fact(events, dimensions))
+        return changes_between(without_keys(old, new, FACT.names), without_keys(new, old, FACT.names))
+
+    fact.upsert(revision.delivery, ["event_id"], find_changes)
 
 
 def build_daily_safety(spark: SparkSession, silver: str, gold: str) -> DataFrame:
-    """Replace the table of safety measures per day and weather, and return it as stored."""
-    path = f"{gold}/{DAILY_SAFETY_TABLE}"
-    measures = daily_safety(drive_events(read_appended(spark, silver, SILVER)))
-    stored = write_table(measures, path, partition_by="day")
-    note_derivation(spark, path, silver)
-    return stored
+    """Replace the table of safety measures per day and weather, and return it as stored.
+
+    Its totals per vehicle are stored as well, so that a delivery restates only its own vehicles.
+    """
+    require_complete(spark, silver)
+    totals = vehicle_day_totals(drive_events(read_appended(spark, silver, SILVER)))
+    by_vehicle = MergeTable(spark, f"{gold}/{VEHICLE_DAYS_TABLE}", totals.drop("date").schema)
+    measures = daily_safety(by_vehicle.rebuild(totals))
+    measures = write_table(measures, f"{gold}/{DAILY_SAFETY_TABLE}", partition_by="day")
+    note_derivation(spark, by_vehicle.folder.path, silver)
+    return measures
 
 
 def restate_daily_safety(revision: Revision, gold: str) -> None:
-    """Bring the daily safety table up to date; in full, if silver has been rebuilt meanwhile."""
+    """Bring the daily safety table up to date; in full, if it is missing or silver is newer."""
     spark, silver = revision.silver.spark, revision.silver.folder.path
-    path = f"{gold}/{DAILY_SAFETY_TABLE}"
-    if is_outdated(spark, path, silver):
+    path = f"{gold}/{VEHICLE_DAYS_TABLE}"
+    if not is_derived(spark, path) or is_outdated(spark, path, silver):
         build_daily_safety(spark, silver, gold)
-    else:
-        revision.restate(path, daily_safety(revision.events), "day")
+        return
+    totals = revision.restate(path, vehicle_day_totals(revision.events))
+    measures = daily_safety(totals.read(revision.dates))
+    daily = DailyTable(spark, f"{gold}/{DAILY_SAFETY_TABLE}", measures.drop("day").schema, "day")
+    daily.replace(measures, revision.dates)
 
 
 def apply_delivery(feed: DataFrame, root: str, delivery: str, gated: bool = True) -> None:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.parsing import ACCEPTED, parse_json_events
+from milepost.operators.recovery import fill_from_trips
 from milepost.operators.repair import with_rejection_reasons
 from milepost.operators.silver import silver_events
+from milepost.plans.warehouse import read_silver
 from milepost.schemas import EVENT_FIELDS, SILVER
 from milepost.session import concurrently
 from milepost.sources.bronze import write_bronze
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import stored
 from milepost.sources.tables import write_table
 
 
@@ -21,7 +23,7 @@ def ingest_json_lines(lines: DataFrame, bronze: str, quarantine: str) -> DataFra
     `lines` has `line_id` and `payload`. Returns each line's id, outcome and event fields.
     """
     accepted = F.col("outcome") == ACCEPTED
-    parsed = materialize(
+    parsed = stored(
         parse_json_events(lines.select("line_id", "payload")).withColumn(
             "payload", F.when(~accepted, F.col("payload"))
         )
@@ -43,7 +45,7 @@ def quarantine_events(feed: DataFrame, silver: str, quarantine: str) -> DataFram
     Events are checked after deduplication, so a later copy never stands in for a rejected one.
     Returns every event with `reasons` and whether it was `accepted`.
     """
-    checked = materialize(with_rejection_reasons(silver_events(feed)))
+    checked = stored(with_rejection_reasons(silver_events(feed)))
     accepted = F.size("reasons") == 0
     concurrently(
         feed.sparkSession,
@@ -53,3 +55,8 @@ def quarantine_events(feed: DataFrame, silver: str, quarantine: str) -> DataFram
         },
     )
     return checked.withColumn("accepted", accepted)
+
+
+def recover_events(spark: SparkSession, silver: str, output: str) -> DataFrame:
+    """Replace `output` by the events of silver with their gaps filled. Silver is left as it is."""
+    return write_table(fill_from_trips(read_silver(spark, silver)), output)

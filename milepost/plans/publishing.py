@@ -1,27 +1,31 @@
-"""What is published from the gold layer: the metric, the scenario lists and the dashboard."""
+"""What is published from the gold layer: the metric, scenario lists, clips and the dashboard."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import dashboard, scenarios
+from milepost.errors import IncompleteTableError
+from milepost.operators import clips, dashboard, scenarios
 from milepost.operators.safety import SLICE_COLUMNS, metric_safety
-from milepost.plans.warehouse import read_fact, read_star
+from milepost.operators.star import VEHICLE, WEATHER, Star
+from milepost.plans.warehouse import is_outdated, read_fact, read_silver, read_star
 from milepost.rules import ScenarioRules
 from milepost.schemas import DOUBLE, record
-from milepost.session import concurrently
-from milepost.sources.tables import read_optional, read_table, write_table
+from milepost.sources.tables import read_optional, read_table, write_table, write_tables
 
 METRIC_TABLE = "metric_safety"
 
 
+def ordered_metric(star: Star) -> DataFrame:
+    """The metric in the order of its slices, as one file: it has about a row per weather label."""
+    return metric_safety(star).coalesce(1).sortWithinPartitions(*SLICE_COLUMNS)
+
+
 def build_metric(spark: SparkSession, gold: str) -> DataFrame:
     """Replace the safety metric in the gold folder, and return it as stored."""
-    metric = metric_safety(read_star(spark, gold)).sortWithinPartitions(*SLICE_COLUMNS)
-    return write_table(metric, f"{gold}/{METRIC_TABLE}")
+    return write_table(ordered_metric(read_star(spark, gold)), f"{gold}/{METRIC_TABLE}")
 
 
 def mine_scenarios(
@@ -32,17 +36,21 @@ def mine_scenarios(
     rules: ScenarioRules = ScenarioRules(),
 ) -> dict[str, DataFrame]:
     """Replace the named scenario lists in `folder`, and return them as stored."""
-    star = scenarios.shortlist(read_star(spark, gold), rules)
-    miners = {
-        scenarios.CLUSTERS: scenarios.disengagement_clusters,
-        scenarios.HARD_BRAKES: partial(scenarios.hard_brakes_bad_weather, rules=rules),
-        scenarios.HIGH_SPEED: partial(scenarios.highspeed_autopilot_poor_weather, rules=rules),
-    }
+    lists = scenarios.ranked_lists(read_star(spark, gold), names, rules)
+    return write_tables(spark, lists, folder)
 
-    def mine(name: str) -> DataFrame:
-        return write_table(miners[name](star), f"{folder}/{name}")
 
-    return concurrently(spark, {name: partial(mine, name) for name in names})
+def cut_clips(
+    spark: SparkSession, silver: str, gold: str, output: str, before: float = 30, after: float = 30
+) -> dict[str, DataFrame]:
+    """Replace `clip_events`, the telemetry around every mined event, and their `clip_index`."""
+    if is_outdated(spark, gold, silver):
+        raise IncompleteTableError(f"{gold} is older than silver; build it first")
+    triggers = scenarios.scenario_flags(read_star(spark, gold).with_members(WEATHER, VEHICLE))
+    spans = clips.clip_spans(triggers, before, after)
+    events = write_table(clips.clip_events(read_silver(spark, silver), spans), f"{output}/clip_events")
+    index = write_table(clips.clip_index(events), f"{output}/clip_index")
+    return {"clip_events": events, "clip_index": index}
 
 
 def read_metric_cards(spark: SparkSession, gold: str) -> DataFrame:
@@ -70,5 +78,4 @@ def build_dashboard(
         "hotspot_center": dashboard.hotspot_center(points),
         "trend_series": dashboard.trend_series(dashboard.hourly_trend(read_fact(spark, gold))),
     }
-    writes = {name: partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items()}
-    return concurrently(spark, writes)
+    return write_tables(spark, tables, output)

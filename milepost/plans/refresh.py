@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from milepost.functions.clock import as_utc
-from milepost.plans.checks import RunProfile, anomaly_checks, gold_gates, profile_run, silver_gates
+from milepost.plans.checks import RunProfile, anomaly_checks, gold_gates, inspect_silver
 from milepost.plans.publishing import build_metric, mine_scenarios
 from milepost.plans.warehouse import Warehouse, build_gold, read_silver, store_silver
 from milepost.rules import FAIL, SIGNALS, AnomalyRules, ScenarioRules, Signal
@@ -131,15 +131,8 @@ class Refresh:
     def gate_silver(self) -> list[CheckResult]:
         """Check silver, and summarize it, so that even the report of a halt has a summary."""
         silver = read_table(self.spark, self.warehouse.silver)
-        found = concurrently(
-            self.spark,
-            {
-                "gates": lambda: silver_gates(silver, self.signals),
-                "profile": lambda: profile_run(silver, self.as_of),
-            },
-        )
-        self.profile = found["profile"]
-        return found["gates"]
+        checks, self.profile = inspect_silver(silver, self.as_of, self.signals)
+        return checks
 
     def write_gold(self) -> None:
         """Build the star schema."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,20 @@ from milepost.operators.star import (
     Dimension,
     Dimensions,
     Star,
+    all_dimensions,
     fact_drive_events,
 )
 from milepost.schemas import FACT, SILVER
-from milepost.session import concurrently
 from milepost.sources.bronze import read_bronze
 from milepost.sources.files import Location
-from milepost.sources.tables import read_table, rebuilding, require_complete, write_table
+from milepost.sources.merge_table import LOT, MergeTable
+from milepost.sources.tables import (
+    read_table,
+    rebuilding,
+    require_complete,
+    write_table,
+    write_tables,
+)
 
 SILVER_TABLE = "silver_events"
 
@@ -51,6 +57,11 @@ class Warehouse:
         """The table with one row per event."""
         return f"{self.root}/silver/{SILVER_TABLE}"
 
+    @property
+    def recovered(self) -> str:
+        """The table of events with missing values filled in from their trips."""
+        return f"{self.root}/silver/recovered_events"
+
     @property
     def gold(self) -> str:
         """The folder of the star schema and the safety tables."""
@@ -61,6 +72,11 @@ class Warehouse:
         """The folder of the ranked scenario lists."""
         return f"{self.root}/scenarios"
 
+    @property
+    def clips(self) -> str:
+        """The folder of the replayable clips around mined events."""
+        return f"{self.root}/clips"
+
     @property
     def dashboard(self) -> str:
         """The folder of the chart-ready tables."""
@@ -84,7 +100,8 @@ class Warehouse:
 
 def _store_events(events: DataFrame, path: str, by_date: bool) -> DataFrame:
     if by_date:
-        return write_table(with_date(events), path, partition_by="date").drop("date")
+        table = MergeTable(events.sparkSession, path, events.schema)
+        return table.rebuild(with_date(events)).select(*events.columns)
     return write_table(events, path)
 
 
@@ -108,6 +125,11 @@ def note_derivation(spark: SparkSession, folder: str, silver: str) -> None:
     (Location(spark, folder) / _BUILD_ID).write_text(_build_id(spark, silver))
 
 
+def is_derived(spark: SparkSession, folder: str) -> bool:
+    """Whether a full build of `folder` has ever been noted."""
+    return (Location(spark, folder) / _BUILD_ID).exists()
+
+
 def is_outdated(spark: SparkSession, folder: str, silver: str) -> bool:
     """Whether silver has been rebuilt since `folder` was, so that patching it would be wrong."""
     return _build_id(spark, folder) != _build_id(spark, silver)
@@ -122,7 +144,7 @@ def build_silver(spark: SparkSession, bronze: str, silver: str, by_date: bool =
 
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
     """Scan the silver table, in either layout."""
-    return read_table(spark, silver, SILVER).drop("date")
+    return read_table(spark, silver, SILVER).drop("date", LOT)
 
 
 def build_dimension(events: DataFrame, gold: str, dimension: Dimension) -> DataFrame:
@@ -131,9 +153,10 @@ def build_dimension(events: DataFrame, gold: str, dimension: Dimension) -> DataF
 
 
 def build_dimensions(events: DataFrame, gold: str) -> Dimensions:
-    """Replace all four dimension tables. Each one scans only its own columns."""
-    builds = {each: partial(build_dimension, events, gold, each) for each in DIMENSIONS}
-    return concurrently(events.sparkSession, builds)
+    """Replace all four dimension tables, and return them as stored."""
+    tables = {each.name: rows for each, rows in all_dimensions(events).items()}
+    stored = write_tables(events.sparkSession, tables, gold)
+    return {each: stored[each.name] for each in DIMENSIONS}
 
 
 def build_gold(spark: SparkSession, silver: str, gold: str, by_date: bool = False) -> Star:
@@ -149,7 +172,7 @@ def build_gold(spark: SparkSession, silver: str, gold: str, by_date: bool = Fals
 def read_fact(spark: SparkSession, gold: str) -> DataFrame:
     """Scan the fact table of a completely built gold layer."""
     require_complete(spark, gold)
-    return read_table(spark, f"{gold}/{FACT_TABLE}", FACT).drop("date")
+    return read_table(spark, f"{gold}/{FACT_TABLE}", FACT).drop("date", LOT)
 
 
 def read_star(spark: SparkSession, gold: str) -> Star:

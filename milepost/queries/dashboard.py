@@ -69,9 +69,9 @@ def rolling_safety_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the five stored dashboard tables, with and without the cluster list."""
     with temporary_gold(spark, data_dir) as warehouse:
-        gold, lists = warehouse.gold, warehouse.scenarios
+        gold, fewer_lists = warehouse.gold, f"{warehouse.root}/event_scenarios"
 
-        def publish() -> DataFrame:
+        def publish(lists: str) -> DataFrame:
             stored = publishing.build_dashboard(spark, gold, lists, warehouse.dashboard)
             return materialize(row_counts(stored))
 
@@ -80,9 +80,10 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
             spark,
             {
                 "metric": lambda: publishing.build_metric(spark, gold),
-                "lists": lambda: publishing.mine_scenarios(spark, gold, lists, event_lists),
+                "all": lambda: publishing.mine_scenarios(spark, gold, warehouse.scenarios),
+                "fewer": lambda: publishing.mine_scenarios(spark, gold, fewer_lists, event_lists),
             },
         )
-        without = publish().withColumnRenamed("row_count", "row_count_without_clusters")
-        publishing.mine_scenarios(spark, gold, lists, [scenarios.CLUSTERS])
-        return publish().join(without, "table_name")
+        complete = publish(warehouse.scenarios)
+        without = publish(fewer_lists).withColumnRenamed("row_count", "row_count_without_clusters")
+        return complete.join(without, "table_name")

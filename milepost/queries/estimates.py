@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.models import forecast, risk, styles
 from milepost.operators import distributions
 from milepost.queries.inputs import TRAINING_CUTOFF, silver, table
-from milepost.sources.scratch import materialize, new_folder
+from milepost.sources.scratch import new_folder, stored
 from milepost.sources.tables import write_table
 
 
@@ -31,7 +31,7 @@ def disengagement_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disengagement_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest days' autopilot events, scored by a stored model of the days before them."""
-    events = materialize(silver(spark, data_dir).where("autopilot_engaged"))
+    events = stored(silver(spark, data_dir).where("autopilot_engaged"))
     folder = new_folder(spark).path
     risk.RiskModel.train(events.where(F.col("ts") < TRAINING_CUTOFF)).save(folder)
     return risk.RiskModel.load(spark, folder).score(events.where(F.col("ts") >= TRAINING_CUTOFF))

@@ -9,7 +9,7 @@ from milepost.plans import monitoring
 from milepost.plans.warehouse import store_silver
 from milepost.queries.inputs import AS_OF, silver, table, temporary_warehouse
 from milepost.schemas import EVENT_FIELDS
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import stored
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_vehicle_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events without a fifth of the fleet."""
-    return faults.inject_vehicle_drop(materialize(_events(spark, data_dir)))
+    return faults.inject_vehicle_drop(stored(_events(spark, data_dir)))
 
 
 def inject_disengagement_spike(spark: SparkSession, data_dir: str) -> DataFrame:

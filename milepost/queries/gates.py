@@ -14,6 +14,7 @@ from milepost.queries.inputs import (
     TELEMETRY,
     kept_warehouse,
     silver,
+    stored_silver,
     table,
     temporary_warehouse,
 )
@@ -61,9 +62,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position changes too fast to be driven, which point to bad fixes and shared ids."""
-    return audits.position_jump_audit(silver(spark, data_dir))
+    return audits.position_jump_audit(stored_silver(spark, data_dir, "lat", "lon"))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of ten or more events in which a moving vehicle's speed reading froze."""
-    return audits.stuck_sensor_runs(silver(spark, data_dir))
+    return audits.stuck_sensor_runs(stored_silver(spark, data_dir, "speed_mph"))

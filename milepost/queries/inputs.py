@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.operators.silver import silver_events
 from milepost.operators.star import drive_events
 from milepost.plans.warehouse import Warehouse, build_gold, store_silver
+from milepost.schemas import CELL
 from milepost.sources.run_state import RunState
-from milepost.sources.scratch import new_folder, temporary_folder
+from milepost.sources.scratch import new_folder, stored, temporary_folder
 
 # The established delivery, the one that follows it, and one from faulty devices.
 TELEMETRY, DELTA, SUSPECT = "telemetry", "telemetry_delta", "telemetry_suspect"
@@ -24,6 +25,9 @@ TRAINING_CUTOFF = datetime(2025, 3, 14, tzinfo=timezone.utc)
 # Registry updates received before this make up the first load.
 FIRST_REGISTRY_LOAD = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
+# The fields that the safety measures need, and those that decide whether an event is complete.
+SAFETY_FIELDS = ("speed_mph", "autopilot_engaged", "disengagement", "weather", *CELL)
+
 
 def table(spark: SparkSession, data_dir: str, name: str = TELEMETRY) -> DataFrame:
     """One input table, with the schema that it is stored in."""
@@ -35,9 +39,18 @@ def silver(spark: SparkSession, data_dir: str, name: str = TELEMETRY) -> DataFra
     return silver_events(table(spark, data_dir, name))
 
 
+def stored_silver(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The established delivery's events, deduplicated once for jobs that scan them several times.
+
+    Beside their id, vehicle and time they have the given fields, or else all.
+    """
+    events = silver(spark, data_dir)
+    return stored(events.select("event_id", "vehicle_id", "ts", *fields) if fields else events)
+
+
 def drives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The established delivery's complete events with their mileage."""
-    return drive_events(silver(spark, data_dir))
+    return drive_events(stored_silver(spark, data_dir, *SAFETY_FIELDS))
 
 
 def kept_warehouse(spark: SparkSession) -> Warehouse:

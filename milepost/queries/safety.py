@@ -8,7 +8,14 @@ from milepost.models import attribution
 from milepost.models.bootstrap import bootstrap_intervals
 from milepost.operators import safety
 from milepost.plans.publishing import build_metric
-from milepost.queries.inputs import drives, silver, table, temporary_gold
+from milepost.queries.inputs import (
+    SAFETY_FIELDS,
+    drives,
+    silver,
+    stored_silver,
+    table,
+    temporary_gold,
+)
 from milepost.sources.scratch import materialize
 
 
@@ -31,7 +38,7 @@ def safety_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def safety_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric by the firmware and sensor kit that each vehicle had at the time."""
     updates = table(spark, data_dir, "vehicle_updates")
-    return safety.safety_by_firmware(drives(spark, data_dir), updates)
+    return safety.safety_by_firmware(stored_silver(spark, data_dir, *SAFETY_FIELDS), updates)
 
 
 def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

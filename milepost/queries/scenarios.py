@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators import hotspots, scenarios
 from milepost.operators.joins import stack_labelled
 from milepost.operators.star import complete_events
-from milepost.plans.publishing import mine_scenarios
+from milepost.plans.publishing import cut_clips, mine_scenarios
 from milepost.queries.inputs import kept_warehouse, silver, temporary_gold
 from milepost.schemas import CELL
 
@@ -49,6 +49,13 @@ def scenario_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("event_id", "vehicle_id", "ts", "lat", "lon", *scenarios.mining_rules())
 
 
+def scenario_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clips: every event within 30 seconds of one that meets a mining rule."""
+    with temporary_gold(spark, data_dir) as warehouse:
+        output = kept_warehouse(spark).clips
+        return cut_clips(spark, warehouse.silver, warehouse.gold, output)["clip_events"]
+
+
 def cell_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid cells ranked by disengagements relative to their autopilot traffic."""
     return scenarios.cell_risk_rates(complete_events(silver(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions import text
@@ -32,15 +32,16 @@ from milepost.queries.inputs import (
 )
 from milepost.queries.safety import metric_safety
 from milepost.schemas import CELL, ROSTER
+from milepost.session import local_frame
 from milepost.sources import bronze, tables
 from milepost.sources.run_state import RunState
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, stored
 
 
 def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery as bronze, and count the rows in each date folder."""
-    stored = bronze.write_bronze(table(spark, data_dir), kept_warehouse(spark).bronze)
-    return stored.groupBy("date").agg(F.count("*").alias("row_count"))
+    landed = bronze.write_bronze(table(spark, data_dir), kept_warehouse(spark).bronze)
+    return landed.groupBy("date").agg(F.count("*").alias("row_count"))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated events, and report how many rows were written."""
-    stored = tables.write_table(silver(spark, data_dir), kept_warehouse(spark).silver)
-    return stored.agg(F.count("*").alias("row_count"))
+    counted = Observation()
+    tables.write_table(silver(spark, data_dir), kept_warehouse(spark).silver, counted=counted)
+    return local_frame(spark, [(counted.get["rows"],)], "row_count bigint")
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +145,14 @@ def metric_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row's contribution to the metric, with its three slice labels."""
     columns = "event_id", *safety.SLICE_DIMENSIONS, "miles_segment", "disengagement"
     with temporary_gold(spark, data_dir) as warehouse:
-        return materialize(safety.metric_base(read_star(spark, warehouse.gold)).select(*columns))
+        return stored(safety.metric_base(read_star(spark, warehouse.gold)).select(*columns))
 
 
 def scenario_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the vehicle, weather and cell that its keys stand for."""
     with temporary_gold(spark, data_dir) as warehouse:
         joined = scenarios.scenario_base(read_star(spark, warehouse.gold))
-        return materialize(joined.select("event_id", "vehicle_id", "weather", *CELL))
+        return stored(joined.select("event_id", "vehicle_id", "weather", *CELL))
 
 
 def _safety_by(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.operators.joins import stack
 from milepost.queries.inputs import DELTA, SUSPECT, TELEMETRY, table
-from milepost.session import overridden
+from milepost.session import child_session
 from milepost.sources.scratch import materialize, new_folder, temporary_folder
 from milepost.streaming import alerts, layers, sessions
 from milepost.streaming.feed import read_arrivals, replay, with_arrival_batch
@@ -111,11 +111,12 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and range gates on each hour of arrivals, for a sound and a faulty feed."""
     folder = new_folder(spark).path
     # Each partition of a stateful stream writes files in every batch, and hourly counts fill few.
-    with overridden(spark, "spark.sql.shuffle.partitions", "4"), temporary_folder(spark) as root:
+    narrow = child_session(spark, {"spark.sql.shuffle.partitions": "4"})
+    with temporary_folder(spark) as root:
         inboxes = {name: f"{root}/{name}" for name in (TELEMETRY, SUSPECT)}
 
         def job() -> DataStreamWriter:
-            feeds = {name: read_arrivals(spark, inbox) for name, inbox in inboxes.items()}
+            feeds = {name: read_arrivals(narrow, inbox) for name, inbox in inboxes.items()}
             return alerts.live_quality_monitor(feeds, folder)
 
         replay({inbox: _batches(spark, data_dir, name) for name, inbox in inboxes.items()}, job)

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.models.corridors import compare_corridors, find_corridors
 from milepost.models.unusual_trips import unusual_trips
 from milepost.operators import trips
-from milepost.queries.inputs import silver
+from milepost.plans.intake import recover_events
+from milepost.plans.warehouse import store_silver
+from milepost.queries.inputs import kept_warehouse, silver, stored_silver, table, temporary_warehouse
+
+_DRIVING = ("speed_mph", "autopilot_engaged", "disengagement")
 
 
 def trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips, cut wherever it was silent for more than five minutes."""
-    return trips.trip_sessions(silver(spark, data_dir))
+    return trips.trip_sessions(stored_silver(spark, data_dir, *_DRIVING, "hard_brake"))
 
 
 def autopilot_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stretch of autopilot: how far it went and how it ended."""
-    return trips.autopilot_stints(silver(spark, data_dir))
+    return trips.autopilot_stints(stored_silver(spark, data_dir, *_DRIVING, "weather"))
 
 
 def disengagement_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +34,18 @@ def disengagement_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.disengagement_context(silver(spark, data_dir))
 
 
+def recover_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of trip events with missing positions and weather filled from their trip."""
+    with temporary_warehouse(spark) as warehouse:
+        store_silver(table(spark, data_dir), warehouse.silver)
+        return recover_events(spark, warehouse.silver, kept_warehouse(spark).recovered)
+
+
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corridors that trips follow, each with its intervention rate beside the fleet's."""
-    return compare_corridors(find_corridors(silver(spark, data_dir)))
+    return compare_corridors(find_corridors(stored_silver(spark, data_dir)))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip ranked by how unusual it is, with the trait that sets it apart."""
-    return unusual_trips(silver(spark, data_dir))
+    """Every trip ranked by how unusually it was driven, with the health of its sensors beside that."""
+    return unusual_trips(stored_silver(spark, data_dir))

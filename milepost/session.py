@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(milepost)
 K = TypeVar("K")
 V = TypeVar("V")
 
+_CONCURRENT_ACTIONS = 16
+
 # Results never depend on these settings, so the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,12 +61,21 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.set(setting, original)
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which nothing that runs in `spark` will see."""
+    child = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        child.conf.set(key, value)
+    return child
+
+
 def concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent Spark actions together, so that one fills the cores another leaves idle.
 
     Every task has ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(task))
             for name, task in tasks.items()
@@ -72,6 +83,11 @@ def concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dic
     return {name: future.result() for name, future in running.items()}
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to, before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size. It is free, but only good for rough decisions."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.errors import MissingTableError
 from milepost.operators.silver import bronze_rows
 from milepost.sources.files import Location
-from milepost.sources.tables import append_once, read_table, write_table
+from milepost.sources.tables import append_once, read_table, require_complete, write_table
 
 
 def write_bronze(events: DataFrame, path: str) -> DataFrame:
@@ -18,6 +18,7 @@ def write_bronze(events: DataFrame, path: str) -> DataFrame:
 
 def append_bronze(events: DataFrame, path: str, delivery: str) -> None:
     """Add a named delivery to its date folders. Offering the same name again changes nothing."""
+    require_complete(events.sparkSession, path)
     append_once(bronze_rows(events), path, delivery, partition_by="date")
 
 

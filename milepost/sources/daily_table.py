@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +12,13 @@ from pyspark.sql.types import StructType
 
 from milepost.errors import LayoutError
 from milepost.functions.predicates import is_true
-from milepost.operators.joins import without_keys
-from milepost.schemas import BOOLEAN, DATE, record
-from milepost.session import empty_frame
-from milepost.sources.files import Location, WorkFolder
-from milepost.sources.tables import (
-    NULL_PARTITION,
-    PARQUET_OPTIONS,
-    delivery_label,
-    read_table,
-    rebuilding,
-    write_files,
-    write_table,
-)
+from milepost.schemas import DATE, record
+from milepost.session import concurrently, empty_frame
+from milepost.sources.files import Location
+from milepost.sources.tables import NULL_PARTITION, PARQUET_OPTIONS, rebuilding, write_files
 
 # None stands for the folder of rows without a date.
 Dates = Collection[date | None]
-FollowUp = Callable[[str, DataFrame, Dates], None]
-
-log = logging.getLogger(__name__)
 
 
 def distinct_dates(rows: DataFrame, column: str = "date") -> set[date | None]:
@@ -46,13 +32,6 @@ def on_dates(dates: Dates, column: str = "date") -> Column:
     return listed | F.isnull(column) if None in dates else listed
 
 
-class _Changes(NamedTuple):
-    rows: DataFrame
-    dates: Dates
-    # The dates that lose rows. The others only gain files.
-    rewritten: Dates
-
-
 class DailyTable:
     """A Parquet table partitioned by a date column, with one writer at a time."""
 
@@ -76,94 +55,35 @@ class DailyTable:
     def read(self, dates: Dates | None = None) -> DataFrame:
         """Scan the whole table, or list and scan only the folders of `dates`."""
         wanted = self.dates() if dates is None else self.dates() & set(dates)
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*sorted(map(self._path_of, wanted)))
+        return self._read_folders([self._path_of(day) for day in wanted])
 
     def replace(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows` the whole content of `dates`, and leave all other dates as they are."""
+        rows = rows.select(*self.schema.names).hint("rebalance", self.column)
         with rebuilding(self.spark, self.folder.path):
-            self._overwrite(rows, dates)
+            self._overwrite(rows, [self.column], [self._path_of(day) for day in dates])
 
-    def _overwrite(self, rows: DataFrame, dates: Dates) -> None:
-        if not dates:
-            return
-        old_files = {day: self._files_of(day) for day in self.dates() & set(dates)}
-        (
-            rows.select(*self.schema.names)
-            .hint("rebalance", self.column)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
-            .partitionBy(self.column)
-            .parquet(self.folder.path)
-        )
-        # A dynamic overwrite passes over dates that received no rows; those are now empty.
-        for day, files in old_files.items():
-            if self._files_of(day) == files:
-                write_table(empty_frame(self.spark, self.fields), self._path_of(day))
-
-    def upsert(
-        self,
-        delivery: str,
-        key: Sequence[str],
-        find_changes: Callable[[], DataFrame],
-        follow_up: FollowUp | None = None,
-    ) -> None:
-        """Apply a named delivery exactly once, rewriting only the dates from which rows go.
-
-        `find_changes` returns table rows with a flag `added`: true for rows to store, false for
-        stored rows to remove. `follow_up` then gets the delivery's name, those changes and their
-        dates, to update whatever derives from the table; it must be safe to repeat.
-
-        Changing several folders is not atomic. All that is needed to redo it is therefore saved
-        first, and the next call completes an interrupted delivery before it starts on its own.
-        """
-        journal = self.folder / "_journal"
-        pending = json.loads((journal / "pending.json").read_text() or "null")
-        if pending and not self._receipt(pending["delivery"]).exists():
-            saved = journal / pending["folder"]
-            self._publish(pending["delivery"], saved, self._read_changes(saved), follow_up)
-        if self._receipt(delivery).exists():
-            log.info("%s already has delivery %s", self.folder.path, delivery)
-            return
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*sorted(folders))
 
-        work = WorkFolder(journal)
-        write_files(find_changes().select(*self.schema.names, "added"), (work / "changes").path)
-        changes = self._read_changes(work)
-        kept = without_keys(self.read(changes.rewritten), changes.rows.where("NOT added"), key)
-        appended = changes.rows.where("added").where(~on_dates(changes.rewritten, self.column))
-        write_files(kept.unionByName(appended.drop("added")), (work / "files").path, self.column)
-        entry = {"delivery": delivery, "folder": work.name}
-        (journal / "pending.json").write_text(json.dumps(entry))
-        self._publish(delivery, work, changes, follow_up)
-        work.discard()
-
-    def _publish(
-        self, delivery: str, saved: Location, changes: _Changes, follow_up: FollowUp | None
-    ) -> None:
-        """Replace the rewritten dates by their added rows, then move the saved files in."""
-        added = changes.rows.where("added").where(on_dates(changes.rewritten, self.column))
-        with rebuilding(self.spark, self.folder.path):
-            if not (replaced := saved / "_REPLACED").exists():
-                self._overwrite(added, changes.rewritten)
-                replaced.write_text("")
-            (saved / "files").move_files_to(self.folder)
-        if follow_up:
-            follow_up(delivery, changes.rows, changes.dates)
-        self._receipt(delivery).write_text("")
-        log.info("%s: %d dates changed by %s", self.folder.path, len(changes.dates), delivery)
-
-    def _read_changes(self, saved: Location) -> _Changes:
-        rows = read_table(self.spark, (saved / "changes").path, record(self.schema, added=BOOLEAN))
-        only_grows = dict(rows.groupBy(self.column).agg(F.bool_and("added")).collect())
-        return _Changes(rows, set(only_grows), {day for day in only_grows if not only_grows[day]})
-
-    def _receipt(self, delivery: str) -> Location:
-        return self.folder / f"_journal/{delivery_label(delivery)}"
+    def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], folders: Sequence[str]) -> None:
+        """Make `rows` the whole content of the partition folders that they may fall into."""
+        if not folders:
+            return
+        old_files = {path: Location(self.spark, path).data_names() for path in folders}
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(self.folder.path)
+
+        # A dynamic overwrite passes over folders that received no rows; those are now empty.
+        emptied = {
+            path: partial(write_files, empty_frame(self.spark, self.fields), path)
+            for path, files in old_files.items()
+            if files and Location(self.spark, path).data_names() == files
+        }
+        concurrently(self.spark, emptied)
 
     def _path_of(self, day: date | None) -> str:
         return f"{self.folder.path}/{self.column}={day or NULL_PARTITION}"
-
-    def _files_of(self, day: date | None) -> list[str]:
-        return Location(self.spark, self._path_of(day)).data_names()

@@ -6,9 +6,13 @@ They go through Hadoop's file system client, so every path may be local, HDFS or
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class Location:
     """A file or folder that Spark can reach."""
@@ -26,11 +30,18 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
 
-    def data_names(self) -> list[str]:
-        """The names in this folder that Spark reads as data; none if there is no folder."""
+    def names(self) -> list[str]:
+        """All names in this folder; none if there is no folder."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def data_names(self) -> list[str]:
+        """The names in this folder that Spark reads as data."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def is_folder(self) -> bool:
+        """Whether this is a folder rather than a file."""
+        return self._fs.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
         """The length of this file in bytes."""
@@ -54,14 +65,29 @@ class Location:
         finally:
             stream.close()
 
+    def rename_to(self, target: Location) -> None:
+        """Give this file or folder a path that is not yet taken."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def move_files_to(self, folder: Location) -> None:
-        """Add this folder's data files to those of another, each within its partition folder."""
+        """Add this folder's data files to those of another, each within its partition folder.
+
+        A partition that is new there moves in one piece. On an object store every move is a copy,
+        so many are under way at a time.
+        """
+        moves = list(self._moves_to(folder))
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda move: move[0].rename_to(move[1]), moves))
+
+    def _moves_to(self, folder: Location) -> Iterator[tuple[Location, Location]]:
         self._fs.mkdirs(folder._path)
         for name in self.data_names():
-            if "=" in name:
-                (self / name).move_files_to(folder / name)
-            elif not self._fs.rename((self / name)._path, (folder / name)._path):
-                raise OSError(f"could not move {self.path}/{name} to {folder.path}")
+            source, target = self / name, folder / name
+            if "=" in name and target.exists():
+                yield from source._moves_to(target)
+            else:
+                yield source, target
 
 
 class WorkFolder(Location):

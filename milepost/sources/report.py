@@ -38,7 +38,7 @@ class QualityReport:
     """The checks of one run in the order performed, with its summary if it got that far."""
 
     run_ts: datetime
-    summary: Mapping[str, float | None]
+    summary: Mapping[str, Any]
     checks: Sequence[CheckResult]
 
     @property

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.errors import MilepostError
 from milepost.sources.files import Location, WorkFolder
+from milepost.sources.tables import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,5 +67,5 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.errors import IncompleteTableError, MissingTableError
-from milepost.session import empty_frame
+from milepost.session import concurrently, empty_frame
 from milepost.sources.files import Location
 
 SUCCESS = "_SUCCESS"
@@ -32,27 +35,49 @@ _REPLACE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+log = logging.getLogger(__name__)
 
-def write_files(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace whatever is at `path` by the Parquet files of `rows`."""
-    if partition_by:
-        # Rebalancing gathers small partitions into few files and spreads large ones over tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+
+def write_files(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace whatever is at `path` by the Parquet files of `rows`, as they are partitioned."""
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer.mode("overwrite").options(**_REPLACE_OPTIONS).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at `path` and return it as stored. An empty table keeps its columns."""
-    spark = rows.sparkSession
-    write_files(rows, path, partition_by)
+def _rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Rebalancing gathers small partitions into few files and spreads large ones over tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, counted: Observation | None = None
+) -> DataFrame:
+    """Replace the table at `path` and return it as stored. An empty table keeps its columns.
+
+    The write itself counts its `rows`, for the log and for `counted`, if either is listening.
+    """
+    spark, folders = rows.sparkSession, [partition_by] if partition_by else []
+    counted = counted or (Observation() if log.isEnabledFor(logging.INFO) else None)
+    output = _rebalanced(rows, *folders)
+    if counted:
+        output = output.observe(counted, F.count("*").alias("rows"))
+    write_files(output, path, *folders)
+    if counted:
+        log.info("%s: %d rows written", path, counted.get["rows"])
     if partition_by and not Location(spark, path).data_names():
         columns_only = empty_frame(spark, rows.drop(partition_by).schema)
         write_files(columns_only, f"{path}/{partition_by}={NULL_PARTITION}")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace several tables of a folder side by side, and return them as stored."""
+    writes = {name: partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()}
+    return concurrently(spark, writes)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a stored table. Without `schema`, the columns are those found in the files."""
     require_complete(spark, path)
@@ -87,7 +112,8 @@ def append_once(rows: DataFrame, path: str, delivery: str, partition_by: str | N
     table = Location(rows.sparkSession, path)
     staged = table / _DELIVERIES / delivery_label(delivery)
     if not (staged / SUCCESS).exists():
-        write_files(rows, staged.path, partition_by)
+        folders = [partition_by] if partition_by else []
+        write_files(_rebalanced(rows, *folders), staged.path, *folders)
     staged.move_files_to(table)
 
 
@@ -107,7 +133,12 @@ def rebuilding(spark: SparkSession, folder: str) -> Iterator[None]:
     status.write_text("complete")
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's last `rebuilding`, if there was one, has finished."""
+    return (Location(spark, folder) / _STATUS).read_text() in (None, "complete")
+
+
 def require_complete(spark: SparkSession, folder: str) -> None:
     """Refuse a folder whose last `rebuilding` did not finish: it may be part old and part new."""
-    if (Location(spark, folder) / _STATUS).read_text() not in (None, "complete"):
+    if not is_complete(spark, folder):
         raise IncompleteTableError(f"the last job to change {folder} did not finish; run it again")

@@ -17,7 +17,7 @@ from milepost.functions.predicates import (
     present,
     slippery_brake,
 )
-from milepost.operators.joins import stack_labelled
+from milepost.operators.joins import covering_ranges, stack_labelled
 from milepost.operators.silver import with_date
 from milepost.rules import FAIL, PASS, REQUIRED_FIELDS, SIGNALS, ScenarioRules
 from milepost.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
@@ -62,10 +62,8 @@ def live_scenario_alerts(
     def handle(rows: DataFrame, name: str) -> None:
         one_copy = F.min(F.struct("vehicle_id", "ts", "speed_mph")).alias("copy")
         candidates = materialize(rows.groupBy(*key).agg(one_copy).select(*key, "copy.*"))
-        # The id range lets Parquet skip the files of earlier alerts that cannot be repeats.
-        low, high = candidates.agg(F.min("event_id"), F.max("event_id")).first()
         raised = read_scenario_alerts(rows.sparkSession, folder)
-        in_reach = raised.where(F.col("event_id").between(low, high))
+        in_reach = raised.where(covering_ranges(candidates, "event_id"))
         append_once(candidates.join(in_reach, key, "left_anti"), f"{folder}/alerts", name)
 
     return for_each_delivery(hits, folder, handle)

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milepost.functions.clock import HOUR, seconds_between, utc_date
-from milepost.functions.measures import on_autopilot, summed
+from milepost.functions.clock import HOUR, seconds_between
+from milepost.functions.measures import chart_rate, on_autopilot, summed
 from milepost.functions.predicates import is_true
-from milepost.operators.dashboard import hourly_trend
+from milepost.operators.dashboard import autopilot_hours
+from milepost.operators.joins import with_keys
 from milepost.plans.incremental import Revision, merge_delivery
 from milepost.plans.warehouse import Warehouse
 from milepost.schemas import BIGINT, BRONZE, DOUBLE, SILVER, STRING, TIMESTAMP, record
 from milepost.session import concurrently
 from milepost.sources.bronze import append_bronze
-from milepost.sources.tables import append_once, read_appended, read_optional, write_table
+from milepost.sources.merge_table import MergeTable, changes_between
+from milepost.sources.tables import append_once, read_appended
 from milepost.streaming.feed import for_each_delivery
 
 ODOMETERS = record(
@@ -50,7 +52,12 @@ def live_silver(arrivals: DataFrame, folder: str) -> DataStreamWriter:
 
 def read_live_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The current table of `live_silver`."""
-    return read_appended(spark, Warehouse(folder).silver, SILVER).drop("date")
+    return read_appended(spark, Warehouse(folder).silver, SILVER).select(*SILVER.names)
+
+
+def _odometers(spark: SparkSession, folder: str) -> MergeTable:
+    """One row per vehicle, filed under the date of its last event."""
+    return MergeTable(spark, f"{folder}/vehicle_miles", ODOMETERS)
 
 
 def _restate_odometers(revision: Revision, folder: str) -> None:
@@ -61,23 +68,30 @@ def _restate_odometers(revision: Revision, folder: str) -> None:
         F.sum(on_autopilot("miles_segment")).alias("autopilot_miles"),
         F.count_if("disengagement").alias("disengagement_count"),
     )
-    totals = (
-        revision.restate(f"{folder}/vehicle_days", days)
-        .read()
-        .groupBy("vehicle_id")
-        .agg(
-            *summed("event_count"),
-            F.max("last_ts").alias("last_ts"),
-            *summed("total_miles", "autopilot_miles", "disengagement_count"),
+    history = revision.restate(f"{folder}/vehicle_days", days)
+    odometers = _odometers(history.spark, folder)
+    vehicles = revision.vehicle_days.select("vehicle_id")
+
+    def find_changes() -> DataFrame:
+        totals = (
+            with_keys(history.read(), vehicles, ["vehicle_id"])
+            .groupBy("vehicle_id")
+            .agg(
+                F.max("last_ts").alias("last_ts"),
+                F.max("date").alias("date"),
+                *summed("event_count", "total_miles", "autopilot_miles", "disengagement_count"),
+            )
         )
-    )
-    write_table(totals, f"{folder}/vehicle_miles")
+        return changes_between(with_keys(odometers.read(), vehicles, ["vehicle_id"]), totals)
+
+    odometers.upsert(revision.delivery, ["vehicle_id"], find_changes)
 
 
 def live_vehicle_miles(arrivals: DataFrame, folder: str) -> DataStreamWriter:
     """Keep an odometer per vehicle that late and resent events correct.
 
-    Totals are kept per vehicle and day, so a correction restates a day and not a lifetime.
+    Totals are kept per vehicle and day, so a correction restates a day and not a lifetime, and a
+    batch touches the odometers of its own vehicles only.
     """
     silver, derived = Warehouse(folder).silver, [partial(_restate_odometers, folder=folder)]
     return for_each_delivery(
@@ -87,7 +101,7 @@ def live_vehicle_miles(arrivals: DataFrame, folder: str) -> DataStreamWriter:
 
 def read_vehicle_miles(spark: SparkSession, folder: str) -> DataFrame:
     """The current odometers of `live_vehicle_miles`."""
-    return read_optional(spark, f"{folder}/vehicle_miles", ODOMETERS)
+    return _odometers(spark, folder).read().select(*ODOMETERS.names)
 
 
 def live_hourly_trend(
@@ -102,8 +116,11 @@ def live_hourly_trend(
     silver = Warehouse(folder).silver
 
     def restate(revision: Revision) -> None:
-        hours = hourly_trend(revision.events).withColumn("date", utc_date("hour"))
-        revision.restate(f"{folder}/hourly_trend", hours)
+        own = autopilot_hours(revision.events, "vehicle_id", "date")
+        fleet = revision.restate(f"{folder}/vehicle_hours", own).read(revision.dates)
+        hours = fleet.groupBy("date", "hour").agg(*summed("autopilot_miles", "disengagements"))
+        trend = DailyTable(revision.silver.spark, f"{folder}/hourly_trend", TREND)
+        trend.replace(hours.withColumn("rate", chart_rate()), revision.dates)
 
     def handle(rows: DataFrame, name: str) -> None:
         concurrently(

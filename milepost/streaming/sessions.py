@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.functions.clock import DAY, seconds_between, utc_date
 from milepost.functions.predicates import is_true, present
 from milepost.operators import timeline
-from milepost.operators.joins import stack
+from milepost.operators.joins import covering_ranges, stack
 from milepost.operators.silver import with_date
 from milepost.rules import TRIP_GAP_SECONDS
 from milepost.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, record
 from milepost.sources.daily_table import DailyTable, Dates, distinct_dates
+from milepost.sources.merge_table import MergeTable, changes_between
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import append_once, read_optional, write_table
 from milepost.streaming.feed import for_each_delivery
@@ -30,7 +31,7 @@ SILENCES = record(
 
 
 def _absorb(
-    sessions: DailyTable,
+    sessions: MergeTable,
     delivery: str,
     spans: DataFrame,
     dates: Dates,
@@ -50,12 +51,8 @@ def _absorb(
         numbered = timeline.number_sessions(both, gap_seconds, "session")
         reached = materialize(numbered.withColumn("has_news", has_news).where("has_news"))
         merged = timeline.merge_spans(reached, gap_seconds, totals)
-        return stack(
-            [
-                merged.withColumns({"date": utc_date("end_ts"), "added": F.lit(True)}),
-                reached.where(F.isnull("is_new")).withColumn("added", F.lit(False)),
-            ]
-        )
+        absorbed = reached.where(F.isnull("is_new"))
+        return changes_between(absorbed, merged.withColumn("date", utc_date("end_ts")))
 
     if dates:
         sessions.upsert(delivery, ["vehicle_id", "start_ts"], find_changes)
@@ -75,7 +72,13 @@ def live_trips(
             .agg(F.bool_or(is_true("disengagement")).alias("disengaged"))
         )
         dates = distinct_dates(arrived)
-        known = readings.read(dates).groupBy(*reading).agg(F.max("disengaged").alias("was"))
+        known = (
+            readings.read(dates)
+            .where(covering_ranges(arrived, "ts"))
+            .join(arrived.select(*reading), reading, "left_semi")
+            .groupBy(*reading)
+            .agg(F.max("disengaged").alias("was"))
+        )
         # News are first sightings of a reading, and the first copy of it that is flagged.
         is_first, newly_flagged = F.isnull("was"), F.col("disengaged") & ~F.col("was")
         news = materialize(arrived.join(known, reading, "left").where(is_first | newly_flagged))
@@ -85,7 +88,7 @@ def live_trips(
             F.count_if("disengaged").alias("disengaged_readings"),
         )
         # Readings are noted last. Until then, a replayed batch finds the same news.
-        trips = DailyTable(rows.sparkSession, f"{folder}/trips", TRIPS)
+        trips = MergeTable(rows.sparkSession, f"{folder}/trips", TRIPS)
         _absorb(trips, name, spans, dates, gap_seconds, ["reading_count", "disengaged_readings"])
         append_once(news.drop("was"), readings.folder.path, name, partition_by="date")
 
@@ -94,7 +97,7 @@ def live_trips(
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The current trips of `live_trips`, open ones included."""
-    return DailyTable(spark, f"{folder}/trips", TRIPS).read().drop("date")
+    return MergeTable(spark, f"{folder}/trips", TRIPS).read().select(*TRIPS.names)
 
 
 def _silences(presence: DataFrame, limit_seconds: int) -> DataFrame:
@@ -117,7 +120,7 @@ def live_silences(arrivals: DataFrame, folder: str, limit_seconds: int = DAY) ->
     """
 
     def handle(rows: DataFrame, name: str) -> None:
-        presence = DailyTable(rows.sparkSession, f"{folder}/presence", SPANS)
+        presence = MergeTable(rows.sparkSession, f"{folder}/presence", SPANS)
         spans = materialize(timeline.slice_spans(timeline.sliced(rows, limit_seconds)))
         dates = distinct_dates(spans.select(utc_date("start_ts").alias("date")))
         _absorb(presence, name, spans, dates, limit_seconds)

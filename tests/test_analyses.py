@@ -77,7 +77,7 @@ def test_an_update_applies_from_its_own_moment_and_a_correction_wins(spark, silv
         (1, "2.0", at(2 * DAY)),
         (2, None, None),
     ]
-    events = drive_events(silver(event(1, 9), event(2, 10), event(3, 900), event(4, 9 * DAY)))
+    events = silver(event(1, 9), event(2, 10), event(3, 900), event(4, 9 * DAY))
     releases = safety.safety_by_firmware(events, updates)
     assert _rows(releases, "registered", "firmware", "event_count") == [
         (False, None, 1),

@@ -3,17 +3,20 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from milepost.operators.components import with_component
+from milepost.operators.components import chunks, with_component
 from milepost.operators.distributions import exact_median
-from milepost.operators.joins import join_back, lookup
+from milepost.operators.joins import covering_ranges, lookup, salted_join
 from milepost.operators.ordering import number_rows, running_totals
-from milepost.operators.timeline import SLICE_KEY, tracks, with_previous
+from milepost.operators.recovery import fill_from_trips
+from milepost.operators.safety import safety_by_firmware
+from milepost.operators.timeline import SLICE_KEY, tracks, with_next, with_previous
 from milepost.operators.trips import disengagement_context
-from milepost.queries.inputs import silver
+from milepost.queries.inputs import silver, table
 from milepost.session import local_frame
 from milepost.sources.tables import write_table
 from tests.odd_tables import SHARED_ID
@@ -30,6 +33,18 @@ def skewed(spread_spark):
     )
 
 
+def _largest_task_share(rows):
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()
+    return max(row[1] for row in sizes) / sum(row[1] for row in sizes)
+
+
+def test_groups_are_numbered_separately_in_one_sort(skewed):
+    rows = skewed.withColumn("group", F.col("event_id") % 4)
+    expected = F.row_number().over(Window.partitionBy("group").orderBy("value", "event_id"))
+    numbered = number_rows(rows, ["value", "event_id"], "n", group="group")
+    assert_same_rows(numbered, rows.withColumn("n", expected))
+
+
 def test_rows_are_numbered_across_blocks(skewed):
     order = [F.desc_nulls_first("key"), "event_id"]
     expected = skewed.withColumn("n", F.row_number().over(Window.orderBy(*order)) + 99)
@@ -61,6 +76,7 @@ def test_exact_median(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_lookup_salts_a_table_too_large_to_broadcast(spread_spark, skewed, folder, how, capsys):
     names = write_table(spread_spark.range(40).selectExpr("id AS key", "hex(id) AS name"), folder)
+    skewed = skewed.withColumnRenamed("event_id", "any_name")
     for limit_bytes, method in ((10**6, "BroadcastHashJoin"), (10, "_salt")):
         joined = lookup(skewed, names, ["key"], how, limit_bytes)
         joined.explain()
@@ -68,10 +84,21 @@ def test_lookup_salts_a_table_too_large_to_broadcast(spread_spark, skewed, folde
         assert_same_rows(joined, skewed.join(names, "key", how))
 
 
-def test_join_back_treats_hot_and_ordinary_groups_alike(skewed):
-    groups = skewed.groupBy("key").agg(F.count("*").alias("size"))
-    joined = join_back(skewed, groups, ["key"], "size", hot_rows=500)
-    assert_same_rows(joined, skewed.join(groups, "key"))
+def test_a_salted_join_spreads_a_hot_key(skewed):
+    rows = skewed.withColumn("key", F.col("key") % 1)
+    groups = rows.groupBy("key").count()
+    joined = salted_join(rows, groups, ["key"])
+    assert_same_rows(joined, rows.join(groups, "key"))
+    assert _largest_task_share(joined) < 0.45
+
+
+def test_covering_ranges_leave_out_the_gap_before_a_stray_value(spark):
+    wanted = local_frame(spark, [(3,), (9000,), (9010,), (None,)], "id long")
+    assert column(spark.range(10_000).where(covering_ranges(wanted, "id")), "id") == [
+        3,
+        *range(9000, 9011),
+    ]
+    assert spark.range(10).where(covering_ranges(wanted.limit(0), "id")).isEmpty()
 
 
 def _assert_linked_like_one_window(events):
@@ -98,11 +125,34 @@ def test_a_shared_id_with_a_stopped_clock_is_split(spread_spark, odd_tables):
     _assert_linked_like_one_window(split)
 
 
-def test_context_is_the_same_when_moments_are_crowded(spread_spark, odd_tables):
-    context = disengagement_context(silver(spread_spark, odd_tables), crowded_events=5)
-    expected = sql(odd_tables, "FROM ${disengagement_context}")
-    assert context.columns == expected.column_names
-    assert_same_rows(context, expected)
+@pytest.mark.parametrize("name", ["disengagement_context", "recover_lost_events", "safety_by_firmware"])
+def test_results_are_the_same_when_slices_are_crowded(spread_spark, odd_tables, name):
+    events, updates = silver(spread_spark, odd_tables), table(spread_spark, odd_tables, "vehicle_updates")
+    found = {
+        "disengagement_context": lambda: disengagement_context(events, crowded_events=5),
+        "recover_lost_events": lambda: fill_from_trips(events, crowded_events=5),
+        "safety_by_firmware": lambda: safety_by_firmware(events, updates, crowded_events=5),
+    }[name]()
+    expected = sql(odd_tables, f"FROM ${{{name}}}")
+    assert found.columns == expected.column_names
+    assert_same_rows(found, expected)
+
+
+def test_an_as_of_join_spreads_one_crowded_slice_of_distinct_moments(spread_spark):
+    moment = "timestamp_micros(id) AS ts"
+    events = spread_spark.range(3000).selectExpr("id AS event_id", "'shared' AS vehicle_id", moment)
+    marks = events.where("event_id % 1000 = 999").withColumn("next_id", F.col("event_id"))
+    joined = with_next(events, marks, "next_id", crowded_events=100)
+    assert column(joined, "next_id", "event_id") == [999] * 999 + [1999] * 1000 + [2999] * 1000 + [None]
+    split = tracks(events, crowded_events=100).groupBy(*SLICE_KEY).count()
+    assert max(column(split, "count")) < 0.45 * 3000
+
+
+@pytest.mark.parametrize("batches", [3, 30])
+def test_what_a_task_contracts_at_once_does_not_grow_with_the_edges(batches):
+    stream = [pa.record_batch({"node": range(70)})] * batches
+    sizes = [len(chunk) for chunk in chunks(stream, 100)]
+    assert max(sizes) == 100 and sum(sizes) == 70 * batches
 
 
 def _flood_fill(node_count, edges):
@@ -129,7 +179,7 @@ def test_components_span_tasks(spark, shape):
     edges = _graphs()[shape]
     links = local_frame(spark, edges, "source bigint, target bigint")
     found = defaultdict(list)
-    for row in with_component(spark.range(300).toDF("node"), links, partitions=3).collect():
+    for row in with_component(spark.range(300).toDF("node"), links, chunk_rows=100).collect():
         found[row.component].append(row.node)
     assert sum(map(len, found.values())) == 300
     assert set(map(frozenset, found.values())) == _flood_fill(300, edges)

@@ -8,7 +8,7 @@ import pytest
 
 from milepost.errors import IncompleteTableError, LayoutError
 from milepost.operators.registry import vehicle_versions
-from milepost.operators.safety import daily_safety
+from milepost.operators.safety import daily_safety, vehicle_day_totals
 from milepost.operators.silver import silver_events
 from milepost.operators.star import DIMENSIONS, VEHICLE, drive_events
 from milepost.plans import incremental, registry
@@ -18,6 +18,7 @@ from milepost.sources.bronze import read_bronze
 from milepost.sources.daily_table import DailyTable
 from milepost.sources.files import Location
 from milepost.sources.report import QualityFailure
+from milepost.sources.tables import rebuilding
 from tests.odd_tables import odd_delivery
 from tests.support import DAY, PowerCut, assert_same_rows, column, data_files, event, frame, records
 
@@ -26,6 +27,10 @@ def _rewritten_days(before, after):
     return sorted({int(file.split("/")[0][-2:]) - 10 for file in before ^ after})
 
 
+def _daily_safety(silver):
+    return daily_safety(vehicle_day_totals(drive_events(silver)))
+
+
 def _stored_daily_safety(spark, gold):
     return spark.read.parquet(f"{gold}/{incremental.DAILY_SAFETY_TABLE}")
 
@@ -50,7 +55,7 @@ def test_deliveries_add_up_to_a_full_rebuild(spark, folder):
     assert read_bronze(spark, layers.bronze).count() == len(first + second)
     assert_same_rows(read_silver(spark, layers.silver), silver)
     assert_same_rows(fact, drive_events(silver).select(*fact.columns))
-    assert_same_rows(_stored_daily_safety(spark, layers.gold), daily_safety(drive_events(silver)))
+    assert_same_rows(_stored_daily_safety(spark, layers.gold), _daily_safety(silver))
     assert all(row in records(star.dimensions[VEHICLE]) for row in first_vehicles)
 
 
@@ -79,7 +84,7 @@ def test_only_affected_days_are_rewritten(spark, folder, late, silver_days, rest
 
     assert _rewritten_days(silver_files, data_files(layers.silver)) == silver_days
     assert _rewritten_days(daily_files, data_files(daily)) == restated_days
-    rebuilt = daily_safety(drive_events(silver_events(frame(spark, [*stored, late]))))
+    rebuilt = _daily_safety(silver_events(frame(spark, [*stored, late])))
     assert_same_rows(_stored_daily_safety(spark, layers.gold), rebuilt)
 
 
@@ -121,6 +126,32 @@ def test_new_events_leave_stored_files_alone(spark, folder):
     assert column(read_silver(spark, folder), "event_id") == [1, 2]
 
 
+def test_a_resend_rewrites_one_file_and_restates_one_vehicle(spark, folder):
+    for number in range(3):
+        pair = [event(number + offset, 100 + offset, f"VH_{number}") for offset in (0, 10)]
+        incremental.merge_delivery(frame(spark, pair), folder, f"delivery {number}")
+    stored = data_files(folder)
+    holder = spark.read.parquet(folder).where("event_id = 1").select("_metadata.file_name").first()[0]
+    restated = []
+
+    def note(revision):
+        restated.extend(column(revision.events, "event_id"))
+
+    incremental.merge_delivery(frame(spark, [event(1, 50, "VH_1")]), folder, "resend", [note])
+    assert len(stored) == 3
+    assert [file.split("/")[-1] for file in stored - data_files(folder)] == [holder]
+    assert restated == [1, 11]
+
+
+def test_daily_safety_is_not_built_from_half_merged_silver(spark, folder):
+    layers = Warehouse(folder)
+    store_silver(frame(spark, [event(1, 0)]), layers.silver, by_date=True)
+    with pytest.raises(PowerCut), rebuilding(spark, layers.silver):
+        raise PowerCut
+    with pytest.raises(IncompleteTableError):
+        incremental.build_daily_safety(spark, layers.silver, layers.gold)
+
+
 def test_a_delivery_that_fails_the_gates_stays_in_bronze(spark, folder):
     with pytest.raises(QualityFailure, match="range"):
         incremental.apply_delivery(frame(spark, [event(1, 0, lat=0.0)]), folder, "bad")

@@ -115,7 +115,8 @@ def test_an_audit_reports_on_a_wrong_schema_and_records_the_run(spark, folder):
     stored = data_files(Warehouse(folder).silver)
     with pytest.raises(QualityFailure):
         run_audit(spark, folder, at(3600))
-    assert _reported(folder)["schema"]["observed"] == ["speed_mph: missing", "lat: wrong_type"]
+    problems = _reported(folder)["schema"]["observed"]
+    assert problems == ["speed_mph missing", "lat is string not double"]
     assert RunState(spark, Warehouse(folder).state).roster().count() == 20
     assert data_files(Warehouse(folder).silver) == stored
 
