@@ -124,7 +124,8 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 
 def _clips(spark: SparkSession, args: Namespace) -> None:
     """Cut replayable clips around the mined events."""
-    tables = publishing.cut_clips(spark, args.silver, args.gold, args.output, args.before, args.after)
+    folders = args.silver, args.gold, args.output
+    tables = publishing.cut_clips(spark, *folders, args.before, args.after)
     warehouse.row_counts(tables).show()
 
 
@@ -186,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command(_deliver, "input", "root", "name")
     deliver.add_argument("--no-gates", dest="gated", action="store_false", help="accept any values")
     command(_accept, "input", "root", "name")
-    command(_compact, "bronze").add_argument("--target-mib", type=int, default=128, help="file size")
+    compact = command(_compact, "bronze")
+    compact.add_argument("--target-mib", type=int, default=128, help="the size of file to aim at")
     command(_erase, "root", "vehicles")
     command(_recover, "silver", "output")
     clips = command(_clips, "silver", "gold", "output")

@@ -18,11 +18,12 @@ _FREQUENCY_SCALE = 2**40
 
 
 def _rhythm(counted: DataFrame, half_life_days: float) -> DataFrame:
-    """The `forecast` per `phase` of the day, from the `count` of every past `offset` with events."""
+    """The `forecast` per `phase` of the day, from the `count` of each past hour's `offset`."""
     day, seen, usual = F.floor(F.col("offset") / 24), F.zeroifnull("count"), F.col("usual")
     # Empty hours count as 0 for a week after any event. Without that limit, a single clock set to
     # the year 2000 would turn the decades since then into evidence of an idle fleet.
-    in_service = F.sequence(F.col("day") * 24, F.least((F.col("day") + WEEK_DAYS) * 24, F.lit(0)) - 1)
+    midnight = F.col("day") * 24
+    in_service = F.sequence(midnight, F.least(midnight + 24 * WEEK_DAYS, F.lit(0)) - 1)
     days = counted.select(day.alias("day")).distinct()
     hours = days.select(F.explode(in_service).alias("offset")).distinct()
 
@@ -56,7 +57,8 @@ def hourly_volume_forecast(
     """
     origin = int(as_utc(cutoff).timestamp()) // HOUR
     offset, phase = F.col("offset"), F.pmod("offset", F.lit(24)).alias("phase")
-    counted = materialize(silver.groupBy((period_index("ts", HOUR) - origin).alias("offset")).count())
+    by_hour = silver.groupBy((period_index("ts", HOUR) - origin).alias("offset"))
+    counted = materialize(by_hour.count())
     last_week = counted.where(offset.between(-24 * WEEK_DAYS, -1)).groupBy(phase)
     return (
         silver.sparkSession.range(horizon_hours)

@@ -34,7 +34,7 @@ def vehicle_tallies(
 def summarize_tallies(
     tallies: DataFrame, run_ts: Column, *groups: str, totals: Sequence[str] = ()
 ) -> DataFrame:
-    """History rows from `vehicle_tallies`, one per group or one in all, with the sums of `totals`."""
+    """History rows from `vehicle_tallies`, per group or one in all, with the sums of `totals`."""
 
     def share(count: str) -> Column:
         return F.try_divide(F.sum(count), F.sum("events"))

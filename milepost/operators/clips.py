@@ -23,7 +23,9 @@ def clip_spans(triggers: DataFrame, before: float, after: float) -> DataFrame:
     # Triggers within one clip length of each other always merge, so they are counted beforehand.
     stretch = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(lead + trail + 1))
     bursts = triggers.groupBy("vehicle_id", stretch).agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("clip_triggers")
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("clip_triggers"),
     )
     merged = timeline.merge_spans(bursts, (lead + trail) / MICROS, ["clip_triggers"], "clip_number")
     ends = {

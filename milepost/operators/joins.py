@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
+from pyspark.sql import types as T
 
 from milepost.functions.names import named, unused_name
 from milepost.functions.predicates import all_of, any_of
@@ -20,9 +20,6 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # Parts of a hot key fall on tasks at random, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 32
 
-# Floats are not hashed, because a sum may differ in its last bit between two evaluations.
-_EXACT_TYPES = (IntegralType, StringType, BinaryType, TimestampType, DateType)
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames; a column that a frame lacks is null."""
@@ -40,6 +37,13 @@ def _is_small(table: DataFrame, limit_bytes: int) -> bool:
     return bool(files) and all(total <= limit_bytes for total in accumulate(sizes))
 
 
+def _is_exact(kind: T.DataType) -> bool:
+    """Floats are not, because a sum may differ in its last bit between two evaluations."""
+    if isinstance(kind, T.StructType):
+        return all(_is_exact(field.dataType) for field in kind)
+    return isinstance(kind, (T.IntegralType, T.StringType, T.BinaryType, T.DatetimeType))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -49,7 +53,7 @@ def salted_join(
     just the parts in which its key occurs. `rows` is read twice, so it should be cheap to read.
     """
     salt = unused_name("salt", rows, table)
-    exact = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    exact = [named(field.name) for field in rows.schema if _is_exact(field.dataType)]
     parts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     spread = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(0), *exact), F.lit(parts)))
     copies = spread.select(*on, salt).distinct().join(table, list(on))
@@ -94,8 +98,9 @@ def covering_ranges(rows: DataFrame, column: str, ranges: int = 32) -> Column:
     Parquet can evaluate it on its statistics and skip what lies between the ranges, so a stray
     value far from the others costs the row groups around it, and not all those up to it.
     """
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    values = rows.select((F.unix_micros(column) if is_time else F.col(column)).alias("value")).dropna()
+    is_time = isinstance(rows.schema[column].dataType, T.TimestampType)
+    number = F.unix_micros(column) if is_time else F.col(column)
+    values = rows.select(number.alias("value")).dropna()
     low, high = (float(end or 0) for end in values.agg(F.min("value"), F.max("value")).first())
     bucket = F.least(F.floor((F.col("value") - low) * ranges / (high - low + 1)), F.lit(ranges - 1))
     extents = values.groupBy(bucket).agg(F.min("value"), F.max("value")).collect()

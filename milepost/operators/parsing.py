@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, TimestampNTZType
 from milepost.errors import LayoutError
 from milepost.functions.predicates import any_of, is_true, names_that_hold
 from milepost.functions.text import parse, parse_padded
-from milepost.schemas import BIGINT, BOOLEAN, DOUBLE, EVENT, EVENT_FIELDS, STRING, TIMESTAMP, record
+from milepost.schemas import BOOLEAN, EVENT, EVENT_FIELDS, STRING, TIMESTAMP, record
 
 ACCEPTED, BAD_FIELD, MALFORMED = "accepted", "bad_field", "malformed"
 

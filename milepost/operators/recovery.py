@@ -16,7 +16,8 @@ from milepost.schemas import EVENT_FIELDS
 
 def _interpolated(coordinate: str) -> Column:
     first, last = F.col("fix_before"), F.col("fix_after")
-    share = F.try_divide(seconds_between(first["ts"], "ts"), seconds_between(first["ts"], last["ts"]))
+    elapsed, gap = (seconds_between(first["ts"], until) for until in ("ts", last["ts"]))
+    share = F.try_divide(elapsed, gap)
     return first[coordinate] + (last[coordinate] - first[coordinate]) * F.zeroifnull(share)
 
 

@@ -129,7 +129,8 @@ def safety_cube(events: DataFrame) -> DataFrame:
 
 def vehicle_day_totals(events: DataFrame) -> DataFrame:
     """The totals of `drive_events` per vehicle, weather and UTC `date`."""
-    return events.groupBy("vehicle_id", "weather", utc_date("ts").alias("date")).agg(*event_totals())
+    days = events.groupBy("vehicle_id", "weather", utc_date("ts").alias("date"))
+    return days.agg(*event_totals())
 
 
 def daily_safety(totals: DataFrame) -> DataFrame:

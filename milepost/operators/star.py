@@ -54,7 +54,7 @@ class Dimension:
     attributes: Callable[[DataFrame], DataFrame] = lambda members: members
 
     def describe(self, members: DataFrame) -> DataFrame:
-        """The table's columns for distinct members under silver's names, with a key if they have one."""
+        """The table's columns for distinct members under silver's names, keyed or not."""
         renamed = members.withColumnsRenamed({old: new for new, old in self.natural_key.items()})
         described = self.attributes(renamed)
         return described.select([name for name in self.schema.names if name in described.columns])
@@ -77,7 +77,8 @@ class Dimension:
     def restated(self, table: DataFrame, silver: DataFrame) -> DataFrame:
         """The dimension of `silver`, in which members that `table` knows keep their keys."""
         member = F.struct(*self.natural_key).alias("member")
-        known = self.members(silver).select(member, "*").join(table.select(member, self.key), "member")
+        keys = table.select(member, self.key)
+        known = self.members(silver).select(member, "*").join(keys, "member")
         return known.select(self.schema.names).unionByName(self.additions(table, silver))
 
     def current_keys(self, table: DataFrame) -> DataFrame:

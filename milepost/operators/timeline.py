@@ -46,7 +46,9 @@ def sliced(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     return on_track.withColumn(SLICE, period_index("ts", slice_seconds))
 
 
-def _crowded_slices(events: DataFrame, crowded_events: int, order: Sequence[str]) -> DataFrame | None:
+def _crowded_slices(
+    events: DataFrame, crowded_events: int, order: Sequence[str]
+) -> DataFrame | None:
     """All slices of `sliced` events that are too full for one task, if there are any.
 
     Crowding is estimated from a small share of the events, and only in inputs large enough for it.
@@ -241,12 +243,9 @@ def with_running(
         .select(*piece, *beyond)
     )
     within = {name: running(name, value, piece, order) for name, (_, value) in measures.items()}
-    return (
-        events.withColumns(within)
-        .join(handover, piece, "left")
-        .withColumns({n: _combined(combine, n, f"_beyond_{n}") for n, (combine, _) in measures.items()})
-        .select(*events.columns, *measures)
-    )
+    whole = {name: _combined(measures[name][0], name, f"_beyond_{name}") for name in measures}
+    linked = events.withColumns(within).join(handover, piece, "left")
+    return linked.withColumns(whole).select(*events.columns, *measures)
 
 
 def _as_of(
@@ -258,7 +257,8 @@ def _as_of(
     order = [name for name in ("ts", "_is_event", "event_id") if name in both.columns]
     before, after = ({}, {value: (F.min, "_mark")}) if forward else ({value: (F.max, "_mark")}, {})
     track = tracks(both, crowded_events=crowded_events, order=order)
-    return with_running(track, before, after, order).where("_is_event").select(*events.columns, value)
+    carried = with_running(track, before, after, order)
+    return carried.where("_is_event").select(*events.columns, value)
 
 
 def with_latest(

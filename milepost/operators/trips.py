@@ -154,7 +154,8 @@ def _lead_ups(
     )
 
     def half(name: str) -> Column:
-        return F.when(F.col("blocks_back") == 0, F.col(f"head_{name}")).otherwise(F.col(f"tail_{name}"))
+        own_block = F.col("blocks_back") == 0
+        return F.when(own_block, F.col(f"head_{name}")).otherwise(F.col(f"tail_{name}"))
 
     blocks = track.withColumn("block", period_index("ts", seconds))
     return (

@@ -75,7 +75,7 @@ def _best_effort_events(silver: DataFrame) -> DataFrame:
 def profile_run(
     silver: DataFrame, as_of: datetime, signals: Sequence[Signal] = SIGNALS
 ) -> RunProfile:
-    """Summarize a run's events, and count the offenders of the null and range gates, in one pass."""
+    """Summarize a run's events, and count their nulls and values out of range, in one pass."""
     as_of = as_utc(as_of)
     ranges = [count.alias(f"range_{name}") for name, count in gates.range_counts(signals).items()]
     tallies = materialize(vehicle_tallies(_best_effort_events(silver), also=ranges))
@@ -83,7 +83,7 @@ def profile_run(
     fields = {gates.NULL: REQUIRED_FIELDS, gates.RANGE: [signal.name for signal in signals]}
     counts = [f"{gate}_{field}" for gate in fields for field in fields[gate]]
     totals = summarize_tallies(tallies, instant(as_of), totals=counts).drop("run_ts").first()
-    offenders = {gate: {field: totals[f"{gate}_{field}"] for field in fields[gate]} for gate in fields}
+    offenders = {gate: {name: totals[f"{gate}_{name}"] for name in fields[gate]} for gate in fields}
     figures = {name: totals[name] for name in METRICS}
     summary = local_frame(silver.sparkSession, [(as_of, *figures.values())], RUN_HISTORY)
     return RunProfile(as_of, figures, summary, vehicle_roster(tallies), offenders)
@@ -128,7 +128,7 @@ def silver_gates(silver: DataFrame, signals: Sequence[Signal] = SIGNALS) -> list
 def inspect_silver(
     silver: DataFrame, as_of: datetime, signals: Sequence[Signal] = SIGNALS
 ) -> tuple[list[CheckResult], RunProfile]:
-    """`silver_gates` and `profile_run` together: one pass over the events and one over their ids."""
+    """`silver_gates` and `profile_run` together: one pass over the events and one over the ids."""
     found = concurrently(
         silver.sparkSession,
         {

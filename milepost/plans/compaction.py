@@ -23,7 +23,8 @@ _ATTEMPTS = 4
 
 def file_sizes(spark: SparkSession, bronze: str) -> dict[str, list[int]]:
     """The bytes of each data file, by the name of its date folder."""
-    folders = {name: Location(spark, bronze) / name for name in Location(spark, bronze).data_names()}
+    table = Location(spark, bronze)
+    folders = {name: table / name for name in table.data_names()}
     return {name: [(f / file).size() for file in f.data_names()] for name, f in folders.items()}
 
 
@@ -60,9 +61,9 @@ def compact_bronze(spark: SparkSession, bronze: str, target_bytes: int = TARGET_
     half of it. Old files are overwritten only once the new ones have been verified, and the
     receipts of earlier deliveries stay. After an interruption, call this again.
     """
-    replacement = Replacement(spark, bronze)
+    replacement, table = Replacement(spark, bronze), Location(spark, bronze)
     rewrites = {
-        name: partial(_stage_date, replacement, Location(spark, bronze) / name, sum(sizes), target_bytes)
+        name: partial(_stage_date, replacement, table / name, sum(sizes), target_bytes)
         for name, sizes in file_sizes(spark, bronze).items()
         if not _is_compact(sizes, target_bytes)
     }

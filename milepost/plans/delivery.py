@@ -72,7 +72,9 @@ class _Delivery:
         spark, gold = self.spark, self.warehouse.gold
 
         def members() -> dict[str, int]:
-            return _counts({d.name: read_appended(spark, f"{gold}/{d.name}", d.schema) for d in DIMENSIONS})
+            return _counts(
+                {d.name: read_appended(spark, f"{gold}/{d.name}", d.schema) for d in DIMENSIONS}
+            )
 
         before = members()
         repair_fact(revision, gold)
@@ -111,7 +113,7 @@ def accept_delivery(feed: DataFrame, root: str, name: str) -> QualityReport:
         return delivery.report([], accepted=True)
 
     checks = []
-    # Once a delivery has passed the gates it is carried through, for the tables may already hold it.
+    # A delivery that has passed the gates is carried through, for the tables may already hold it.
     if (begun := (receipts / "latest").read_text()) != label:
         if begun and not (receipts / begun).exists():
             raise IncompleteTableError(f"{begun} was interrupted; offer it again first")

@@ -15,11 +15,18 @@ from milepost.operators.joins import lookup, stack, stack_labelled
 from milepost.operators.safety import daily_safety, vehicle_day_totals
 from milepost.operators.scenarios import ranked_lists
 from milepost.operators.silver import silver_events, with_date
-from milepost.operators.star import FACT_TABLE, VEHICLE, WEATHER, Dimension, Star, fact_drive_events
+from milepost.operators.star import (
+    DIMENSIONS,
+    FACT_TABLE,
+    VEHICLE,
+    WEATHER,
+    Dimension,
+    Star,
+    fact_drive_events,
+)
 from milepost.plans.incremental import DAILY_SAFETY_TABLE, VEHICLE_DAYS_TABLE
 from milepost.plans.publishing import METRIC_TABLE, build_dashboard, ordered_metric
 from milepost.plans.warehouse import Warehouse, is_outdated, read_silver, read_star
-from milepost.schemas import BIGINT, STRING
 from milepost.session import concurrently
 from milepost.sources.bronze import read_bronze
 from milepost.sources.daily_table import distinct_dates, on_dates
@@ -37,10 +44,11 @@ class _Erased:
     events: DataFrame
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
-        for name, kind, keys in (("vehicle_id", STRING, self.vehicles), ("event_id", BIGINT, self.events)):
-            value = F.col(name) if name in rows.columns else F.lit(None)
+        for keys in (self.vehicles, self.events):
+            name, kind = keys.dtypes[0]
+            value = (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind)
             hits = keys.toDF(f"_{name}").withColumn(f"_listed_{name}", F.lit(True))
-            rows = lookup(rows.withColumn(f"_{name}", value.try_cast(kind)), hits, [f"_{name}"], "left")
+            rows = lookup(rows.withColumn(f"_{name}", value), hits, [f"_{name}"], "left")
         return rows.withColumn("_erased", F.coalesce("_listed_vehicle_id", "_listed_event_id"))
 
     def among(self, rows: DataFrame) -> DataFrame:
@@ -66,7 +74,9 @@ def _tables_under(folder: Location) -> Iterator[str]:
             yield from _tables_under(folder / name)
 
 
-def _holders(spark: SparkSession, warehouse: Warehouse, erased: _Erased, skip: set[str]) -> list[str]:
+def _holders(
+    spark: SparkSession, warehouse: Warehouse, erased: _Erased, skip: set[str]
+) -> list[str]:
     """The tables under the root that hold erased rows. Rosters hold nothing but ids, and may."""
     paths = [
         path
@@ -79,7 +89,19 @@ def _holders(spark: SparkSession, warehouse: Warehouse, erased: _Erased, skip: s
         for path, rows in tables.items()
         if {"vehicle_id", "event_id"} & set(rows.columns)
     }
-    return sorted(row.path for row in stack_labelled(found, "path").distinct().collect()) if found else []
+    holding = stack_labelled(found, "path").distinct().collect() if found else []
+    return sorted(row.path for row in holding)
+
+
+def _stage_bronze(replacement: Replacement, path: str, bronze: DataFrame, erased: _Erased) -> bool:
+    """Stage the date folders that hold erased rows, and say whether there are any."""
+    kept = erased.remove_from(bronze)
+    folders = {
+        f"{path}/date={day or NULL_PARTITION}": kept.where(on_dates([day])).drop("date")
+        for day in distinct_dates(erased.among(bronze))
+    }
+    replacement.stage_all(folders)
+    return bool(folders)
 
 
 def _stage_events(replacement: Replacement, path: str, events: DataFrame) -> DataFrame:
@@ -105,7 +127,7 @@ def _stage_star(
         members = dimension.restated(old.dimensions[dimension], silver)
         return replacement.stage(f"{warehouse.gold}/{dimension.name}", members)
 
-    dimensions = concurrently(spark, {each: partial(stage_dimension, each) for each in old.dimensions})
+    dimensions = concurrently(spark, {each: partial(stage_dimension, each) for each in DIMENSIONS})
     changed = stack([erased.among(old_silver), silver.where(no_id)])
     touched = stored(changed.select("vehicle_id").distinct(), scratch)
     untouched = lookup(old.with_members(VEHICLE), touched, ["vehicle_id"], "left_anti")
@@ -148,13 +170,11 @@ def erase_vehicles(root: str, vehicles: DataFrame) -> None:
         events = lookup(bronze, listed, ["vehicle_id"], "left_semi").select("event_id").distinct()
         erased = _Erased(listed, stored(events, scratch))
 
-        if dates := distinct_dates(erased.among(bronze)):
-            kept = erased.remove_from(bronze)
-            folders = {day: f"{warehouse.bronze}/date={day or NULL_PARTITION}" for day in dates}
-            replacement.stage_all({folders[d]: kept.where(on_dates([d])).drop("date") for d in dates})
-            _stage_results(replacement, warehouse, _stage_star(replacement, warehouse, erased, scratch))
-        others = _holders(spark, warehouse, erased, skip={warehouse.bronze, *replacement.targets})
-        replacement.stage_all({path: erased.remove_from(spark.read.parquet(path)) for path in others})
+        if _stage_bronze(replacement, warehouse.bronze, bronze, erased):
+            star = _stage_star(replacement, warehouse, erased, scratch)
+            _stage_results(replacement, warehouse, star)
+        for path in _holders(spark, warehouse, erased, {warehouse.bronze, *replacement.targets}):
+            replacement.stage(path, erased.remove_from(spark.read.parquet(path)))
         replacement.commit(guarded=[warehouse.gold])
 
         if Location(spark, warehouse.dashboard).exists():

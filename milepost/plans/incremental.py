@@ -82,7 +82,8 @@ class Revision:
         before a day, unless that event is restated too.
         """
         changed = self.changes.select(*_VEHICLE_DAY, F.col("ts").alias("changed_ts")).dropna()
-        ends = _day_ends(self.silver).read().join(changed.select("vehicle_id").distinct(), "vehicle_id")
+        vehicles = changed.select("vehicle_id").distinct()
+        ends = _day_ends(self.silver).read().join(vehicles, "vehicle_id")
         days = Window.partitionBy("vehicle_id").orderBy("date")
         moved = present("changed_ts") & ~is_true(F.col("changed_ts") < F.col("last_ts"))
         active = F.when(present("last_ts"), F.struct("last_ts", "restated"))
@@ -115,7 +116,7 @@ class Revision:
         return drive_events(stack([self.affected(self.silver.read(self.dates)).drop(LOT), anchors]))
 
     def restate(self, path: str, rows: DataFrame) -> MergeTable:
-        """In a table kept per vehicle and date, replace the `vehicle_days` by `rows` of `events`."""
+        """In a table kept per vehicle and date, replace the `vehicle_days` by `rows`."""
         table = MergeTable(self.silver.spark, path, rows.drop("date").schema)
 
         def find_changes() -> DataFrame:
@@ -158,7 +159,8 @@ def merge_delivery(
             for update in derived:
                 update(revision)
 
-        table.upsert(delivery, ["event_id"], partial(silver_changes, table, feed, scratch), follow_up)
+        find_changes = partial(silver_changes, table, feed, scratch)
+        table.upsert(delivery, ["event_id"], find_changes, follow_up)
 
 
 def log_event_changes(revision: Revision, path: str) -> None:
@@ -223,12 +225,14 @@ def repair_fact(revision: Revision, gold: str) -> None:
     dimensions, events = found["dimensions"], found["events"]
 
     def find_changes() -> DataFrame:
-        old = revision.affected(VEHICLE.attach_member(fact.read(revision.dates), dimensions[VEHICLE]))
+        on_those_dates = VEHICLE.attach_member(fact.read(revision.dates), dimensions[VEHICLE])
+        old = revision.affected(on_those_dates)
         entries = mileage_changes(old, events).withColumn("delivery", F.lit(revision.delivery))
         # The log is written here, while the old rows are still there to compare with.
         append_once(entries, f"{gold}/{MILEAGE_CHANGES_TABLE}", revision.delivery)
         new = with_date(keyed_fact(events, dimensions))
-        return changes_between(without_keys(old, new, FACT.names), without_keys(new, old, FACT.names))
+        outdated, fresh = without_keys(old, new, FACT.names), without_keys(new, old, FACT.names)
+        return changes_between(outdated, fresh)
 
     fact.upsert(revision.delivery, ["event_id"], find_changes)
 

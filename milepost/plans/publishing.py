@@ -48,7 +48,8 @@ def cut_clips(
         raise IncompleteTableError(f"{gold} is older than silver; build it first")
     triggers = scenarios.scenario_flags(read_star(spark, gold).with_members(WEATHER, VEHICLE))
     spans = clips.clip_spans(triggers, before, after)
-    events = write_table(clips.clip_events(read_silver(spark, silver), spans), f"{output}/clip_events")
+    events = clips.clip_events(read_silver(spark, silver), spans)
+    events = write_table(events, f"{output}/clip_events")
     index = write_table(clips.clip_index(events), f"{output}/clip_index")
     return {"clip_events": events, "clip_index": index}
 

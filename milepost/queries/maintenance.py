@@ -48,13 +48,17 @@ def _stock(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     }
     keys = {dimension.name: dimension.key for dimension in DIMENSIONS}
     # A column that a table does not have reads as null.
-    measures = record(miles_segment=DOUBLE, total_miles=DOUBLE, slice_dimension=STRING, slice_value=STRING)
+    measures = record(
+        miles_segment=DOUBLE, total_miles=DOUBLE, slice_dimension=STRING, slice_value=STRING
+    )
     miles = F.coalesce("miles_segment", F.when(is_slice(*OVERALL), F.col("total_miles")))
 
     def summary(name: str) -> DataFrame:
         key = keys.get(name, "no_key")
         return read_appended(spark, paths[name], record(measures, **{key: BIGINT})).agg(
-            F.count("*").alias("row_count"), F.sum(miles).alias("miles"), F.sum(key).alias("key_sum")
+            F.count("*").alias("row_count"),
+            F.sum(miles).alias("miles"),
+            F.sum(key).alias("key_sum"),
         )
 
     return materialize(stack_labelled({name: summary(name) for name in paths}, "table_name"))
@@ -117,11 +121,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             (_folder_date(name), len(before[name]), len(sizes), sum(sizes), max(sizes))
             for name, sizes in file_sizes(spark, warehouse.bronze).items()
         ]
+        deliveries = F.count_distinct(F.struct("day")).alias("deliveries")
+        rows = F.count("*").alias("row_count")
+        events = F.count_distinct("event_id").alias("distinct_events")
         figures = [
-            with_date(arrivals).groupBy("date").agg(F.count_distinct(F.struct("day")).alias("deliveries")),
-            read_appended(spark, warehouse.bronze, BRONZE)
-            .groupBy("date")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_events")),
+            with_date(arrivals).groupBy("date").agg(deliveries),
+            read_appended(spark, warehouse.bronze, BRONZE).groupBy("date").agg(rows, events),
             local_frame(
                 spark,
                 files,

@@ -1,7 +1,8 @@
 -- Trip events with null coordinates interpolated, and null weather taken from the nearest event.
 WITH sources AS (
     SELECT *,
-           if(abs(lat) <= 90 AND abs(lon) <= 180, {us: epoch_us(ts), lat: lat, lon: lon}, NULL) AS fix
+           if(abs(lat) <= 90 AND abs(lon) <= 180, {us: epoch_us(ts), lat: lat, lon: lon}, NULL)
+               AS fix
     FROM ${trip_events}
 ), guesses AS (
     SELECT *,

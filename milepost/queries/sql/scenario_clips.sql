@@ -11,13 +11,15 @@ WITH triggers AS (
            max(ts) + INTERVAL 30 SECONDS AS clip_end,
            count(*) AS clip_triggers
     FROM (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY vehicle_id ORDER BY step) AS clip_number
+        SELECT *,
+               count(*) FILTER (opens) OVER (PARTITION BY vehicle_id ORDER BY step) AS clip_number
         FROM triggers
     )
     GROUP BY vehicle_id, clip_number
 )
 SELECT e.*, clip_number, clip_start, clip_end, clip_triggers,
-       row_number() OVER (PARTITION BY e.vehicle_id, clip_number ORDER BY e.ts, e.event_id) AS frame,
+       row_number() OVER (PARTITION BY e.vehicle_id, clip_number ORDER BY e.ts, e.event_id)
+           AS frame,
        t.step IS NOT NULL AS is_trigger
 FROM ${dedup_events} e
 JOIN clips c ON c.vehicle_id = e.vehicle_id AND e.ts BETWEEN clip_start AND clip_end

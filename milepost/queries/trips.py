@@ -9,7 +9,13 @@ from milepost.models.unusual_trips import unusual_trips
 from milepost.operators import trips
 from milepost.plans.intake import recover_events
 from milepost.plans.warehouse import store_silver
-from milepost.queries.inputs import kept_warehouse, silver, stored_silver, table, temporary_warehouse
+from milepost.queries.inputs import (
+    kept_warehouse,
+    silver,
+    stored_silver,
+    table,
+    temporary_warehouse,
+)
 
 _DRIVING = ("speed_mph", "autopilot_engaged", "disengagement")
 
@@ -47,5 +53,5 @@ def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip ranked by how unusually it was driven, with the health of its sensors beside that."""
+    """Every trip ranked by how unusually it was driven, with a separate score for its sensors."""
     return unusual_trips(stored_silver(spark, data_dir))

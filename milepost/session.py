@@ -64,7 +64,8 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, which nothing that runs in `spark` will see."""
     child = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    conf = spark.conf
+    inherited = {key: value for key, value in conf.getAll.items() if conf.isModifiable(key)}
     for key, value in {**inherited, **settings}.items():
         child.conf.set(key, value)
     return child

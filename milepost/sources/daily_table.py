@@ -69,7 +69,9 @@ class DailyTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*sorted(folders))
 
-    def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], folders: Sequence[str]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, partition_by: Sequence[str], folders: Sequence[str]
+    ) -> None:
         """Make `rows` the whole content of the partition folders that they may fall into."""
         if not folders:
             return

@@ -80,7 +80,8 @@ class Replacement:
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`stage` several folders side by side."""
-        concurrently(self._spark, {at: partial(self.stage, at, rows) for at, rows in tables.items()})
+        writes = {target: partial(self.stage, target, rows) for target, rows in tables.items()}
+        concurrently(self._spark, writes)
 
     @property
     def targets(self) -> list[str]:

@@ -70,7 +70,8 @@ class RunState:
 
     def _recorded_runs(self) -> list[str]:
         def is_recorded(run: str) -> bool:
-            halves = ((table / f"{run}/{SUCCESS}").exists() for table in (self._history, self._rosters))
+            tables = self._history, self._rosters
+            halves = ((table / f"{run}/{SUCCESS}").exists() for table in tables)
             return (self._history / f"{run}/{_RECORDED}").exists() or all(halves)
 
         return [run for run in self._history.data_names() if run != _IMPORTED and is_recorded(run)]

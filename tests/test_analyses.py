@@ -7,7 +7,6 @@ from milepost.models.attribution import adjusted_vehicle_rates, drift_attributio
 from milepost.operators import audits, dashboard, hotspots, safety, trips
 from milepost.operators.registry import vehicle_versions
 from milepost.operators.silver import silver_events
-from milepost.operators.star import drive_events
 from milepost.schemas import VEHICLE_UPDATE
 from milepost.session import local_frame
 from tests.support import DAY, INF, NAN, at, column, event, frame, records

@@ -125,9 +125,12 @@ def test_a_shared_id_with_a_stopped_clock_is_split(spread_spark, odd_tables):
     _assert_linked_like_one_window(split)
 
 
-@pytest.mark.parametrize("name", ["disengagement_context", "recover_lost_events", "safety_by_firmware"])
+@pytest.mark.parametrize(
+    "name", ["disengagement_context", "recover_lost_events", "safety_by_firmware"]
+)
 def test_results_are_the_same_when_slices_are_crowded(spread_spark, odd_tables, name):
-    events, updates = silver(spread_spark, odd_tables), table(spread_spark, odd_tables, "vehicle_updates")
+    events = silver(spread_spark, odd_tables)
+    updates = table(spread_spark, odd_tables, "vehicle_updates")
     found = {
         "disengagement_context": lambda: disengagement_context(events, crowded_events=5),
         "recover_lost_events": lambda: fill_from_trips(events, crowded_events=5),
@@ -143,7 +146,8 @@ def test_an_as_of_join_spreads_one_crowded_slice_of_distinct_moments(spread_spar
     events = spread_spark.range(3000).selectExpr("id AS event_id", "'shared' AS vehicle_id", moment)
     marks = events.where("event_id % 1000 = 999").withColumn("next_id", F.col("event_id"))
     joined = with_next(events, marks, "next_id", crowded_events=100)
-    assert column(joined, "next_id", "event_id") == [999] * 999 + [1999] * 1000 + [2999] * 1000 + [None]
+    expected = [999] * 999 + [1999] * 1000 + [2999] * 1000 + [None]
+    assert column(joined, "next_id", "event_id") == expected
     split = tracks(events, crowded_events=100).groupBy(*SLICE_KEY).count()
     assert max(column(split, "count")) < 0.45 * 3000
 

@@ -64,7 +64,8 @@ def test_the_cube_has_sixteen_groupings(run):
     columns = "model weather time_of_day mode total_miles miles_per_disengagement"
     found = run("safety_cube", columns, events)
     assert len(found) == 8 + 8 * 2
-    assert [row[3:] for row in found[:3]] == [(None, 3, 1), ("autopilot", 1, 1), ("manual", 2, None)]
+    by_mode = [row[3:] for row in found[:3]]
+    assert by_mode == [(None, 3, 1), ("autopilot", 1, 1), ("manual", 2, None)]
     assert found[-1][:3] == ("Model 3", "clear", "night")
 
 

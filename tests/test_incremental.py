@@ -131,7 +131,8 @@ def test_a_resend_rewrites_one_file_and_restates_one_vehicle(spark, folder):
         pair = [event(number + offset, 100 + offset, f"VH_{number}") for offset in (0, 10)]
         incremental.merge_delivery(frame(spark, pair), folder, f"delivery {number}")
     stored = data_files(folder)
-    holder = spark.read.parquet(folder).where("event_id = 1").select("_metadata.file_name").first()[0]
+    resent = spark.read.parquet(folder).where("event_id = 1")
+    (holder,) = resent.select("_metadata.file_name").first()
     restated = []
 
     def note(revision):

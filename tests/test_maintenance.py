@@ -38,7 +38,10 @@ def _cut_after_clearing(_rows, path, *_layout):
 
 
 def test_compaction_survives_a_stop_and_keeps_receipts(spark, folder, monkeypatch):
-    deliveries = {"a": [event(1, 0), event(2, DAY), event(3, None)], "b": [event(1, 0), event(4, None)]}
+    deliveries = {
+        "a": [event(1, 0), event(2, DAY), event(3, None)],
+        "b": [event(1, 0), event(4, None)],
+    }
     for name, rows in deliveries.items():
         append_bronze(frame(spark, rows), folder, name)
     rows, files = records(read_bronze(spark, folder)), data_files(folder)
@@ -57,9 +60,8 @@ def test_compaction_survives_a_stop_and_keeps_receipts(spark, folder, monkeypatc
     assert_same_rows(read_bronze(spark, folder), rows)
 
 
-def test_compaction_splits_large_files_and_refuses_to_lose_rows(spark, small_tables, folder, monkeypatch):
-    feed = table(spark, small_tables)
-    write_bronze(feed.withColumn("ts", feed.ts.cast("date").cast("timestamp")).where("day(ts) = 5"), folder)
+def test_compaction_splits_large_files_and_loses_no_row(spark, small_tables, folder, monkeypatch):
+    write_bronze(table(spark, small_tables).where("day(ts) = 5"), folder)
     ((size,),) = file_sizes(spark, folder).values()
     target, files, write = size * 2 // 5, data_files(folder), replacement.write_files
 
@@ -94,7 +96,8 @@ def test_accepted_deliveries_add_up_to_a_rebuild(spark, small_tables):
     for name in problems:
         source = "both_deliveries" if name == "telemetry_delta" else "source"
         expected = sql(small_tables, f"FROM ${{table_stock of {source}}}")
-        own = [{n: row[n] for n in expected.column_names} for row in found if row["delivery"] == name]
+        columns = expected.column_names
+        own = [{n: row[n] for n in columns} for row in found if row["delivery"] == name]
         assert_same_rows(own, expected)
 
 

@@ -96,6 +96,8 @@ def test_analyses_stay_distributed_and_in_the_jvm(spread_spark, small_tables, pl
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast|Python", text)
 
 
-@pytest.mark.parametrize("name", ["trend_series", "safety_cube", "trip_sessions", "position_jump_audit"])
+@pytest.mark.parametrize(
+    "name", ["trend_series", "safety_cube", "trip_sessions", "position_jump_audit"]
+)
 def test_track_analyses_do_not_deduplicate_for_each_scan(spread_spark, small_tables, plan, name):
     assert "WindowGroupLimit" not in plan(all_queries()[name](spread_spark, small_tables))

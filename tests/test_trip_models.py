@@ -81,7 +81,8 @@ def test_erratic_driving_ranks_first_although_some_sensors_are_faulty(spark):
     assert None not in [row["anomaly_score"] for row in ranked]
 
     faulty = sorted(ranked, key=lambda row: -row["sensor_score"])[: len(sensors)]
-    assert {r["vehicle_id"]: r["sensor_trait"] for r in faulty} == {n: n.split()[0] for n in sensors}
+    diagnoses = {row["vehicle_id"]: row["sensor_trait"] for row in faulty}
+    assert diagnoses == {name: name.split()[0] for name in sensors}
 
 
 def test_every_odd_trip_is_ranked_once(spark, odd_tables):
