@@ -2,9 +2,9 @@
 
 A message has a `conv_id`, a `message_id` within that, the `parent_id` it answers, a `role`, a
 `text` and a `score`. Self-joins double the distance to a known ancestor until each message has
-reached its root, so a path of any length takes logarithmically many joins. That scores every path
-from a root to a leaf. The same jumps then spell out the paths that are chosen, and only those are
-joined with their texts.
+reached its root, so a path of any length takes logarithmically many joins. That lists and scores
+every path from a root to a leaf. The lists are kept short, and a chosen path that is longer is
+pieced together from several of them. Only chosen paths are joined with their texts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from milepost.operators.joins import salted_join, stack
 from milepost.operators.ordering import number_rows
 from milepost.sources.scratch import stored
 
+# Each message lists itself and its nearest ancestors, up to this power of two in all.
+_LISTED_POWER = 5
+
 
 def _node(message: str) -> Column:
     """A message's identity. Within a struct, a null `conv_id` matches itself."""
@@ -49,19 +52,28 @@ def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The `turns` and `total` score from each `node` up to its root, and the tables of jumps.
+    """From each `node` to its root: the `nearest` ids, `turns` and `total` score; and the jumps.
 
-    The k-th table holds the `ancestor` 2**k steps above each node that might have one.
+    The k-th table of jumps holds the `ancestor` 2**k steps above each node that might have one.
     """
-    climbing = nodes.selectExpr("node", "parent AS ancestor", "1L AS turns", "score AS total")
+    climbing = nodes.selectExpr(
+        "node",
+        "parent AS ancestor",
+        "array(node.message_id) AS nearest",
+        "1L AS turns",
+        "score AS total",
+    )
+    joined_lists = F.coalesce(F.concat("nearest", "more_nearest"), "nearest")
     arrived, jumps = [], []
     while True:
         jumps.append(climbing.select("node", "ancestor"))
-        above = stack([*arrived, climbing]).toDF("ancestor", "further", "more_turns", "more_total")
+        above = stack([*arrived, climbing])
+        above = above.toDF("ancestor", *(f"more_{name}" for name in above.columns[1:]))
         doubled = stored(
             salted_join(climbing, above, ["ancestor"], "left").select(
                 "node",
-                F.col("further").alias("ancestor"),
+                F.col("more_ancestor").alias("ancestor"),
+                F.slice(joined_lists, 1, 2**_LISTED_POWER).alias("nearest"),
                 (F.col("turns") + F.zeroifnull("more_turns")).alias("turns"),
                 (F.col("total") + F.zeroifnull("more_total")).alias("total"),
             )
@@ -69,10 +81,30 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         arrived.append(doubled.where("ancestor IS NULL"))
         climbing = doubled.where("ancestor IS NOT NULL")
         # While any message has a root left to reach, some arrive in each step. The rest are cycles.
-        if doubled.select(F.isnull("ancestor")).distinct().count() < 2:
+        before, still_climbing = doubled.agg(F.count("*"), F.count("ancestor")).first()
+        if still_climbing in (0, before):
             return stack(arrived), jumps
 
 
+def _spell_out(leaves: DataFrame, paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """One row per `node` on the leaves' paths, with its `position` from the root."""
+    stops = leaves.selectExpr("node", "branch", "score", "turns - 1 AS position", "nearest")
+    # Every distance from a leaf is a sum of distinct jumps, and the lists cover the short ones.
+    if long_jumps := range(_LISTED_POWER, len(jumps)):
+        stops = stored(stops.drop("nearest"))
+        for power in reversed(long_jumps):
+            above = stops.withColumn("position", F.col("position") - 2**power)
+            above = salted_join(above.where("position >= 0"), jumps[power], ["node"])
+            above = above.drop("node").withColumnRenamed("ancestor", "node")
+            stops = stored(stops.unionByName(above))
+        stops = salted_join(stops, paths.select("node", "nearest"), ["node"])
+
+    listed = F.posexplode("nearest").alias("steps_up", "message_id")
+    position = (F.col("position") - F.col("steps_up")).alias("position")
+    turns = stops.select("node.conv_id", "branch", "score", "position", listed)
+    return stored(turns.select(_node("message_id").alias("node"), "branch", "score", position))
+
+
 def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFrame:
     """The turns of each conversation's best root-to-leaf paths, or of all paths for None.
 
@@ -96,16 +128,8 @@ def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFra
     if per_conversation is not None:
         leaves = leaves.where(F.col("branch") <= per_conversation)
 
-    # Every distance from the leaf is a sum of distinct jumps. Long ones first keep the table small.
-    turns = leaves.selectExpr("node", "branch", "score", "turns - 1 AS position")
-    for power, jump in reversed(list(enumerate(jumps))):
-        turns = stored(turns)
-        earlier = turns.withColumn("position", F.col("position") - 2**power).where("position >= 0")
-        earlier = salted_join(earlier, jump, ["node"]).withColumn("node", F.col("ancestor"))
-        turns = turns.unionByName(earlier.drop("ancestor"))
-
     contents = _distinct_messages(messages, "role", "text").select("node", "role", "text")
-    return salted_join(stored(turns), contents, ["node"]).select(
+    return salted_join(_spell_out(leaves, paths, jumps), contents, ["node"]).select(
         "node.conv_id", "branch", "score", "position", "node.message_id", "role", "text"
     )
 

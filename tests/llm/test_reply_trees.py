@@ -25,7 +25,8 @@ def test_every_path_of_random_forests_is_found_and_ranked(spark):
     draw = random.Random(3)
     rows, expected = [], {}
     for conv in range(6):
-        parents = {n: draw.choice([None, *range(n), *[n - 1] * 30]) if n else None for n in range(25)}
+        parents = {n: draw.choice([None, *range(n), *[n - 1] * 30]) for n in range(1, 25)}
+        parents[0] = None
         scores = {n: float(draw.randrange(3)) for n in parents}
         rows += [(conv, n, parents[n], "user", "hi", scores[n]) for n in parents]
         paths = [[leaf] for leaf in parents.keys() - set(parents.values())]
@@ -94,11 +95,14 @@ def test_every_row_of_a_linear_conversation_is_a_turn(spark):
         (1, 5, "user", "a"),
         (1, 0, "system", None),
         (2, 0, "user", "alone"),
+        *((3, turn, "user", str(turn)) for turn in range(100)),
     ]
-    chats = format_paths(best_paths(chain_turns(with_clashing_columns(local_frame(spark, rows, TURN)))))
+    turns = with_clashing_columns(local_frame(spark, rows, TURN))
+    chats = format_paths(best_paths(chain_turns(turns)))
     assert {row["conv_id"]: ChatTemplate().parse(row["text"]) for row in records(chats)} == {
         1: [("system", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],
         2: [("user", "alone")],
+        3: [("user", str(turn)) for turn in range(100)],
     }
 
 
