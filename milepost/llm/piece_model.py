@@ -29,6 +29,7 @@ class PieceModel:
     pieces: list[tuple[str, float, int]]
     merges_pairs: bool
     byte_fallback: bool
+    character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: bytes
@@ -51,22 +52,19 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     """Read a BPE or unigram model; by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
 
     The file need not exist on executors. A model that would be encoded wrongly is refused: one with
-    a character map, user-defined or unused pieces, or spaces that are not marked in front of words.
+    user-defined or unused pieces, or spaces that are not marked in front of words.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     sections: dict[int, list[bytes]] = {_PIECE: [], _TRAINER: [], _NORMALISER: []}
     for number, content in _fields(file.read_bytes()):
         sections.setdefault(number, []).append(content)
     trainer, normaliser = (dict(_fields(b"".join(sections[n]))) for n in (_TRAINER, _NORMALISER))
-    pieces = [
-        (entry[_TEXT].decode(), *struct.unpack("<f", entry[_SCORE]), entry[_KIND])
-        for entry in ({_SCORE: bytes(4), _KIND: NORMAL} | dict(_fields(p)) for p in sections[_PIECE])
-    ]
+    entries = [{_SCORE: bytes(4), _KIND: NORMAL} | dict(_fields(raw)) for raw in sections[_PIECE]]
+    pieces = [(e[_TEXT].decode(), *struct.unpack("<f", e[_SCORE]), e[_KIND]) for e in entries]
 
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     unsupported = {
         "a word or character vocabulary": model_type not in (_UNIGRAM, _BPE),
-        "a character map": normaliser.get(_CHARACTER_MAP),
         "user-defined or unused pieces": any(kind in (USER_DEFINED, UNUSED) for *_, kind in pieces),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unmarked spaces": not normaliser.get(_ESCAPE_SPACES, True),
@@ -77,6 +75,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
         pieces,
         merges_pairs=model_type == _BPE,
         byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
         squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),

@@ -2,7 +2,7 @@
 
 A model is compiled into a cascade:
 
-- the *normaliser*, which rewrites spaces and space marks;
+- the *normaliser*, which applies the character map and the rules for spaces;
 - the *lexicon*, a byte trie that emits a piece and returns to its root, with fallback arcs that
   emit the bytes of any character that has no piece;
 - for BPE models the *merge acceptor*, whose arcs weigh 0 or infinity.
@@ -18,7 +18,6 @@ solved once per slice of a task's rows. Nothing is shuffled.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,9 +30,9 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import lengths_of, offsets_of, run_starts, spans, with_computed
 from milepost.llm.merge_acceptor import MergeAcceptor
+from milepost.llm.normaliser import SPACE_MARK, Normaliser
 from milepost.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
-_SPACE_MARK = "▁".encode()
 # An unknown character weighs this much more than the heaviest piece.
 _UNKNOWN_PENALTY = 10.0
 # UTF-8 never uses this byte, so no arc crosses it.
@@ -44,26 +43,6 @@ _STATES_AT_ONCE = 1 << 16
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4, 0], [128, 64, 32, 16, 8, 8])
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    """The deterministic first stage. Inside the cascade, a space mark is written as a space."""
-
-    dummy_prefix: bool
-    squeeze_spaces: bool
-
-    def forward(self, text: bytes) -> bytes:
-        """What the lexicon reads for a text."""
-        if self.squeeze_spaces:
-            text = re.sub(b" +", b" ", text).lstrip(b" ").replace(_SPACE_MARK, b" ").rstrip(b" ")
-        return b" " * (self.dummy_prefix and bool(text)) + text.replace(_SPACE_MARK, b" ")
-
-    def backward(self, text: bytes) -> str:
-        """The text for what the lexicon wrote; bytes that form no character become U+FFFD."""
-        if self.squeeze_spaces:
-            text = text.lstrip(b" ")
-        return text.removeprefix(b" " * self.dummy_prefix).decode(errors="replace")
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """A trie of the pieces. The n-th of the `transitions` (state and byte) leads to state n + 1."""
@@ -148,7 +127,7 @@ class Transducer:
         flat = ids.flatten().fill_null(_NONE).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.lexicon.unknown)
         spelled = pa.ListArray.from_arrays(offsets_of(lengths_of(ids)), self.surfaces.take(flat))
-        texts = [self.normaliser.backward(text) for text in pc.binary_join(spelled, b"").to_pylist()]
+        texts = list(map(self.normaliser.backward, pc.binary_join(spelled, b"").to_pylist()))
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
     def _best_arcs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +189,7 @@ def compile_transducer(model: PieceModel) -> Transducer:
     def surface(text: str, kind: int) -> bytes:
         if kind == BYTE:
             return bytes.fromhex(text[3:5])
-        spelled = text.encode().replace(_SPACE_MARK, b" ")
+        spelled = text.encode().replace(SPACE_MARK, b" ")
         return {UNKNOWN: model.unknown_surface, CONTROL: b""}.get(kind, spelled)
 
     texts, scores, kinds = zip(*model.pieces)
@@ -225,7 +204,7 @@ def compile_transducer(model: PieceModel) -> Transducer:
     byte_pieces = None
     if model.byte_fallback:
         byte_pieces = np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)])
-    normaliser = Normaliser(model.dummy_prefix, model.squeeze_spaces)
+    normaliser = Normaliser(model.character_map, model.dummy_prefix, model.squeeze_spaces)
     lexicon = Lexicon.compile(usable, unknown)
     return Transducer(normaliser, lexicon, acceptor, weights, byte_pieces, pa.array(surfaces))
 
@@ -242,8 +221,8 @@ def with_piece_ids(docs: DataFrame, transducer: Transducer) -> DataFrame:
 def with_decoded_text(rows: DataFrame, transducer: Transducer) -> DataFrame:
     """Add `decoded`, the text of each row's `piece_ids`; null for null.
 
-    Control pieces vanish, and an id that is null or not in the vocabulary reads as unknown. The
-    space mark U+2581 is the one character that cannot come back: it decodes to a space.
+    Control pieces vanish, and an id that is null or not in the vocabulary reads as unknown. What
+    the normaliser has changed cannot come back; that includes U+2581, which decodes to a space.
     """
     source = F.col("piece_ids")
     return with_computed(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from milepost.errors import MilepostError
 from milepost.llm.piece_model import DEFAULT_MODEL, read_piece_model
@@ -81,6 +81,18 @@ def test_other_models_with_squeezed_spaces_and_no_byte_fallback(tmp_path, model_
     assert ids.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
 
 
+def test_a_character_map_is_applied_like_the_library_applies_it(tmp_path):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    spaces = field(3, field(3, 1) + field(4, 1) + field(5, 1))
+    path = tmp_path / "normalising.model"
+    path.write_bytes(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes() + rules + spaces)
+    draw = random.Random(0)
+    characters = "ae  \t\n\0\1\u0301\u0323\u00a8\u00a0\u1100\u1161\u11a8ﬁ①Ａ㍿▁😀"
+    texts = ["".join(draw.choices(characters, k=draw.randrange(12))) for _ in range(2000)]
+    ids = encode(compile_transducer(read_piece_model(str(path))), texts)
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
     user_defined = field(1, field(1, b"<mask>") + field(3, 4))
     with pytest.raises(MilepostError, match="user-defined"):
@@ -100,7 +112,8 @@ def test_odd_rows_make_the_round_trip(spark, transducer, library):
 def test_broken_bytes_and_ids_have_a_reading(spark, transducer, library):
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert with_piece_ids(broken, transducer).first().piece_ids == library.encode("a\ufffdb")
-    ids = local_frame(spark, [([1, 264, 2],), ([264, None, 10**6],), ([200],)], "piece_ids array<int>")
+    lists = [([1, 264, 2],), ([264, None, 10**6],), ([200],)]
+    ids = local_frame(spark, lists, "piece_ids array<int>")
     decoded = [row.decoded for row in with_decoded_text(ids, transducer).collect()]
     assert decoded == ["a", "a ⁇  ⁇ ", "\ufffd"]
 
