@@ -134,7 +134,7 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The estimated share of ticks at which two walks agree: 1 for equal texts, near 0 if unrelated.
+    """The estimated share of ticks at which two walks agree: 1 if equal, near 0 if unrelated.
 
     Where walks differ, half the sampled bits still agree by chance.
     """

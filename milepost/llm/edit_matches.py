@@ -68,7 +68,9 @@ class EditLimit:
 
 
 def matched_distance(
-    texts: tuple[Column, Column], fingerprints: tuple[Column, Column], limit: EditLimit = EditLimit()
+    texts: tuple[Column, Column],
+    fingerprints: tuple[Column, Column],
+    limit: EditLimit = EditLimit(),
 ) -> Column:
     """For a given pair: its edit distance if it shares a band and is within `limit`, else null."""
     proposed = F.arrays_overlap(*map(bands, fingerprints))
@@ -94,11 +96,12 @@ def _linked(texts: DataFrame, limit: EditLimit, seed: int) -> DataFrame:
     """
     prints = with_edit_fingerprint(texts, seed=seed)
     postings = stored(prints.select("node", F.explode(bands(F.col("fingerprint"))).alias("band")))
-    leaders = postings.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("size"))
-    shared = stored(salted_join(postings, leaders.where("size > 1").drop("size"), ["band"]))
+    leaders = postings.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("n"))
+    shared = stored(salted_join(postings, leaders.where("n > 1").drop("n"), ["band"]))
     links = _verified(shared.withColumnRenamed("node", "source"), texts, limit)
 
-    members = stored(shared.drop("target").join(with_component(texts.select("node"), links), "node"))
+    so_far = with_component(texts.select("node"), links)
+    members = stored(shared.drop("target").join(so_far, "node"))
     sizes = members.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"))
     outsiders = salted_join(members, largest, ["band"]).where("component != largest.component")
@@ -117,7 +120,9 @@ def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0)
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("text").alias("text"))
+    distinct = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.min("text").alias("text")
+    )
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     components = _linked(distinct.select("node", "text"), limit, seed)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.names import unused_name
 from milepost.operators.joins import lookup
-from milepost.session import local_frame
+from milepost.session import local_frame, shuffle_tasks
 from milepost.sources.scratch import stored
 
 # A task writes at most this many copies of a document before they are dealt out again.
@@ -98,8 +98,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("copy", F.explode(firsts))
     )
     if not rates.where(F.col("rate") > _COPIES_AT_ONCE).isEmpty():
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lots = lots.repartition(tasks, "shuffle_key", "copy")
+        lots = lots.repartition(shuffle_tasks(docs.sparkSession), "shuffle_key", "copy")
 
     lot = F.sequence("copy", F.least(F.col("copy") + _COPIES_AT_ONCE - 1, last))
     return (

@@ -135,7 +135,7 @@ def _search_shard(visit: dict[str, np.ndarray], k: int, candidates: int) -> pa.R
     ids, query_ids = visit["ids"], visit["query_ids"]
     vectors = visit["vectors"].reshape(len(ids), -1)
     norms = np.linalg.norm(vectors, axis=1)
-    queries = (visit[name].reshape(len(query_ids), -1) for name in ("query_vectors", "permutations"))
+    queries = (np.split(visit[name], len(query_ids)) for name in ("query_vectors", "permutations"))
 
     found = []
     for query_id, query, permutation in zip(query_ids, *queries):
@@ -182,7 +182,8 @@ def nearest_neighbours(
         )
 
     block, _ = _group(queries.count(), block_rows)
-    blocks = queries.withColumn("block", block).groupBy("block").applyInArrow(describe, _BLOCK_SCHEMA)
+    by_block = queries.withColumn("block", block).groupBy("block")
+    blocks = by_block.applyInArrow(describe, _BLOCK_SCHEMA)
     every_shard = F.sequence(F.lit(0).cast("long"), F.lit(index.shard_count - 1))
     visits = blocks.withColumn("shard", F.explode(every_shard))
     search = partial(_search, k=k, candidates=max(candidates, k))

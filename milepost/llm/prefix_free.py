@@ -63,7 +63,8 @@ def _dictionary_ranks(dictionary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.repeat(offsets[1:], np.diff(offsets))
     eight_bytes = np.ndarray(len(ends), ">u8", b"".join([*dictionary, bytes(8)]), strides=1)
     beyond_end = (8 * np.maximum(np.arange(8, len(ends) + 8) - ends, 0)).astype(np.uint64)
-    return _suffix_ranks(eight_bytes.astype(np.uint64) >> beyond_end << beyond_end, 8, ends), offsets
+    keys = eight_bytes.astype(np.uint64) >> beyond_end << beyond_end
+    return _suffix_ranks(keys, 8, ends), offsets
 
 
 def parse(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:

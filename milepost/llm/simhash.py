@@ -22,6 +22,7 @@ from milepost.llm.batches import text_bytes, whole_groups, with_computed, words
 from milepost.llm.golay import MAX_DISTANCE, fuzzy_keys
 from milepost.operators.components import unite, with_component
 from milepost.operators.joins import lookup, salted_join
+from milepost.session import shuffle_tasks
 from milepost.sources.scratch import stored
 
 SHINGLE_WORDS = 4
@@ -87,8 +88,7 @@ def link_fingerprints(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     # Keys multiply the rows, so the fingerprints are spread over all tasks however few they are.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = stored(nodes.repartition(tasks, "node"))
+    nodes = stored(nodes.repartition(shuffle_tasks(nodes.sparkSession), "node"))
     postings = nodes.select("node").mapInArrow(_post, "key long, node long")
     sizes = postings.groupBy("key").agg(F.ceil(F.count("*") / tile_side).alias("strips"))
     crowded = stored(sizes.where("strips > 1"))

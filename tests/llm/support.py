@@ -10,8 +10,8 @@ DOCUMENT = "doc_id long, text string, lang string, source string"
 
 # Names that operators use for their results or their working columns, and one that needs quoting.
 CLASHING = (
-    "_count _rate _salt _source anchor band component component_id copy count depth digest identity "
-    "key node number rank rare row score start tile a.b"
+    "_count _rate _salt _source anchor band component component_id copy count depth digest "
+    "identity key node number rank rare row score start tile a.b"
 ).split()
 
 

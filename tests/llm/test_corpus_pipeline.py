@@ -36,7 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables):
 
     assert all(row in redacted for row in mixed) and mixed != redacted
     ids = pa.array([row["piece_ids"] for row in tokens])
-    assert compile_transducer(read_piece_model()).decode(ids).to_pylist() == [r["text"] for r in mixed]
+    decoded = compile_transducer(read_piece_model()).decode(ids)
+    assert decoded.to_pylist() == [row["text"] for row in mixed]
     assert_same_rows(corpus_pipeline.run(spark, small_tables), tokens)
 
 
@@ -54,4 +55,5 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
 
 
 def test_an_empty_corpus_passes_through(spark):
-    assert [result.count() for result in after_each_stage(spark, documents(spark, []), "")] == [0] * 5
+    results = after_each_stage(spark, documents(spark, []), "")
+    assert [result.count() for result in results] == [0] * 5

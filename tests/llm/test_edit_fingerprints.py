@@ -74,7 +74,8 @@ def test_likeness_follows_the_edits_anywhere_in_a_text(spark):
     rows = with_edit_fingerprint(with_edit_fingerprint(rows, "one", "left"), "other", "right")
     prints = F.col("left"), F.col("right")
     distance = matched_distance((F.col("one"), F.col("other")), prints)
-    near, edits, digits = zip(*rows.select(likeness(*prints), distance, as_hex(prints[0])).collect())
+    compared = rows.select(likeness(*prints), distance, as_hex(prints[0]))
+    near, edits, digits = zip(*compared.collect())
 
     assert near[:2] == (1, 1) and near[2] > 0.85
     assert 0.4 < near[3] < 0.65 and 0.55 < near[4] < 0.8
@@ -87,7 +88,7 @@ def test_groups_are_those_of_all_verified_band_pairs_and_find_planted_copies(spa
     draw = random.Random(2)
     texts = [mistyped(prose(n % 12, 150), draw.randrange(5), draw) for n in range(120)]
     docs = documents(spark, texts)
-    keys = by_id(with_edit_fingerprint(docs).select("doc_id", bands(F.col("fingerprint")).alias("all")))
+    keys = by_id(with_edit_fingerprint(docs).withColumn("all", bands(F.col("fingerprint"))))
 
     expected, close, proposed = list(range(len(texts))), 0, 0
     for one, other in combinations(range(len(texts)), 2):

@@ -61,13 +61,14 @@ def test_code_lengths_equal_a_plain_coder(labelled, order, max_nodes):
     found = model.code_lengths(pa.array([text.encode() for text in texts]))
     for lengths, training in zip(found.T, TRAINING.values()):
         min_count = len("".join(training).encode()) / (max_nodes / 2 / (order + 1))
-        assert lengths == pytest.approx([plain_code_length(training, t, order, min_count) for t in texts])
+        expected = [plain_code_length(training, text, order, min_count) for text in texts]
+        assert lengths == pytest.approx(expected)
 
 
 def test_odd_rows(spark, identifier):
     south = prose(50, 20, LETTERS["south"])
     texts = [None, "", "12 + 34 😀", south, south, prose(51, 900_000, LETTERS["north"]), "漢字" * 9]
-    docs = with_clashing_columns(documents(spark, texts, ids=[0, 1, 2, 3, 3, None, 4], lang="wrong"))
+    docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 3, None, 4], lang="wrong"))
     found = [(row["lang_pred"], row["score"]) for row in records(with_language(docs, identifier))]
     assert found[:6] == [("und", 0)] * 3 + [("south", 1)] * 2 + [("north", 1)]
 

@@ -14,8 +14,8 @@ from tests.support import records
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    source = "CASE WHEN id < 10 THEN 'rare' WHEN id < 2000 THEN 'books' WHEN id < 18000 THEN 'web' END"
-    return spark.range(20_000).selectExpr("id AS doc_id", "'same text' AS text", f"{source} AS source")
+    source = "if(id < 10, 'rare', if(id < 2000, 'books', if(id < 18000, 'web', NULL))) AS source"
+    return spark.range(20_000).selectExpr("id AS doc_id", "'same text' AS text", source)
 
 
 def test_the_quantile_inverts_the_distribution(spark):
@@ -42,7 +42,8 @@ def test_sources_reach_their_weights_in_a_shuffled_repeatable_order(skewed):
 
     copies = Counter(row["doc_id"] for row in mixed)
     assert all(row["copy"] < copies[row["doc_id"]] for row in mixed)
-    assert sum((copies[i] - 8000 / 1990) ** 2 for i in range(10, 2000)) == pytest.approx(8000, rel=0.1)
+    squared_deviations = sum((copies[i] - 8000 / 1990) ** 2 for i in range(10, 2000))
+    assert squared_deviations == pytest.approx(8000, rel=0.1)
     assert records(mix_sources(skewed.repartition(5), rates)) == mixed
     assert records(mix_sources(skewed, rates, seed=1)) != mixed
 
@@ -50,7 +51,7 @@ def test_sources_reach_their_weights_in_a_shuffled_repeatable_order(skewed):
 def test_rates_by_temperature_count_characters_and_the_null_source(spark):
     rows = [(1, "x" * 900, None, "big"), (2, "é" * 100, None, None), (3, None, None, "blank")]
     rates = by_id(repetition_rates(local_frame(spark, rows, DOCUMENT), epochs=2), "source")
-    assert {source: row["share"] for source, row in rates.items()} == {"big": 0.75, None: 0.25, "blank": 0}
+    assert [rates[name]["share"] for name in ("big", None, "blank")] == [0.75, 0.25, 0]
     assert [rates[name]["rate"] for name in ("big", None, "blank")] == pytest.approx([15 / 9, 5, 0])
 
 

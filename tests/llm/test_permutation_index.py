@@ -35,7 +35,8 @@ def recall(found, matrix, k=5):
 def test_recall_on_vectors_without_any_structure(spark):
     matrix = np.random.default_rng(0).normal(size=(12_000, 64))
     vectors = local_frame(spark, list(enumerate(matrix.tolist())), VECTOR)
-    found = neighbours_of(nearest_neighbours(build_index(vectors), vectors.where("vec_id < 200"), block_rows=64))
+    queries = vectors.where("vec_id < 200")
+    found = neighbours_of(nearest_neighbours(build_index(vectors), queries, block_rows=64))
     assert len(found) == 200 and recall(found, matrix) >= 0.95
 
 

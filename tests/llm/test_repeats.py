@@ -13,7 +13,8 @@ from milepost.llm.repeats import remove_repeats
 from tests.llm.support import by_id, documents, prose, read_rows, with_clashing_columns
 from tests.support import records
 
-BLOCKS = [b"\0" * 9, b"\0", b"a", b"\xff", b"abcabd" * 5, *(prose(n, 25).encode() for n in range(3))]
+BLOCKS = [b"\0" * 9, b"\0", b"a", b"\xff", b"abcabd" * 5]
+BLOCKS += [prose(seed, 25).encode() for seed in range(3)]
 
 
 def brute_force(texts, length):
@@ -94,6 +95,6 @@ def test_the_query_equals_brute_force(spark, small_tables):
     rows = sorted(read_rows(small_tables), key=lambda row: row["doc_id"])
     found = by_id(repeated_passages(spark, small_tables))
     for row, (runs, kept) in zip(rows, brute_force([row["text"] for row in rows], 100)):
-        size = len(row["text"].encode())
-        expected = [row["doc_id"], size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()]
+        size, digest = len(row["text"].encode()), hashlib.sha256(kept).hexdigest()
+        expected = [row["doc_id"], size, size - len(kept), len(runs), digest]
         assert list(found[row["doc_id"]].values()) == expected

@@ -44,9 +44,11 @@ def test_the_code_is_perfect():
 def test_every_pattern_of_up_to_four_errors_leaves_a_shared_key():
     places = (bits for errors in range(5) for bits in combinations(range(64), errors))
     errors = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64).view(np.int64)
+    draw = np.random.PCG64(0).random_raw
     for part in np.array_split(errors, 100):
-        originals = np.random.PCG64(len(part) + int(part[0] % 1000)).random_raw(len(part)).view(np.int64)
-        tagged = [owners << 40 | keys for keys, owners in map(fuzzy_keys, (originals, originals ^ part))]
+        originals = draw(len(part)).view(np.int64)
+        both_sides = map(fuzzy_keys, (originals, originals ^ part))
+        tagged = [owners << 40 | keys for keys, owners in both_sides]
         assert len(np.unique(np.intersect1d(*tagged, assume_unique=True) >> 40)) == len(part)
 
 

@@ -20,8 +20,8 @@ def tokens(text):
 
 
 def histories(text, depth):
-    sequence = [END, *tokens(text)]
-    return [(tuple(sequence[max(at - depth, 0) : at]), sequence[at]) for at in range(1, len(sequence))]
+    path = [END, *tokens(text)]
+    return [(tuple(path[max(at - depth, 0) : at]), path[at]) for at in range(1, len(path))]
 
 
 class PlainTree:
@@ -119,5 +119,6 @@ def test_the_query_counts_exactly_and_beats_its_base_on_held_out_texts(spark, me
         for i, text in texts.items()
     ]
     found = by_id(language_model_scores(spark, medium_tables))
-    assert_same_rows([{name: row[name] for name in expected[0]} for row in found.values()], expected)
+    counts = [{name: row[name] for name in expected[0]} for row in found.values()]
+    assert_same_rows(counts, expected)
     assert sum(found[i]["score"] - found[i]["base_score"] for i in held_out) > 0
