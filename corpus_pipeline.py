@@ -7,6 +7,8 @@ Parquet in the shared folder, so a lost executor costs at most part of one stage
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from milepost.llm.piece_model import read_piece_model
 from milepost.llm.simhash import drop_near_duplicates
 from milepost.llm.transducer import compile_transducer, with_piece_ids
 from milepost.queries.inputs import table
-from milepost.sources.scratch import stored
+from milepost.session import get_session
+from milepost.sources.scratch import stored, temporary_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +65,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents.parquet` in the folder."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with temporary_folder(spark) as between_stages:
+        for stage in cleaning:
+            docs = stored(stage(spark, docs, sf_dir), between_stages)
+        return stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
