@@ -60,12 +60,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.discard()
 
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, and later steps read only what they need.
 
     The table goes into the shared folder, or into `folder` if it is to be removed with that.
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
