@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import HOUR, as_utc, period_index
 from milepost.sources.scratch import materialize
 
-# Counts are clipped to this many median deviations, about three standard ones, from the median.
-CLIP_DEVIATIONS = 4.5
+# Counts are clipped to this many median deviations, about two standard ones, from the median.
+CLIP_DEVIATIONS = 3.0
 WEEK_DAYS = 7
 # Weighted medians take whole frequencies; this is the frequency of the most recent day.
 _FREQUENCY_SCALE = 2**40
