@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from milepost.operators.components import with_component
 from milepost.operators.joins import salted_join
 from milepost.sources.scratch import stored
 
+_STRIP = 64
+_LINK_SCHEMA = "source long, target long"
+
 
 def _common_run(one: str, at: int, other: str, other_at: int) -> int:
     """For how many characters two texts agree from the given places on, found by galloping."""
@@ -51,20 +55,12 @@ class EditLimit:
     edits: int = 32
     share: float = 0.05
 
-    def distance(self, one: Column, other: Column) -> Column:
-        """The edit distance of texts that match; null if they do not, or if either is null."""
-
-        def measure(left: str | None, right: str | None) -> int | None:
-            if left is None or right is None:
-                return None
-            relative = int(self.share * max(len(left), len(right)))
-            return edit_distance(left, right, min(self.edits, relative))
-
-        @F.arrow_udf("int")
-        def distances(left: pa.Array, right: pa.Array) -> pa.Array:
-            return pa.array(list(map(measure, left.to_pylist(), right.to_pylist())), pa.int32())
-
-        return distances(F.make_valid_utf8(one), F.make_valid_utf8(other))
+    def distance(self, one: str | None, other: str | None) -> int | None:
+        """The edit distance of texts that match; None if they do not, or if either is None."""
+        if one is None or other is None:
+            return None
+        relative = int(self.share * max(len(one), len(other)))
+        return edit_distance(one, other, min(self.edits, relative))
 
 
 def matched_distance(
@@ -73,42 +69,94 @@ def matched_distance(
     limit: EditLimit = EditLimit(),
 ) -> Column:
     """For a given pair: its edit distance if it shares a band and is within `limit`, else null."""
-    proposed = F.arrays_overlap(*map(bands, fingerprints))
-    return limit.distance(*(F.when(proposed, text) for text in texts))
 
+    @F.arrow_udf("int")
+    def distances(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(list(map(limit.distance, left.to_pylist(), right.to_pylist())), pa.int32())
 
-def _verified(pairs: DataFrame, texts: DataFrame, limit: EditLimit) -> DataFrame:
-    """Those pairs of `source` and `target` whose texts match."""
-    ordered = (F.least("source", "target"), F.greatest("source", "target"))
-    pairs = pairs.select(*ordered).toDF("source", "target").where("source < target").distinct()
-    for end in ("source", "target"):
-        pairs = salted_join(stored(pairs), texts.toDF(end, f"{end}_text"), [end])
-    distance = limit.distance(F.col("source_text"), F.col("target_text"))
-    return stored(pairs.where(distance.isNotNull()).select("source", "target"))
+    proposed = F.arrays_overlap(*map(bands, fingerprints))
+    return distances(*(F.when(proposed, F.make_valid_utf8(text)) for text in texts))
 
 
-def _linked(texts: DataFrame, limit: EditLimit, seed: int) -> DataFrame:
-    """The `component` of each distinct text's `node`, as if every bucket's pairs had been verified.
+def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
+    """Verify a tile's probes against its other rows, skipping the pairs that are united by then.
 
-    Members are first compared with one leader per bucket, which unites a group of near copies at
-    linear cost. A link can then only be missing if one of its ends lies outside its bucket's
-    largest component, so only those outsiders are compared with the other components' members.
+    A pair that shares several bands is left to the tile of the first.
     """
-    prints = with_edit_fingerprint(texts, seed=seed)
-    postings = stored(prints.select("node", F.explode(bands(F.col("fingerprint"))).alias("band")))
-    leaders = postings.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("n"))
-    shared = stored(salted_join(postings, leaders.where("n > 1").drop("n"), ["band"]))
-    links = _verified(shared.withColumnRenamed("node", "source"), texts, limit)
-
-    so_far = with_component(texts.select("node"), links)
-    members = stored(shared.drop("target").join(so_far, "node"))
-    sizes = members.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"))
-    outsiders = salted_join(members, largest, ["band"]).where("component != largest.component")
-    outsiders = outsiders.selectExpr("band", "node AS target", "component AS own")
-    doubtful = salted_join(members, stored(outsiders), ["band"]).where("component != own")
-    more_links = _verified(doubtful.withColumnRenamed("node", "source"), texts, limit)
-    return with_component(texts.select("node"), links.unionByName(more_links))
+    rows, links = tile.to_pylist(), []
+    group = {row["group"]: row["group"] for row in rows}
+
+    def current(row: dict) -> int:
+        name = row["group"]
+        while group[name] != name:
+            name = group[name]
+        return name
+
+    sides = ([row for row in rows if row["is_probe"] == side] for side in (True, False))
+    for probe, member in product(*sides):
+        first_shared = min(set(probe["bands"]).intersection(member["bands"]))
+        if first_shared != probe["band"] or current(probe) == current(member):
+            continue
+        if limit.distance(probe["text"], member["text"]) is not None:
+            group[current(member)] = current(probe)
+            links.append({"source": probe["node"], "target": member["node"]})
+    return pa.Table.from_pylist(links, pa.schema({"source": pa.int64(), "target": pa.int64()}))
+
+
+def _links(members: DataFrame, texts: DataFrame, limit: EditLimit) -> DataFrame:
+    """Links that unite each bucket's probes with all members they match; never a list of pairs.
+
+    `members` has `band`, `node`, its `group` so far and `is_probe`. Probes and members are cut into
+    strips, and each tile of two strips is one unit of work.
+    """
+    members = stored(members)
+    counts = {"probe_strips": F.count_if("is_probe"), "member_strips": F.count("*")}
+    strips = members.groupBy("band").agg(*(F.ceil(n / _STRIP).alias(k) for k, n in counts.items()))
+    placed = stored(salted_join(members, strips.where("probe_strips > 0"), ["band"]))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "band",
+            "node",
+            "group",
+            F.lit(own == "probe").alias("is_probe"),
+            F.pmod(F.xxhash64("node"), f"{own}_strips").alias(f"{own}_strip"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
+        )
+
+    probes = side(placed.where("is_probe"), "probe", "member")
+    tiles = salted_join(probes.unionByName(side(placed, "member", "probe")), texts, ["node"])
+    by_tile = tiles.groupBy("band", "probe_strip", "member_strip")
+    return stored(by_tile.applyInArrow(lambda tile: _link_tile(tile, limit), _LINK_SCHEMA))
+
+
+def _groups(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """For each `node`: its `group`, the lowest node linked to it, and that group's `first` id."""
+    nodes = stored(with_component(texts.select("node", "first"), links))
+    lowest = F.min("node").alias("group"), F.min("first").alias("first")
+    names = nodes.groupBy("component").agg(*lowest)
+    return stored(salted_join(nodes.drop("first"), names, ["component"]).drop("component"))
+
+
+def _linked(texts: DataFrame, limit: EditLimit) -> DataFrame:
+    """The `_groups` of distinct texts, as if every pair that shares a band had been verified.
+
+    First each bucket is probed by its lowest node, which unites a group of near copies at linear
+    cost. A link can then only be missing if one of its ends lies outside its bucket's largest
+    group, so those outsiders are the only further probes.
+    """
+    postings = texts.select("node", F.explode("bands").alias("band"))
+    buckets = postings.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
+    shared = stored(salted_join(postings, buckets.where("n > 1"), ["band"]))
+    led = shared.selectExpr("band", "node", "node AS group", "node = lowest AS is_probe")
+    links = _links(led, texts, limit)
+
+    members = stored(shared.join(_groups(texts, links), "node").select("band", "node", "group"))
+    sizes = members.groupBy("band", "group").count()
+    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    members = salted_join(members, largest, ["band"])
+    more_links = _links(members.withColumn("is_probe", F.expr("group != largest")), texts, limit)
+    return _groups(texts, links.unionByName(more_links))
 
 
 def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
@@ -123,10 +171,10 @@ def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0)
     distinct = rows.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.min("text").alias("text")
     )
+    distinct = with_edit_fingerprint(distinct, seed=seed).select(
+        *distinct.columns, bands(F.col("fingerprint")).alias("bands")
+    )
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    components = _linked(distinct.select("node", "text"), limit, seed)
-    classes = stored(distinct.drop("text").join(components, "node"))
-    names = classes.groupBy("component").agg(F.min("first").alias("group_id"))
-    groups = salted_join(classes, names, ["component"]).select("digest", "group_id")
+    groups = distinct.select("node", "digest").join(_linked(distinct.drop("digest"), limit), "node")
+    groups = groups.selectExpr("digest", "first AS group_id")
     return salted_join(stored(rows.drop("text")), groups, ["digest"]).drop("digest")
