@@ -17,7 +17,7 @@ from milepost.llm.piece_model import read_piece_model
 from milepost.llm.repeats import remove_repeats
 from milepost.llm.simhash import near_duplicate_groups
 from milepost.llm.suffix_tree import fit_language_model, score_documents
-from milepost.llm.transducer import compile_transducer, with_decoded_text, with_piece_ids
+from milepost.llm.transducer import compile_transducer, with_piece_ids
 from milepost.queries.inputs import table
 
 DOCUMENTS = "documents"
@@ -40,13 +40,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     transducer = compile_transducer(read_piece_model())
-    encoded = with_piece_ids(table(spark, data_dir, DOCUMENTS), transducer)
-    return with_decoded_text(encoded, transducer).select(
-        "doc_id",
-        "piece_ids",
-        F.zeroifnull(F.array_size("piece_ids")).cast("long").alias("n_pieces"),
-        F.equal_null("decoded", "text").alias("round_trip"),
-    )
+    encoded = with_piece_ids(table(spark, data_dir, DOCUMENTS), transducer, verify=True)
+    n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ _UNKNOWN_PENALTY = 10.0
 _SEPARATOR = b"\xff"
 _NONE = -1
 _STATES_AT_ONCE = 1 << 16
+_SLICE_BYTES = 2 << 20
 # The length of a UTF-8 character by its first byte; 0 for bytes that start none.
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4, 0], [128, 64, 32, 16, 8, 8])
 
@@ -209,13 +210,22 @@ def compile_transducer(model: PieceModel) -> Transducer:
     return Transducer(normaliser, lexicon, acceptor, weights, byte_pieces, pa.array(surfaces))
 
 
-def with_piece_ids(docs: DataFrame, transducer: Transducer) -> DataFrame:
+def with_piece_ids(docs: DataFrame, transducer: Transducer, verify: bool = False) -> DataFrame:
     """Add `piece_ids`, the encoding of each whole `text`: null for null, and empty for empty.
 
-    Strings such as `</s>` are ordinary text, and bytes that are not UTF-8 are read as U+FFFD.
+    Strings such as `</s>` are ordinary text, and bytes that are not UTF-8 are read as U+FFFD. With
+    `verify` the same task decodes the ids again, and `round_trip` says whether the text came back.
     """
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = transducer.encode(texts)
+        if not verify:
+            return [ids]
+        return [ids, pc.equal(transducer.decode(ids).cast(texts.type), texts).fill_null(True)]
+
+    schema = "piece_ids array<int>" + ", round_trip boolean" * verify
     source = F.make_valid_utf8("text").cast("binary")
-    return with_computed(docs, source, lambda part: [transducer.encode(part)], "piece_ids array<int>")
+    return with_computed(docs, source, encode, schema, _SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, transducer: Transducer) -> DataFrame:
