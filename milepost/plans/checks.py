@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from milepost.errors import MilepostError
 from milepost.functions.clock import HOUR, as_utc, instant
 from milepost.operators import anomalies, gates
-from milepost.operators.baseline import METRICS, summarize_tallies, vehicle_roster, vehicle_tallies
+from milepost.operators.baseline import METRICS, summarize_tallies, vehicle_tallies
 from milepost.plans.warehouse import read_star
 from milepost.rules import FAIL, PASS, REQUIRED_FIELDS, SIGNALS, WARN, AnomalyRules, Signal
 from milepost.schemas import EVENT, RUN_HISTORY, STRING
@@ -86,7 +86,7 @@ def profile_run(
     offenders = {gate: {name: totals[f"{gate}_{name}"] for name in fields[gate]} for gate in fields}
     figures = {name: totals[name] for name in METRICS}
     summary = local_frame(silver.sparkSession, [(as_of, *figures.values())], RUN_HISTORY)
-    return RunProfile(as_of, figures, summary, vehicle_roster(tallies), offenders)
+    return RunProfile(as_of, figures, summary, tallies.select("vehicle_id").dropna(), offenders)
 
 
 def _gate_result(name: str, counts: Mapping[str, int]) -> CheckResult:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import IncompleteTableError, VerificationError
@@ -74,14 +74,13 @@ def _tables_under(folder: Location) -> Iterator[str]:
             yield from _tables_under(folder / name)
 
 
-def _holders(
-    spark: SparkSession, warehouse: Warehouse, erased: _Erased, skip: set[str]
-) -> list[str]:
+def _holders(warehouse: Warehouse, erased: _Erased, is_exempt: Callable[[str], bool]) -> list[str]:
     """The tables under the root that hold erased rows. Rosters hold nothing but ids, and may."""
+    spark = erased.vehicles.sparkSession
     paths = [
         path
         for path in _tables_under(Location(spark, warehouse.root))
-        if not any(f"{path}/".startswith(f"{skipped}/") for skipped in (*skip, warehouse.state))
+        if not (is_exempt(path) or path.startswith(f"{warehouse.state}/"))
     ]
     tables = concurrently(spark, {path: partial(spark.read.parquet, path) for path in paths})
     found = {
@@ -173,11 +172,15 @@ def erase_vehicles(root: str, vehicles: DataFrame) -> None:
         if _stage_bronze(replacement, warehouse.bronze, bronze, erased):
             star = _stage_star(replacement, warehouse, erased, scratch)
             _stage_results(replacement, warehouse, star)
-        for path in _holders(spark, warehouse, erased, {warehouse.bronze, *replacement.targets}):
+
+        def is_dealt_with(path: str) -> bool:
+            return path == warehouse.bronze or replacement.covers(path)
+
+        for path in _holders(warehouse, erased, is_dealt_with):
             replacement.stage(path, erased.remove_from(spark.read.parquet(path)))
         replacement.commit(guarded=[warehouse.gold])
 
         if Location(spark, warehouse.dashboard).exists():
             build_dashboard(spark, warehouse.gold, warehouse.scenarios, warehouse.dashboard)
-        if left := _holders(spark, warehouse, erased, skip=set()):
+        if left := _holders(warehouse, erased, is_exempt=lambda path: False):
             raise VerificationError(f"erased rows remain in {', '.join(left)}")

@@ -14,6 +14,7 @@ from milepost.plans.checks import RunProfile, anomaly_checks, gold_gates, inspec
 from milepost.plans.publishing import build_metric, mine_scenarios
 from milepost.plans.warehouse import Warehouse, build_gold, read_silver, store_silver
 from milepost.rules import FAIL, SIGNALS, AnomalyRules, ScenarioRules, Signal
+from milepost.schemas import BRONZE
 from milepost.session import concurrently
 from milepost.sources.bronze import read_bronze, write_bronze
 from milepost.sources.files import Location
@@ -125,7 +126,7 @@ class Refresh:
 
     def write_silver(self) -> None:
         """Deduplicate what was landed."""
-        bronze = read_bronze(self.spark, self.warehouse.bronze)
+        bronze = read_bronze(self.spark, self.warehouse.bronze, BRONZE)
         store_silver(bronze, self.warehouse.silver, self.by_date)
 
     def gate_silver(self) -> list[CheckResult]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.errors import MissingTableError
 from milepost.operators.silver import bronze_rows
@@ -22,8 +23,8 @@ def append_bronze(events: DataFrame, path: str, delivery: str) -> None:
     append_once(bronze_rows(events), path, delivery, partition_by="date")
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Scan all date folders. Filters on `date` skip whole folders."""
+def read_bronze(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Scan all date folders, by default with their own schema. Filters on `date` skip folders."""
     if not Location(spark, path).data_names():
         raise MissingTableError(f"bronze has no files at {path}; ingest telemetry first")
-    return read_table(spark, path).withColumn("date", F.col("date").cast("date"))
+    return read_table(spark, path, schema).withColumn("date", F.col("date").cast("date"))

@@ -83,10 +83,10 @@ class Replacement:
         writes = {target: partial(self.stage, target, rows) for target, rows in tables.items()}
         concurrently(self._spark, writes)
 
-    @property
-    def targets(self) -> list[str]:
-        """The folders that have been staged."""
-        return list(self._entries)
+    def covers(self, path: str) -> bool:
+        """Whether what is at `path` will be gone after the commit."""
+        folders = (self._work.path, *self._entries)
+        return any(f"{path}/".startswith(f"{folder}/") for folder in folders)
 
     def commit(self, guarded: Sequence[str] = ()) -> None:
         """Put all that was staged in place. `guarded` folders are also unusable meanwhile."""
