@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from milepost.llm.batches import offsets_of, spans
 from milepost.sources.scratch import materialize, stored
 
+# The share of the way from a good footrule distance to the worst that still counts as close.
+_MARGIN = 0.3
 _SHARD_SCHEMA = (
     "shard long, ids array<long>, vectors array<double>, "
     "file_offsets array<long>, members array<int>, places array<short>"
@@ -130,6 +132,17 @@ def footrule_distances(shard: dict[str, np.ndarray], permutation: np.ndarray) ->
     return prefix * (prefix + 1) - 2 * saved.astype(np.int64)
 
 
+def _shortlist(distances: np.ndarray, prefix: int, k: int, candidates: int) -> np.ndarray:
+    """The best `candidates` by footrule, and all others that come close to the k-th best.
+
+    The footrule cannot tell near copies apart, so a crowd of them has to be reranked whole.
+    """
+    ranked, unrelated = np.sort(distances), prefix * (prefix + 1)
+    kth_best, last_candidate = ranked.take([k, candidates], mode="clip")
+    close = kth_best + _MARGIN * (unrelated - kth_best)
+    return np.flatnonzero(distances <= max(close, last_candidate))
+
+
 def _search_shard(visit: dict[str, np.ndarray], k: int, candidates: int) -> pa.RecordBatch:
     """The best `k` of one shard for each query of one block."""
     ids, query_ids = visit["ids"], visit["query_ids"]
@@ -139,11 +152,10 @@ def _search_shard(visit: dict[str, np.ndarray], k: int, candidates: int) -> pa.R
 
     found = []
     for query_id, query, permutation in zip(query_ids, *queries):
-        # Members are in the order of their ids, so their position settles ties.
-        ranking = footrule_distances(visit, permutation) * len(ids) + np.arange(len(ids))
-        ranking = np.sort(ranking[ids != query_id])[:candidates]
-        chosen = np.sort(ranking % len(ids))
+        chosen = _shortlist(footrule_distances(visit, permutation), len(permutation), k, candidates)
+        chosen = chosen[ids[chosen] != query_id]
         cosines = (vectors[chosen] * query).sum(axis=1) / (norms[chosen] * np.linalg.norm(query))
+        # Members are in the order of their ids, so a stable sort settles ties.
         best = np.argsort(-cosines, kind="stable")[:k]
         found.append((np.full(len(best), query_id), ids[chosen[best]], cosines[best]))
     columns = [np.concatenate(parts) for parts in zip(*found)]
@@ -166,8 +178,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and the cosine `score`.
 
-    Every shard reranks its `candidates` best by footrule. A query never finds its own id, and ties
-    go to the smaller id. Queries are read like indexed rows; an unusable one has no result.
+    Every shard reranks at least its `candidates` best by footrule. A query never finds its own id,
+    and ties go to the smaller id. Queries are read like indexed rows; unusable ones have no result.
     """
     pivots, prefix, dimension = index.pivots, index.prefix, index.pivots.shape[1]
     queries = stored(_usable(queries).where(F.size("embedding") == dimension))
@@ -186,7 +198,7 @@ def nearest_neighbours(
     blocks = by_block.applyInArrow(describe, _BLOCK_SCHEMA)
     every_shard = F.sequence(F.lit(0).cast("long"), F.lit(index.shard_count - 1))
     visits = blocks.withColumn("shard", F.explode(every_shard))
-    search = partial(_search, k=k, candidates=max(candidates, k))
+    search = partial(_search, k=k, candidates=candidates)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         visits.join(index.shards.hint("merge"), "shard")

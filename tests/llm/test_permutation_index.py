@@ -59,6 +59,14 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert [vec_id for vec_id, _ in found[6]] == [0, 3, 9, 12, 15]
 
 
+def test_a_crowd_of_near_copies_is_reranked_whole(spark):
+    matrix = np.random.default_rng(3).normal(size=(3000, 64))
+    matrix[:1000] = matrix[-1] + matrix[:1000] / 100
+    vectors = local_frame(spark, list(enumerate(matrix.tolist())), VECTOR)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id < 50"), candidates=20)
+    assert recall(neighbours_of(found), matrix) >= 0.99
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0])]
     others = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [-INF, 1.0], [1.0, 0.0, 0.0]]
