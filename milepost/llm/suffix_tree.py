@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from milepost.llm.batches import offsets_of, sliced, text_bytes, with_computed, words
+from milepost.operators.joins import salted_join
 from milepost.sources.scratch import stored
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -211,9 +212,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = stored(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     outcomes = model.train_tokens + model.distinct_tokens + 1
+    # A word that was rare in training may be all over the texts that are scored.
+    occurrences = partial.select("row", F.explode("rare").alias("key"))
     rare = (
-        partial.select("row", F.explode("rare").alias("key"))
-        .join(model.vocabulary, "key", "left")
+        salted_join(occurrences, model.vocabulary, ["key"], "left")
         .groupBy("row")
         .agg(
             F.count_if(F.isnull("count")).alias("unknown"),
