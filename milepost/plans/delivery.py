@@ -12,9 +12,16 @@ from milepost.errors import IncompleteTableError
 from milepost.functions.clock import as_utc
 from milepost.operators.star import DIMENSIONS, FACT_TABLE
 from milepost.plans.checks import gold_gates, schema_gate, silver_gates
-from milepost.plans.incremental import Revision, merge_delivery, repair_fact, silver_changes
+from milepost.plans.incremental import (
+    VEHICLE_DAYS_TABLE,
+    Revision,
+    merge_delivery,
+    repair_fact,
+    restate_daily_safety,
+    silver_changes,
+)
 from milepost.plans.publishing import METRIC_TABLE, build_metric, mine_scenarios
-from milepost.plans.warehouse import SILVER_TABLE, Warehouse, is_outdated, row_counts
+from milepost.plans.warehouse import SILVER_TABLE, Warehouse, is_derived, is_outdated, row_counts
 from milepost.rules import FAIL
 from milepost.schemas import FACT, SILVER
 from milepost.session import concurrently
@@ -66,6 +73,8 @@ class _Delivery:
             self.written[SILVER_TABLE] = {"rows": rows, "seconds": seconds}
 
         derived = [note_silver, partial(self.timed, self.extend_star)]
+        if is_derived(self.spark, f"{self.warehouse.gold}/{VEHICLE_DAYS_TABLE}"):
+            derived.append(partial(restate_daily_safety, gold=self.warehouse.gold))
         merge_delivery(self.feed, self.warehouse.silver, self.name, derived)
 
     def extend_star(self, revision: Revision) -> dict[str, int]:

@@ -46,6 +46,7 @@ def _absorb(
     def find_changes() -> DataFrame:
         first, reach = min(dates), math.ceil(gap_seconds / DAY)
         stored = sessions.read({day for day in sessions.dates() if (first - day).days <= reach})
+        stored = stored.join(spans.select("vehicle_id").distinct(), "vehicle_id")
         both = stack([stored, spans.drop(timeline.SLICE).withColumn("is_new", F.lit(True))])
         has_news = F.max("is_new").over(Window.partitionBy("vehicle_id", "session"))
         numbered = timeline.number_sessions(both, gap_seconds, "session")
