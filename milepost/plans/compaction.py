@@ -10,8 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.errors import VerificationError
-from milepost.schemas import EVENT, EVENT_FIELDS
+from milepost.errors import LayoutError, VerificationError
+from milepost.schemas import EVENT_FIELDS
 from milepost.session import concurrently
 from milepost.sources.files import Location
 from milepost.sources.replacement import Replacement
@@ -41,7 +41,9 @@ def _hold_same_rows(old: DataFrame, new: DataFrame) -> bool:
 
 
 def _stage_date(replacement: Replacement, folder: Location, size: int, target_bytes: int) -> None:
-    rows = folder.spark.read.schema(EVENT).parquet(folder.path)
+    rows = folder.spark.read.option("mergeSchema", True).parquet(folder.path)
+    if sorted(rows.columns) != sorted(EVENT_FIELDS):
+        raise LayoutError(f"{folder.path} has other columns than the event fields")
     for _ in range(_ATTEMPTS):
         staged = replacement.stage(folder.path, rows, files=math.ceil(size / target_bytes))
         sizes = [Location(folder.spark, unquote(file)).size() for file in staged.inputFiles()]
@@ -61,7 +63,10 @@ def compact_bronze(spark: SparkSession, bronze: str, target_bytes: int = TARGET_
     half of it. Old files are overwritten only once the new ones have been verified, and the
     receipts of earlier deliveries stay. After an interruption, call this again.
     """
-    replacement, table = Replacement(spark, bronze), Location(spark, bronze)
+    table = Location(spark, bronze)
+    if not all(name.startswith("date=") for name in table.data_names()):
+        raise LayoutError(f"{bronze} holds more than date folders, so it is no bronze layer")
+    replacement = Replacement(spark, bronze)
     rewrites = {
         name: partial(_stage_date, replacement, table / name, sum(sizes), target_bytes)
         for name, sizes in file_sizes(spark, bronze).items()

@@ -24,7 +24,7 @@ from milepost.operators.star import (
     Star,
     fact_drive_events,
 )
-from milepost.plans.incremental import DAILY_SAFETY_TABLE, VEHICLE_DAYS_TABLE
+from milepost.plans.incremental import DAILY_SAFETY_TABLE, MILEAGE_CHANGES_TABLE, VEHICLE_DAYS_TABLE
 from milepost.plans.publishing import METRIC_TABLE, build_dashboard, ordered_metric
 from milepost.plans.warehouse import Warehouse, is_outdated, read_silver, read_star
 from milepost.session import concurrently
@@ -66,12 +66,18 @@ def _has_files(table: Location) -> bool:
 
 
 def _tables_under(folder: Location) -> Iterator[str]:
-    """Every folder of Parquet files, hidden ones such as journals and indexes included."""
-    if _has_files(folder):
+    """Every table and loose Parquet file, hidden ones such as journals and indexes included."""
+    parts = folder.data_names()
+    is_table = all("=" in name or name.startswith("part-") for name in parts)
+    if is_table and _has_files(folder):
         yield folder.path
     for name in folder.names():
-        if "=" not in name and not name.endswith(".parquet") and (folder / name).is_folder():
+        if name.startswith(".") or (is_table and name in parts):
+            continue
+        if (folder / name).is_folder():
             yield from _tables_under(folder / name)
+        elif name.endswith(".parquet"):
+            yield (folder / name).path
 
 
 def _holders(warehouse: Warehouse, erased: _Erased, is_exempt: Callable[[str], bool]) -> list[str]:
@@ -148,15 +154,30 @@ def _stage_results(replacement: Replacement, warehouse: Warehouse, star: Star) -
     replacement.stage_all(tables)
 
 
+def _stage_side_tables(replacement: Replacement, warehouse: Warehouse, erased: _Erased) -> None:
+    """Stage the logs and copies that Milepost's own jobs keep. Other files are never changed."""
+    spark = erased.vehicles.sparkSession
+    log = f"{warehouse.gold}/{MILEAGE_CHANGES_TABLE}"
+    own = (log, warehouse.quarantine, warehouse.clips, warehouse.recovered)
+    prefixes = (f"{warehouse.bronze}/_", *(f"{folder}/" for folder in own))
+
+    def is_exempt(path: str) -> bool:
+        is_own = f"{path}/".startswith(prefixes) and Location(spark, path).is_folder()
+        return not is_own or replacement.covers(path)
+
+    for path in _holders(warehouse, erased, is_exempt):
+        replacement.stage(path, erased.remove_from(spark.read.parquet(path)))
+
+
 def erase_vehicles(root: str, vehicles: DataFrame) -> None:
     """Erase the rows of the listed `vehicle_id`s, and all other copies of their events.
 
     Bronze dates without such rows are not touched, and remaining dimension members keep their keys.
-    Miles, the metric, the lists and a stored dashboard are restated. Any other table under the root
-    that names events or vehicles, such as a log or a refused delivery, loses the same rows.
+    Miles, the metric, the lists and a stored dashboard are restated. The mileage log, clips,
+    recovered events and quarantined events lose the same rows; unparsed lines cannot be matched.
 
-    Raises `VerificationError` if any file still holds an erased row in the end. After an
-    interruption, call this again.
+    Raises `VerificationError` if any Parquet file under the root, such as one of your own, still
+    holds an erased row in the end. After an interruption, call this again.
     """
     spark, warehouse = vehicles.sparkSession, Warehouse(root.rstrip("/"))
     replacement = Replacement(spark, warehouse.bronze)
@@ -172,12 +193,7 @@ def erase_vehicles(root: str, vehicles: DataFrame) -> None:
         if _stage_bronze(replacement, warehouse.bronze, bronze, erased):
             star = _stage_star(replacement, warehouse, erased, scratch)
             _stage_results(replacement, warehouse, star)
-
-        def is_dealt_with(path: str) -> bool:
-            return path == warehouse.bronze or replacement.covers(path)
-
-        for path in _holders(warehouse, erased, is_dealt_with):
-            replacement.stage(path, erased.remove_from(spark.read.parquet(path)))
+        _stage_side_tables(replacement, warehouse, erased)
         replacement.commit(guarded=[warehouse.gold])
 
         if Location(spark, warehouse.dashboard).exists():

@@ -4,9 +4,10 @@ import json
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from milepost.errors import IncompleteTableError, VerificationError
+from milepost.errors import IncompleteTableError, LayoutError, VerificationError
 from milepost.operators.star import VEHICLE
 from milepost.plans import delivery, incremental
 from milepost.plans.compaction import compact_bronze, file_sizes
@@ -75,6 +76,16 @@ def test_compaction_splits_large_files_and_loses_no_row(spark, small_tables, fol
     assert max(sizes) <= 2 * target and 1 < len(sizes) <= 1 + 2 * sum(sizes) / target
 
 
+def test_compaction_leaves_anything_but_bronze_alone(spark, folder):
+    for n in range(2):
+        incremental.merge_delivery(frame(spark, [event(n, 0)]), f"{folder}/silver", str(n))
+    files = data_files(folder)
+    for path in (folder, f"{folder}/silver"):
+        with pytest.raises(LayoutError):
+            compact_bronze(spark, path)
+    assert data_files(folder) == files
+
+
 def test_the_compaction_query_counts_like_sql(spark, small_tables):
     found = maintenance.bronze_compaction(spark, small_tables).toArrow()
     expected = sql(
@@ -159,3 +170,9 @@ def test_erasure_reaches_copies_logs_and_totals_after_a_stop(spark, folder, monk
     assert column(daily, "weather") == ["clear", "clear", "snow"]
     log = spark.read.parquet(f"{layers.gold}/{incremental.MILEAGE_CHANGES_TABLE}")
     assert column(log, "event_id") == [2, 3, 4]
+
+    pq.write_table(retired.toArrow(), f"{folder}/export.parquet")
+    files = data_files(folder)
+    with pytest.raises(VerificationError, match="export.parquet"):
+        erase_vehicles(folder, retired)
+    assert data_files(folder) == files
