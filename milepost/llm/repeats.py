@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import (
@@ -162,10 +162,28 @@ def _cut_repeats(batches: Batches, length: int) -> Batches:
         )
 
 
+def _merged(ranges: Column) -> Column:
+    """Sorted ranges of windows, with those that follow each other directly made one."""
+
+    def start(window_range: Column) -> Column:
+        return F.shiftright(window_range, 32)
+
+    def end(window_range: Column) -> Column:
+        return start(window_range) + window_range.bitwiseAND(_LOW_HALF)
+
+    def is_gap(after: Column) -> Column:
+        return ~F.equal_null(end(F.get(ranges, after)), start(F.get(ranges, after + 1)))
+
+    starts = F.transform(F.filter(ranges, lambda _, at: is_gap(at - 1)), start)
+    ends = F.transform(F.filter(ranges, lambda _, at: is_gap(at)), end)
+    return F.zip_with(starts, ends, lambda first, last: F.shiftleft(first, 32) + last - first)
+
+
 def _by_document(ranges: DataFrame, name: str) -> DataFrame:
-    """One list of window ranges per document. They come from all over, so none are pre-merged."""
+    """One list of window ranges per document. A task holds few of them, so they go singly."""
     gathered = ranges.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-    return stored(gathered.agg(F.sort_array(F.collect_list("windows")).alias(name)))
+    lists = gathered.agg(F.collect_list("windows").alias(name)).withColumn(name, F.sort_array(name))
+    return stored(lists.withColumn(name, _merged(F.col(name))))
 
 
 def _lone_windows(corpus: DataFrame, length: int, width: int) -> DataFrame:
@@ -197,7 +215,7 @@ def _shardable(
 ) -> Iterator[DataFrame]:
     """Tables of fragments with at most `crowd` per anchor. The last width is a whole window."""
     for width in widths:
-        fragments = stored(_distinct_fragments(pieces, length, width), folder)
+        fragments = stored(_distinct_fragments(pieces, length, width), folder, compression="zstd")
         crowded = fragments.groupBy("anchor").count().where(F.col("count") > crowd)
         if width == length or (crowded := stored(crowded, folder)).isEmpty():
             yield fragments
