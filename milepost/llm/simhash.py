@@ -87,9 +87,10 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
+    nodes = stored(nodes)
     # Keys multiply the rows, so the fingerprints are spread over all tasks however few they are.
-    nodes = stored(nodes.repartition(shuffle_tasks(nodes.sparkSession), "node"))
-    postings = nodes.select("node").mapInArrow(_post, "key long, node long")
+    spread = nodes.select("node").repartition(shuffle_tasks(nodes.sparkSession), "node")
+    postings = spread.mapInArrow(_post, "key long, node long")
     sizes = postings.groupBy("key").agg(F.ceil(F.count("*") / tile_side).alias("strips"))
     crowded = stored(sizes.where("strips > 1"))
 
