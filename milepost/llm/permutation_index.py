@@ -27,6 +27,7 @@ from milepost.sources.scratch import materialize, stored
 
 # The share of the way from a good footrule distance to the worst that still counts as close.
 _MARGIN = 0.3
+_SAME_DIRECTION = 0.95
 _SHARD_SCHEMA = (
     "shard long, ids array<long>, vectors array<double>, "
     "file_offsets array<long>, members array<int>, places array<short>"
@@ -84,7 +85,7 @@ def build_index(
 ) -> PermutationIndex:
     """Index every row's `embedding` under its `vec_id`, by its `prefix` nearest pivots.
 
-    The pivots are a hashed sample of `pivot_count` distinct vectors. No part is taken by rows
+    The pivots are a hashed sample of at most `pivot_count` vectors. No part is taken by rows
     without an id, nor by vectors that are null, zero, not of the commonest length, or hold a null
     or non-finite component. Of several vectors under one id, the one that sorts first counts.
     """
@@ -96,6 +97,8 @@ def build_index(
     sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
     pivots = _matrix(sample.limit(pivot_count).toArrow(), dimension)
     pivots = (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
+    # Near copies among the pivots would fill whole permutations with a single direction.
+    pivots = pivots[~np.triu(pivots @ pivots.T > _SAME_DIRECTION, 1).any(axis=0)]
     prefix = min(prefix, len(pivots))
 
     def invert(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
