@@ -132,13 +132,21 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, nulls last; a hash of the row decides between equal ids.
     """
-    content = F.xxhash64(*(named(name).cast("string") for name in docs.columns))
-    identity = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", content.alias("content"))
-    rows = docs.select(identity.alias("identity"), "text", F.struct("*").alias("row"))
-
-    first = F.min("identity").alias("identity")
-    nodes = with_simhash(rows, shingle_words).groupBy(F.col("fingerprint").alias("node")).agg(first)
-    keepers = stored(link_fingerprints(nodes, max_distance).groupBy("component").agg(first))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    distinct = rows.select("identity", "row", copy.alias("copy")).where("copy = 1")
-    return distinct.join(keepers, "identity", "left_semi").select("row.*")
+    # With plain columns as its key, the join reuses the one shuffle that folds repeated rows.
+    identity = {
+        "unnumbered": F.isnull("doc_id"),
+        "number": F.zeroifnull("doc_id"),
+        "content": F.xxhash64(*(named(name).cast("string") for name in docs.columns)),
+    }
+    labels = (value.alias(name) for name, value in identity.items())
+    rows = docs.select(*labels, "text", F.struct("*").alias("row"))
+
+    prints = with_simhash(rows, shingle_words).withColumn("first", F.struct(*identity))
+    first = F.min("first").alias("first")
+    nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(first)
+    groups = link_fingerprints(nodes, max_distance).groupBy("component").agg(first)
+    keepers = stored(groups.select("first.*"))
+
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("content"))
+    distinct = rows.select(*identity, "row", copy.alias("copy")).where("copy = 1")
+    return distinct.join(keepers, list(identity)).select("row.*")

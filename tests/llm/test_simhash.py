@@ -89,8 +89,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted(groups) == [0, 0, 2, 2, 2, 7, 7, 8, 8]
 
 
+def test_dropping_shuffles_the_texts_once(spread_spark):
+    kept = drop_near_duplicates(documents(spread_spark, [prose(1, 20), prose(2, 20)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # The other shuffle is that of the keepers' ids.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, small_tables):
