@@ -21,10 +21,32 @@ SPELLINGS = {
     ),
 }
 
+_WEEK_DATE = r"\A\d{4}(-?)W(\d\d)\1([1-7])T"
+_ORDINAL_DATE = r"\A\d{4}-?(\d{3})T"
+
 # Vehicle models by the remainder of the vehicle's number. Telemetry does not carry the model.
 MODELS = ("Model S", "Model 3", "Model X", "Model Y")
 
 
+def _calendar_form(timestamp: Column) -> Column:
+    """An ISO 8601 time with month and day in place of a valid `2025-W10-5` or `2025-066`."""
+
+    def number(pattern: str, group: int) -> Column:
+        return F.regexp_extract(timestamp, pattern, group).try_cast("int")
+
+    # The fourth of January always lies in the first week.
+    fourth = F.make_date(number(r"\A\d{4}", 0), F.lit(1), F.lit(4))
+    week, weekday, ordinal = number(_WEEK_DATE, 2), number(_WEEK_DATE, 3), number(_ORDINAL_DATE, 1)
+    by_week = F.date_add(fourth, 7 * (week - 1) + weekday - 1 - F.weekday(fourth))
+    by_ordinal = F.date_add(fourth, ordinal - 4)
+    date = F.coalesce(
+        F.when(F.weekofyear(by_week) == week, by_week),
+        F.when(F.dayofyear(by_ordinal) == ordinal, by_ordinal),
+    )
+    rewritten = F.concat(date.cast("string"), F.regexp_extract(timestamp, "(?s)T.*", 0))
+    return F.when(timestamp.rlike(f"{_WEEK_DATE}|{_ORDINAL_DATE}"), rewritten).otherwise(timestamp)
+
+
 def _extended_form(timestamp: Column) -> Column:
     """An ISO 8601 time with all its separators, minutes, seconds and a decimal point."""
     separated = F.regexp_replace(timestamp, SPELLINGS[TIMESTAMP], r"$1-$3-$4T$5:$7:$8.$9\0$10")
@@ -33,7 +55,10 @@ def _extended_form(timestamp: Column) -> Column:
 
 def parse(text: Column, kind: DataType) -> Column:
     """`text` as a value of `kind`, or null unless it is exactly one of the accepted spellings."""
-    castable = _extended_form(text) if kind == TIMESTAMP else text
+    castable = text
+    if kind == TIMESTAMP:
+        text = _calendar_form(text)
+        castable = _extended_form(text)
     return F.when(text.rlike(rf"\A(?:{SPELLINGS[kind]})\z"), castable.try_cast(kind))
 
 

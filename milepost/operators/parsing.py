@@ -22,6 +22,12 @@ _STRICT_JSON = {
 # strings, keys included, get this mark in front.
 _STRING_MARK = "'"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The parser refuses numbers of over 1,000 digits, so long ones reach it as strings without a mark.
+# The first group skips whole strings, short numbers and all else since the last match.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\deE.+-]++|[\deE.+-]{1,500}+(?![\deE.+-]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def _converted(field: StructField, stored: DataType) -> Column:
@@ -75,6 +81,7 @@ def _read_sealed(payload: str) -> Column:
     text, which never fails, so only the last of a repeated key has any effect.
     """
     marked = F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(marked, _LONG_NUMBER, '$1"$2"')
     seal = F.xxhash64(payload).cast(STRING)
     text = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
     item = record(seal=STRING, **{_STRING_MARK + name: STRING for name in EVENT_FIELDS})
@@ -102,6 +109,7 @@ def parse_json_events(lines: DataFrame, payload: str = "payload") -> DataFrame:
     The outcome is 'malformed' unless the payload is exactly one JSON object, 'bad_field' if an
     event key holds the wrong kind of value, and otherwise 'accepted'. Only accepted rows carry
     values. Missing keys are null, unknown keys are ignored, and the last of repeated keys counts.
+    A payload nested about 1,000 levels deep is beyond Spark's parser, and 'malformed'.
     """
     # A generator is evaluated once per row, however many expressions and filters read its output.
     parsed = lines.withColumn("_json", F.explode(F.array(_read_sealed(payload))))

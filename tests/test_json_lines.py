@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from milepost.operators.parsing import parse_json_events
 from milepost.plans.intake import ingest_json_lines
@@ -13,6 +13,7 @@ from milepost.session import local_frame
 from milepost.sources.bronze import read_bronze
 from tests.support import assert_same_rows, records
 
+DIGITS = "1234567890" * 120
 PAYLOADS = {
     "accepted": [
         "{}",
@@ -29,6 +30,14 @@ PAYLOADS = {
         '{"ts": "2025-03-07T17+02"}',
         '{"ts": "2025-03-07T17:18:19,5Z"}',
         '{"ts": "20250307T171819Z"}',
+        '{"ts": "2025-W10-5T17:18:19Z"}',
+        '{"ts": "2025W011T1718+02"}',
+        '{"ts": "2020-W53-7T00:00Z"}',
+        '{"ts": "2025-066T17:18:19.5Z"}',
+        '{"ts": "2024366T171819Z"}',
+        f'{{"other": [{DIGITS}, -{DIGITS}e-3 ], "hard_brake": true, "lat": 37.{DIGITS}}}',
+        f'{{"weather": "{DIGITS}, \\" {DIGITS}}}", "other": {DIGITS}}}',
+        f'{{"other": [{"1, true, " * 20_000}{DIGITS}]}}',
         '{"lat": {"a": {"b": 1, "b": 2}, "a": 2}, "lat": 37.7}',
         r'''{"w\u0065ather": "'a \"b\" $1\\", "'lat": "x", "hard_brake": false}''',
     ],
@@ -50,6 +59,14 @@ PAYLOADS = {
         '{"ts": "2025-0307T17:18Z"}',
         '{"lat": 37.7, "lat": {"a": 1, "a": 2}}',
         '{"ts": 1741367899}',
+        '{"ts": "2025-W53-1T17:18Z"}',
+        '{"ts": "2025-W00-7T17:18Z"}',
+        '{"ts": "2025-W105T17:18Z"}',
+        '{"ts": "2025-W10-5T17:18"}',
+        '{"ts": "2025-366T17:18Z"}',
+        '{"ts": "2025-000T17:18Z"}',
+        f'{{"event_id": {DIGITS}}}',
+        f'{{"vehicle_id": {DIGITS}}}',
     ],
     "malformed": [
         *(None, "", " ", "null", "42", '"text"', "[]", "[{}]", "plain text"),
@@ -65,6 +82,9 @@ PAYLOADS = {
         '{"weather": "\\q"}',
         '{"accel": [1,]}',
         '{"other": [1,]}',
+        f'{{"other": 0{DIGITS}}}',
+        f'{{"other": {DIGITS}.}}',
+        f"{{{DIGITS}: 1}}",
     ],
 }
 KINDS = {BIGINT: {int}, DOUBLE: {int, float}, BOOLEAN: {bool}, STRING: {str}, TIMESTAMP: {str}}
@@ -74,13 +94,21 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
+def _instant(text):
+    """Python reads week dates by itself, but not ordinal ones."""
+    if ordinal := re.fullmatch(r"(\d{4})-?(\d{3})(T.*)", text):
+        day = date(int(ordinal[1]), 1, 1) + timedelta(int(ordinal[2]) - 1)
+        text = f"{day}{ordinal[3]}" if day.year == int(ordinal[1]) else _refuse(text)
+    return datetime.fromisoformat(text) if re.search("T.*[Z+-]", text) else _refuse(text)
+
+
 def _decode(value, kind):
     if value is None:
         return None
     if type(value) not in KINDS[kind] or (kind == BIGINT and not -(2**63) <= value < 2**63):
         _refuse(value)
     if kind == TIMESTAMP:
-        return datetime.fromisoformat(value) if re.search("T.*[Z+-]", value) else _refuse(value)
+        return _instant(value)
     return float(value) if kind == DOUBLE else value
 
 
