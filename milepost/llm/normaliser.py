@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,21 @@ SPACE_MARK = "▁".encode()
 _LABEL, _HAS_OUTPUT, _OUTPUT = 0x800000FF, 0x100, 0x7FFFFFFF
 
 
+def longest_of(strings: Iterable[bytes]) -> bytes:
+    """A pattern for the longest of the strings that starts at a position; empty for no strings."""
+    return b"|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
+
+
 def _children_offset(units: np.ndarray) -> np.ndarray:
     return units >> 10 << ((units & 0x200) >> 6)
 
 
-def _rewrite(rules: bytes, text: bytes) -> bytes:
+def _rewrite(rules: bytes, text: bytes, verbatim: bytes) -> bytes:
     """Apply a compiled character map: from left to right, the longest rule that matches.
 
     The map is a double-array trie over bytes, followed by its zero-terminated outputs. The trie is
     run from all positions at once, and only the positions where a rule matched are visited singly.
+    A match of the pattern `verbatim` goes before any rule, and is copied as it is.
     """
     trie_bytes = int.from_bytes(rules[:4], "little")
     units = np.frombuffer(rules, "<u4", trie_bytes // 4, offset=4)
@@ -38,11 +45,15 @@ def _rewrite(rules: bytes, text: bytes) -> bytes:
         final = entered[follows] & _HAS_OUTPUT > 0
         matched[live[final]], outputs[live[final]] = length, units[states[final]] & _OUTPUT
 
+    protected = re.finditer(b"(?=(%b))" % verbatim, text) if verbatim else []
+    copies = {match.start(): match[1] for match in protected}
+    matched[list(copies)] = list(map(len, copies.values()))
+
     parts, done = [], 0
     for at in np.flatnonzero(matched):
         if at >= done:
             output = 4 + trie_bytes + outputs[at]
-            parts += [text[done:at], rules[output : rules.index(0, output)]]
+            parts += [text[done:at], copies.get(at) or rules[output : rules.index(0, output)]]
             done = at + matched[at]
     return b"".join([*parts, text[done:]])
 
@@ -54,12 +65,14 @@ class Normaliser:
     character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
+    # A pattern for the strings that the character map must leave alone.
+    verbatim: bytes
 
     def forward(self, text: bytes) -> bytes:
         """What the lexicon reads for a text."""
         prefix = b" " * (self.dummy_prefix and bool(text))
         if self.character_map:
-            text = _rewrite(self.character_map, text)
+            text = _rewrite(self.character_map, text, self.verbatim)
         if not self.squeeze_spaces:
             return prefix + text.replace(SPACE_MARK, b" ")
         squeezed = prefix + re.sub(b" +", b" ", text).lstrip(b" ")

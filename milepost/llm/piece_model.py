@@ -52,7 +52,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     """Read a BPE or unigram model; by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
 
     The file need not exist on executors. A model that would be encoded wrongly is refused: one with
-    user-defined or unused pieces, or spaces that are not marked in front of words.
+    unused pieces, or spaces that are not marked in front of words.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     sections: dict[int, list[bytes]] = {_PIECE: [], _TRAINER: [], _NORMALISER: []}
@@ -65,7 +65,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     unsupported = {
         "a word or character vocabulary": model_type not in (_UNIGRAM, _BPE),
-        "user-defined or unused pieces": any(kind in (USER_DEFINED, UNUSED) for *_, kind in pieces),
+        "unused pieces": any(kind == UNUSED for *_, kind in pieces),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unmarked spaces": not normaliser.get(_ESCAPE_SPACES, True),
     }

@@ -18,6 +18,7 @@ solved once per slice of a task's rows. Nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,11 +31,13 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import lengths_of, offsets_of, run_starts, spans, with_computed
 from milepost.llm.merge_acceptor import MergeAcceptor
-from milepost.llm.normaliser import SPACE_MARK, Normaliser
-from milepost.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from milepost.llm.normaliser import SPACE_MARK, Normaliser, longest_of
+from milepost.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 # An unknown character weighs this much more than the heaviest piece.
 _UNKNOWN_PENALTY = 10.0
+# A user-defined piece of a unigram model weighs so little that it is all but always chosen.
+_USER_DEFINED_WEIGHT = 0.1
 # UTF-8 never uses this byte, so no arc crosses it.
 _SEPARATOR = b"\xff"
 _NONE = -1
@@ -103,6 +106,8 @@ class Transducer:
     weights: np.ndarray
     byte_pieces: np.ndarray | None
     surfaces: pa.Array
+    # The user-defined pieces of a BPE model, which are cut out first and take part in no merge.
+    frozen: dict[bytes, int]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of valid UTF-8 texts."""
@@ -113,6 +118,8 @@ class Transducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.lexicon.joined[data[:-1], data[1:]]
         is_cut[offsets] = True
+        if self.frozen:
+            self._cut_out_frozen(normalised, offsets, is_cut)
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
@@ -131,6 +138,15 @@ class Transducer:
         texts = list(map(self.normaliser.backward, pc.binary_join(spelled, b"").to_pylist()))
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
+    def _cut_out_frozen(self, texts: list[bytes], offsets: np.ndarray, is_cut: np.ndarray) -> None:
+        """Make each leftmost, longest match of a frozen piece a segment of its own."""
+        pattern = re.compile(longest_of(self.frozen))
+        for text, offset in zip(texts, offsets):
+            for match in pattern.finditer(text):
+                start, end = offset + match.start(), offset + match.end()
+                is_cut[start:end] = False
+                is_cut[start] = is_cut[end] = True
+
     def _best_arcs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per lattice state, the piece and the bytes of the arc that ends its shortest path.
 
@@ -163,9 +179,12 @@ class Transducer:
         data = np.frombuffer(_SEPARATOR.join([*segments.to_pylist(), b""]), np.uint8)
         offsets = offsets_of(lengths_of(segments) + 1)
         last_piece, last_length = self._best_arcs(data, offsets)
+        ends = offsets[1:] - 1
+        for at in np.flatnonzero(pc.is_in(segments, pa.array(list(self.frozen), pa.binary()))):
+            spelling = segments[at].as_py()
+            last_piece[ends[at]], last_length[ends[at]] = self.frozen[spelling], len(spelling)
 
         emitted = np.full(len(data), _NONE, np.int32)
-        ends = offsets[1:] - 1
         while len(ends):
             starts = ends - last_length[ends]
             emitted[starts] = last_piece[ends]
@@ -202,12 +221,20 @@ def compile_transducer(model: PieceModel) -> Transducer:
 
     acceptor = MergeAcceptor.compile(normal, len(texts)) if model.merges_pairs else None
     usable = {at: surfaces[at] for at in normal if not acceptor or acceptor.produces(at)}
+    user_defined = [at for at, kind in enumerate(kinds) if kind == USER_DEFINED]
+    # Normalising marks every space, so a piece with an unmarked one never occurs.
+    frozen = {surfaces[at]: at for at in user_defined if " " not in texts[at]}
+    if not acceptor:
+        weights[user_defined] = _USER_DEFINED_WEIGHT
+        usable, frozen = usable | {at: surfaces[at] for at in frozen.values()}, {}
+
     byte_pieces = None
     if model.byte_fallback:
         byte_pieces = np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)])
-    normaliser = Normaliser(model.character_map, model.dummy_prefix, model.squeeze_spaces)
-    lexicon = Lexicon.compile(usable, unknown)
-    return Transducer(normaliser, lexicon, acceptor, weights, byte_pieces, pa.array(surfaces))
+    verbatim = longest_of(texts[at].encode() for at in user_defined)
+    normaliser = Normaliser(model.character_map, model.dummy_prefix, model.squeeze_spaces, verbatim)
+    lexicon, spellings = Lexicon.compile(usable, unknown), pa.array(surfaces)
+    return Transducer(normaliser, lexicon, acceptor, weights, byte_pieces, spellings, frozen)
 
 
 def with_piece_ids(docs: DataFrame, transducer: Transducer, verify: bool = False) -> DataFrame:

@@ -81,6 +81,21 @@ def test_other_models_with_squeezed_spaces_and_no_byte_fallback(tmp_path, model_
     assert ids.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
+def test_user_defined_pieces_stay_whole_and_unnormalised(tmp_path, model_type, rule):
+    symbols = ["<mask>", "<mask>b", "<ﬁ>", "▁<sep>", "<a b>", "\n"]
+    extra = b"".join(field(1, field(1, symbol.encode()) + field(3, 4)) for symbol in symbols)
+    extra += SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    extra += field(3, field(3, 1) + field(4, 1) + field(5, 1))
+    path = made_up_model(tmp_path / "tiny.model", model_type, 0, extra)
+    draw = random.Random(0)
+    parts = [*symbols, *"aaabb  éﬁ", "<mask", "<sep>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(1500)]
+    ids = encode(compile_transducer(read_piece_model(path)), texts)
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_a_character_map_is_applied_like_the_library_applies_it(tmp_path):
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     spaces = field(3, field(3, 1) + field(4, 1) + field(5, 1))
@@ -94,9 +109,9 @@ def test_a_character_map_is_applied_like_the_library_applies_it(tmp_path):
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
-    user_defined = field(1, field(1, b"<mask>") + field(3, 4))
-    with pytest.raises(MilepostError, match="user-defined"):
-        read_piece_model(made_up_model(tmp_path / "tiny.model", 2, 0, user_defined))
+    unused = field(1, field(1, b"ababab") + field(3, 5))
+    with pytest.raises(MilepostError, match="unused"):
+        read_piece_model(made_up_model(tmp_path / "tiny.model", 2, 0, unused))
 
 
 def test_odd_rows_make_the_round_trip(spark, transducer, library):
