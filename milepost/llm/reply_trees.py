@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from milepost.llm.chat_template import ChatTemplate
 from milepost.operators.joins import salted_join, stack
-from milepost.operators.ordering import number_rows
+from milepost.operators.ordering import number_rows, running_totals
 from milepost.sources.scratch import stored
 
 # Each message lists itself and its nearest ancestors, up to this power of two in all.
 _LISTED_POWER = 5
+# Up to this many rows per group, Spark finds the best of each task before it shuffles them.
+_TOP_ROWS_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _node(message: str) -> Column:
@@ -86,6 +88,20 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return stack(arrived), jumps
 
 
+def _best_leaves(leaves: DataFrame, limit: int | None) -> DataFrame:
+    """The best `limit` of each conversation, ranked as `branch`, however many it has."""
+    merit = F.struct((-F.col("score")).alias("worse"), (-F.col("turns")).alias("shorter"), "node")
+    leaves = leaves.withColumns({"conversation": F.struct("node.conv_id"), "merit": merit})
+    if limit is not None and limit < int(leaves.sparkSession.conf.get(_TOP_ROWS_SETTING)):
+        branch = F.row_number().over(Window.partitionBy("conversation").orderBy("merit"))
+    else:
+        leaves = running_totals(leaves.withColumn("n", F.lit(1)), "conversation", "merit", ["n"])
+        branch = F.col("running_n")
+    ranked = leaves.withColumn("branch", branch)
+    chosen = ranked if limit is None else ranked.where(F.col("branch") <= limit)
+    return chosen.withColumn("branch", F.col("branch").cast("long"))
+
+
 def _spell_out(leaves: DataFrame, paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """One row per `node` on the leaves' paths, with its `position` from the root."""
     stops = leaves.selectExpr("node", "branch", "score", "turns - 1 AS position", "nearest")
@@ -119,14 +135,8 @@ def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFra
     paths, jumps = _climb(nodes)
     answered = nodes.select(F.col("parent").alias("node")).distinct()
 
-    ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("turns"), "node")
-    leaves = (
-        paths.join(answered, "node", "left_anti")
-        .withColumn("score", F.col("total") / F.col("turns"))
-        .withColumn("branch", F.row_number().over(ranking))
-    )
-    if per_conversation is not None:
-        leaves = leaves.where(F.col("branch") <= per_conversation)
+    leaves = paths.join(answered, "node", "left_anti").withColumn("score", F.expr("total / turns"))
+    leaves = _best_leaves(leaves, per_conversation)
 
     contents = _distinct_messages(messages, "role", "text").select("node", "role", "text")
     return salted_join(_spell_out(leaves, paths, jumps), contents, ["node"]).select(
