@@ -5,34 +5,36 @@ distribution of all training tokens. A longer context is considered if it is fre
 state if what follows it diverges enough from what its suffix predicts. Each token is scored in the
 longest state that its history ends with.
 
-Every count covers all training text. At most `1 / min_frequency` sequences of one length can be
-frequent, which bounds the part of the tree that goes to the tasks. The root's vocabulary has no
-bound: it stays a table, and rare words meet their counts in a join. Words are told apart by a
-64-bit hash.
+Every count covers all training text, and what is frequent does not depend on the corpus's size, so
+the vocabulary and all levels are tables without a bound. A token's log probability is a sum: the
+root's, the backoff of each state its history ends with, and a correction from each such state that
+stores the token. Tasks hold the most used of these terms, and the rest are met in a join. Words
+and sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from milepost.llm.batches import offsets_of, sliced, text_bytes, with_computed, words
-from milepost.operators.joins import salted_join
-from milepost.sources.scratch import stored
+from milepost.llm.batches import offsets_of, run_starts, sliced, text_bytes, with_computed, words
+from milepost.llm.terms import Sieve, Terms, scrambled, split_by_use
+from milepost.operators.joins import lookup, salted_join, stack
+from milepost.session import local_frame, overridden
+from milepost.sources.scratch import stored, temporary_folder
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = b""
-_ABSENT = -1
 # What smoothing takes from the count of each continuation and hands to the shorter context.
 _DISCOUNT = 0.75
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,70 +46,79 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashed).view(np.int64), offsets_of([len(text) for text in hashed])
 
 
-def _extend(grams: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the sequence of `length` tokens ending at each token: its context and a longer key.
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A sequence's key, from those of its two overlapping parts."""
+    return scrambled(contexts) + suffixes
 
-    A sequence is keyed by the numbers of its two overlapping parts, since it can only be frequent
-    if both are. The end of the text before doubles as the mark that a text begins.
+
+def _extend(
+    grams: np.ndarray, valid: np.ndarray, offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the sequence of `length` tokens ending at each token: its context, and if that is valid.
+
+    The end of the text before doubles as the mark that a text begins.
     """
-    contexts = np.roll(grams, 1)
+    has_context = np.roll(valid, 1)
     if length > 1:
-        contexts[offsets[:-1]] = _ABSENT
-    return contexts, np.where((contexts >= 0) & (grams >= 0), contexts << 32 | grams, _ABSENT)
+        has_context[offsets[:-1]] = False
+    return np.roll(grams, 1), has_context
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent contexts of one length, and their frequent continuations."""
+    """The states among the contexts of one length, and all frequent sequences one word longer."""
 
-    is_state: np.ndarray
-    log_backoff: np.ndarray
-    continuations: pd.Index
-    log_probability: np.ndarray
+    states: DataFrame
+    sequences: DataFrame
+
+    def terms(self) -> DataFrame:
+        """What the level adds to scores. A state's term has the complement of its context's key."""
+        backoffs = self.states.selectExpr("~context AS key", "seen AS count", "log_backoff AS term")
+        return backoffs.unionByName(self.sequences.select("key", "count", "term").dropna())
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The bounded part of a model. The first `frequent_words` of `words` can form sequences."""
-
-    words: pd.Index
-    log_probability: np.ndarray
-    frequent_words: int
-    levels: tuple[Level, ...] = ()
+    """The part of a model that goes to the tasks, with a sieve of the sequences that do not."""
 
-    def candidates(self, texts: pa.Array) -> np.ndarray:
-        """The key of every occurrence of a sequence that could belong to the next level."""
-        tokens, offsets = _tokens(texts)
-        grams = self._frequent(self.words.get_indexer(tokens))
-        for length, level in enumerate(self.levels, 1):
-            grams = level.continuations.get_indexer(_extend(grams, offsets, length)[1])
-        keys = _extend(grams, offsets, len(self.levels) + 1)[1]
-        return keys[keys != _ABSENT]
+    words: Terms
+    sequences: Terms
+    unshipped: Sieve | None
+    depth: int
 
     def score(self, texts: pa.Array) -> list:
-        """Per text: tokens, summed state depths, root and tree scores, and the words not held here.
+        """Per text: tokens, summed state depths, root and tree scores, and what is not held here.
 
-        Both scores still lack the root's log probability of those words.
+        That is a list of words and one of possible terms, which the sums still lack. Each of the
+        latter comes with its token's place, and with the depth that the token would gain by it.
         """
         tokens, offsets = _tokens(texts)
-        numbers = self.words.get_indexer(tokens)
-        root = np.append(self.log_probability, 0.0)[numbers]
-        score, depth, grams = root.copy(), np.zeros(len(tokens), np.int64), self._frequent(numbers)
-        for length, level in enumerate(self.levels, 1):
-            contexts, keys = _extend(grams, offsets, length)
-            grams = level.continuations.get_indexer(keys)
-            at = np.flatnonzero((contexts >= 0) & level.is_state[contexts])
-            backed_off = score[at] + level.log_backoff[contexts[at]]
-            score[at] = np.where(grams[at] >= 0, level.log_probability[grams[at]], backed_off)
-            depth[at] = length
-
-        rare = np.flatnonzero(numbers == _ABSENT)
-        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare])
-        sums = [np.add.reduceat(values, offsets[:-1]) for values in (depth, root, score)]
-        return [np.diff(offsets), *sums, rare_words]
-
-    def _frequent(self, numbers: np.ndarray) -> np.ndarray:
-        return np.where(numbers < self.frequent_words, numbers, _ABSENT)
+        held, root = self.words.find(tokens)
+        rare = np.flatnonzero(~held)
+        score, depth = root.copy(), np.zeros(len(tokens), np.int64)
+        grams, valid, wanted = tokens, np.ones(len(tokens), bool), [np.zeros((3, 0), np.int64)]
+        for length in range(1, self.depth + 1):
+            contexts, valid = _extend(grams, valid, offsets, length)
+            grams, at = _key(contexts, grams), np.flatnonzero(valid)
+            for keys, reach in ((~contexts[at], length), (grams[at], 0)):
+                held, terms = self.sequences.find(keys)
+                score[at] += terms
+                depth[at[held]] = length
+                if self.unshipped:
+                    ask = np.flatnonzero(~held & self.unshipped.passes(keys))
+                    wanted.append(np.stack([at[ask], keys[ask], np.full(len(ask), reach)]))
+
+        wanted = np.concatenate(wanted, axis=1)
+        at, keys, reach = wanted[:, np.argsort(wanted[0], kind="stable")]
+        first = offsets[np.searchsorted(offsets, at, "right") - 1]
+        fields = [keys, at - first, np.maximum(reach - depth[at], 0)]
+        asked = pa.StructArray.from_arrays(fields, ["key", "place", "deeper"])
+        return [
+            np.diff(offsets),
+            *(np.add.reduceat(values, offsets[:-1]) for values in (depth, root, score)),
+            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare]),
+            pa.ListArray.from_arrays(np.searchsorted(at, offsets), asked),
+        ]
 
 
 @dataclass(frozen=True)
@@ -116,88 +127,135 @@ class LanguageModel:
 
     tree: SuffixTree
     vocabulary: DataFrame
+    levels: tuple[Level, ...]
+    unshipped: DataFrame | None
     train_tokens: int
     distinct_tokens: int
 
 
-def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The `count` of each `key` that `keys_of` finds in the texts."""
+def _count(docs: DataFrame, count_in: Callable[[pa.Array], tuple], *names: str) -> DataFrame:
+    """Add up what `count_in` finds in the texts: the columns `names`, and then their `count`."""
+    columns = [*names, "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, size=16 << 20):
-            keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+        for batch in sliced(batches):
+            yield pa.record_batch([*count_in(batch["text"])], columns)
 
+    schema = ", ".join(f"{name} long" for name in columns)
+    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, schema)
+    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
 
-def _most_frequent(counts: DataFrame, at_least: float) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.where(F.col("count") >= at_least).toArrow()
-    found = found.sort_by([("count", "descending"), ("key", "ascending")])
-    return found["key"].to_numpy(), found["count"].to_numpy()
 
+def _frequent(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """The `key`, `context`, `suffix` and `count` of the frequent sequences of `depth` + 1 tokens.
 
-def _grow(
-    keys: np.ndarray,
-    counts: np.ndarray,
-    context_counts: np.ndarray,
-    shorter_log_probability: np.ndarray,
-    min_gain: float,
-) -> Level:
+    A sequence can only be frequent if both its parts are among the `shorter` frequent ones.
+    """
+    sieve = Sieve.of(shorter)
+
+    def count_in(texts: pa.Array) -> tuple:
+        grams, offsets = _tokens(texts)
+        valid = np.ones(len(grams), bool)
+        for length in range(1, depth):
+            contexts, valid = _extend(grams, valid, offsets, length)
+            grams = _key(contexts, grams)
+        valid &= sieve.passes(grams)
+        contexts, has_context = _extend(grams, valid, offsets, depth)
+        contexts, grams = contexts[valid & has_context], grams[valid & has_context]
+        keys = _key(contexts, grams)
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        return contexts[order[starts]], grams[order[starts]], np.diff(starts, append=len(keys))
+
+    @F.arrow_udf("long")
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_key(contexts.to_numpy(), suffixes.to_numpy()))
+
+    counts = _count(docs, count_in, "context", "suffix").where(F.col("count") >= min_count)
+    return counts.withColumn("key", key("context", "suffix"))
+
+
+def _grow(frequent: DataFrame, shorter: DataFrame, min_gain: float) -> Level:
     """Test each context against its suffix, and smooth the distributions of those that pass."""
-    context = keys >> 32
-    inherited = 10 ** shorter_log_probability[keys & 0xFFFFFFFF]
-
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(context_counts))
-
-    # The count times the Kullback-Leibler divergence, with all rare continuations as one outcome.
-    rest = context_counts - per_context(counts)
-    inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-    gain = per_context(counts * np.log(counts / context_counts[context] / inherited))
-    gain += rest * np.log(np.maximum(rest, 1) / context_counts / inherited_rest)
-    is_state = (per_context() > 0) & (gain > min_gain * per_context())
-
-    freed = _DISCOUNT * per_context() / context_counts
-    smoothed = (counts - _DISCOUNT) / context_counts[context] + freed[context] * inherited
-    backoff = freed + rest / context_counts / inherited_rest
-    probability = np.where(is_state[context], smoothed, inherited)
-    return Level(is_state, np.log10(backoff), pd.Index(keys), np.log10(probability))
+    count, inherited, seen, kinds = map(F.col, ("count", "inherited", "seen", "kinds"))
+    with temporary_folder(frequent.sparkSession) as folder:
+        suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+        frequent = stored(lookup(stored(frequent, folder), suffixes, ["suffix"]), folder)
+        contexts = frequent.groupBy("context").agg(
+            F.count("*").alias("kinds"),
+            F.sum(count).alias("kept"),
+            F.sum(count * F.log(count / inherited)).alias("evidence"),
+            F.greatest(1 - F.sum(inherited), F.lit(math.ulp(1.0))).alias("inherited_rest"),
+        )
+        contexts = contexts.join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+
+        # The count times the Kullback-Leibler divergence, with rare continuations as one outcome.
+        rest, inherited_rest = seen - F.col("kept"), F.col("inherited_rest")
+        gain = F.col("evidence") - F.col("kept") * F.log(seen)
+        gain += rest * F.log(F.greatest(rest, F.lit(1)) / seen / inherited_rest)
+        freed = _DISCOUNT * kinds / seen
+        log_backoff = F.log10(freed + rest / seen / inherited_rest).alias("log_backoff")
+        states = contexts.where(gain > min_gain * kinds)
+        states = stored(states.select("context", seen, kinds, log_backoff))
+
+        smoothed = (count - _DISCOUNT) / seen + freed * inherited
+        sequences = lookup(frequent, states, ["context"], "left").select(
+            "key",
+            "count",
+            F.coalesce(smoothed, inherited).alias("probability"),
+            (F.log10(smoothed / inherited) - F.col("log_backoff")).alias("term"),
+        )
+        return Level(states, stored(sequences))
 
 
 def fit_language_model(
     docs: DataFrame,
     max_depth: int = 3,
-    min_frequency: float = 1e-5,
     min_count: int = 3,
     penalty: float = 0.25,
     shipped_words: int = 2_000_000,
+    shipped_sequences: int = 2_000_000,
 ) -> LanguageModel:
     """Learn from every row's `text`: its lower-cased words and one end token. Null is empty.
 
-    A sequence is frequent if it makes up `min_frequency` of the tokens and occurs `min_count`
-    times. A context of up to `max_depth` words becomes a state if it gains more than
-    `penalty * ln(tokens)` nats for each continuation it stores. The counts of at most
-    `shipped_words` words go to the tasks; that number affects only speed. Repeated rows count
-    as often as they occur. Without any rows, every token is unknown and has probability 1.
+    A sequence is frequent if it occurs `min_count` times. A context of up to `max_depth` words
+    becomes a state if it gains more than `penalty * ln(tokens)` nats for each continuation it
+    stores. At most `shipped_words` words and `shipped_sequences` states and continuations go to
+    the tasks; those numbers affect only speed. Repeated rows count as often as they occur. Without
+    any rows, every token is unknown and has probability 1.
     """
-    vocabulary = stored(_count(docs, lambda texts: _tokens(texts)[0]))
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = max(min_count, min_frequency * total)
-
-    keys, counts = _most_frequent(vocabulary, min(frequent, total / shipped_words))
-    log_probability = np.log10((counts + 1) / (total + distinct + 1))
-    counts = counts[counts >= frequent]
-    tree = SuffixTree(pd.Index(keys), log_probability, len(counts))
-    for _ in range(max_depth):
-        keys, longer_counts = _most_frequent(_count(docs, tree.candidates), frequent)
-        if not len(keys):
-            break
-        level = _grow(keys, longer_counts, counts, log_probability, penalty * math.log(total))
-        tree = replace(tree, levels=(*tree.levels, level))
-        counts, log_probability = longer_counts, level.log_probability
-    return LanguageModel(tree, vocabulary, total, distinct)
+    counts = _count(docs, lambda texts: np.unique(_tokens(texts)[0], return_counts=True), "key")
+    vocabulary, count = stored(counts), F.col("count")
+    total, distinct = vocabulary.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
+    root = vocabulary.withColumn("probability", (count + 1) / (total + distinct + 1))
+
+    levels, shorter = [], root.where(count >= min_count)
+    # Every step ends in a table, so its shuffle files can go before the next step makes its own.
+    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        while len(levels) < max_depth and not shorter.isEmpty():
+            frequent = _frequent(docs, shorter, len(levels) + 1, min_count)
+            levels.append(_grow(frequent, shorter, penalty * math.log(total)))
+            shorter = levels[-1].sequences
+
+    no_terms = local_frame(docs.sparkSession, [], "key long, count long, term double")
+    shipped, rest = split_by_use(stack([no_terms, *map(Level.terms, levels)]), shipped_sequences)
+    common = root.where(count >= total / shipped_words).withColumn("term", F.log10("probability"))
+    held = (Terms.of(table.select("key", "term").toArrow()) for table in (common, shipped))
+    tree = SuffixTree(*held, None if rest is None else Sieve.of(rest), len(levels))
+    return LanguageModel(tree, vocabulary, tuple(levels), rest, total, distinct)
+
+
+def _with_unshipped(partial: DataFrame, terms: DataFrame) -> DataFrame:
+    """Complete each row's `score` and `depth` by the terms that it has `asked` for."""
+    found = (
+        salted_join(partial.select("row", F.inline("asked")), terms.drop("count"), ["key"])
+        .groupBy("row", "place")
+        .agg(F.sum("term").alias("term"), F.max("deeper").alias("deeper"))
+        .groupBy("row")
+        .agg(F.sum("term").alias("term"), F.sum("deeper").alias("deeper"))
+    )
+    score, depth = F.col("score") + F.zeroifnull("term"), F.col("depth") + F.zeroifnull("deeper")
+    return partial.join(found, "row", "left").withColumns({"score": score, "depth": depth})
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -207,7 +265,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     (the text's log10 probability at the root and in the tree), `perplexity` and `mean_depth`
     (of the states used). A null or empty text is just its end token.
     """
-    schema = "n_tokens long, depth long, base_score double, score double, rare array<long>"
+    schema = (
+        "n_tokens long, depth long, base_score double, score double, rare array<long>, "
+        "asked array<struct<key: long, place: long, deeper: long>>"
+    )
     partial = with_computed(docs.select("doc_id", "text"), text_bytes(), model.tree.score, schema)
     partial = stored(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
@@ -222,6 +283,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.sum(F.log10((F.zeroifnull("count") + 1) / outcomes)).alias("rare_score"),
         )
     )
+    if model.unshipped is not None:
+        partial = _with_unshipped(partial, model.unshipped)
     score = F.col("score") + F.zeroifnull("rare_score")
     return partial.join(rare, "row", "left").select(
         "doc_id",

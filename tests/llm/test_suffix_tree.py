@@ -73,8 +73,26 @@ def test_scores_equal_the_plain_model_whether_or_not_words_are_shipped(spark, ph
         found = by_id(score_documents(with_clashing_columns(documents(spark, texts)), model))
         scores = [found[at]["score"] for at in range(len(texts))]
         assert scores == pytest.approx([plain.score(text) for text in texts])
-    assert [level.is_state.any() for level in model.tree.levels[:2]] == [True, True]
-    assert not model.tree.levels[1].is_state.all()
+    assert [level.states.count() > 0 for level in model.levels[:2]] == [True, True]
+    assert model.levels[1].states.count() < model.levels[0].sequences.count()
+
+
+def test_joined_sequences_give_the_same_scores_and_depths_as_shipped_ones(spark, phrases):
+    docs, plain = documents(spark, phrases), PlainTree(phrases)
+    whole, split = fit_language_model(docs), fit_language_model(docs, shipped_sequences=12)
+    assert whole.unshipped is None and 0 < len(split.tree.sequences.keys) <= 12
+    found = records(score_documents(docs, split))
+    assert_same_rows(found, records(score_documents(docs, whole)))
+    expected = [plain.score(phrases[row["doc_id"]]) for row in found]
+    assert [row["score"] for row in found] == pytest.approx(expected)
+
+
+def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
+    texts = ["quiet green heron"] * 3 + ["a b " * 2000] * 100
+    model = fit_language_model(documents(spark, texts))
+    (row,) = records(score_documents(documents(spark, texts[:1]), model))
+    assert row["score"] == pytest.approx(PlainTree(texts).score(texts[0]))
+    assert row["mean_depth"] >= 1
 
 
 def test_every_state_is_a_distribution_and_memory_is_kept_where_it_matters(phrases):
