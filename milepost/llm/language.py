@@ -5,6 +5,10 @@ holds. If it was never seen there, an escape is coded and the next shorter conte
 out the bytes already ruled out (method C with exclusion; Moffat, "Implementing the PPM data
 compression scheme", 1990). The counts are frozen, so a text's code length depends on nothing but
 the text, and the language with the shortest code wins.
+
+Every counted gram is kept. A byte's code length is a sum: 8 bits, the cost of escaping from each
+context that the tree holds, and a correction from each one that has seen the byte. If these terms
+outgrow a task, the least used ones stay a table and are met in a join.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import lengths_of, offsets_of, sliced, spans, text_bytes, with_computed
-from milepost.operators.joins import lookup
+from milepost.llm.terms import Sieve, Terms, split_by_use
+from milepost.operators.joins import salted_join
 from milepost.sources.scratch import stored, temporary_folder
 
 UNDETERMINED = "und"
@@ -28,6 +33,8 @@ UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can fill the context at the start of a text.
 _PADDING = b"\xff" * 7
 _ALPHABET = 256
+# A gram's key has its order in the byte above the longest gram.
+_ORDER_SHIFT = 8 * len(_PADDING)
 
 
 def _mask(order: int) -> int:
@@ -44,85 +51,76 @@ def _grams(texts: pa.Array, order: int) -> np.ndarray:
     return eight_bytes.astype(np.int64)[in_texts] & _mask(order)
 
 
-@dataclass(frozen=True)
-class _Order:
-    """The contexts of one length in a language's tree."""
-
-    grams: pd.Index
-    counts: np.ndarray
-    contexts: pd.Index
-    totals: np.ndarray
-    # The number of different bytes seen in a context, which is also the weight of its escape.
-    escapes: np.ndarray
-    # What those bytes weigh in the next shorter context, where an escape rules them out.
-    excluded: np.ndarray
-
-
-def _context_tree(nodes: pd.DataFrame) -> list[_Order]:
-    """Arrange one language's counts by order, the empty context first."""
-    tree: list[_Order] = []
-    for order, level in nodes.groupby("order"):
-        grams, counts = level["gram"].to_numpy(), level["count"].to_numpy()
-        context_of, contexts = pd.factorize(grams >> 8)
-        shorter = np.zeros(len(grams))
-        if tree:
-            shorter = tree[-1].counts[tree[-1].grams.get_indexer(grams & _mask(order - 1))]
-        sums = (np.bincount(context_of, weights) for weights in (counts, None, shorter))
-        tree.append(_Order(pd.Index(grams), counts, pd.Index(contexts), *sums))
-    return tree
-
-
-def _bits(tree: list[_Order], grams: np.ndarray) -> np.ndarray:
-    """The exact code length of each gram's byte, given its context."""
-    probability = np.ones(len(grams))
-    excluded_weight, excluded_bytes = np.zeros(len(grams)), np.zeros(len(grams))
-    pending = np.ones(len(grams), bool)
-    for order, level in reversed(list(enumerate(tree))):
-        at = np.flatnonzero(pending)
-        context = level.contexts.get_indexer((grams[at] & _mask(order)) >> 8)
-        at, context = at[context >= 0], context[context >= 0]
-        found = level.grams.get_indexer(grams[at] & _mask(order))
-
-        escape = level.escapes[context]
-        weight = np.where(found >= 0, level.counts[found], escape)
-        probability[at] *= weight / (level.totals[context] - excluded_weight[at] + escape)
-        excluded_weight[at], excluded_bytes[at] = level.excluded[context], escape
-        pending[at] = found < 0
-    probability[pending] /= _ALPHABET - excluded_bytes[pending]
-    return -np.log2(probability)
+def _keys(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each order: the keys of the grams' contexts, which are negative, and of the grams."""
+    for each in range(order + 1):
+        keys = grams & _mask(each) | each << _ORDER_SHIFT
+        yield from (~(keys >> 8), keys)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    found = pc.match_substring_regex(texts.cast(pa.string(), safe=False), r"\pL")
+    return found.to_numpy(zero_copy_only=False)
+
+
+def _decide(names: list[str], bits: np.ndarray, sizes: np.ndarray, decided: np.ndarray) -> list:
+    """Per text: the best language, its posterior probability, and its bits per byte."""
+    shortest = bits.min(axis=1)
+    posterior = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
+    best = np.where(decided, bits.argmin(axis=1), len(names))
+    return [
+        pa.array([*names, UNDETERMINED]).take(best),
+        np.where(decided, posterior, 0.0),
+        pa.array(shortest / np.maximum(sizes, 1), mask=~decided),
+    ]
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """The context tree of each language, in the order of their names."""
+class ShippedTrees:
+    """The terms that tasks hold per language, in the order of their names; a sieve of the rest."""
 
     order: int
-    trees: dict[str, list[_Order]]
+    trees: dict[str, Terms]
+    unshipped: Sieve | None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language (columns) needs for each UTF-8 text (rows)."""
+        """The bits that each language (columns) needs for each UTF-8 text (rows) by these terms."""
         gram_of, grams = pd.factorize(_grams(texts, self.order), size_hint=1 << 16)
         lengths = lengths_of(texts)
         starts = offsets_of(lengths)[:-1][lengths > 0]
         bits = np.zeros((len(texts), len(self.trees)))
         for column, tree in enumerate(self.trees.values()):
-            bits[lengths > 0, column] = np.add.reduceat(_bits(tree, grams)[gram_of], starts)
+            own = np.log2(_ALPHABET) + sum(tree.find(keys)[1] for keys in _keys(grams, self.order))
+            bits[lengths > 0, column] = np.add.reduceat(own[gram_of], starts)
         return bits
 
     def identify(self, texts: pa.Array) -> list:
-        """Per text: the best language, its posterior probability, and its bits per byte."""
+        """The decision on each text, where all terms are shipped."""
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        has_letter = pc.match_substring_regex(texts.cast(pa.string(), safe=False), r"\pL")
-        decided = has_letter.to_numpy(zero_copy_only=False) & bool(self.trees)
+        decided = _has_letter(texts) & bool(self.trees)
+        return _decide([*self.trees], bits, lengths_of(texts), decided)
+
+    def begin(self, texts: pa.Array) -> list:
+        """Per text: code lengths so far, bytes, if it has a letter, and the keys it may lack."""
+        gram_of, grams = pd.factorize(_grams(texts, self.order), size_hint=1 << 16)
+        wanted = []
+        for keys in _keys(grams, self.order):
+            held = np.any([tree.find(keys)[0] for tree in self.trees.values()], axis=0)
+            at = np.flatnonzero((~held & self.unshipped.passes(keys))[gram_of])
+            wanted.append(np.stack([at, keys[gram_of[at]]]))
+        wanted = np.concatenate(wanted, axis=1)
+        at, keys = wanted[:, np.argsort(wanted[0], kind="stable")]
+        lengths = lengths_of(texts)
+        asked = pa.ListArray.from_arrays(np.searchsorted(at, offsets_of(lengths)), keys)
+        return [pa.array(self.code_lengths(texts).tolist()), lengths, _has_letter(texts), asked]
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """The context trees of all languages: what goes to the tasks, and a table of any rest."""
 
-        shortest = bits.min(axis=1)
-        posterior = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-        best = np.where(decided, bits.argmin(axis=1), len(self.trees))
-        return [
-            pa.array([*self.trees, UNDETERMINED]).take(best),
-            np.where(decided, posterior, 0.0),
-            pa.array(shortest / np.maximum(lengths_of(texts), 1), mask=~decided),
-        ]
+    shipped: ShippedTrees
+    unshipped: DataFrame | None
 
 
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
@@ -150,26 +148,102 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _suffix(name: str, length: str) -> Column:
+    """The last `length` bytes of a column of grams."""
+    return F.expr(f"{name} & (shiftleft(1L, 8 * greatest({length}, 0)) - 1)")
+
+
+def _terms(counts: DataFrame, folder: str) -> DataFrame:
+    """The bits (`term`) that each `key` adds per `lang`, and the key's `count` in all languages."""
+    # The grams that share a suffix add up to its count. Below the empty context, each byte has 1.
+    same_suffix = Window.partitionBy("lang", "order", _suffix("gram", "order"))
+    shorter = F.when(F.col("order") > 0, F.sum("count").over(same_suffix)).otherwise(1)
+    contexts = (
+        counts.withColumn("shorter", shorter)
+        .groupBy("lang", "order", F.shiftright("gram", 8).alias("context"))
+        .agg(
+            # The number of different bytes seen in a context is also the weight of its escape.
+            F.count("*").alias("escape"),
+            (F.sum("count") + F.count("*")).alias("weight"),
+            # What those bytes weigh in the next shorter context, where an escape rules them out.
+            F.sum("shorter").alias("excluded"),
+            F.collect_list(F.struct("gram", "count", "shorter")).alias("grams"),
+        )
+    )
+    contexts = stored(contexts, folder)
+    below = contexts.selectExpr("lang", "order + 1 AS order", "context AS tail", "weight AS below")
+    contexts = contexts.withColumn("tail", _suffix("context", "order - 1"))
+    contexts = contexts.join(below, ["lang", "order", "tail"], "left").fillna(_ALPHABET, "below")
+
+    escape, weight = F.col("escape"), F.col("weight")
+    remaining = F.greatest(F.col("below") - F.col("excluded"), F.lit(1))
+    tag = F.shiftleft(F.col("order").cast("long"), _ORDER_SHIFT)
+
+    def term(key: Column, count: Column, odds: Column) -> Column:
+        return F.struct(key.alias("key"), count.alias("count"), F.log2(odds).alias("term"))
+
+    def correction(seen: Column) -> Column:
+        odds = seen["shorter"] / seen["count"] * escape / remaining
+        return term(tag + seen["gram"], seen["count"], odds)
+
+    context_key = F.bitwise_not(F.shiftright(tag, 8) + F.col("context"))
+    escaped = term(context_key, weight - escape, weight / escape * remaining / F.col("below"))
+    terms = F.inline(F.array_append(F.transform("grams", correction), escaped))
+    in_all_languages = F.sum("count").over(Window.partitionBy("key"))
+    return contexts.select("lang", terms).withColumn("count", in_all_languages)
+
+
 def fit_identifier(
     docs: DataFrame, order: int = 4, max_nodes: int = 5_000_000
 ) -> LanguageIdentifier:
     """Count every byte of every row that has a `lang`, in contexts of up to `order` bytes.
 
-    Languages and orders get equal shares of `max_nodes`. A share of n keeps the grams that make up
-    at least 1/n of the language's bytes, so the trees are deep only where the evidence is, and fit
-    in a task whatever the corpus. Repeated rows count again; null and empty texts add nothing.
+    At most `max_nodes` grams and contexts go to the tasks; that number affects only speed.
+    Repeated rows count again; null and empty texts add nothing.
     """
     if not 0 <= order < len(_PADDING):
         raise ValueError(f"order must be from 0 to {len(_PADDING) - 1}")
     with temporary_folder(docs.sparkSession) as folder:
-        counts = stored(_count_grams(docs, order), folder)
-        sizes = counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("bytes"))
-        sizes = stored(sizes, folder)
-        share = max_nodes / max(sizes.count(), 1) / (order + 1)
-        kept = lookup(counts, sizes, ["lang"]).where(F.col("count") * share >= F.col("bytes"))
-        nodes = kept.drop("bytes").toArrow().to_pandas()
-    trees = {lang: _context_tree(own) for lang, own in nodes.groupby("lang")}
-    return LanguageIdentifier(order, trees)
+        terms = stored(_terms(_count_grams(docs, order), folder))
+    shipped, rest = split_by_use(terms, max_nodes)
+    nodes = shipped.drop("count").toArrow()
+    names = sorted(row.lang for row in terms.select("lang").distinct().collect())
+    trees = {lang: Terms.of(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in names}
+    sieve = None if rest is None else Sieve.of(rest)
+    return LanguageIdentifier(ShippedTrees(order, trees, sieve), rest)
+
+
+def _with_joined_terms(docs: DataFrame, identifier: LanguageIdentifier, schema: str) -> DataFrame:
+    """Decide on each text once a join has added the unshipped terms to its code lengths."""
+    names = [*identifier.shipped.trees]
+    begun = "bits array<double>, bytes long, has_letter boolean, asked array<long>"
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    rows = with_computed(rows, text_bytes(), identifier.shipped.begin, begun).drop("text")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+
+    asked = rows.select("row", F.explode("asked").alias("key"))
+    # Decimals add up alike in any order, so languages with equal counts still tie.
+    found = (
+        salted_join(asked, identifier.unshipped, ["key"])
+        .groupBy("row", "lang")
+        .agg(F.sum(F.col("term").cast("decimal(18,14)")).cast("double").alias("term"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "term"))).alias("more"))
+    )
+    more = F.col("more")
+    bits = F.zip_with("bits", F.lit(names), lambda own, lang: own + F.zeroifnull(more[lang]))
+
+    @F.arrow_udf(schema)
+    def decide(bits: pa.Array, sizes: pa.Array, has_letter: pa.Array) -> pa.Array:
+        table = bits.flatten().to_numpy().reshape(-1, len(names))
+        columns = _decide(names, table, sizes.to_numpy(), has_letter.to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+
+    decision = F.inline(F.array(decide(bits, "bytes", "has_letter")))
+    decided = rows.join(found, "row", "left").select("doc", decision)
+    added = decided.columns[1:]
+    own = (F.col("doc")[name].alias(name) for name in docs.drop(*added).columns)
+    return decided.select(*own, *added)
 
 
 def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -179,7 +253,9 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     0, and so is every text if the identifier has learned no language.
     """
     schema = "lang_pred string, score double, bits_per_byte double"
-    return with_computed(docs, text_bytes(), identifier.identify, schema)
+    if identifier.unshipped is not None:
+        return _with_joined_terms(docs, identifier, schema)
+    return with_computed(docs, text_bytes(), identifier.shipped.identify, schema)
 
 
 def keep_identified(
@@ -194,7 +270,7 @@ def keep_identified(
     Rejected are texts without a letter, those between two languages, and those that no language
     compresses, such as texts in an unknown script.
     """
-    wanted = set(identifier.trees if languages is None else languages) - {UNDETERMINED}
+    wanted = set(identifier.shipped.trees if languages is None else languages) - {UNDETERMINED}
     return (
         with_language(docs.select(F.struct("*").alias("row"), "text"), identifier)
         .where(F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score))

@@ -21,7 +21,7 @@ def steps(text, order):
     return [(padded[at - order : at], padded[at]) for at in range(order, len(padded))]
 
 
-def plain_code_length(training, text, order, min_count):
+def plain_code_length(training, text, order):
     after = defaultdict(Counter)
     for history, byte in (step for sample in training for step in steps(sample, order)):
         for start in range(order + 1):
@@ -30,7 +30,7 @@ def plain_code_length(training, text, order, min_count):
     def probability(history, byte):
         excluded, escaped = set(), 1.0
         for start in range(order + 1):
-            if seen := {b: n for b, n in after[history[start:]].items() if n >= min_count}:
+            if seen := after[history[start:]]:
                 total = sum(n for b, n in seen.items() if b not in excluded) + len(seen)
                 if byte in seen:
                     return escaped * seen[byte] / total
@@ -55,14 +55,31 @@ def identifier(labelled):
 
 
 @pytest.mark.parametrize("order, max_nodes", [(0, 10**6), (4, 10**6), (3, 4000)])
-def test_code_lengths_equal_a_plain_coder(labelled, order, max_nodes):
+def test_code_lengths_equal_a_plain_coder(spark, labelled, order, max_nodes):
     texts = ["", "a", TRAINING["north"][0], prose(99, 40, "aeilmosñ"), "unseen 漢字\0"]
     model = fit_identifier(labelled, order, max_nodes)
-    found = model.code_lengths(pa.array([text.encode() for text in texts]))
-    for lengths, training in zip(found.T, TRAINING.values()):
-        min_count = len("".join(training).encode()) / (max_nodes / 2 / (order + 1))
-        expected = [plain_code_length(training, text, order, min_count) for text in texts]
-        assert lengths == pytest.approx(expected)
+    plain = [[plain_code_length(own, text, order) for own in TRAINING.values()] for text in texts]
+    found = by_id(with_language(with_clashing_columns(documents(spark, texts)), model))
+    assert found[0]["lang_pred"] == "und"
+    for at, bits in list(enumerate(plain))[1:]:
+        assert found[at]["lang_pred"] == [*TRAINING][bits.index(min(bits))]
+        assert found[at]["bits_per_byte"] == pytest.approx(min(bits) / len(texts[at].encode()))
+        assert found[at]["score"] == pytest.approx(1 / sum(2 ** (min(bits) - b) for b in bits))
+
+    assert (model.unshipped is None) == (max_nodes == 10**6)
+    if model.unshipped is None:
+        lengths = model.shipped.code_lengths(pa.array([text.encode() for text in texts]))
+        assert lengths.tolist() == list(map(pytest.approx, plain))
+
+
+def test_every_language_is_coded_exactly_with_nothing_shipped(spark):
+    training = {"a": "same", "b": "same", "c": "some"}
+    docs = local_frame(spark, [(None, own, lang, None) for lang, own in training.items()], DOCUMENT)
+    found = records(with_language(docs, fit_identifier(docs, max_nodes=0)))
+    assert sorted(row["lang_pred"] for row in found) == ["a", "a", "c"]
+    for row in found:
+        odds = [2 ** -plain_code_length([own], row["text"], 4) for own in training.values()]
+        assert row["score"] == pytest.approx(max(odds) / sum(odds))
 
 
 def test_odd_rows(spark, identifier):
