@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from milepost.operators.joins import salted_join
 from milepost.sources.scratch import stored
 
 _STRIP = 64
+# Up to this many edits, following diagonals is faster than filling a band of the table.
+_FEW_EDITS = 32
+_BLOCK = 256
 _LINK_SCHEMA = "source long, target long"
 
 
@@ -29,11 +33,10 @@ def _common_run(one: str, at: int, other: str, other_at: int) -> int:
     return run
 
 
-def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance, or None if it is above `limit`.
+def _by_diagonals(one: str, other: str, limit: int) -> int | None:
+    """The distance up to `limit`, from the furthest point on each diagonal (Ukkonen, 1985).
 
-    Only the furthest point on each diagonal is followed (Ukkonen, 1985), so the cost is about the
-    texts' length plus the square of the limit.
+    The cost is about the texts' length plus the square of the limit.
     """
     goal = len(other) - len(one)
     furthest = {0: -1}
@@ -48,11 +51,61 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
     return None
 
 
+def _by_band(one: str, other: str, limit: int) -> int | None:
+    """The distance up to `limit`, of texts whose lengths differ by no more than that.
+
+    A column of the table is two integers, whose bits tell where it steps `up` and `down` (Myers,
+    1999). They cover the rows from `top` to `bottom`, those within `limit` of a block of columns.
+    """
+    points = np.frombuffer(one.encode("utf-32-le", "surrogatepass"), np.uint32)
+    places = {
+        letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
+        for letter in set(other)
+    }
+    top = bottom = up = down = at_top = 0
+
+    def at_row(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (up & above).bit_count() - (down & above).bit_count()
+
+    for start in range(0, len(other) + 1, _BLOCK):
+        block = other[start : start + _BLOCK]
+        end = start + len(block)
+        first, last = max(start - limit, 0), min(end + limit, len(one))
+        up |= (1 << last - top) - (1 << bottom - top)
+        at_top, up, down = at_row(first) + len(block), up >> first - top, down >> first - top
+        top, bottom, rows = first, last, (1 << last - first) - 1
+        matches = {letter: places[letter] >> top & rows for letter in set(block)}
+        for letter in block:
+            equal = matches[letter]
+            level = ((equal & up) + up ^ up) | equal | down
+            rises = (down | rows ^ (level | up)) << 1 | 1
+            up, down = ((up & level) << 1 | rows ^ (level | rises)) & rows, rises & level & rows
+        # The table never falls along the diagonal that ends in the result.
+        if (row := end + len(one) - len(other)) >= 0 and at_row(row) > limit:
+            return None
+    return at_row(len(one))
+
+
+def edit_distance(one: str, other: str, limit: int) -> int | None:
+    """The Levenshtein distance, or None if it is above `limit`."""
+    if abs(len(one) - len(other)) > limit:
+        return None
+    distance = _by_diagonals(one, other, min(limit, _FEW_EDITS))
+    if distance is not None or limit <= _FEW_EDITS:
+        return distance
+    # Neither reversing both texts nor dropping what they begin with changes their distance.
+    for _ in range(2):
+        shared = _common_run(one, 0, other, 0)
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    return _by_band(one, other, limit)
+
+
 @dataclass(frozen=True)
 class EditLimit:
-    """Texts match within `edits` edits, if that is also at most `share` of the longer one."""
+    """Texts match if their edits are at most `share` of the longer one, and `edits` if given."""
 
-    edits: int = 32
+    edits: int | None = None
     share: float = 0.05
 
     def distance(self, one: str | None, other: str | None) -> int | None:
@@ -60,7 +113,8 @@ class EditLimit:
         if one is None or other is None:
             return None
         relative = int(self.share * max(len(one), len(other)))
-        return edit_distance(one, other, min(self.edits, relative))
+        limit = relative if self.edits is None else min(self.edits, relative)
+        return edit_distance(one, other, limit)
 
 
 def matched_distance(
@@ -159,15 +213,14 @@ def _linked(texts: DataFrame, limit: EditLimit) -> DataFrame:
     return _groups(texts, links.unionByName(more_links))
 
 
-def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
-    """Per row: `doc_id` and `group_id`, the smallest id that a chain of matches leads to.
+def text_digest() -> Column:
+    """The `digest` that stands for a row's `text`. A null text is empty."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
-    Every match is verified, and equal texts always share a group. Other matches are found with a
-    probability that falls with their number of edits. A null text is empty. Rows with a null or
-    repeated id take part like any other; a group of null ids alone has a null `group_id`.
-    """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+
+def text_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
+    """Per distinct text: its `digest`, and the `group_id` that `edit_groups` gives its rows."""
+    rows = docs.select("doc_id", text_digest(), F.coalesce("text", F.lit("")).alias("text"))
     distinct = rows.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.min("text").alias("text")
     )
@@ -176,5 +229,15 @@ def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0)
     )
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     groups = distinct.select("node", "digest").join(_linked(distinct.drop("digest"), limit), "node")
-    groups = groups.selectExpr("digest", "first AS group_id")
-    return salted_join(stored(rows.drop("text")), groups, ["digest"]).drop("digest")
+    return groups.selectExpr("digest", "first AS group_id")
+
+
+def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
+    """Per row: `doc_id` and `group_id`, the smallest id that a chain of matches leads to.
+
+    Every match is verified, and equal texts always share a group. Other matches are found with a
+    probability that falls with their number of edits. A null text is empty. Rows with a null or
+    repeated id take part like any other; a group of null ids alone has a null `group_id`.
+    """
+    rows = stored(docs.select("doc_id", text_digest()))
+    return salted_join(rows, text_groups(docs, limit, seed), ["digest"]).drop("digest")

@@ -39,6 +39,25 @@ def test_the_bounded_distance_is_levenshtein(one, other, limit):
     assert edit_distance(one, other, limit) == (exact if exact <= limit else None)
 
 
+def test_large_distances_are_exact_on_both_sides_of_the_limit():
+    draw = random.Random(5)
+    texts = [prose(seed, 40 + 9 * seed) for seed in range(10)]
+    pairs = [(text, mistyped(text, draw.randrange(35, 120), draw)) for text in texts]
+    pairs += [(texts[9], texts[9][50:] + "#" * 20), (texts[0], ""), (texts[1], texts[8])]
+    for one, other in pairs:
+        exact = levenshtein(one, other)
+        for pair in ((one, other), (other, one)):
+            found = [edit_distance(*pair, limit) for limit in (exact - 1, exact, 2 * exact)]
+            assert found == [None, exact, exact]
+
+
+def test_the_limit_follows_the_length_of_the_texts():
+    text = prose(7, 4000)[:20_000]
+    assert EditLimit().distance(text, text[:9000] + "#" * 40 + text[9000:]) == 40
+    assert EditLimit().distance(text[:400], text[:400] + "#" * 40) is None
+    assert EditLimit(edits=32).distance(text, text + "#" * 40) is None
+
+
 def test_walks_in_step_equal_a_walk_taken_tick_by_tick():
     walks = SharedWalks.from_seed(4)
     period = walks.departures.shape[1]
