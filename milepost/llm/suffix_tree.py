@@ -8,33 +8,50 @@ longest state that its history ends with.
 Every count covers all training text, and what is frequent does not depend on the corpus's size, so
 the vocabulary and all levels are tables without a bound. A token's log probability is a sum: the
 root's, the backoff of each state its history ends with, and a correction from each such state that
-stores the token. Tasks hold the most used of these terms, and the rest are met in a join. Words
-and sequences are told apart by 64-bit hashes.
+stores the token. Tasks hold the most used of these terms, and ask the shards of a table for the
+rest. Words and sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from milepost.llm.batches import offsets_of, run_starts, sliced, text_bytes, with_computed, words
+from milepost.llm.packets import PACKETS, packed, shard_of, unpacked, whole_shards
 from milepost.llm.terms import Sieve, Terms, scrambled, split_by_use
 from milepost.operators.joins import lookup, salted_join, stack
-from milepost.session import local_frame, overridden
+from milepost.session import freeing_shuffles, local_frame, shuffle_tasks
 from milepost.sources.scratch import stored, temporary_folder
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = b""
 # What smoothing takes from the count of each continuation and hands to the shorter context.
 _DISCOUNT = 0.75
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# About how many counts or terms a task works on at a time, and how much text when it scores.
+_SHARD_RECORDS = 500_000
+_SCORED_BYTES = 1 << 20
+# A wave of scoring asks for about this many terms per token of the corpus, or for this many in all.
+_WAVE_QUESTIONS_PER_TOKEN = 0.25
+_WAVE_QUESTIONS = 5_000_000
+# Rows that carry packets are large, and a reader holds thousands of rows of one group at a time.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
+_COUNT = np.dtype([("context", "i8"), ("suffix", "i8"), ("count", "u4")])
+_TERM = np.dtype([("key", "i8"), ("term", "f8")])
+# A text's and a token's place in their slice, and the depth that the token gains by a term.
+_ORIGIN = [("text", "u4"), ("place", "u4"), ("deeper", "u2")]
+_QUESTION = np.dtype([("key", "i8"), *_ORIGIN])
+_ANSWER = np.dtype([("term", "f8"), *_ORIGIN])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +102,13 @@ class SuffixTree:
     sequences: Terms
     unshipped: Sieve | None
     depth: int
+    shards: int
 
     def score(self, texts: pa.Array) -> list:
         """Per text: tokens, summed state depths, root and tree scores, and what is not held here.
 
-        That is a list of words and one of possible terms, which the sums still lack. Each of the
-        latter comes with its token's place, and with the depth that the token would gain by it.
+        That is a list of the words that the sums still lack. The first text also carries the
+        questions for possible further terms of all the texts, as one packet per shard.
         """
         tokens, offsets = _tokens(texts)
         held, root = self.words.find(tokens)
@@ -108,19 +126,30 @@ class SuffixTree:
                     ask = np.flatnonzero(~held & self.unshipped.passes(keys))
                     wanted.append(np.stack([at[ask], keys[ask], np.full(len(ask), reach)]))
 
-        wanted = np.concatenate(wanted, axis=1)
-        at, keys, reach = wanted[:, np.argsort(wanted[0], kind="stable")]
-        first = offsets[np.searchsorted(offsets, at, "right") - 1]
-        fields = [keys, at - first, np.maximum(reach - depth[at], 0)]
-        asked = pa.StructArray.from_arrays(fields, ["key", "place", "deeper"])
+        at, keys, reach = np.concatenate(wanted, axis=1)
+        text = np.searchsorted(offsets, at, "right") - 1
+        deeper = np.maximum(reach - depth[at], 0)
+        # The place matters only for the depth, and zeros compress.
+        place = np.where(deeper, at, 0)
+        asked = packed(shard_of(keys, self.shards), _QUESTION, keys, text, place, deeper)
         return [
             np.diff(offsets),
             *(np.add.reduceat(values, offsets[:-1]) for values in (depth, root, score)),
             pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare]),
-            pa.ListArray.from_arrays(np.searchsorted(at, offsets), asked),
+            pa.ListArray.from_arrays([0, *[len(asked)] * len(texts)], asked.to_struct_array()),
         ]
 
 
+@dataclass(frozen=True)
+class _Portable:
+    """Arrives in a task as its `tree`, with the code, which a plain broadcast would leave out."""
+
+    tree: SuffixTree
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.tree),)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted tree with the `count` of every `key` among its `train_tokens` tokens."""
@@ -131,29 +160,36 @@ class LanguageModel:
     unshipped: DataFrame | None
     train_tokens: int
     distinct_tokens: int
+    # In how many parts a corpus like the training text is best scored.
+    waves: int
 
 
-def _count(docs: DataFrame, count_in: Callable[[pa.Array], tuple], *names: str) -> DataFrame:
-    """Add up what `count_in` finds in the texts: the columns `names`, and then their `count`."""
-    columns = [*names, "count"]
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """The `count` of each token's `key`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield pa.record_batch([*count_in(batch["text"])], columns)
+            counted = np.unique(_tokens(batch["text"])[0], return_counts=True)
+            yield pa.record_batch([*counted], ["key", "count"])
+
+    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "key long, count long")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
-    schema = ", ".join(f"{name} long" for name in columns)
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, schema)
-    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
 
+def _shards(docs: DataFrame, records: int) -> int:
+    return max(shuffle_tasks(docs.sparkSession), math.ceil(records / _SHARD_RECORDS))
 
-def _frequent(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
+
+def _frequent(
+    docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, shards: int
+) -> DataFrame:
     """The `key`, `context`, `suffix` and `count` of the frequent sequences of `depth` + 1 tokens.
 
     A sequence can only be frequent if both its parts are among the `shorter` frequent ones.
     """
     sieve = Sieve.of(shorter)
 
-    def count_in(texts: pa.Array) -> tuple:
+    def count_in(texts: pa.Array) -> pa.RecordBatch:
         grams, offsets = _tokens(texts)
         valid = np.ones(len(grams), bool)
         for length in range(1, depth):
@@ -165,14 +201,25 @@ def _frequent(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -
         keys = _key(contexts, grams)
         order = np.argsort(keys)
         starts = run_starts(keys[order])
-        return contexts[order[starts]], grams[order[starts]], np.diff(starts, append=len(keys))
+        first, counts = order[starts], np.diff(starts, append=len(keys))
+        return packed(shard_of(keys[first], shards), _COUNT, contexts[first], grams[first], counts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_in(batch["text"]) for batch in sliced(batches))
 
-    @F.arrow_udf("long")
-    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(_key(contexts.to_numpy(), suffixes.to_numpy()))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in whole_shards(batches, _COUNT):
+            keys = _key(found["context"], found["suffix"])
+            order = np.argsort(keys)
+            starts = run_starts(keys[order])
+            counts = np.add.reduceat(found["count"][order].astype(np.int64), starts)
+            kept = order[starts[counts >= min_count]]
+            columns = [keys[kept], found["context"][kept], found["suffix"][kept]]
+            yield pa.record_batch([*columns, counts[counts >= min_count]], ["key", *_COUNT.names])
 
-    counts = _count(docs, count_in, "context", "suffix").where(F.col("count") >= min_count)
-    return counts.withColumn("key", key("context", "suffix"))
+    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, PACKETS)
+    by_shard = partial.repartition(shards, "shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(add_up, "key long, context long, suffix long, count long")
 
 
 def _grow(frequent: DataFrame, shorter: DataFrame, min_gain: float) -> Level:
@@ -224,16 +271,16 @@ def fit_language_model(
     the tasks; those numbers affect only speed. Repeated rows count as often as they occur. Without
     any rows, every token is unknown and has probability 1.
     """
-    counts = _count(docs, lambda texts: np.unique(_tokens(texts)[0], return_counts=True), "key")
-    vocabulary, count = stored(counts), F.col("count")
+    with freeing_shuffles(docs.sparkSession):
+        vocabulary, count = stored(_word_counts(docs)), F.col("count")
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
     root = vocabulary.withColumn("probability", (count + 1) / (total + distinct + 1))
 
     levels, shorter = [], root.where(count >= min_count)
-    # Every step ends in a table, so its shuffle files can go before the next step makes its own.
-    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    shards = _shards(docs, total)
+    with freeing_shuffles(docs.sparkSession):
         while len(levels) < max_depth and not shorter.isEmpty():
-            frequent = _frequent(docs, shorter, len(levels) + 1, min_count)
+            frequent = _frequent(docs, shorter, len(levels) + 1, min_count, shards)
             levels.append(_grow(frequent, shorter, penalty * math.log(total)))
             shorter = levels[-1].sequences
 
@@ -241,36 +288,125 @@ def fit_language_model(
     shipped, rest = split_by_use(stack([no_terms, *map(Level.terms, levels)]), shipped_sequences)
     common = root.where(count >= total / shipped_words).withColumn("term", F.log10("probability"))
     held = (Terms.of(table.select("key", "term").toArrow()) for table in (common, shipped))
-    tree = SuffixTree(*held, None if rest is None else Sieve.of(rest), len(levels))
-    return LanguageModel(tree, vocabulary, tuple(levels), rest, total, distinct)
+    if rest is None:
+        tree = SuffixTree(*held, None, len(levels), shards=1)
+        return LanguageModel(tree, vocabulary, tuple(levels), None, total, distinct, waves=1)
+
+    with freeing_shuffles(docs.sparkSession):
+        sieve = Sieve.of(rest)
+    terms, uses = rest.agg(F.count("*"), F.sum(count)).first()
+    possible = 2 * len(levels) * total
+    questions = uses + sieve.leakage() * (possible - uses)
+    waves = math.ceil(questions / max(_WAVE_QUESTIONS_PER_TOKEN * total, _WAVE_QUESTIONS))
+    tree = SuffixTree(*held, sieve, len(levels), _shards(docs, terms))
+    return LanguageModel(tree, vocabulary, tuple(levels), rest, total, distinct, waves)
 
 
-def _with_unshipped(partial: DataFrame, terms: DataFrame) -> DataFrame:
-    """Complete each row's `score` and `depth` by the terms that it has `asked` for."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each packet of questions, from packets sorted by `shard` with its terms in front.
+
+    Terms have no `row`. An answer's shard is the `row` that asked.
+    """
+    current, packets, terms = None, [], None
+    for batch in batches:
+        rows, answers = [], []
+        for (shard, packet), row in zip(unpacked([batch]), batch["row"].to_pylist()):
+            if shard != current:
+                current, packets, terms = shard, [], None
+            if row is None:
+                packets.append(packet)
+                continue
+            if terms is None:
+                known = np.frombuffer(b"".join(packets), _TERM)
+                terms = Terms.of(pa.table({name: known[name].copy() for name in _TERM.names}))
+            questions = np.frombuffer(packet, _QUESTION)
+            held, values = terms.find(questions["key"].copy())
+            if held.any():
+                found = questions[held].view(_ANSWER)
+                found["term"] = values[held]
+                rows.append(row)
+                answers.append(found.tobytes())
+        if rows:
+            yield pa.record_batch([rows, answers], ["shard", "packet"])
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per `row`: the sum of its terms, and of the most depth that each of its tokens gains."""
+    for first_row, answers in whole_shards(batches, _ANSWER):
+        terms = np.bincount(answers["text"], answers["term"])
+        states = answers[answers["deeper"] > 0]
+        states = states[np.lexsort([~states["deeper"], states["place"]])]
+        deepest = states[run_starts(states["place"])]
+        deeper = np.bincount(deepest["text"], deepest["deeper"], len(terms)).astype(np.int64)
+        rows = first_row + np.arange(len(terms))
+        yield pa.record_batch([rows, terms, deeper], ["row", "term", "deeper"])
+
+
+def _with_unshipped(partial: DataFrame, terms: DataFrame, shards: int) -> DataFrame:
+    """Complete each row's `score` and `depth` by the terms that its slice has `asked` for."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            yield packed(shard_of(keys, shards), _TERM, keys, batch["term"].to_numpy())
+
+    known = terms.select("key", "term").mapInArrow(pack, PACKETS)
     found = (
-        salted_join(partial.select("row", F.inline("asked")), terms.drop("count"), ["key"])
-        .groupBy("row", "place")
-        .agg(F.sum("term").alias("term"), F.max("deeper").alias("deeper"))
-        .groupBy("row")
-        .agg(F.sum("term").alias("term"), F.sum("deeper").alias("deeper"))
+        stack([known, partial.select("row", F.inline("asked"))])
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("row"))
+        .mapInArrow(_answer, PACKETS)
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_add_answers, "row long, term double, deeper long")
     )
     score, depth = F.col("score") + F.zeroifnull("term"), F.col("depth") + F.zeroifnull("deeper")
-    return partial.join(found, "row", "left").withColumns({"score": score, "depth": depth})
+    completed = partial.join(found, "row", "left").withColumns({"score": score, "depth": depth})
+    return completed.drop(*found.columns)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _tree_scores(docs: DataFrame, model: LanguageModel, waves: int) -> DataFrame:
+    """Per `row`: all of its scores but the root's part for its `rare` words."""
+    spark = docs.sparkSession
+    # Unlike a closure, a broadcast is unpacked once per worker and not once per task.
+    tree = spark.sparkContext.broadcast(_Portable(model.tree))
+    schema = (
+        "n_tokens long, depth long, base_score double, score double, rare array<long>, "
+        "asked array<struct<shard: long, packet: binary>>"
+    )
+
+    def begun(part: DataFrame) -> DataFrame:
+        scored = with_computed(
+            part, text_bytes(), lambda texts: tree.value.score(texts), schema, _SCORED_BYTES
+        )
+        # These numbers are consecutive within a task, and so within a slice.
+        return scored.drop("text").withColumn("row", F.monotonically_increasing_id())
+
+    if model.unshipped is None:
+        return stored(begun(docs).drop("asked"))
+
+    def wave(number: int) -> DataFrame:
+        part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves)) == number)
+        with temporary_folder(spark) as folder, freeing_shuffles(spark):
+            partial = stored(begun(part), folder, **_SMALL_ROW_GROUPS)
+            partial = partial.withColumn("serial", F.col("row") * waves + number)
+            completed = _with_unshipped(partial, model.unshipped, model.tree.shards)
+            return stored(completed.drop("asked").withColumnRenamed("serial", "row"))
+
+    return stack([wave(number) for number in range(waves)])
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int | None = None) -> DataFrame:
     """One row for each row of `docs`, also where ids are null or repeat. Other columns are ignored.
 
     Beside `doc_id` come `n_tokens`, `n_known` (those seen in training), `base_score` and `score`
     (the text's log10 probability at the root and in the tree), `perplexity` and `mean_depth`
     (of the states used). A null or empty text is just its end token.
+
+    Terms that the tasks lack are fetched for one of `waves` parts of the rows at a time, and only
+    that part's questions are on disk. Their number affects no result.
     """
-    schema = (
-        "n_tokens long, depth long, base_score double, score double, rare array<long>, "
-        "asked array<struct<key: long, place: long, deeper: long>>"
-    )
-    partial = with_computed(docs.select("doc_id", "text"), text_bytes(), model.tree.score, schema)
-    partial = stored(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    partial = _tree_scores(docs.select("doc_id", "text"), model, waves or model.waves)
 
     outcomes = model.train_tokens + model.distinct_tokens + 1
     # A word that was rare in training may be all over the texts that are scored.
@@ -283,8 +419,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.sum(F.log10((F.zeroifnull("count") + 1) / outcomes)).alias("rare_score"),
         )
     )
-    if model.unshipped is not None:
-        partial = _with_unshipped(partial, model.unshipped)
     score = F.col("score") + F.zeroifnull("rare_score")
     return partial.join(rare, "row", "left").select(
         "doc_id",

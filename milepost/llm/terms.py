@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SIEVE_WORDS = 1 << 21
+# A sieve has a word per so many keys, up to so many words: generous while small, then frugal.
+_SIEVE_SIZES = ((4, 1 << 21), (16, 1 << 23))
 
 
 def scrambled(keys: np.ndarray) -> np.ndarray:
@@ -44,7 +45,8 @@ class Sieve:
     @classmethod
     def of(cls, table: DataFrame) -> Sieve:
         """The sieve of a table's `key` column. The table is read twice."""
-        size = min(1 << (table.count() // 4).bit_length(), _SIEVE_WORDS)
+        keys = table.count()
+        size = max(min(1 << (keys // share).bit_length(), most) for share, most in _SIEVE_SIZES)
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -61,6 +63,10 @@ class Sieve:
         word, bits = _marks(keys, len(self.words))
         return self.words[word] & bits == bits
 
+    def leakage(self) -> float:
+        """The share of other keys that pass."""
+        return float(self.passes(np.arange(1 << 16)).mean())
+
 
 @dataclass(frozen=True)
 class Terms:

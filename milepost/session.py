@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -61,6 +61,11 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.set(setting, original)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose steps each end in a table, so that their shuffle files can go at once."""
+    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, which nothing that runs in `spark` will see."""
     child = spark.newSession()

@@ -8,8 +8,8 @@ import pytest
 
 from milepost.llm.queries import language_model_scores
 from milepost.llm.suffix_tree import fit_language_model, score_documents
-from tests.llm.support import by_id, documents, read_rows, with_clashing_columns
-from tests.support import assert_same_rows, records
+from tests.llm.support import by_id, documents, prose, read_rows, with_clashing_columns
+from tests.support import assert_same_rows, records, traffic
 
 END = ""
 
@@ -87,6 +87,17 @@ def test_joined_sequences_give_the_same_scores_and_depths_as_shipped_ones(spark,
     assert [row["score"] for row in found] == pytest.approx(expected)
 
 
+def test_scoring_shuffles_no_row_per_token_and_waves_change_nothing(spark):
+    texts = [prose(seed, 2000, letters="ab") for seed in range(20)] * 3
+    docs = documents(spark, [*texts, None], ids=[None, None, 7, 7, *range(57)])
+    model = fit_language_model(docs, shipped_sequences=12)
+    with traffic(spark) as seen:
+        at_once = records(score_documents(docs, model))
+    assert seen.shuffled_rows < sum(row["n_tokens"] for row in at_once) / 20
+    assert_same_rows(at_once, score_documents(docs, fit_language_model(docs)))
+    assert_same_rows(at_once, score_documents(docs, model, waves=3))
+
+
 def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
     texts = ["quiet green heron"] * 3 + ["a b " * 2000] * 100
     model = fit_language_model(documents(spark, texts))

@@ -2,8 +2,10 @@
 
 import math
 import re
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -103,3 +105,18 @@ def data_files(path):
     """The Parquet files that readers of a table see, relative to its folder."""
     found = (file.relative_to(path) for file in Path(path).rglob("*.parquet"))
     return {str(file) for file in found if not any(part[0] in "_." for part in file.parts)}
+
+
+@contextmanager
+def traffic(spark):
+    """What the jobs of a block have shuffled and written, known once the block has ended."""
+    context, seen = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    first = context.dagScheduler().nextStageId()
+    yield seen
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    seen.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    seen.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    seen.written_bytes = sum(stage.outputBytes() for stage in stages)
+    seen.written_rows = sum(stage.outputRecords() for stage in stages)
