@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from milepost.llm.edit_embedding import bands, with_edit_fingerprint
 from milepost.operators.components import with_component
-from milepost.operators.joins import salted_join
-from milepost.sources.scratch import stored
+from milepost.operators.joins import key_sieve, salted_join, sifted
+from milepost.session import freeing_shuffles
+from milepost.sources.scratch import stored, temporary_folder
 
 _STRIP = 64
 # Up to this many edits, following diagonals is faster than filling a band of the table.
@@ -157,16 +158,16 @@ def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
     return pa.Table.from_pylist(links, pa.schema({"source": pa.int64(), "target": pa.int64()}))
 
 
-def _links(members: DataFrame, texts: DataFrame, limit: EditLimit) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str) -> DataFrame:
     """Links that unite each bucket's probes with all members they match; never a list of pairs.
 
     `members` has `band`, `node`, its `group` so far and `is_probe`. Probes and members are cut into
     strips, and each tile of two strips is one unit of work.
     """
-    members = stored(members)
+    members = stored(members, scratch)
     counts = {"probe_strips": F.count_if("is_probe"), "member_strips": F.count("*")}
     strips = members.groupBy("band").agg(*(F.ceil(n / _STRIP).alias(k) for k, n in counts.items()))
-    placed = stored(salted_join(members, strips.where("probe_strips > 0"), ["band"]))
+    placed = stored(salted_join(members, strips.where("probe_strips > 0"), ["band"]), scratch)
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
@@ -181,36 +182,52 @@ def _links(members: DataFrame, texts: DataFrame, limit: EditLimit) -> DataFrame:
     probes = side(placed.where("is_probe"), "probe", "member")
     tiles = salted_join(probes.unionByName(side(placed, "member", "probe")), texts, ["node"])
     by_tile = tiles.groupBy("band", "probe_strip", "member_strip")
-    return stored(by_tile.applyInArrow(lambda tile: _link_tile(tile, limit), _LINK_SCHEMA))
+    return stored(by_tile.applyInArrow(lambda tile: _link_tile(tile, limit), _LINK_SCHEMA), scratch)
 
 
-def _groups(texts: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(texts: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
     """For each `node`: its `group`, the lowest node linked to it, and that group's `first` id."""
-    nodes = stored(with_component(texts.select("node", "first"), links))
+    nodes = stored(with_component(texts.select("node", "first"), links), scratch)
     lowest = F.min("node").alias("group"), F.min("first").alias("first")
     names = nodes.groupBy("component").agg(*lowest)
-    return stored(salted_join(nodes.drop("first"), names, ["component"]).drop("component"))
+    return stored(salted_join(nodes.drop("first"), names, ["component"]).drop("component"), scratch)
 
 
-def _linked(texts: DataFrame, limit: EditLimit) -> DataFrame:
+def _shared_bands(distinct: DataFrame, scratch: str) -> DataFrame:
+    """Each `band` that several distinct texts have, with the `node` of each of them."""
+    postings = distinct.select("node", F.explode(bands(F.col("fingerprint"))).alias("band"))
+    buckets = postings.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
+    buckets = stored(buckets.where("n > 1"), scratch)
+    likely, _ = sifted(postings, key_sieve(buckets, ["band"]), ["band"])
+    return stored(salted_join(stored(likely, scratch), buckets, ["band"]), scratch)
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame, scratch: str) -> DataFrame:
+    """Some nodes with their `text` and `bands`. Hardly any other text leaves the scan."""
+    rows = docs.select(text_digest(), F.coalesce("text", F.lit("")).alias("text"))
+    likely, _ = sifted(rows, key_sieve(nodes, ["digest"]), ["digest"])
+    texts = likely.groupBy("digest").agg(F.min("text").alias("text")).join(nodes, "digest")
+    banded = texts.select("node", "first", "text", bands(F.col("fingerprint")).alias("bands"))
+    return stored(banded, scratch)
+
+
+def _linked(shared: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str) -> DataFrame:
     """The `_groups` of distinct texts, as if every pair that shares a band had been verified.
 
     First each bucket is probed by its lowest node, which unites a group of near copies at linear
     cost. A link can then only be missing if one of its ends lies outside its bucket's largest
     group, so those outsiders are the only further probes.
     """
-    postings = texts.select("node", F.explode("bands").alias("band"))
-    buckets = postings.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
-    shared = stored(salted_join(postings, buckets.where("n > 1"), ["band"]))
     led = shared.selectExpr("band", "node", "node AS group", "node = lowest AS is_probe")
-    links = _links(led, texts, limit)
+    links = _links(led, texts, limit, scratch)
 
-    members = stored(shared.join(_groups(texts, links), "node").select("band", "node", "group"))
+    members = shared.join(_groups(texts, links, scratch), "node")
+    members = stored(members.select("band", "node", "group"), scratch)
     sizes = members.groupBy("band", "group").count()
     largest = sizes.groupBy("band").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     members = salted_join(members, largest, ["band"])
-    more_links = _links(members.withColumn("is_probe", F.expr("group != largest")), texts, limit)
-    return _groups(texts, links.unionByName(more_links))
+    outsiders = members.withColumn("is_probe", F.expr("group != largest"))
+    return _groups(texts, links.unionByName(_links(outsiders, texts, limit, scratch)), scratch)
 
 
 def text_digest() -> Column:
@@ -219,17 +236,24 @@ def text_digest() -> Column:
 
 
 def text_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
-    """Per distinct text: its `digest`, and the `group_id` that `edit_groups` gives its rows."""
-    rows = docs.select("doc_id", text_digest(), F.coalesce("text", F.lit("")).alias("text"))
-    distinct = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.min("text").alias("text")
-    )
-    distinct = with_edit_fingerprint(distinct, seed=seed).select(
-        *distinct.columns, bands(F.col("fingerprint")).alias("bands")
-    )
-    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-    groups = distinct.select("node", "digest").join(_linked(distinct.drop("digest"), limit), "node")
-    return groups.selectExpr("digest", "first AS group_id")
+    """Per distinct text: its `digest`, and the `group_id` that `edit_groups` gives its rows.
+
+    `docs` is read twice, so that only the texts that share a band are ever shuffled or stored.
+    """
+    spark = docs.sparkSession
+    with temporary_folder(spark) as scratch, freeing_shuffles(spark):
+        rows = with_edit_fingerprint(docs.select("doc_id", "text"), seed=seed)
+        distinct = (
+            rows.select("doc_id", text_digest(), "fingerprint")
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("first"), F.first("fingerprint").alias("fingerprint"))
+        )
+        distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
+        shared = _shared_bands(distinct, scratch)
+        proposed = stored(distinct.join(shared, "node", "left_semi"), scratch)
+        linked = _linked(shared, _texts_of(proposed, docs, scratch), limit, scratch)
+        groups = distinct.join(linked.selectExpr("node", "first AS reached"), "node", "left")
+        return stored(groups.select("digest", F.coalesce("reached", "first").alias("group_id")))
 
 
 def edit_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from milepost.functions.names import named, unused_name
-from milepost.functions.predicates import all_of, any_of
+from milepost.functions.predicates import all_of, any_of, is_true
 from milepost.session import shuffle_tasks
 from milepost.sources.files import Location
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # Parts of a hot key fall on tasks at random, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 32
+# A sieve never has more rows than this, each of 64 bits.
+SIEVE_WORDS = 1 << 20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -92,6 +94,30 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _filter_by_keys(rows, other, key, "left_anti")
 
 
+def _sieve_place(key: Sequence[str]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*key)
+    return F.shiftright(hashed, 6).bitwiseAND(SIEVE_WORDS - 1), hashed.bitwiseAND(63).cast("int")
+
+
+def key_sieve(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A bit for the hash of each key, null included. However many keys, it can be broadcast."""
+    word, bit = _sieve_place(key)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+
+def sifted(rows: DataFrame, sieve: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a `key_sieve`, and those whose key is not; without a shuffle.
+
+    An exact step on those keys then has to shuffle only the first part. The key must have the same
+    types as when the sieve was made.
+    """
+    word, bit = _sieve_place(key)
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = is_true(F.getbit("_bits", bit) == 1)
+    return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
+
+
 def covering_ranges(rows: DataFrame, column: str, ranges: int = 32) -> Column:
     """A filter of at most `ranges` tight ranges that passes every id or time in `rows`.
 

@@ -11,7 +11,7 @@ from milepost.llm.edit_embedding import SharedWalks, as_hex, bands, likeness, wi
 from milepost.llm.edit_matches import EditLimit, edit_distance, edit_groups, matched_distance
 from milepost.session import local_frame
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
-from tests.support import records
+from tests.support import records, traffic
 
 
 def levenshtein(one, other):
@@ -131,3 +131,12 @@ def test_odd_rows_are_grouped(spark):
 
 def test_an_empty_table(spark):
     assert edit_groups(documents(spark, [])).collect() == []
+
+
+def test_texts_that_share_no_band_are_neither_shuffled_nor_stored(spark):
+    texts = [prose(seed, 4000) for seed in range(150)]
+    docs = documents(spark, [*texts, texts[3], texts[5] + "!"])
+    with traffic(spark) as seen:
+        groups = {i: row["group_id"] for i, row in by_id(edit_groups(docs)).items()}
+    assert groups == {**{i: i for i in range(150)}, 150: 3, 151: 5}
+    assert max(seen.shuffled_bytes, seen.written_bytes) < 0.8 * sum(map(len, texts))
