@@ -118,6 +118,12 @@ def sifted(rows: DataFrame, sieve: DataFrame, key: Sequence[str]) -> tuple[DataF
     return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
 
 
+def without_few_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`without_keys` that leaves most remaining rows in their tasks. Both sides are read twice."""
+    likely, others = sifted(rows, key_sieve(other, key), key)
+    return others.unionByName(without_keys(likely, other, key))
+
+
 def covering_ranges(rows: DataFrame, column: str, ranges: int = 32) -> Column:
     """A filter of at most `ranges` tight ranges that passes every id or time in `rows`.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import utc_date, utc_hour
 from milepost.functions.geo import snap_to_grid
+from milepost.operators.joins import key_sieve, sifted
 from milepost.operators.parsing import typed_events
 from milepost.rules import GRID_DECIMALS
 from milepost.schemas import EVENT_FIELDS
+from milepost.sources import scratch
 
 # Among copies of an event the earliest wins. The other fields settle ties, so that the winner
 # never depends on the order of arrival.
@@ -57,6 +59,19 @@ def silver_events(bronze: DataFrame) -> DataFrame:
     return grid_bucket(hour_bucket(dedup_events(typed_events(bronze))))
 
 
+def sifted_silver_events(bronze: DataFrame, folder: str) -> DataFrame:
+    """`silver_events`, shuffling all ids but only the rows whose id may repeat.
+
+    The others stay in the order and the tasks in which they were read. `bronze` must give the same
+    rows on every scan. The result is cheap to scan again for as long as `folder` is kept.
+    """
+    events, key = typed_events(bronze), ["event_id"]
+    repeated = events.groupBy(*key).count().where("count > 1")
+    copies, single = sifted(events, scratch.stored(key_sieve(repeated, key), folder), key)
+    winners = scratch.stored(dedup_events(copies), folder)
+    return grid_bucket(hour_bucket(single.unionByName(winners)))
+
+
 def winning_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """What a delivery changes: its winners, with `added` true, and the stored rows they displace.
 

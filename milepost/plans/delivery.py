@@ -29,7 +29,7 @@ from milepost.sources.bronze import append_bronze
 from milepost.sources.files import Location
 from milepost.sources.merge_table import MergeTable
 from milepost.sources.report import CheckResult, QualityReport, publish_report
-from milepost.sources.scratch import stored, temporary_folder
+from milepost.sources.scratch import temporary_folder
 from milepost.sources.tables import delivery_label, read_appended, write_table
 
 
@@ -57,8 +57,7 @@ class _Delivery:
         if (schema := schema_gate(self.feed.schema)).status == FAIL:
             return [schema]
         with temporary_folder(self.spark) as scratch:
-            winners = silver_changes(self.silver, self.feed, scratch).where("added")
-            return silver_gates(stored(winners, scratch))
+            return silver_gates(silver_changes(self.silver, self.feed, scratch).where("added"))
 
     def land(self) -> dict[str, int]:
         append_bronze(self.feed, self.warehouse.bronze, self.name)

@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from milepost.errors import IncompleteTableError
 from milepost.functions.clock import as_utc
 from milepost.functions.predicates import is_true, present
-from milepost.operators.joins import covering_ranges, lookup, stack, with_keys, without_keys
+from milepost.operators.joins import covering_ranges, key_sieve, lookup, sifted, stack, with_keys
 from milepost.operators.safety import daily_safety, vehicle_day_totals
-from milepost.operators.silver import silver_events, winning_changes, with_date
+from milepost.operators.silver import (
+    sifted_silver_events,
+    silver_events,
+    winning_changes,
+    with_date,
+)
 from milepost.operators.star import (
     DIMENSIONS,
     FACT_TABLE,
@@ -128,14 +133,18 @@ class Revision:
 
 def silver_changes(silver: MergeTable, feed: DataFrame, scratch: str) -> DataFrame:
     """The rows that a delivery would have `added` to silver, and those that they would displace."""
-    delivered = with_date(silver_events(feed))
+    delivered = with_date(sifted_silver_events(feed, scratch))
     if not silver.dates():
         return delivered.withColumn("added", F.lit(True))
-    delivered = stored(delivered, scratch)
     # A resent event may be stored under any date. Finding its file reads only the id column.
     in_reach = silver.read().where(covering_ranges(delivered, "event_id") | F.isnull("event_id"))
-    holders = silver.read_lots_of(with_keys(in_reach, delivered, ["event_id"]))
-    return winning_changes(with_keys(holders, delivered, ["event_id"]), delivered)
+    key = ["event_id"]
+    resent = stored(with_keys(in_reach.select(*key, "date", LOT), delivered, key), scratch)
+    sieve = key_sieve(resent, key)
+    held, _ = sifted(silver.read_lots_of(resent), sieve, key)
+    rivals, new = sifted(delivered, sieve, key)
+    settled = stored(winning_changes(held, rivals), scratch)
+    return stack([settled, new.withColumn("added", F.lit(True))])
 
 
 def merge_delivery(
@@ -215,11 +224,13 @@ def mileage_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def repair_fact(revision: Revision, gold: str) -> None:
     """Bring the dimensions and the fact up to date, and log every change in mileage."""
     fact = MergeTable(revision.silver.spark, f"{gold}/{FACT_TABLE}", FACT)
+    members = {name for dimension in DIMENSIONS for name in dimension.natural_key.values()}
+    needed = revision.events.drop(*set(revision.events.columns) - members - set(FACT.names))
     found = concurrently(
         fact.spark,
         {
             "dimensions": lambda: extend_dimensions(revision.changes.where("added"), gold),
-            "events": lambda: stored(revision.events, revision.scratch),
+            "events": lambda: stored(needed, revision.scratch, compression="zstd"),
         },
     )
     dimensions, events = found["dimensions"], found["events"]
@@ -231,8 +242,12 @@ def repair_fact(revision: Revision, gold: str) -> None:
         # The log is written here, while the old rows are still there to compare with.
         append_once(entries, f"{gold}/{MILEAGE_CHANGES_TABLE}", revision.delivery)
         new = with_date(keyed_fact(events, dimensions))
-        outdated, fresh = without_keys(old, new, FACT.names), without_keys(new, old, FACT.names)
-        return changes_between(outdated, fresh)
+        both = changes_between(old, new)
+        if fact.dates().isdisjoint(revision.dates):
+            return both
+        # Each side has one row per event, so a row that occurs twice has not changed.
+        copies = F.count("*").over(Window.partitionBy(*FACT.names))
+        return both.withColumn("_copies", copies).where("_copies = 1")
 
     fact.upsert(revision.delivery, ["event_id"], find_changes)
 

@@ -9,18 +9,18 @@ from pyspark.sql.types import StructType
 from milepost.errors import MissingTableError
 from milepost.operators.silver import bronze_rows
 from milepost.sources.files import Location
-from milepost.sources.tables import append_once, read_table, require_complete, write_table
+from milepost.sources.tables import append_once, gathered, read_table, require_complete, write_table
 
 
 def write_bronze(events: DataFrame, path: str) -> DataFrame:
     """Replace the whole layer, leaving no earlier date behind, and return it as stored."""
-    return write_table(bronze_rows(events), path, partition_by="date")
+    return write_table(bronze_rows(events), path, partition_by="date", gather=gathered)
 
 
 def append_bronze(events: DataFrame, path: str, delivery: str) -> None:
     """Add a named delivery to its date folders. Offering the same name again changes nothing."""
     require_complete(events.sparkSession, path)
-    append_once(bronze_rows(events), path, delivery, partition_by="date")
+    append_once(bronze_rows(events), path, delivery, partition_by="date", gather=gathered)
 
 
 def read_bronze(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

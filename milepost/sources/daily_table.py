@@ -15,7 +15,7 @@ from milepost.functions.predicates import is_true
 from milepost.schemas import DATE, record
 from milepost.session import concurrently, empty_frame
 from milepost.sources.files import Location
-from milepost.sources.tables import NULL_PARTITION, PARQUET_OPTIONS, rebuilding, write_files
+from milepost.sources.tables import NULL_PARTITION, TABLE_OPTIONS, rebuilding, write_files
 
 # None stands for the folder of rows without a date.
 Dates = Collection[date | None]
@@ -76,7 +76,7 @@ class DailyTable:
         if not folders:
             return
         old_files = {path: Location(self.spark, path).data_names() for path in folders}
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **TABLE_OPTIONS)
         writer.mode("overwrite").partitionBy(*partition_by).parquet(self.folder.path)
 
         # A dynamic overwrite passes over folders that received no rows; those are now empty.

@@ -19,12 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.errors import LayoutError
-from milepost.operators.joins import stack, without_keys
+from milepost.operators.joins import stack, without_few_keys
 from milepost.schemas import BOOLEAN, STRING, record
 from milepost.session import concurrently, empty_frame
 from milepost.sources.daily_table import DailyTable, Dates
 from milepost.sources.files import Location, WorkFolder
-from milepost.sources.tables import delivery_label, read_table, rebuilding, write_files
+from milepost.sources.tables import (
+    Gather,
+    delivery_label,
+    gathered,
+    read_table,
+    rebalanced,
+    rebuilding,
+    write_files,
+)
 
 LOT = "lot"
 JOURNAL = "_journal"
@@ -54,9 +62,9 @@ class MergeTable(DailyTable):
         super().__init__(spark, path, fields)
         self.schema = record(self.schema, **{LOT: STRING})
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
+    def rebuild(self, rows: DataFrame, gather: Gather = rebalanced) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        self._write_lots(rows, self.folder)
+        self._write_lots(rows, self.folder, gather)
         self._keep_columns()
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
@@ -102,38 +110,51 @@ class MergeTable(DailyTable):
         """How many rows a finished delivery has stored."""
         return int(self._receipt(delivery).read_text() or 0)
 
-    def _prepare(self, rows: DataFrame, key: Sequence[str], work: Location) -> _Changes:
-        """Save the changes, their new lots, and the rows that stay in the lots to be rewritten."""
+    def _prepare(self, rows: DataFrame, key: Sequence[str], work: Location) -> _Changes | None:
+        """Save the changes, their new lots, and the rows that stay in the lots to be rewritten.
+
+        The changes of a first delivery will be the whole table, so only its lots are saved.
+        """
+        if not self.dates():
+            self._write_lots(rows.where("added"), work / "added", gathered)
+            return None
         if LOT not in rows.columns:
             rows = rows.withColumn(LOT, F.lit(None).cast(STRING))
         write_files(rows.select(*self.schema.names, "added"), (work / "changes").path)
         changes = self._read_changes(work)
 
-        writes = {"added": lambda: self._write_lots(changes.rows.where("added"), work / "added")}
+        added = changes.rows.where("added")
+        writes = {"added": lambda: self._write_lots(added, work / "added", gathered)}
         if changes.rewritten:
             removed = changes.rows.where("NOT added")
-            kept = without_keys(self._read_folders(changes.rewritten), removed, key)
+            kept = without_few_keys(self._read_folders(changes.rewritten), removed, key)
             writes["kept"] = lambda: write_files(kept, (work / "kept").path)
         concurrently(self.spark, writes)
         return changes
 
     def _publish(
-        self, delivery: str, saved: Location, changes: _Changes, follow_up: FollowUp | None
+        self, delivery: str, saved: Location, changes: _Changes | None, follow_up: FollowUp | None
     ) -> None:
         with rebuilding(self.spark, self.folder.path):
-            if changes.rewritten:
+            if changes and changes.rewritten:
                 kept = read_table(self.spark, (saved / "kept").path, self.schema)
                 folders = [self.column, LOT]
-                self._overwrite(kept.repartition(*folders), folders, changes.rewritten)
+                self._overwrite(gathered(kept, *folders), folders, changes.rewritten)
             (saved / "added").move_files_to(self.folder)
             self._keep_columns()
+        if changes is None:
+            rows = self.read().withColumn("added", F.lit(True))
+            sizes = dict(rows.groupBy(self.column).count().collect())
+            changes = _Changes(rows, sum(sizes.values()), set(sizes), [])
         if follow_up:
             follow_up(delivery, changes.rows, changes.dates)
         self._receipt(delivery).write_text(str(changes.added_rows))
         counts = changes.added_rows, len(changes.rewritten)
         log.info("%s: %s added %d rows and rewrote %d lots", self.folder.path, delivery, *counts)
 
-    def _read_changes(self, saved: Location) -> _Changes:
+    def _read_changes(self, saved: Location) -> _Changes | None:
+        if saved.data_names() == ["added"]:
+            return None
         rows = read_table(self.spark, (saved / "changes").path, record(self.schema, added=BOOLEAN))
         losing = F.when(~F.col("added"), F.col(LOT))
         groups = rows.groupBy(self.column, losing).count().collect()
@@ -141,9 +162,9 @@ class MergeTable(DailyTable):
         rewritten = [self._lot_path(day, lot) for day, lot, _ in groups if lot]
         return _Changes(rows, added_rows, {day for day, *_ in groups}, rewritten)
 
-    def _write_lots(self, rows: DataFrame, folder: Location) -> None:
+    def _write_lots(self, rows: DataFrame, folder: Location, gather: Gather) -> None:
         lot = F.concat(F.lit(f"w{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast(STRING))
-        rows = rows.select(*self.fields.names, self.column).hint("rebalance", self.column)
+        rows = gather(rows.select(*self.fields.names, self.column), self.column)
         write_files(rows.withColumn(LOT, lot), folder.path, self.column, LOT)
 
     def _keep_columns(self) -> None:

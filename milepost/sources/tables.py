@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
@@ -28,12 +28,18 @@ PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"
     for column in ("event_id", "ts", "lat", "lon", "miles_segment")
 }
+TABLE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd"}
 # Stated on each write, because a cluster may have other defaults.
 _REPLACE_OPTIONS = {
-    **PARQUET_OPTIONS,
+    **TABLE_OPTIONS,
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# Files with fewer rows than this on average are worth a shuffle that merges them.
+_FILE_ROWS = 10_000
+
+# Deals rows to the tasks that will write them into folders by the given columns.
+Gather = Callable[..., DataFrame]
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +50,29 @@ def write_files(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.mode("overwrite").options(**_REPLACE_OPTIONS).parquet(path)
 
 
-def _rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
+def rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Rebalancing gathers small partitions into few files and spreads large ones over tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`rebalanced` only if the tasks that hold the rows would otherwise write many small files.
+
+    Finding that out scans the partition columns, so `rows` should be cheap to read.
+    """
+    folder = F.struct(*partition_by).alias("folder")
+    pieces = rows.groupBy(F.spark_partition_id(), folder).count()
+    figures = F.count("*"), F.count_distinct("folder"), F.zeroifnull(F.sum("count"))
+    files, folders, total = pieces.agg(*figures).first()
+    return rows if files <= folders + total / _FILE_ROWS else rebalanced(rows, *partition_by)
+
+
 def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, counted: Observation | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    counted: Observation | None = None,
+    gather: Gather = rebalanced,
 ) -> DataFrame:
     """Replace the table at `path` and return it as stored. An empty table keeps its columns.
 
@@ -58,7 +80,7 @@ def write_table(
     """
     spark, folders = rows.sparkSession, [partition_by] if partition_by else []
     counted = counted or (Observation() if log.isEnabledFor(logging.INFO) else None)
-    output = _rebalanced(rows, *folders)
+    output = gather(rows, *folders)
     if counted:
         output = output.observe(counted, F.count("*").alias("rows"))
     write_files(output, path, *folders)
@@ -103,7 +125,13 @@ def delivery_label(delivery: str) -> str:
     return "delivery-" + quote(delivery, safe="").replace("%", "+")
 
 
-def append_once(rows: DataFrame, path: str, delivery: str, partition_by: str | None = None) -> None:
+def append_once(
+    rows: DataFrame,
+    path: str,
+    delivery: str,
+    partition_by: str | None = None,
+    gather: Gather = rebalanced,
+) -> None:
     """Add a named delivery to a table exactly once, however often it is offered or interrupted.
 
     The files are written to a hidden folder inside the table and then moved into place. A second
@@ -113,7 +141,7 @@ def append_once(rows: DataFrame, path: str, delivery: str, partition_by: str | N
     staged = table / _DELIVERIES / delivery_label(delivery)
     if not (staged / SUCCESS).exists():
         folders = [partition_by] if partition_by else []
-        write_files(_rebalanced(rows, *folders), staged.path, *folders)
+        write_files(gather(rows, *folders), staged.path, *folders)
     staged.move_files_to(table)
 
 
