@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.gates import check_row_counts
 from milepost.operators.joins import stack_labelled
-from milepost.operators.silver import silver_events, with_date
+from milepost.operators.silver import sifted_silver_events, with_date
 from milepost.operators.star import (
     DIMENSIONS,
     FACT_TABLE,
@@ -25,7 +25,9 @@ from milepost.schemas import FACT, SILVER
 from milepost.sources.bronze import read_bronze
 from milepost.sources.files import Location
 from milepost.sources.merge_table import LOT, MergeTable
+from milepost.sources.scratch import stored, temporary_folder
 from milepost.sources.tables import (
+    gathered,
     read_table,
     rebuilding,
     require_complete,
@@ -101,19 +103,28 @@ class Warehouse:
 def _store_events(events: DataFrame, path: str, by_date: bool) -> DataFrame:
     if by_date:
         table = MergeTable(events.sparkSession, path, events.schema)
-        return table.rebuild(with_date(events)).select(*events.columns)
+        return table.rebuild(with_date(events), gathered).select(*events.columns)
     return write_table(events, path)
 
 
+def _store_fact(fact: DataFrame, path: str, by_date: bool) -> DataFrame:
+    if not by_date:
+        return write_table(fact, path)
+    # A compressed copy is far smaller than the shuffle by date that it usually saves.
+    with temporary_folder(fact.sparkSession) as scratch:
+        return _store_events(stored(fact, scratch, compression="zstd"), path, by_date)
+
+
 def store_silver(feed: DataFrame, silver: str, by_date: bool = False) -> DataFrame:
     """Replace the silver table with the events of a feed, and return it as stored.
 
-    `by_date` gives each date a folder. That costs one more shuffle, and is what allows later
-    deliveries to be merged in without a rebuild.
+    `by_date` gives each date a folder. That may cost a shuffle, and is what allows later
+    deliveries to be merged in without a rebuild. The feed is scanned several times.
     """
-    stored = _store_events(silver_events(feed), silver, by_date)
+    with temporary_folder(feed.sparkSession) as scratch:
+        events = _store_events(sifted_silver_events(feed, scratch), silver, by_date)
     (Location(feed.sparkSession, silver) / _BUILD_ID).write_text(uuid.uuid4().hex)
-    return stored
+    return events
 
 
 def _build_id(spark: SparkSession, folder: str) -> str:
@@ -155,8 +166,8 @@ def build_dimension(events: DataFrame, gold: str, dimension: Dimension) -> DataF
 def build_dimensions(events: DataFrame, gold: str) -> Dimensions:
     """Replace all four dimension tables, and return them as stored."""
     tables = {each.name: rows for each, rows in all_dimensions(events).items()}
-    stored = write_tables(events.sparkSession, tables, gold)
-    return {each: stored[each.name] for each in DIMENSIONS}
+    written = write_tables(events.sparkSession, tables, gold)
+    return {each: written[each.name] for each in DIMENSIONS}
 
 
 def build_gold(spark: SparkSession, silver: str, gold: str, by_date: bool = False) -> Star:
@@ -164,7 +175,7 @@ def build_gold(spark: SparkSession, silver: str, gold: str, by_date: bool = Fals
     events = read_silver(spark, silver)
     with rebuilding(spark, gold):
         dimensions = build_dimensions(events, gold)
-        fact = _store_events(fact_drive_events(events, dimensions), f"{gold}/{FACT_TABLE}", by_date)
+        fact = _store_fact(fact_drive_events(events, dimensions), f"{gold}/{FACT_TABLE}", by_date)
         note_derivation(spark, gold, silver)
     return Star(fact, dimensions)
 

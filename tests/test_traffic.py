@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.plans.delivery import accept_delivery
+from milepost.plans.warehouse import build_gold, store_silver
 from tests.support import event, frame, traffic
 
 EVENTS = 20_000
@@ -25,3 +26,11 @@ def test_a_first_delivery_is_not_copied_between_its_steps(spark, inbox, folder):
         accept_delivery(spark.read.parquet(inbox), folder, "first")
     assert spark.read.parquet(f"{folder}/gold/fact_drive_events").count() == EVENTS
     assert seen.written_rows < 5.5 * EVENTS and seen.shuffled_rows < 4.5 * EVENTS
+
+
+def test_a_star_by_date_shuffles_only_ids_and_tracks(spark, inbox, folder):
+    with traffic(spark) as seen:
+        store_silver(spark.read.parquet(inbox), f"{folder}/silver", by_date=True)
+        star = build_gold(spark, f"{folder}/silver", f"{folder}/gold", by_date=True)
+    assert star.fact.count() == EVENTS
+    assert seen.shuffled_rows < 2.5 * EVENTS
