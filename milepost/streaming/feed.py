@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.schemas import ARRIVAL
 from milepost.sources.files import Location
 from milepost.sources.scratch import temporary_folder
-from milepost.sources.tables import PARQUET_OPTIONS
+from milepost.sources.tables import TABLE_OPTIONS
 
 
 def read_arrivals(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def replay(inboxes: Mapping[str, DataFrame], job: Callable[[], DataStreamWriter]
     with temporary_folder(spark) as root:
         waiting = {inbox: Location(spark, root) / str(n) for n, inbox in enumerate(inboxes)}
         for inbox, rows in inboxes.items():
-            files = rows.select(*ARRIVAL.names, "batch").write.options(**PARQUET_OPTIONS)
+            files = rows.select(*ARRIVAL.names, "batch").write.options(**TABLE_OPTIONS)
             files.partitionBy("batch").parquet(waiting[inbox].path)
 
         batches = {name for folder in waiting.values() for name in folder.data_names()}

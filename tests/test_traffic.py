@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from milepost.plans.delivery import accept_delivery
 from milepost.plans.warehouse import build_gold, store_silver
-from tests.support import event, frame, traffic
+from milepost.streaming import layers
+from milepost.streaming.feed import catch_up, read_arrivals
+from tests.support import column, event, frame, traffic
 
 EVENTS = 20_000
 
@@ -34,3 +36,10 @@ def test_a_star_by_date_shuffles_only_ids_and_tracks(spark, inbox, folder):
         star = build_gold(spark, f"{folder}/silver", f"{folder}/gold", by_date=True)
     assert star.fact.count() == EVENTS
     assert seen.shuffled_rows < 2.5 * EVENTS
+
+
+def test_live_odometers_shuffle_only_ids_and_tracks(spark, inbox, folder):
+    with traffic(spark) as seen:
+        catch_up(layers.live_vehicle_miles(read_arrivals(spark, inbox), folder))
+    assert column(layers.read_vehicle_miles(spark, folder), "event_count") == [EVENTS]
+    assert seen.shuffled_rows < 2.5 * EVENTS and seen.written_rows < 1.5 * EVENTS
