@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.plans import incremental
 from milepost.plans.delivery import accept_delivery
 from milepost.plans.warehouse import build_gold, store_silver
 from milepost.streaming import layers
@@ -43,3 +44,12 @@ def test_live_odometers_shuffle_only_ids_and_tracks(spark, inbox, folder):
         catch_up(layers.live_vehicle_miles(read_arrivals(spark, inbox), folder))
     assert column(layers.read_vehicle_miles(spark, folder), "event_count") == [EVENTS]
     assert seen.shuffled_rows < 2.5 * EVENTS and seen.written_rows < 1.5 * EVENTS
+
+
+def test_a_resend_does_not_shuffle_the_rest_of_its_file(spark, inbox, folder):
+    incremental.merge_delivery(spark.read.parquet(inbox), folder, "first")
+    with traffic(spark) as seen:
+        incremental.merge_delivery(frame(spark, [event(7, 0, weather="fog")]), folder, "resend")
+    merged = spark.read.parquet(folder)
+    assert merged.count() == EVENTS and column(merged.where("weather = 'fog'"), "event_id") == [7]
+    assert seen.shuffled_rows < 0.1 * EVENTS
