@@ -124,6 +124,16 @@ def without_few_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> D
     return others.unionByName(without_keys(likely, other, key))
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """A left `lookup` that few rows match. Even with a large table, few others are shuffled."""
+    if _is_small(table, limit_bytes):
+        return rows.join(F.broadcast(table), list(on), "left")
+    likely, others = sifted(rows, key_sieve(table, on), on)
+    return stack([salted_join(likely, table, on, "left"), others])
+
+
 def covering_ranges(rows: DataFrame, column: str, ranges: int = 32) -> Column:
     """A filter of at most `ranges` tight ranges that passes every id or time in `rows`.
 

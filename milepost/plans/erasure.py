@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.errors import IncompleteTableError, VerificationError
 from milepost.operators.gates import check_references
-from milepost.operators.joins import lookup, stack, stack_labelled
+from milepost.operators.joins import lookup, sparse_lookup, stack, stack_labelled
 from milepost.operators.safety import daily_safety, vehicle_day_totals
 from milepost.operators.scenarios import ranked_lists
 from milepost.operators.silver import silver_events, with_date
@@ -48,7 +48,7 @@ class _Erased:
             name, kind = keys.dtypes[0]
             value = (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind)
             hits = keys.toDF(f"_{name}").withColumn(f"_listed_{name}", F.lit(True))
-            rows = lookup(rows.withColumn(f"_{name}", value), hits, [f"_{name}"], "left")
+            rows = sparse_lookup(rows.withColumn(f"_{name}", value), hits, [f"_{name}"])
         return rows.withColumn("_erased", F.coalesce("_listed_vehicle_id", "_listed_event_id"))
 
     def among(self, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import sparse_lookup
 from milepost.plans import incremental
 from milepost.plans.delivery import accept_delivery
 from milepost.plans.warehouse import build_gold, store_silver
@@ -53,3 +54,11 @@ def test_a_resend_does_not_shuffle_the_rest_of_its_file(spark, inbox, folder):
     merged = spark.read.parquet(folder)
     assert merged.count() == EVENTS and column(merged.where("weather = 'fog'"), "event_id") == [7]
     assert seen.shuffled_rows < 0.1 * EVENTS
+
+
+def test_a_long_list_of_ids_is_looked_up_without_shuffling_other_events(spread_spark, inbox):
+    listed = spread_spark.range(0, EVENTS, 100).selectExpr("id AS event_id", "true AS listed")
+    marked = sparse_lookup(spread_spark.read.parquet(inbox), listed, ["event_id"], limit_bytes=0)
+    with traffic(spread_spark) as seen:
+        assert dict(marked.groupBy("listed").count().collect()) == {True: 200, None: EVENTS - 200}
+    assert seen.shuffled_rows < 0.2 * EVENTS
