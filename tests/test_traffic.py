@@ -62,3 +62,11 @@ def test_a_long_list_of_ids_is_looked_up_without_shuffling_other_events(spread_s
     with traffic(spread_spark) as seen:
         assert dict(marked.groupBy("listed").count().collect()) == {True: 200, None: EVENTS - 200}
     assert seen.shuffled_rows < 0.2 * EVENTS
+
+
+def test_the_live_trend_shuffles_only_ids_and_tracks(spark, inbox, folder):
+    with traffic(spark) as seen:
+        catch_up(layers.live_hourly_trend(read_arrivals(spark, inbox), folder))
+    miles = column(layers.read_hourly_trend(spark, folder), "autopilot_miles")
+    assert sum(miles) == pytest.approx((EVENTS - 1) / 100)
+    assert seen.shuffled_rows < 2.5 * EVENTS and seen.written_rows < 1.5 * EVENTS
