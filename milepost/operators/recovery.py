@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import seconds_between
 from milepost.functions.geo import on_earth
 from milepost.functions.predicates import names_that_hold, present
-from milepost.operators.timeline import CROWDED_EVENTS, SLICE_KEY, in_track_order, with_running
+from milepost.operators.timeline import CROWDED_EVENTS, in_track_order, with_running
 from milepost.operators.trips import trip_numbers, trip_tracks
 from milepost.rules import TRIP_GAP_SECONDS
 from milepost.schemas import EVENT_FIELDS
@@ -36,10 +36,11 @@ def fill_from_trips(
         "sky": F.when(present("weather"), in_track_order("weather")),
     }
     flanked = with_running(
-        tracks.join(trip_numbers(tracks, gap_seconds), SLICE_KEY),
+        tracks,
         before={f"{name}_before": (F.max, value) for name, value in sources.items()},
         after={f"{name}_after": (F.min, value) for name, value in sources.items()},
         scope=["trip_number"],
+        slices=trip_numbers(tracks, gap_seconds),
     )
     guesses = {
         "lat": _interpolated("lat"),

@@ -222,13 +222,18 @@ def with_running(
     after: Mapping[str, Measure],
     order: Sequence[str] = TRACK_ORDER,
     scope: Sequence[str] = (),
+    slices: DataFrame | None = None,
 ) -> DataFrame:
     """Add measures over all of the vehicle's events `before` and `after` each one; null if none.
 
     `events` comes from `tracks` with the same `order`. Only events that agree in the columns of
     `scope`, which are never null, count for each other.
+
+    If no slice straddles two scopes, `slices` may hold those columns in place of the events, with
+    one row per slice. They are joined to the slice summaries, so the events are shuffled only once.
     """
-    measures, piece = {**before, **after}, [*SLICE_KEY, *scope]
+    measures = {**before, **after}
+    piece = [*SLICE_KEY, *scope] if slices is None else SLICE_KEY
 
     def running(name: str, value: Column | str, group: Sequence[str], by: Sequence[str]) -> Column:
         direction = F.asc_nulls_last if name in before else F.desc_nulls_first
@@ -236,12 +241,11 @@ def with_running(
         return measures[name][0](value).over(passed.rowsBetween(Window.unboundedPreceding, -1))
 
     beyond = {f"_beyond_{n}": running(n, n, ["vehicle_id", *scope], [SLICE]) for n in measures}
-    handover = (
-        events.groupBy(*piece)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
-        .withColumns(beyond)
-        .select(*piece, *beyond)
-    )
+    totals = [combine(value).alias(name) for name, (combine, value) in measures.items()]
+    summaries = events.groupBy(*piece).agg(*totals)
+    if slices is not None:
+        summaries = summaries.join(slices, SLICE_KEY)
+    handover = summaries.withColumns(beyond).select(*piece, *beyond)
     within = {name: running(name, value, piece, order) for name, (_, value) in measures.items()}
     whole = {name: _combined(measures[name][0], name, f"_beyond_{name}") for name in measures}
     linked = events.withColumns(within).join(handover, piece, "left")

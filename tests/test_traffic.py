@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import sparse_lookup
+from milepost.operators.recovery import fill_from_trips
 from milepost.plans import incremental
 from milepost.plans.delivery import accept_delivery
 from milepost.plans.warehouse import build_gold, store_silver
@@ -70,3 +71,9 @@ def test_the_live_trend_shuffles_only_ids_and_tracks(spark, inbox, folder):
     miles = column(layers.read_hourly_trend(spark, folder), "autopilot_miles")
     assert sum(miles) == pytest.approx((EVENTS - 1) / 100)
     assert seen.shuffled_rows < 2.5 * EVENTS and seen.written_rows < 1.5 * EVENTS
+
+
+def test_recovery_shuffles_events_once(spread_spark, inbox):
+    with traffic(spread_spark) as seen:
+        assert len(fill_from_trips(spread_spark.read.parquet(inbox)).toArrow()) == EVENTS
+    assert seen.shuffled_rows < 1.5 * EVENTS
