@@ -77,3 +77,11 @@ def test_recovery_shuffles_events_once(spread_spark, inbox):
     with traffic(spread_spark) as seen:
         assert len(fill_from_trips(spread_spark.read.parquet(inbox)).toArrow()) == EVENTS
     assert seen.shuffled_rows < 1.5 * EVENTS
+
+
+def test_daily_safety_shuffles_only_ids_and_tracks(spark, inbox, folder):
+    with traffic(spark) as seen:
+        store_silver(spark.read.parquet(inbox), f"{folder}/silver", by_date=True)
+        days = incremental.build_daily_safety(spark, f"{folder}/silver", f"{folder}/gold")
+    assert column(days, "event_count") == [EVENTS]
+    assert seen.shuffled_rows < 2.5 * EVENTS
