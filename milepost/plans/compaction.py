@@ -44,8 +44,10 @@ def _stage_date(replacement: Replacement, folder: Location, size: int, target_by
     rows = folder.spark.read.option("mergeSchema", True).parquet(folder.path)
     if sorted(rows.columns) != sorted(EVENT_FIELDS):
         raise LayoutError(f"{folder.path} has other columns than the event fields")
-    for _ in range(_ATTEMPTS):
-        staged = replacement.stage(folder.path, rows, files=math.ceil(size / target_bytes))
+    # Joining the old files needs no shuffle, but cannot split them or even them out.
+    for deal in [rows.coalesce, *[rows.repartition] * _ATTEMPTS]:
+        dealt = deal(math.ceil(size / target_bytes))
+        staged = replacement.stage(folder.path, dealt, same_files=True)
         sizes = [Location(folder.spark, unquote(file)).size() for file in staged.inputFiles()]
         if _is_compact(sizes, target_bytes):
             break

@@ -34,7 +34,7 @@ from milepost.sources.bronze import append_bronze, write_bronze
 from milepost.sources.daily_table import distinct_dates, on_dates
 from milepost.sources.report import QualityFailure
 from milepost.sources.scratch import materialize
-from milepost.sources.tables import NULL_PARTITION, read_appended, write_table
+from milepost.sources.tables import NULL_PARTITION, gathered, read_appended, write_table
 
 
 def _stock(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -111,7 +111,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's arrivals to bronze, compact it, and describe every date folder."""
     with temporary_warehouse(spark) as warehouse:
         arrivals = table(spark, data_dir).withColumn("day", utc_date("received_at"))
-        arrivals = write_table(arrivals, f"{warehouse.root}/arrivals", partition_by="day")
+        arrivals = write_table(arrivals, f"{warehouse.root}/arrivals", "day", gather=gathered)
         for day in distinct_dates(arrivals, "day"):
             append_bronze(arrivals.where(on_dates([day], "day")), warehouse.bronze, str(day))
 

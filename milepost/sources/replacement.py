@@ -12,11 +12,14 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from milepost.session import concurrently
+from milepost.session import child_session, concurrently
 from milepost.sources.files import Location, WorkFolder
 from milepost.sources.merge_table import JOURNAL, LOT, MergeTable
 from milepost.sources.tables import is_complete, rebuilding, write_files, write_table
 
+# With these, a scan neither splits a file nor gives a task two of them.
+_TASK_PER_FILE = {f"spark.sql.files.{n}": "1t" for n in ("maxPartitionBytes", "openCostInBytes")}
+
 
 @dataclass(frozen=True)
 class _Entry:
@@ -26,16 +29,17 @@ class _Entry:
     saved: str
     schema: dict
     partition_by: Sequence[str]
-    files: int | None
+    # Whether each saved file is to become one file of the target.
+    files: bool
     # The small files that describe the table, such as receipts, by their path within it.
     notes: dict[str, str]
 
     def publish(self, spark: SparkSession) -> None:
-        rows = spark.read.schema(StructType.fromJson(self.schema)).parquet(self.saved)
+        reader = (child_session(spark, _TASK_PER_FILE) if self.files else spark).read
+        rows = reader.schema(StructType.fromJson(self.schema)).parquet(self.saved)
         if LOT in self.partition_by:
             MergeTable(spark, self.target, rows.drop(*self.partition_by).schema).rebuild(rows)
         else:
-            rows = rows.repartition(self.files) if self.files else rows
             write_table(rows, self.target, *self.partition_by)
         for name, text in self.notes.items():
             (Location(spark, self.target) / name).write_text(text)
@@ -70,11 +74,14 @@ class Replacement:
         self._entries: dict[str, _Entry] = {}
         self._serial = count()
 
-    def stage(self, target: str, rows: DataFrame, files: int | None = None) -> DataFrame:
-        """Save the new content of a folder, which keeps its layout, and return it as saved."""
+    def stage(self, target: str, rows: DataFrame, same_files: bool = False) -> DataFrame:
+        """Save the new content of a folder, which keeps its layout, and return it as saved.
+
+        With `same_files`, the folder's rows will be divided into files just like the saved ones.
+        """
         saved, table = (self._work / str(next(self._serial))).path, Location(self._spark, target)
-        write_files(rows.repartition(files) if files else rows, saved)
-        layout = partition_columns(table), files, _notes(table)
+        write_files(rows, saved)
+        layout = partition_columns(table), same_files, _notes(table)
         self._entries[target] = _Entry(target, saved, rows.schema.jsonValue(), *layout)
         return self._spark.read.schema(rows.schema).parquet(saved)
 

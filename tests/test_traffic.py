@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import sparse_lookup
 from milepost.operators.recovery import fill_from_trips
 from milepost.plans import incremental
+from milepost.plans.compaction import compact_bronze
 from milepost.plans.delivery import accept_delivery
 from milepost.plans.warehouse import build_gold, store_silver
+from milepost.sources.bronze import append_bronze
 from milepost.streaming import layers
 from milepost.streaming.feed import catch_up, read_arrivals
-from tests.support import column, event, frame, traffic
+from tests.support import column, data_files, event, frame, traffic
 
 EVENTS = 20_000
 
@@ -85,3 +87,12 @@ def test_daily_safety_shuffles_only_ids_and_tracks(spark, inbox, folder):
         days = incremental.build_daily_safety(spark, f"{folder}/silver", f"{folder}/gold")
     assert column(days, "event_count") == [EVENTS]
     assert seen.shuffled_rows < 2.5 * EVENTS
+
+
+def test_appending_and_merging_small_files_shuffles_no_event(spark, inbox, folder):
+    with traffic(spark) as seen:
+        for name in ("first", "second"):
+            append_bronze(spark.read.parquet(inbox), folder, name)
+        compact_bronze(spark, folder)
+    assert len(data_files(folder)) == 1 and spark.read.parquet(folder).count() == 2 * EVENTS
+    assert seen.shuffled_rows < 0.01 * EVENTS
