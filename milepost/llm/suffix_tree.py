@@ -8,8 +8,10 @@ longest state that its history ends with.
 Every count covers all training text, and what is frequent does not depend on the corpus's size, so
 the vocabulary and all levels are tables without a bound. A token's log probability is a sum: the
 root's, the backoff of each state its history ends with, and a correction from each such state that
-stores the token. Tasks hold the most used of these terms, and ask the shards of a table for the
-rest. Words and sequences are told apart by 64-bit hashes.
+stores the token. A text's score is therefore the root's plus one term for each frequent sequence in
+it: that sequence's correction and, if it is a state, its backoff. Tasks hold the most used of these
+terms, and ask the shards of a table for the rest. Words and sequences are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -18,49 +20,78 @@ import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from milepost.llm.batches import offsets_of, run_starts, sliced, text_bytes, with_computed, words
+from milepost.llm.batches import run_starts, sliced, slices, text_bytes, with_computed
 from milepost.llm.packets import PACKETS, packed, shard_of, unpacked, whole_shards
 from milepost.llm.terms import Sieve, Terms, scrambled, split_by_use
-from milepost.operators.joins import lookup, salted_join, stack
-from milepost.session import freeing_shuffles, local_frame, shuffle_tasks
+from milepost.operators.joins import SALTS_PER_TASK, stack
+from milepost.session import freeing_shuffles, shuffle_tasks
 from milepost.sources.scratch import stored, temporary_folder
 
-# No word is empty, so the empty string can stand for the end of a text.
-_END = b""
+# Words are lowered, so a capital letter can stand for the end of a text.
+_END = b"E"
 # What smoothing takes from the count of each continuation and hands to the shorter context.
 _DISCOUNT = 0.75
 # About how many counts or terms a task works on at a time, and how much text when it scores.
 _SHARD_RECORDS = 500_000
 _SCORED_BYTES = 1 << 20
+# The corpus's size is not known while words are counted, so each task gets several small shards.
+_WORD_SHARDS_PER_TASK = 8
+# The arrays made from this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 17
+# A wave of counting sends at most about this many counts per token, or this many in all.
+_WAVE_COUNTS_PER_TOKEN = 0.4
+_WAVE_COUNTS = 5_000_000
 # A wave of scoring asks for about this many terms per token of the corpus, or for this many in all.
 _WAVE_QUESTIONS_PER_TOKEN = 0.25
 _WAVE_QUESTIONS = 5_000_000
+# Where several waves are needed, the shards answer each of them in this many turns.
+_TURNS = 3
 # Rows that carry packets are large, and a reader holds thousands of rows of one group at a time.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
+_WORD_COUNT = np.dtype([("key", "i8"), ("count", "u4")])
 _COUNT = np.dtype([("context", "i8"), ("suffix", "i8"), ("count", "u4")])
-_TERM = np.dtype([("key", "i8"), ("term", "f8")])
-# A text's and a token's place in their slice, and the depth that the token gains by a term.
-_ORIGIN = [("text", "u4"), ("place", "u4"), ("deeper", "u2")]
-_QUESTION = np.dtype([("key", "i8"), *_ORIGIN])
-_ANSWER = np.dtype([("term", "f8"), *_ORIGIN])
+_TERM = np.dtype([("key", "i8"), ("term", "f8"), ("deeper", "u2")])
+# A question is a key and the slot that its answer adds to: a slice has two per text, for sequences
+# and for rare words. Packed apart from the keys, the slots compress well.
+_QUESTION = np.dtype([("key", "i8")])
+_ASKER = np.dtype([("slot", "u4")])
+_ANSWER = np.dtype([("term", "f8"), ("slot", "u4"), ("deeper", "i8")])
+
+
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of `data`, which must go on for eight bytes after the last of them."""
+    eights, lengths = np.ndarray(len(data) - 7, "<i8", data, strides=1), ends - starts
+    hashed = scrambled(scrambled(eights[starts] << 8 * np.maximum(8 - lengths, 0)) + lengths)
+    longer = np.flatnonzero(lengths > 8)
+    hashed[longer] = scrambled(hashed[longer] ^ eights[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    bounds = zip(starts[longest].tolist(), ends[longest].tolist())
+    whole = (xxh3_64_intdigest(data[start:end]) for start, end in bounds)
+    hashed[longest] = np.fromiter(whole, np.uint64).view(np.int64)
+    return hashed
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts in a row, and the offsets of the texts among them."""
-    hashed = [
-        np.fromiter(map(xxh3_64_intdigest, [*words(text), _END]), np.uint64)
-        for text in texts.to_pylist()
-    ]
-    return np.concatenate(hashed).view(np.int64), offsets_of([len(text) for text in hashed])
+    parts = (part for text in texts.to_pylist() for part in (text.lower(), _END))
+    data = b" ".join([b"", *parts, b" " * 8])
+    codes = np.frombuffer(data, np.uint8)
+    blank = (codes == ord(" ")) | (codes >= ord("\t")) & (codes <= ord("\r"))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    offsets = np.append(0, np.flatnonzero(codes[starts] == ord(_END)) + 1)
+    return _hashes(data, starts, ends), offsets
 
 
 def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -88,10 +119,29 @@ class Level:
     states: DataFrame
     sequences: DataFrame
 
-    def terms(self) -> DataFrame:
-        """What the level adds to scores. A state's term has the complement of its context's key."""
-        backoffs = self.states.selectExpr("~context AS key", "seen AS count", "log_backoff AS term")
-        return backoffs.unionByName(self.sequences.select("key", "count", "term").dropna())
+
+@dataclass(frozen=True)
+class _HeldSequences:
+    """What each occurrence of a sequence adds to a text's score and to its summed state depths."""
+
+    keys: pd.Index
+    terms: np.ndarray
+    deeper: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | np.ndarray) -> _HeldSequences:
+        """From the columns `key`, `term` and `deeper`."""
+        keys, terms, deeper = (np.asarray(rows[name]).astype(_TERM[name]) for name in _TERM.names)
+        return cls(pd.Index(keys), terms, deeper)
+
+    def add(self, keys: np.ndarray, texts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Add each key's two values to its text's column of `sums`, and tell which are held."""
+        at = self.keys.get_indexer(keys)
+        held = at >= 0
+        at, texts = at[held], texts[held]
+        for row, values in zip(sums, (self.terms, self.deeper)):
+            row += np.bincount(texts, values[at], len(row))
+        return held
 
 
 @dataclass(frozen=True)
@@ -99,7 +149,7 @@ class SuffixTree:
     """The part of a model that goes to the tasks, with a sieve of the sequences that do not."""
 
     words: Terms
-    sequences: Terms
+    sequences: _HeldSequences
     unshipped: Sieve | None
     depth: int
     shards: int
@@ -107,35 +157,40 @@ class SuffixTree:
     def score(self, texts: pa.Array) -> list:
         """Per text: tokens, summed state depths, root and tree scores, and what is not held here.
 
-        That is a list of the words that the sums still lack. The first text also carries the
-        questions for possible further terms of all the texts, as one packet per shard.
+        That is the number of words that the sums still lack. The first text also carries the
+        questions of all the texts, for those words and further terms, as one packet per shard.
         """
         tokens, offsets = _tokens(texts)
         held, root = self.words.find(tokens)
-        rare = np.flatnonzero(~held)
-        score, depth = root.copy(), np.zeros(len(tokens), np.int64)
-        grams, valid, wanted = tokens, np.ones(len(tokens), bool), [np.zeros((3, 0), np.int64)]
-        for length in range(1, self.depth + 1):
-            contexts, valid = _extend(grams, valid, offsets, length)
-            grams, at = _key(contexts, grams), np.flatnonzero(valid)
-            for keys, reach in ((~contexts[at], length), (grams[at], 0)):
-                held, terms = self.sequences.find(keys)
-                score[at] += terms
-                depth[at[held]] = length
-                if self.unshipped:
-                    ask = np.flatnonzero(~held & self.unshipped.passes(keys))
-                    wanted.append(np.stack([at[ask], keys[ask], np.full(len(ask), reach)]))
-
-        at, keys, reach = np.concatenate(wanted, axis=1)
-        text = np.searchsorted(offsets, at, "right") - 1
-        deeper = np.maximum(reach - depth[at], 0)
-        # The place matters only for the depth, and zeros compress.
-        place = np.where(deeper, at, 0)
-        asked = packed(shard_of(keys, self.shards), _QUESTION, keys, text, place, deeper)
+        rare, base = np.flatnonzero(~held), np.add.reduceat(root, offsets[:-1])
+        text, sums = np.repeat(np.arange(len(texts)), np.diff(offsets)), np.zeros((2, len(texts)))
+        grams, valid = tokens, np.ones(len(tokens), bool)
+        wanted = [np.stack([~tokens[rare], 2 * text[rare] + 1])]
+        for length in range(self.depth + 1):
+            if length:
+                contexts, has_context = _extend(grams, valid, offsets, length)
+                grams, valid = _key(contexts, grams), valid & has_context
+            at = np.flatnonzero(valid)
+            keys, askers = grams[at], text[at]
+            known = self.sequences.add(keys, askers, sums)
+            if self.unshipped:
+                ask = np.flatnonzero(~known)
+                ask = ask[self.unshipped.passes(keys[ask])]
+                wanted.append(np.stack([keys[ask], 2 * askers[ask]]))
+                known[ask] = True
+            if length:
+                valid[at] = known
+
+        keys, askers = np.concatenate(wanted, axis=1)
+        shards = shard_of(keys, self.shards)
+        asked = packed(shards, _QUESTION, keys)
+        asked = asked.append_column("askers", packed(shards, _ASKER, askers)["packet"])
         return [
             np.diff(offsets),
-            *(np.add.reduceat(values, offsets[:-1]) for values in (depth, root, score)),
-            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare]),
+            sums[1].astype(np.int64),
+            base,
+            base + sums[0],
+            np.diff(np.searchsorted(rare, offsets)),
             pa.ListArray.from_arrays([0, *[len(asked)] * len(texts)], asked.to_struct_array()),
         ]
 
@@ -162,18 +217,29 @@ class LanguageModel:
     distinct_tokens: int
     # In how many parts a corpus like the training text is best scored.
     waves: int
+    # The part of the vocabulary that the tasks lack.
+    rare_words: DataFrame
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     """The `count` of each token's `key`."""
+    shards = _WORD_SHARDS_PER_TASK * shuffle_tasks(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            counted = np.unique(_tokens(batch["text"])[0], return_counts=True)
-            yield pa.record_batch([*counted], ["key", "count"])
+            tokens = [_tokens(part["text"])[0] for part in sliced([batch], size=_CACHED_BYTES)]
+            keys, counts = np.unique(np.concatenate(tokens), return_counts=True)
+            yield packed(shard_of(keys, shards), _WORD_COUNT, keys, counts)
 
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in whole_shards(batches, _WORD_COUNT):
+            places, keys = pd.factorize(found["key"].copy())
+            counts = np.bincount(places, found["count"]).astype(np.int64)
+            yield pa.record_batch([keys, counts], ["key", "count"])
+
+    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, PACKETS)
+    by_shard = partial.repartition("shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(add_up, "key long, count long")
 
 
 def _shards(docs: DataFrame, records: int) -> int:
@@ -181,32 +247,39 @@ def _shards(docs: DataFrame, records: int) -> int:
 
 
 def _frequent(
-    docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, shards: int
+    docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, total: int, folder: str
 ) -> DataFrame:
     """The `key`, `context`, `suffix` and `count` of the frequent sequences of `depth` + 1 tokens.
 
-    A sequence can only be frequent if both its parts are among the `shorter` frequent ones.
+    A sequence can only be frequent if both its parts are among the `shorter` frequent ones. Each
+    wave counts a part of the keys in all `total` tokens, and only its partial counts are on disk.
     """
-    sieve = Sieve.of(shorter)
+    marks = docs.sparkSession.sparkContext.broadcast(Sieve.of(shorter).words)
+    (possible,) = shorter.agg(F.sum("count")).first()
+    waves = math.ceil(possible / max(_WAVE_COUNTS_PER_TOKEN * total, _WAVE_COUNTS))
+    shards = _shards(docs, possible // waves)
 
-    def count_in(texts: pa.Array) -> pa.RecordBatch:
+    def candidates(texts: pa.Array, wave: int) -> tuple[np.ndarray, ...]:
         grams, offsets = _tokens(texts)
         valid = np.ones(len(grams), bool)
         for length in range(1, depth):
             contexts, valid = _extend(grams, valid, offsets, length)
             grams = _key(contexts, grams)
-        valid &= sieve.passes(grams)
         contexts, has_context = _extend(grams, valid, offsets, depth)
-        contexts, grams = contexts[valid & has_context], grams[valid & has_context]
         keys = _key(contexts, grams)
+        at = np.flatnonzero(valid & has_context & ((keys >> 32 & 0xFFFF) * waves >> 16 == wave))
+        for part in (grams, contexts):
+            at = at[Sieve(marks.value).passes(part[at])]
+        return keys[at], contexts[at], grams[at]
+
+    def count_in(texts: pa.Array, wave: int) -> pa.RecordBatch:
+        found = [candidates(texts[part], wave) for part in slices(texts, _CACHED_BYTES)]
+        keys, contexts, grams = map(np.concatenate, zip(*found))
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         first, counts = order[starts], np.diff(starts, append=len(keys))
         return packed(shard_of(keys[first], shards), _COUNT, contexts[first], grams[first], counts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (count_in(batch["text"]) for batch in sliced(batches))
-
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in whole_shards(batches, _COUNT):
             keys = _key(found["context"], found["suffix"])
@@ -217,42 +290,122 @@ def _frequent(
             columns = [keys[kept], found["context"][kept], found["suffix"][kept]]
             yield pa.record_batch([*columns, counts[counts >= min_count]], ["key", *_COUNT.names])
 
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count, PACKETS)
-    by_shard = partial.repartition(shards, "shard").sortWithinPartitions("shard")
-    return by_shard.mapInArrow(add_up, "key long, context long, suffix long, count long")
+    def counted(wave: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (count_in(batch["text"], wave) for batch in sliced(batches))
+
+        partial = docs.select(text_bytes().alias("text")).mapInArrow(count, PACKETS)
+        by_shard = partial.repartition(shards, "shard").sortWithinPartitions("shard")
+        return by_shard.mapInArrow(add_up, "key long, context long, suffix long, count long")
+
+    frequent = stack([stored(counted(wave), folder) for wave in range(waves)])
+    marks.unpersist()
+    return frequent
+
+
+def _crowded(shorter: DataFrame, total: int) -> DataFrame:
+    """Each `crowded` key that so many sequences may extend that they are joined in several `parts`.
+
+    No more sequences extend a key than it has occurrences, and those add up to at most `total`, so
+    the size of this table depends on the number of tasks alone.
+    """
+    parts = F.ceil(F.col("count") * SALTS_PER_TASK * shuffle_tasks(shorter.sparkSession) / total)
+    return shorter.select(F.col("key").alias("crowded"), parts.alias("parts")).where("parts > 1")
+
+
+def _attach(
+    sequences: DataFrame, table: DataFrame, on: str, crowded: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A balanced join that shuffles each side once, and copies only the table's `crowded` rows."""
 
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(crowded.withColumnRenamed("crowded", on)), on, "left")
 
-def _grow(frequent: DataFrame, shorter: DataFrame, min_gain: float) -> Level:
-    """Test each context against its suffix, and smooth the distributions of those that pass."""
+    parts = F.coalesce("parts", F.lit(1))
+    spread = marked(sequences).withColumn("part", F.pmod("key", parts))
+    copies = marked(table).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.drop("parts").join(copies.drop("parts"), [on, "part"], how).drop("part")
+
+
+def _states(nodes: DataFrame) -> DataFrame:
+    states = nodes.where("deeper > 0")
+    return states.selectExpr("key AS context", "count AS seen", "kinds", "log_backoff")
+
+
+def _grow(
+    frequent: DataFrame, shorter: DataFrame, depth: int, penalty: float, total: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Test each context against its suffix, and smooth the distributions of those that pass.
+
+    The first result is the `shorter` sequences as finished nodes, in which a state is `deeper` than
+    the longest state among its suffixes. The second is the `frequent` ones, each with the `depth`
+    of the state that predicts its last token; it can be read for as long as `folder` is kept.
+    """
     count, inherited, seen, kinds = map(F.col, ("count", "inherited", "seen", "kinds"))
-    with temporary_folder(frequent.sparkSession) as folder:
-        suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
-        frequent = stored(lookup(stored(frequent, folder), suffixes, ["suffix"]), folder)
-        contexts = frequent.groupBy("context").agg(
-            F.count("*").alias("kinds"),
-            F.sum(count).alias("kept"),
-            F.sum(count * F.log(count / inherited)).alias("evidence"),
-            F.greatest(1 - F.sum(inherited), F.lit(math.ulp(1.0))).alias("inherited_rest"),
-        )
-        contexts = contexts.join(shorter.selectExpr("key AS context", "count AS seen"), "context")
-
-        # The count times the Kullback-Leibler divergence, with rare continuations as one outcome.
-        rest, inherited_rest = seen - F.col("kept"), F.col("inherited_rest")
-        gain = F.col("evidence") - F.col("kept") * F.log(seen)
-        gain += rest * F.log(F.greatest(rest, F.lit(1)) / seen / inherited_rest)
-        freed = _DISCOUNT * kinds / seen
-        log_backoff = F.log10(freed + rest / seen / inherited_rest).alias("log_backoff")
-        states = contexts.where(gain > min_gain * kinds)
-        states = stored(states.select("context", seen, kinds, log_backoff))
-
-        smoothed = (count - _DISCOUNT) / seen + freed * inherited
-        sequences = lookup(frequent, states, ["context"], "left").select(
-            "key",
-            "count",
-            F.coalesce(smoothed, inherited).alias("probability"),
-            (F.log10(smoothed / inherited) - F.col("log_backoff")).alias("term"),
-        )
-        return Level(states, stored(sequences))
+    crowded = stored(_crowded(shorter, total), folder)
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "depth")
+    frequent = stored(_attach(frequent, suffixes, "suffix", crowded).drop("suffix"), folder)
+    continued = frequent.groupBy("context").agg(
+        F.count("*").alias("kinds"),
+        F.sum(count).alias("kept"),
+        F.sum(count * F.log(count / inherited)).alias("evidence"),
+        F.greatest(1 - F.sum(inherited), F.lit(math.ulp(1.0))).alias("inherited_rest"),
+        F.max("depth").alias("depth"),
+    )
+    contexts = shorter.selectExpr("key AS context", "count AS seen", "term")
+
+    # The count times the Kullback-Leibler divergence, with rare continuations as one outcome.
+    rest, inherited_rest = seen - F.col("kept"), F.col("inherited_rest")
+    gain = F.col("evidence") - F.col("kept") * F.log(seen)
+    gain += rest * F.log(F.greatest(rest, F.lit(1)) / seen / inherited_rest)
+    is_state, freed = gain > penalty * math.log(total) * kinds, _DISCOUNT * kinds / seen
+    nodes = contexts.join(continued, "context", "left").select(
+        F.col("context").alias("key"),
+        seen.alias("count"),
+        "term",
+        F.when(is_state, depth - F.col("depth")).otherwise(0).alias("deeper"),
+        kinds,
+        F.when(is_state, F.log10(freed + rest / seen / inherited_rest)).alias("log_backoff"),
+    )
+    nodes = stored(nodes)
+
+    smoothed = (count - _DISCOUNT) / seen + freed * inherited
+    return nodes, _attach(frequent, _states(nodes), "context", crowded, "left").select(
+        "key",
+        "count",
+        F.coalesce(smoothed, inherited).alias("probability"),
+        F.zeroifnull(F.log10(smoothed / inherited) - F.col("log_backoff")).alias("term"),
+        F.nvl2(seen, F.lit(depth), "depth").alias("depth"),
+    )
+
+
+def _nodes(
+    docs: DataFrame, root: DataFrame, max_depth: int, min_count: int, penalty: float, total: int
+) -> list[DataFrame]:
+    """The frequent sequences of each length from one token on, as `_grow` finishes them."""
+    spark, nodes = docs.sparkSession, []
+    shorter = root.where(F.col("count") >= min_count).selectExpr("*", "0D AS term", "0 AS depth")
+    with temporary_folder(spark) as unfinished, freeing_shuffles(spark):
+        while (depth := len(nodes) + 1) <= max_depth and not shorter.isEmpty():
+            with temporary_folder(spark) as folder:
+                frequent = _frequent(docs, shorter, depth, min_count, total, folder)
+                finished, longer = _grow(frequent, shorter, depth, penalty, total, folder)
+                nodes.append(finished)
+                shorter = stored(longer, unfinished)
+        leaves = stored(shorter.select("key", "count", "term"))
+    return [*nodes, leaves.selectExpr("*", "0 AS deeper", "CAST(NULL AS double) AS log_backoff")]
+
+
+def _terms(nodes: list[DataFrame]) -> DataFrame:
+    """The `term` and `deeper` that each `key` adds to a text, and the `count` of its uses.
+
+    Inner nodes stay even if they add nothing, so that a missing part rules out a longer sequence.
+    """
+    words, *longer = nodes
+    used = [words.where("deeper > 0"), *longer[:-1]]
+    used += [leaves.where("term != 0") for leaves in longer[-1:]]
+    term = (F.col("term") + F.zeroifnull("log_backoff")).alias("term")
+    return stack(table.select("key", "count", term, "deeper") for table in used)
 
 
 def fit_language_model(
@@ -276,30 +429,26 @@ def fit_language_model(
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
     root = vocabulary.withColumn("probability", (count + 1) / (total + distinct + 1))
 
-    levels, shorter = [], root.where(count >= min_count)
-    shards = _shards(docs, total)
-    with freeing_shuffles(docs.sparkSession):
-        while len(levels) < max_depth and not shorter.isEmpty():
-            frequent = _frequent(docs, shorter, len(levels) + 1, min_count, shards)
-            levels.append(_grow(frequent, shorter, penalty * math.log(total)))
-            shorter = levels[-1].sequences
-
-    no_terms = local_frame(docs.sparkSession, [], "key long, count long, term double")
-    shipped, rest = split_by_use(stack([no_terms, *map(Level.terms, levels)]), shipped_sequences)
-    common = root.where(count >= total / shipped_words).withColumn("term", F.log10("probability"))
-    held = (Terms.of(table.select("key", "term").toArrow()) for table in (common, shipped))
-    if rest is None:
-        tree = SuffixTree(*held, None, len(levels), shards=1)
-        return LanguageModel(tree, vocabulary, tuple(levels), None, total, distinct, waves=1)
+    nodes = _nodes(docs, root, max_depth, min_count, penalty, total)
+    levels = [Level(_states(contexts), sequences) for contexts, sequences in pairwise(nodes)]
 
-    with freeing_shuffles(docs.sparkSession):
-        sieve = Sieve.of(rest)
-    terms, uses = rest.agg(F.count("*"), F.sum(count)).first()
-    possible = 2 * len(levels) * total
-    questions = uses + sieve.leakage() * (possible - uses)
-    waves = math.ceil(questions / max(_WAVE_QUESTIONS_PER_TOKEN * total, _WAVE_QUESTIONS))
+    shipped, rest = split_by_use(_terms(nodes), shipped_sequences)
+    is_common = count >= total / shipped_words
+    common = root.where(is_common).withColumn("term", F.log10("probability"))
+    held = (
+        Terms.of(common.select("key", "term").toArrow()),
+        _HeldSequences.of(shipped.select(*_TERM.names).toArrow()),
+    )
+    rare, sieve = vocabulary.where(~is_common), None
+    lacking = rare if rest is None else stack([rare, rest])
+    terms, questions = lacking.agg(F.count("*"), F.zeroifnull(F.sum(count))).first()
+    if rest is not None:
+        with freeing_shuffles(docs.sparkSession):
+            sieve = Sieve.of(rest)
+        questions += sieve.leakage() * len(nodes) * total
+    waves = max(math.ceil(questions / max(_WAVE_QUESTIONS_PER_TOKEN * total, _WAVE_QUESTIONS)), 1)
     tree = SuffixTree(*held, sieve, len(levels), _shards(docs, terms))
-    return LanguageModel(tree, vocabulary, tuple(levels), rest, total, distinct, waves)
+    return LanguageModel(tree, vocabulary, tuple(levels), rest, total, distinct, waves, rare)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,20 +459,20 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, packets, terms = None, [], None
     for batch in batches:
         rows, answers = [], []
-        for (shard, packet), row in zip(unpacked([batch]), batch["row"].to_pylist()):
+        origins = zip(batch["row"].to_pylist(), batch["askers"])
+        for (shard, packet), (row, askers) in zip(unpacked([batch]), origins):
             if shard != current:
                 current, packets, terms = shard, [], None
             if row is None:
                 packets.append(packet)
                 continue
             if terms is None:
-                known = np.frombuffer(b"".join(packets), _TERM)
-                terms = Terms.of(pa.table({name: known[name].copy() for name in _TERM.names}))
-            questions = np.frombuffer(packet, _QUESTION)
-            held, values = terms.find(questions["key"].copy())
-            if held.any():
-                found = questions[held].view(_ANSWER)
-                found["term"] = values[held]
+                terms = _HeldSequences.of(np.frombuffer(b"".join(packets), _TERM))
+            slots, places = np.unique(np.frombuffer(askers.as_py(), "u4"), return_inverse=True)
+            sums = np.zeros((2, len(slots)))
+            if terms.add(np.frombuffer(packet, "i8").copy(), places, sums).any():
+                found = np.empty(len(slots), _ANSWER)
+                found["slot"], (found["term"], found["deeper"]) = slots, sums
                 rows.append(row)
                 answers.append(found.tobytes())
         if rows:
@@ -331,69 +480,63 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per `row`: the sum of its terms, and of the most depth that each of its tokens gains."""
+    """The sums of `term` and `deeper` per `row`, for its sequences and for what `is_word`."""
     for first_row, answers in whole_shards(batches, _ANSWER):
-        terms = np.bincount(answers["text"], answers["term"])
-        states = answers[answers["deeper"] > 0]
-        states = states[np.lexsort([~states["deeper"], states["place"]])]
-        deepest = states[run_starts(states["place"])]
-        deeper = np.bincount(deepest["text"], deepest["deeper"], len(terms)).astype(np.int64)
-        rows = first_row + np.arange(len(terms))
-        yield pa.record_batch([rows, terms, deeper], ["row", "term", "deeper"])
+        terms, deeper = (np.bincount(answers["slot"], answers[name]) for name in ("term", "deeper"))
+        texts, is_word = np.divmod(np.arange(len(terms)), 2)
+        columns = [first_row + texts, is_word == 1, terms, deeper.astype(np.int64)]
+        yield pa.record_batch(columns, ["row", "is_word", "term", "deeper"])
 
 
-def _with_unshipped(partial: DataFrame, terms: DataFrame, shards: int) -> DataFrame:
-    """Complete each row's `score` and `depth` by the terms that its slice has `asked` for."""
+def _answers(partial: DataFrame, model: LanguageModel, turns: int, folder: str) -> DataFrame:
+    """What `_add_answers` makes of all that was `asked`. Only one turn's shuffle is on disk."""
+    shards = model.tree.shards
+    # A word goes by the complement of its key, as it may be a state too. Its `deeper` counts it.
+    terms = model.rare_words.selectExpr("~key AS key", "log10(count + 1) AS term", "1 AS deeper")
+    if model.unshipped is not None:
+        terms = terms.unionByName(model.unshipped.select(*_TERM.names))
+    questions = partial.select("row", F.inline("asked"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
-            yield packed(shard_of(keys, shards), _TERM, keys, batch["term"].to_numpy())
-
-    known = terms.select("key", "term").mapInArrow(pack, PACKETS)
-    found = (
-        stack([known, partial.select("row", F.inline("asked"))])
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("row"))
-        .mapInArrow(_answer, PACKETS)
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_add_answers, "row long, term double, deeper long")
-    )
-    score, depth = F.col("score") + F.zeroifnull("term"), F.col("depth") + F.zeroifnull("deeper")
-    completed = partial.join(found, "row", "left").withColumns({"score": score, "depth": depth})
-    return completed.drop(*found.columns)
-
-
-def _tree_scores(docs: DataFrame, model: LanguageModel, waves: int) -> DataFrame:
-    """Per `row`: all of its scores but the root's part for its `rare` words."""
-    spark = docs.sparkSession
-    # Unlike a closure, a broadcast is unpacked once per worker and not once per task.
-    tree = spark.sparkContext.broadcast(_Portable(model.tree))
-    schema = (
-        "n_tokens long, depth long, base_score double, score double, rare array<long>, "
-        "asked array<struct<shard: long, packet: binary>>"
-    )
-
-    def begun(part: DataFrame) -> DataFrame:
-        scored = with_computed(
-            part, text_bytes(), lambda texts: tree.value.score(texts), schema, _SCORED_BYTES
+            keys, *values = (batch[name].to_numpy() for name in _TERM.names)
+            yield packed(shard_of(keys, shards), _TERM, keys, *values)
+
+    def answered(turn: int) -> DataFrame:
+        known = terms.where(F.pmod("key", F.lit(shards)) % turns == turn).mapInArrow(pack, PACKETS)
+        return (
+            stack([known, questions.where(F.col("shard") % turns == turn)])
+            .repartition(shards, "shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("row"))
+            .mapInArrow(_answer, PACKETS)
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(_add_answers, "row long, is_word boolean, term double, deeper long")
         )
-        # These numbers are consecutive within a task, and so within a slice.
-        return scored.drop("text").withColumn("row", F.monotonically_increasing_id())
 
-    if model.unshipped is None:
-        return stored(begun(docs).drop("asked"))
+    return stack([stored(answered(turn), folder) for turn in range(turns)])
 
-    def wave(number: int) -> DataFrame:
-        part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves)) == number)
-        with temporary_folder(spark) as folder, freeing_shuffles(spark):
-            partial = stored(begun(part), folder, **_SMALL_ROW_GROUPS)
-            partial = partial.withColumn("serial", F.col("row") * waves + number)
-            completed = _with_unshipped(partial, model.unshipped, model.tree.shards)
-            return stored(completed.drop("asked").withColumnRenamed("serial", "row"))
 
-    return stack([wave(number) for number in range(waves)])
+def _completed(partial: DataFrame, answers: DataFrame, model: LanguageModel) -> DataFrame:
+    """The final columns, from each `row`'s own sums and its answers."""
+    found = answers.groupBy("row").agg(
+        F.expr("sum(term) FILTER (WHERE NOT is_word) AS term"),
+        F.expr("sum(deeper) FILTER (WHERE NOT is_word) AS deeper"),
+        F.expr("sum(term) FILTER (WHERE is_word) AS log_counts"),
+        F.expr("sum(deeper) FILTER (WHERE is_word) AS known"),
+    )
+    outcomes = model.train_tokens + model.distinct_tokens + 1
+    rare_score = F.zeroifnull("log_counts") - F.col("rare") * math.log10(outcomes)
+    score = F.col("score") + F.zeroifnull("term") + rare_score
+    return partial.join(found, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_tokens") - F.col("rare") + F.zeroifnull("known")).alias("n_known"),
+        (F.col("base_score") + rare_score).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        ((F.col("depth") + F.zeroifnull("deeper")) / F.col("n_tokens")).alias("mean_depth"),
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, waves: int | None = None) -> DataFrame:
@@ -406,26 +549,24 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int | None = N
     Terms that the tasks lack are fetched for one of `waves` parts of the rows at a time, and only
     that part's questions are on disk. Their number affects no result.
     """
-    partial = _tree_scores(docs.select("doc_id", "text"), model, waves or model.waves)
+    spark, docs, waves = docs.sparkSession, docs.select("doc_id", "text"), waves or model.waves
+    # Unlike a closure, a broadcast is unpacked once per worker and not once per task.
+    tree = spark.sparkContext.broadcast(_Portable(model.tree))
+    schema = (
+        "n_tokens long, depth long, base_score double, score double, rare long, "
+        "asked array<struct<shard: long, packet: binary, askers: binary>>"
+    )
 
-    outcomes = model.train_tokens + model.distinct_tokens + 1
-    # A word that was rare in training may be all over the texts that are scored.
-    occurrences = partial.select("row", F.explode("rare").alias("key"))
-    rare = (
-        salted_join(occurrences, model.vocabulary, ["key"], "left")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.isnull("count")).alias("unknown"),
-            F.sum(F.log10((F.zeroifnull("count") + 1) / outcomes)).alias("rare_score"),
+    def wave(number: int) -> DataFrame:
+        part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves)) == number)
+        scored = with_computed(
+            part, text_bytes(), lambda texts: tree.value.score(texts), schema, _SCORED_BYTES
         )
-    )
-    score = F.col("score") + F.zeroifnull("rare_score")
-    return partial.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
-        (F.col("base_score") + F.zeroifnull("rare_score")).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-        (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
-    )
+        # These numbers are consecutive within a task, and so within a slice.
+        scored = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
+        with temporary_folder(spark) as folder, freeing_shuffles(spark):
+            partial = stored(scored, folder, **_SMALL_ROW_GROUPS)
+            answers = _answers(partial, model, _TURNS if waves > 1 else 1, folder)
+            return stored(_completed(partial, answers, model))
+
+    return stack([wave(number) for number in range(waves)])

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from milepost.llm import suffix_tree
 from milepost.llm.queries import language_model_scores
 from milepost.llm.suffix_tree import fit_language_model, score_documents
 from tests.llm.support import by_id, documents, prose, read_rows, with_clashing_columns
@@ -98,6 +99,42 @@ def test_scoring_shuffles_no_row_per_token_and_waves_change_nothing(spark):
     assert_same_rows(at_once, score_documents(docs, model, waves=3))
 
 
+def test_scoring_sends_less_than_forty_bytes_a_token_if_no_sequence_is_shipped(spark):
+    docs = documents(spark, [prose(seed, 500) for seed in range(20)] * 6).repartition(12)
+    model = fit_language_model(docs, shipped_sequences=0)
+    with traffic(spark) as seen:
+        found = records(score_documents(docs, model))
+    assert seen.shuffled_bytes < 40 * sum(row["n_tokens"] for row in found)
+
+
+def test_counting_in_waves_gives_the_plain_scores_and_depths(spark, phrases, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_WAVE_COUNTS", 1)
+    docs, plain = documents(spark, phrases), PlainTree(phrases)
+
+    def depth(history):
+        unseen = [plain.probability("never seen", history[at:]) for at in range(len(history) + 1)]
+        states = (len(history) - at for at in range(len(history)) if unseen[at] != unseen[at + 1])
+        return max(states, default=0)
+
+    found = by_id(score_documents(docs, fit_language_model(docs, shipped_sequences=12)))
+    for at, text in enumerate(phrases):
+        depths = [depth(history) for history, _ in histories(text, plain.depth)]
+        assert found[at]["score"] == pytest.approx(plain.score(text))
+        assert found[at]["mean_depth"] == pytest.approx(sum(depths) / len(depths))
+
+
+def test_words_of_any_length_are_told_apart_by_each_of_their_bytes(spark):
+    words = {
+        "a" * before + odd + "a" * after
+        for before in range(20)
+        for odd in "ab\x00\x1fé"
+        for after in range(20)
+    }
+    texts = [" ".join(sorted(words)), "\x0b".join(sorted(words, reverse=True)).replace("a", "A")]
+    model = fit_language_model(documents(spark, texts), max_depth=0)
+    assert (model.distinct_tokens, model.train_tokens) == (len(words) + 1, 2 * len(words) + 2)
+
+
 def test_a_rare_phrase_is_learned_however_much_other_text_there_is(spark):
     texts = ["quiet green heron"] * 3 + ["a b " * 2000] * 100
     model = fit_language_model(documents(spark, texts))
