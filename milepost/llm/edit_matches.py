@@ -136,7 +136,7 @@ def matched_distance(
 def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
     """Verify a tile's probes against its other rows, skipping the pairs that are united by then.
 
-    A pair that shares several bands is left to the tile of the first.
+    A probe that lists `own_bands` takes only the pairs whose first shared band is among them.
     """
     rows, links = tile.to_pylist(), []
     group = {row["group"]: row["group"] for row in rows}
@@ -147,10 +147,15 @@ def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
             name = group[name]
         return name
 
+    def is_due(probe: dict, member: dict) -> bool:
+        if probe["own_bands"] is None:
+            return True
+        shared = set(probe["bands"]).intersection(member["bands"])
+        return min(shared, default=None) in probe["own_bands"]
+
     sides = ([row for row in rows if row["is_probe"] == side] for side in (True, False))
     for probe, member in product(*sides):
-        first_shared = min(set(probe["bands"]).intersection(member["bands"]))
-        if first_shared != probe["band"] or current(probe) == current(member):
+        if current(probe) == current(member) or not is_due(probe, member):
             continue
         if limit.distance(probe["text"], member["text"]) is not None:
             group[current(member)] = current(probe)
@@ -161,19 +166,21 @@ def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
 def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str) -> DataFrame:
     """Links that unite each bucket's probes with all members they match; never a list of pairs.
 
-    `members` has `band`, `node`, its `group` so far and `is_probe`. Probes and members are cut into
-    strips, and each tile of two strips is one unit of work.
+    `members` has `bucket`, `node`, its `group` so far, `own_bands` and `is_probe`. Probes and
+    members are cut into strips, and each tile of two strips is one unit of work.
     """
     members = stored(members, scratch)
     counts = {"probe_strips": F.count_if("is_probe"), "member_strips": F.count("*")}
-    strips = members.groupBy("band").agg(*(F.ceil(n / _STRIP).alias(k) for k, n in counts.items()))
-    placed = stored(salted_join(members, strips.where("probe_strips > 0"), ["band"]), scratch)
+    sizes = (F.ceil(count / _STRIP).alias(name) for name, count in counts.items())
+    strips = members.groupBy("bucket").agg(*sizes).where("probe_strips > 0")
+    placed = stored(salted_join(members, strips, ["bucket"]), scratch)
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            "band",
+            "bucket",
             "node",
             "group",
+            "own_bands",
             F.lit(own == "probe").alias("is_probe"),
             F.pmod(F.xxhash64("node"), f"{own}_strips").alias(f"{own}_strip"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
@@ -181,7 +188,7 @@ def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str)
 
     probes = side(placed.where("is_probe"), "probe", "member")
     tiles = salted_join(probes.unionByName(side(placed, "member", "probe")), texts, ["node"])
-    by_tile = tiles.groupBy("band", "probe_strip", "member_strip")
+    by_tile = tiles.groupBy("bucket", "probe_strip", "member_strip")
     return stored(by_tile.applyInArrow(lambda tile: _link_tile(tile, limit), _LINK_SCHEMA), scratch)
 
 
@@ -214,18 +221,24 @@ def _texts_of(nodes: DataFrame, docs: DataFrame, scratch: str) -> DataFrame:
 def _linked(shared: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str) -> DataFrame:
     """The `_groups` of distinct texts, as if every pair that shares a band had been verified.
 
-    First each bucket is probed by its lowest node, which unites a group of near copies at linear
-    cost. A link can then only be missing if one of its ends lies outside its bucket's largest
-    group, so those outsiders are the only further probes.
+    First each text meets only the lowest node that it shares a band with, which unites a group of
+    near copies at one comparison each. Then the bands with the same lowest node form a bucket, so
+    a text travels once for all of them. A link can only be missing if one of its ends lies outside
+    its bucket's largest group, so those outsiders are the only further probes.
     """
-    led = shared.selectExpr("band", "node", "node AS group", "node = lowest AS is_probe")
+    followers = shared.where("node != lowest").groupBy("node").agg(F.min("lowest").alias("bucket"))
+    leaders = followers.selectExpr("bucket AS node", "bucket").distinct()
+    led = followers.unionByName(leaders).selectExpr(
+        "*", "node AS group", "node = bucket AS is_probe", "CAST(NULL AS array<long>) AS own_bands"
+    )
     links = _links(led, texts, limit, scratch)
 
-    members = shared.join(_groups(texts, links, scratch), "node")
-    members = stored(members.select("band", "node", "group"), scratch)
-    sizes = members.groupBy("band", "group").count()
-    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    members = salted_join(members, largest, ["band"])
+    by_bucket = shared.groupBy(F.col("lowest").alias("bucket"), "node")
+    members = by_bucket.agg(F.collect_list("band").alias("own_bands"))
+    members = stored(members.join(_groups(texts, links, scratch).drop("first"), "node"), scratch)
+    sizes = members.groupBy("bucket", "group").count()
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    members = salted_join(members, sizes.groupBy("bucket").agg(largest), ["bucket"])
     outsiders = members.withColumn("is_probe", F.expr("group != largest"))
     return _groups(texts, links.unionByName(_links(outsiders, texts, limit, scratch)), scratch)
 
@@ -235,16 +248,25 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
-def text_groups(docs: DataFrame, limit: EditLimit = EditLimit(), seed: int = 0) -> DataFrame:
+def text_groups(
+    docs: DataFrame,
+    limit: EditLimit = EditLimit(),
+    seed: int = 0,
+    fingerprints: DataFrame | None = None,
+) -> DataFrame:
     """Per distinct text: its `digest`, and the `group_id` that `edit_groups` gives its rows.
 
-    `docs` is read twice, so that only the texts that share a band are ever shuffled or stored.
+    `docs` is read twice, so that only the texts that share a band are ever shuffled or stored. A
+    caller that has the `doc_id`, `digest` and `fingerprint` of every row can pass them as
+    `fingerprints`, which saves the first reading and most of the work.
     """
     spark = docs.sparkSession
-    with temporary_folder(spark) as scratch, freeing_shuffles(spark):
+    if fingerprints is None:
         rows = with_edit_fingerprint(docs.select("doc_id", "text"), seed=seed)
+        fingerprints = rows.withColumn("digest", text_digest())
+    with temporary_folder(spark) as scratch, freeing_shuffles(spark):
         distinct = (
-            rows.select("doc_id", text_digest(), "fingerprint")
+            fingerprints.select("doc_id", "digest", "fingerprint")
             .groupBy("digest")
             .agg(F.min("doc_id").alias("first"), F.first("fingerprint").alias("fingerprint"))
         )

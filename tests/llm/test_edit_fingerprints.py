@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from milepost.llm.edit_embedding import SharedWalks, as_hex, bands, likeness, with_edit_fingerprint
-from milepost.llm.edit_matches import EditLimit, edit_distance, edit_groups, matched_distance
+from milepost.llm.edit_matches import (
+    EditLimit,
+    edit_distance,
+    edit_groups,
+    matched_distance,
+    text_digest,
+    text_groups,
+)
 from milepost.session import local_frame
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
 from tests.support import records, traffic
@@ -140,3 +147,22 @@ def test_texts_that_share_no_band_are_neither_shuffled_nor_stored(spark):
         groups = {i: row["group_id"] for i, row in by_id(edit_groups(docs)).items()}
     assert groups == {**{i: i for i in range(150)}, 150: 3, 151: 5}
     assert max(seen.shuffled_bytes, seen.written_bytes) < 0.8 * sum(map(len, texts))
+
+
+def test_near_copies_do_not_travel_once_for_each_band_that_they_share(spark):
+    draw, text = random.Random(3), prose(1, 14_000)
+    texts = [mistyped(text, 1, draw) for _ in range(30)]
+    with traffic(spark) as seen:
+        groups = {row["group_id"] for row in records(edit_groups(documents(spark, texts)))}
+    assert groups == {0}
+    assert seen.shuffled_bytes < 8 * sum(len(text.encode()) for text in texts)
+
+
+def test_given_fingerprints_are_not_computed_again(spark):
+    text = prose(1, 400)
+    texts = [text, mistyped(text, 100, random.Random(4)), prose(2, 400)]
+    docs = documents(spark, texts)
+    alike = docs.select("doc_id", text_digest(), F.expr("array_repeat(0L, 16) AS fingerprint"))
+    assert sorted(row["group_id"] for row in records(text_groups(docs))) == [0, 1, 2]
+    given = records(text_groups(docs, fingerprints=alike))
+    assert sorted(row["group_id"] for row in given) == [0, 0, 2]
