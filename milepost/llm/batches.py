@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.names import named
+from milepost.session import overridden
 
 SLICE_BYTES = 4 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which tasks hand Python one slice at a time, so that neither side buffers more."""
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def text_bytes(name: str = "text") -> Column:
     """A text column as UTF-8, with null read as empty."""
     return F.coalesce(F.col(name), F.lit("")).cast("binary")

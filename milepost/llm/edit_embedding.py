@@ -14,6 +14,7 @@ at the same ticks. Its 32 bands of 32 bits propose pairs, and the edit distance
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ _SYMBOLS = 256
 # A reservoir changes its choice about ln(n) times in n ticks, so this is ample for any string.
 _CHOICES = 48
 # NumPy's cost per call exceeds that of plain loops once fewer texts than this are still walking.
-_FEW_TEXTS = 20
+_FEW_TEXTS = 4
+# Texts that walk in step are read, and their ticks written, in strides of this many characters.
+_STRIDE = 64
 
 
 def _symbols(text: bytes) -> np.ndarray:
@@ -48,7 +51,7 @@ class SharedWalks:
 
     # By symbol and tick of arrival: the tick at which a walk arrives at the next character.
     departures: np.ndarray
-    # By walk and bit: the rising ticks at which the bit's reservoir changes its choice.
+    # By turn, walk and bit: the rising ticks at which the bit's reservoir changes its choice.
     choices: np.ndarray
     # By walk and bit: an odd multiplier that hashes a tick and its symbol to one bit.
     mixers: np.ndarray
@@ -61,47 +64,67 @@ class SharedWalks:
         after_move = np.where(moves, np.arange(1, _PERIOD + 1, dtype=np.uint16), _PERIOD)
         departures = np.minimum.accumulate(after_move[:, ::-1], axis=1)[:, ::-1] % _PERIOD
 
-        choices = np.zeros((WALKS, BITS_PER_WALK, _CHOICES))
+        choices = np.zeros((_CHOICES, WALKS, BITS_PER_WALK))
         for turn in range(1, _CHOICES):
             uniform = (draw((WALKS, BITS_PER_WALK)) + 1.0) / 2**64
-            choices[..., turn] = np.minimum((choices[..., turn - 1] + 1) // uniform, 2**40)
+            choices[turn] = np.minimum((choices[turn - 1] + 1) // uniform, 2**40)
         mixers = draw((WALKS, BITS_PER_WALK)) | np.uint64(1)
         return cls(np.ascontiguousarray(departures), choices.astype(np.int64), mixers)
 
     def walk(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """Per text, by character and walk: the lowest byte of the tick at which it is left."""
-        lengths = np.array([len(text) for text in texts])
-        offsets, symbols = offsets_of(lengths), np.concatenate(texts)
-        longest_first = np.argsort(-lengths, kind="stable")
-        in_step = lengths[longest_first[_FEW_TEXTS]] if len(texts) > _FEW_TEXTS else 0
-        still_walking = np.searchsorted(-lengths[longest_first], -np.arange(in_step))
+        strides = np.array([-(-len(text) // _STRIDE) for text in texts])
+        offsets = offsets_of(strides) * _STRIDE
+        places = [slice(start, start + len(text)) for start, text in zip(offsets.tolist(), texts)]
+        symbols = np.zeros(offsets[-1], np.uint8)
+        for place, text in zip(places, texts):
+            symbols[place] = text
+        longest_first = np.argsort(-strides, kind="stable")
+        in_step = strides[longest_first[_FEW_TEXTS]] if len(texts) > _FEW_TEXTS else 0
+        still_walking = np.searchsorted(-strides[longest_first], -np.arange(in_step))
 
         trace = np.empty((len(symbols), WALKS), np.uint8)
-        all_walks = trace.view(f"u{WALKS}").ravel()
+        all_walks = trace.view(f"u{WALKS}").reshape(-1, _STRIDE)
         ticks = np.tile(_FIRST_TICKS, (len(texts), 1))
-        starts = offsets[longest_first]
-        rows = np.repeat(np.arange(_SYMBOLS) * _PERIOD, WALKS).reshape(-1, WALKS)
+        starts = offsets[longest_first] // _STRIDE
         for at, count in enumerate(still_walking.tolist()):
-            places = starts[:count] + at
-            ticks = self.departures.take(rows.take(symbols[places], axis=0) + ticks[:count])
-            all_walks[places] = ticks.astype(np.uint8).view(all_walks.dtype).ravel()
+            rows = starts[:count] + at
+            left = self._stride(symbols.reshape(-1, _STRIDE)[rows].T, ticks[:count])
+            all_walks[rows], ticks = left.astype(np.uint8).view(all_walks.dtype)[..., 0].T, left[-1]
 
         departures = [memoryview(row) for row in self.departures]
         for text, own_ticks in zip(longest_first[:_FEW_TEXTS], ticks.tolist()):
-            rest = slice(offsets[text] + in_step, offsets[text + 1])
+            rest = slice(places[text].start + in_step * _STRIDE, places[text].stop)
             for walk, tick in enumerate(own_ticks):
                 left = ((tick := departures[symbol][tick]) & 255 for symbol in bytes(symbols[rest]))
                 trace[rest, walk] = np.frombuffer(bytes(left), np.uint8)
-        return np.split(trace, offsets[1:-1])
+        return [trace[place] for place in places]
+
+    def _stride(self, symbols: np.ndarray, ticks: np.ndarray) -> np.ndarray:
+        """By character, text and walk: the tick at which it is left, starting from `ticks`."""
+        rows = np.repeat(np.arange(_SYMBOLS) * _PERIOD, WALKS).reshape(-1, WALKS)
+        left = np.empty((len(symbols), *ticks.shape), self.departures.dtype)
+        for row, departed in zip(rows.take(symbols, axis=0), left):
+            row += ticks
+            ticks = self.departures.take(row, out=departed, mode="clip")
+        return left
+
+    @cached_property
+    def _earliest(self) -> np.ndarray:
+        """By turn: the first tick that any reservoir chooses in it."""
+        return self.choices.min(axis=(1, 2))
 
     def sample(self, symbols: np.ndarray, trace: np.ndarray) -> np.ndarray:
         """One text's fingerprint as bytes. The empty text's is all zeros."""
         if not len(symbols):
             return np.zeros(BITS // 8, np.uint8)
-        stays = np.diff(np.ascontiguousarray(trace.T), prepend=np.zeros((WALKS, 1), np.uint8))
-        left_at = stays.astype(np.int64).cumsum(axis=1)
-        latest = (self.choices >= left_at[:, -1:, None]).argmax(axis=2, keepdims=True) - 1
-        ticks = np.take_along_axis(self.choices, latest, axis=2)[..., 0]
+        stays = trace.copy()
+        stays[1:] -= trace[:-1]
+        left_at = stays.T.astype(np.int64, order="C")
+        last = left_at.cumsum(axis=1, out=left_at)[:, -1:] - 1
+        turns = self._earliest.searchsorted(last.max(), "right")
+        # Read without a sign, a choice after the last tick is further from it than any before.
+        ticks = last - (last - self.choices[:turns]).view(np.uint64).min(axis=0).view(np.int64)
         read = np.array([symbols[own.searchsorted(at + 1)] for own, at in zip(left_at, ticks)])
         mixed = ((ticks + 1) << 8 | read).view(np.uint64) * self.mixers
         return np.packbits((mixed ^ mixed >> 32) * self.mixers >= 2**63)
@@ -124,7 +147,7 @@ def with_edit_fingerprint(
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [SharedWalks.from_seed(seed).fingerprints(texts)]
 
-    return with_computed(docs, text_bytes(text), compute, f"{name} array<long>", size=16 << 20)
+    return with_computed(docs, text_bytes(text), compute, f"{name} array<long>")
 
 
 def as_hex(fingerprint: Column) -> Column:

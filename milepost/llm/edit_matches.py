@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import product
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import small_batches
 from milepost.llm.edit_embedding import bands, with_edit_fingerprint
 from milepost.operators.components import with_component
-from milepost.operators.joins import key_sieve, salted_join, sifted
+from milepost.operators.joins import key_sieve, lookup, salted_join, sifted
 from milepost.session import freeing_shuffles
 from milepost.sources.scratch import stored, temporary_folder
 
 _STRIP = 64
-# Up to this many edits, following diagonals is faster than filling a band of the table.
+# Up to this many edits, following diagonals is faster than filling a band of a long text's table.
 _FEW_EDITS = 32
 _BLOCK = 256
 _LINK_SCHEMA = "source long, target long"
@@ -92,8 +94,9 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance, or None if it is above `limit`."""
     if abs(len(one) - len(other)) > limit:
         return None
-    distance = _by_diagonals(one, other, min(limit, _FEW_EDITS))
-    if distance is not None or limit <= _FEW_EDITS:
+    few = min(_FEW_EDITS, isqrt(len(one)) // 4)
+    distance = _by_diagonals(one, other, min(limit, few))
+    if distance is not None or limit <= few:
         return distance
     # Neither reversing both texts nor dropping what they begin with changes their distance.
     for _ in range(2):
@@ -118,25 +121,35 @@ class EditLimit:
         return edit_distance(one, other, limit)
 
 
+def shares_band(one: Column, other: Column) -> Column:
+    """Whether two fingerprints propose their texts for verification."""
+    return F.arrays_overlap(bands(one), bands(other))
+
+
 def matched_distance(
     texts: tuple[Column, Column],
     fingerprints: tuple[Column, Column],
     limit: EditLimit = EditLimit(),
 ) -> Column:
-    """For a given pair: its edit distance if it shares a band and is within `limit`, else null."""
+    """For a given pair: its edit distance if it shares a band and is within `limit`, else null.
+
+    Only the texts of pairs that share a band are read. Store the fingerprints first where memory
+    is short: a task that both computes them and verifies needs a Python process for each.
+    """
 
     @F.arrow_udf("int")
     def distances(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(list(map(limit.distance, left.to_pylist(), right.to_pylist())), pa.int32())
 
-    proposed = F.arrays_overlap(*map(bands, fingerprints))
+    proposed = shares_band(*fingerprints)
     return distances(*(F.when(proposed, F.make_valid_utf8(text)) for text in texts))
 
 
 def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
     """Verify a tile's probes against its other rows, skipping the pairs that are united by then.
 
-    A probe that lists `own_bands` takes only the pairs whose first shared band is among them.
+    A probe that lists `own_bands` takes only the pairs whose first shared band is among them. Two
+    probes meet twice, once on either side, and the lower one takes the pair.
     """
     rows, links = tile.to_pylist(), []
     group = {row["group"]: row["group"] for row in rows}
@@ -148,6 +161,8 @@ def _link_tile(tile: pa.Table, limit: EditLimit) -> pa.Table:
         return name
 
     def is_due(probe: dict, member: dict) -> bool:
+        if member["probes"] and member["node"] < probe["node"]:
+            return False
         if probe["own_bands"] is None:
             return True
         shared = set(probe["bands"]).intersection(member["bands"])
@@ -173,7 +188,7 @@ def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str)
     counts = {"probe_strips": F.count_if("is_probe"), "member_strips": F.count("*")}
     sizes = (F.ceil(count / _STRIP).alias(name) for name, count in counts.items())
     strips = members.groupBy("bucket").agg(*sizes).where("probe_strips > 0")
-    placed = stored(salted_join(members, strips, ["bucket"]), scratch)
+    placed = stored(lookup(members, strips, ["bucket"]), scratch)
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
@@ -181,6 +196,7 @@ def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str)
             "node",
             "group",
             "own_bands",
+            F.col("is_probe").alias("probes"),
             F.lit(own == "probe").alias("is_probe"),
             F.pmod(F.xxhash64("node"), f"{own}_strips").alias(f"{own}_strip"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
@@ -192,12 +208,22 @@ def _links(members: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str)
     return stored(by_tile.applyInArrow(lambda tile: _link_tile(tile, limit), _LINK_SCHEMA), scratch)
 
 
+def _roots(links: DataFrame, scratch: str) -> DataFrame:
+    """For links from parents to children: each child as `node`, and the `root` of its tree."""
+    reached = links.selectExpr("target AS node", "source AS root")
+    while True:
+        above = reached.selectExpr("node AS root", "root AS further")
+        climbed = stored(lookup(reached, above, ["root"], "left"), scratch)
+        if climbed.where("further IS NOT NULL").isEmpty():
+            return reached
+        reached = climbed.select("node", F.coalesce("further", "root").alias("root"))
+
+
 def _groups(texts: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
-    """For each `node`: its `group`, the lowest node linked to it, and that group's `first` id."""
+    """For each `node`: the `first` id among all the nodes linked to it."""
     nodes = stored(with_component(texts.select("node", "first"), links), scratch)
-    lowest = F.min("node").alias("group"), F.min("first").alias("first")
-    names = nodes.groupBy("component").agg(*lowest)
-    return stored(salted_join(nodes.drop("first"), names, ["component"]).drop("component"), scratch)
+    names = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    return stored(lookup(nodes.drop("first"), names, ["component"]).drop("component"), scratch)
 
 
 def _shared_bands(distinct: DataFrame, scratch: str) -> DataFrame:
@@ -206,7 +232,7 @@ def _shared_bands(distinct: DataFrame, scratch: str) -> DataFrame:
     buckets = postings.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
     buckets = stored(buckets.where("n > 1"), scratch)
     likely, _ = sifted(postings, key_sieve(buckets, ["band"]), ["band"])
-    return stored(salted_join(stored(likely, scratch), buckets, ["band"]), scratch)
+    return stored(lookup(stored(likely, scratch), buckets, ["band"]), scratch)
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame, scratch: str) -> DataFrame:
@@ -235,10 +261,11 @@ def _linked(shared: DataFrame, texts: DataFrame, limit: EditLimit, scratch: str)
 
     by_bucket = shared.groupBy(F.col("lowest").alias("bucket"), "node")
     members = by_bucket.agg(F.collect_list("band").alias("own_bands"))
-    members = stored(members.join(_groups(texts, links, scratch).drop("first"), "node"), scratch)
+    rooted = members.join(_roots(links, scratch), "node", "left")
+    members = stored(rooted.withColumn("group", F.coalesce("root", "node")).drop("root"), scratch)
     sizes = members.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    members = salted_join(members, sizes.groupBy("bucket").agg(largest), ["bucket"])
+    members = lookup(members, sizes.groupBy("bucket").agg(largest), ["bucket"])
     outsiders = members.withColumn("is_probe", F.expr("group != largest"))
     return _groups(texts, links.unionByName(_links(outsiders, texts, limit, scratch)), scratch)
 
@@ -264,7 +291,7 @@ def text_groups(
     if fingerprints is None:
         rows = with_edit_fingerprint(docs.select("doc_id", "text"), seed=seed)
         fingerprints = rows.withColumn("digest", text_digest())
-    with temporary_folder(spark) as scratch, freeing_shuffles(spark):
+    with temporary_folder(spark) as scratch, freeing_shuffles(spark), small_batches(spark):
         distinct = (
             fingerprints.select("doc_id", "digest", "fingerprint")
             .groupBy("digest")

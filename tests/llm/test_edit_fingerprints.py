@@ -1,15 +1,20 @@
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from milepost.llm.batches import SLICE_BYTES, small_batches
 from milepost.llm.edit_embedding import SharedWalks, as_hex, bands, likeness, with_edit_fingerprint
 from milepost.llm.edit_matches import (
     EditLimit,
+    _link_tile,
+    _roots,
     edit_distance,
     edit_groups,
     matched_distance,
@@ -166,3 +171,36 @@ def test_given_fingerprints_are_not_computed_again(spark):
     assert sorted(row["group_id"] for row in records(text_groups(docs))) == [0, 1, 2]
     given = records(text_groups(docs, fingerprints=alike))
     assert sorted(row["group_id"] for row in given) == [0, 0, 2]
+
+
+def test_python_is_handed_one_slice_of_text_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = spark.range(300, numPartitions=1).select(F.rpad("id", 50_000, "x").alias("text"))
+    with small_batches(spark):
+        sizes = [size for (size,) in texts.select(batch_bytes("text")).collect()]
+    assert len(sizes) == 300 and max(sizes) < SLICE_BYTES + 100_000
+
+
+def test_two_probes_are_verified_against_each_other_once():
+    compared = []
+    limit = SimpleNamespace(distance=lambda *texts: compared.append("".join(sorted(texts))))
+    shared = {"bands": [7], "own_bands": [7]}
+    members = [
+        {"node": node, "group": node, "text": text, "probes": node > 0, "is_probe": False, **shared}
+        for node, text in enumerate("abc")
+    ]
+    probes = [{**row, "is_probe": True} for row in members if row["probes"]]
+    _link_tile(pa.Table.from_pylist(members + probes), limit)
+    assert sorted(compared) == ["ab", "ac", "bc"]
+
+
+@pytest.mark.parametrize("small", [True, False], ids=["broadcast", "salted"])
+def test_every_child_reaches_the_root_of_its_tree(spark, folder, monkeypatch, small):
+    monkeypatch.setattr("milepost.operators.joins._is_small", lambda *_: small)
+    links = [*((node, node + 1) for node in range(9)), (20, 21), (20, 22)]
+    roots = _roots(local_frame(spark, links, "source long, target long"), folder)
+    found = {row["node"]: row["root"] for row in records(roots)}
+    assert found == {**dict.fromkeys(range(1, 10), 0), 21: 20, 22: 20}
