@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from milepost.queries.sql import expand
@@ -111,11 +112,20 @@ def data_files(path):
 def traffic(spark):
     """What the jobs of a block have shuffled and written, known once the block has ended."""
     context, seen = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    spark.range(1).collect()
     first = context.dagScheduler().nextStageId()
     yield seen
     context.listenerBus().waitUntilEmpty()
-    numbers = range(first, context.dagScheduler().nextStageId())
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    stages = []
+    for number in range(first, context.dagScheduler().nextStageId()):
+        try:
+            stages.append(context.statusStore().lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+    # A long session forgets skipped stages first, then the oldest. As long as it knows the one
+    # that ran just before the block, none that ran within it is missing.
+    assert context.statusStore().lastStageAttempt(first - 1).status().name() == "COMPLETE"
     seen.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     seen.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     seen.written_bytes = sum(stage.outputBytes() for stage in stages)
